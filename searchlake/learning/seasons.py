@@ -1,60 +1,36 @@
 """Seasonal patterns of searches, by k-means on each text's share of rows per calendar month."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchlake.functions.values import whole_quotient
-from searchlake.operators.ordered import number_rows
 from searchlake.report.slices import TRANSLATED, dated, text_searches
 from searchlake.workspace import materialize
 
-MONTHS = [f"month_{number}" for number in range(1, 13)]
+MONTHS = range(1, 13)
 MIN_REPORT_ROWS = 5
-# The search stops once at most this share of the texts would change cluster.
-SETTLED_SHARE = 0.01
-
-Centres = dict[int, list[float]]
-
-
-def cluster_seasons(report: DataFrame, clusters: int) -> DataFrame:
-    """(search_query_translated, report_rows, cluster, distance), with the squared distance to the cluster's mean.
-
-    Clusters start as equal runs of the texts from early to late in the year. That makes the result repeatable, and
-    since every pass lowers the summed distance, it is never worse than that simple split. A pass is one
-    aggregation that returns a row per cluster.
-    """
-    month, rows = F.month("search_day"), F.count("*")
-    shares = [(F.count_if(month == number) / rows).alias(name) for number, name in enumerate(MONTHS, start=1)]
-    texts = dated(text_searches(report)).groupBy(TRANSLATED).agg(rows.alias("report_rows"), F.avg(month).alias("mean_month"), *shares)
-    ranked = number_rows(texts.where(F.col("report_rows") >= MIN_REPORT_ROWS), ["mean_month", TRANSLATED], "rank")
-    profiles = materialize(ranked)
-    text_count = profiles.count()
-
-    cluster = first_split = whole_quotient((F.col("rank") - 1) * clusters, max(text_count, 1)).cast("int")
-    centres, _ = _regroup(profiles, cluster, cluster)
-    while centres:
-        nearest = _nearest(centres)
-        next_centres, moved = _regroup(profiles, cluster, nearest)
-        if moved == 0 or (moved <= SETTLED_SHARE * text_count and cluster is not first_split):
-            break
-        cluster, centres = nearest, next_centres
-
-    assigned = profiles.withColumn("cluster", cluster)
-    distances = [F.when(F.col("cluster") == number, _distance(centre)) for number, centre in centres.items()]
-    return assigned.select(TRANSLATED, "report_rows", "cluster", F.coalesce(*distances, F.lit(0.0)).alias("distance"))
-
-
-def _regroup(profiles: DataFrame, old: Column, new: Column) -> tuple[Centres, int]:
-    """The centres under the `new` assignment, and how many texts it moves."""
-    assigned = profiles.withColumns({"old": old, "new": new}).groupBy("new")
-    summary = assigned.agg(F.array(*map(F.avg, MONTHS)), F.count_if(F.col("old") != F.col("new"))).collect()
-    return {number: centre for number, centre, _ in sorted(summary)}, sum(moved for _, _, moved in summary)
-
-
-def _distance(centre: list[float]) -> Column:
-    return F.expr(" + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(MONTHS, centre)))
-
-
-def _nearest(centres: Centres) -> Column:
-    options = [F.struct(_distance(centre).alias("distance"), F.lit(number).alias("cluster")) for number, centre in centres.items()]
-    return F.array_min(F.array(*options))["cluster"]
+MAX_ITERATIONS = 100
+# The search stops once no centre moves further than this. A profile's shares add up to 1.
+TOLERANCE = 0.001
+
+
+def cluster_seasons(report: DataFrame, clusters: int, seed: int = 0) -> DataFrame:
+    """(search_query_translated, report_rows, cluster, distance), with the squared distance to the cluster's mean."""
+    rows = F.count("*")
+    profile = F.array(*[F.count_if(F.month("search_day") == month) / rows for month in MONTHS])
+    texts = dated(text_searches(report)).groupBy(TRANSLATED).agg(rows.alias("report_rows"), profile.alias("profile"))
+    profiles = materialize(texts.where(F.col("report_rows") >= MIN_REPORT_ROWS))
+    if profiles.isEmpty():
+        assigned = profiles.withColumn("cluster", F.lit(0))
+    else:
+        points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+        kmeans = KMeans(predictionCol="cluster", k=clusters, maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=seed)
+        assigned = kmeans.fit(points).transform(points)
+
+    # The model's centres are one step behind the final members, so the means are taken again: one row per cluster.
+    centre = F.array(*[F.avg(F.element_at("profile", month)) for month in MONTHS])
+    centres = F.broadcast(assigned.groupBy("cluster").agg(centre.alias("centre")))
+    squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) ** 2)
+    distance = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+    return assigned.join(centres, "cluster").select(TRANSLATED, "report_rows", "cluster", distance.alias("distance"))
