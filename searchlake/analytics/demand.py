@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchlake.functions.aggregates import heaviest, total
+from searchlake.functions.aggregates import heaviest, total, totals
 from searchlake.functions.search import ITEM_CODE
 from searchlake.functions.values import month_start, real_date
 from searchlake.operators.joins import lookup_join
@@ -15,12 +15,14 @@ from searchlake.operators.ordered import top_per_group
 from searchlake.report.slices import TRANSLATED, dated, text_searches
 from searchlake.workspace import materialize
 
+OVERLAP_SCHEMA = "country_a string, country_b string, shared_texts bigint, overlap double"
+
 
 def top_texts_per_market(report: DataFrame, count: int) -> DataFrame:
     """The `count` most searched Spanish texts of each month, country and section."""
     market = ["month_start", "country_iso", "universo"]
     monthly = dated(text_searches(report)).withColumn("month_start", month_start(F.col("search_day")))
-    sums = monthly.groupBy(*market, TRANSLATED).agg(total("searchs").alias("searchs"), total("sessions").alias("sessions"))
+    sums = monthly.groupBy(*market, TRANSLATED).agg(*totals("searchs", "sessions"))
     ranked = top_per_group(sums, market, [F.desc("searchs"), TRANSLATED], count)
     return ranked.select(*market, "position", TRANSLATED, "searchs", "sessions")
 
@@ -30,7 +32,7 @@ def pool_by_translation(report: DataFrame) -> DataFrame:
     # One shuffle breaks a text down in all three ways. Each breakdown leaves the other two columns null.
     facets = ["language", "country_iso", "search_query"]
     breakdowns = text_searches(report).groupingSets([[TRANSLATED, facet] for facet in facets], TRANSLATED, *facets)
-    breakdowns = breakdowns.agg(total("searchs").alias("searchs"), total("sessions").alias("sessions"))
+    breakdowns = breakdowns.agg(*totals("searchs", "sessions"))
     wording = F.col("search_query")
     return breakdowns.groupBy(TRANSLATED).agg(
         total(F.when(wording.isNotNull(), F.col("searchs"))).alias("searchs"),
@@ -49,7 +51,7 @@ def summarize_item_codes(report: DataFrame) -> DataFrame:
     )
     facets = ["country_iso", "day"]
     breakdowns = lookups.groupingSets([["item_code", facet] for facet in facets], "item_code", *facets).agg(
-        total("searchs").alias("searchs"), (F.grouping("day") == 1).alias("by_country")
+        *totals("searchs"), (F.grouping("day") == 1).alias("by_country")
     )
     return breakdowns.groupBy("item_code").agg(
         total(F.when(F.col("by_country"), F.col("searchs"))).alias("searchs"),
@@ -69,18 +71,15 @@ def volume_cube(report: DataFrame) -> DataFrame:
     """
     cubed = ["country_iso", "device", "universo"]
     sums = ["report_rows", "searchs", "sessions"]
-
-    def summed(names: list[str]) -> list:
-        return [total(name).alias(name) for name in names]
-
     query = ["query_type", "search_query"]
-    finest = report.withColumn("report_rows", F.lit(1)).groupBy(*cubed, *query).agg(*summed(sums))
+    finest = report.withColumn("report_rows", F.lit(1)).groupBy(*cubed, *query).agg(*totals(*sums))
     subsets = [[name for bit, name in enumerate(cubed) if kept >> bit & 1] + query for kept in range(1 << len(cubed))]
-    per_query = finest.groupingSets(subsets, *cubed, *query).agg(F.shiftright(F.grouping_id(), 1).alias("level"), *summed(sums))
+    level = F.shiftright(F.grouping_id(), 1).alias("level")
+    per_query = finest.groupingSets(subsets, *cubed, *query).agg(level, *totals(*sums))
     cell = ["level", *cubed]
-    per_type = per_query.groupBy(*cell, "query_type").agg(*summed(sums), F.count("search_query").alias("query_count"))
+    per_type = per_query.groupBy(*cell, "query_type").agg(*totals(*sums), F.count("search_query").alias("query_count"))
     cube = per_type.groupingSets([[*cell, "query_type"], cell], *cell, "query_type").agg(
-        (F.col("level") + F.grouping("query_type")).cast("int").alias("rolled_up"), *summed([*sums, "query_count"])
+        (F.col("level") + F.grouping("query_type")).cast("int").alias("rolled_up"), *totals(*sums, "query_count")
     )
     return cube.select("rolled_up", *cubed, "query_type", *sums, "query_count")
 
@@ -88,7 +87,8 @@ def volume_cube(report: DataFrame) -> DataFrame:
 def device_shares(report: DataFrame) -> DataFrame:
     """Per country, device and system: its share of the country's searches, of item codes, and searches per session."""
     searchs, sessions = F.col("searchs"), F.col("sessions")
-    per_session = F.try_divide(F.sum(F.when(sessions.isNotNull(), searchs)), F.sum(F.when(searchs.isNotNull(), sessions)))
+    has_both = searchs.isNotNull() & sessions.isNotNull()
+    per_session = F.try_divide(F.sum(F.when(has_both, searchs)), F.sum(F.when(has_both, sessions)))
     systems = report.groupBy("country_iso", "device", "so").agg(
         total(searchs).alias("searchs"),
         F.try_divide(total(F.when(F.col("query_type") == ITEM_CODE, searchs)), total(searchs)).alias("reference_share"),
@@ -109,19 +109,20 @@ def overlap_between_markets(report: DataFrame) -> DataFrame:
     No row is made per text and pair of countries. Each task adds its texts into one row per pair.
     """
     usable = report.dropna(subset=["country_iso", "search_query"])
-    demand = materialize(usable.groupBy("country_iso", TRANSLATED).agg(total("searchs").alias("searchs")).where("searchs > 0"))
+    demand = materialize(usable.groupBy("country_iso", TRANSLATED).agg(*totals("searchs")).where("searchs > 0"))
     markets = demand.groupBy("country_iso").agg(F.sum("searchs").alias("market_searchs"))
     share = F.struct("country_iso", (F.col("searchs") / F.col("market_searchs")).alias("share"))
     # A text's list has one entry per country code, however often it is searched.
     texts = lookup_join(demand, markets, ["country_iso"]).groupBy(TRANSLATED).agg(F.collect_list(share).alias("shares"))
     shared = texts.where(F.size("shares") > 1).select("shares")
-    partial = shared.mapInArrow(_add_overlaps, "country_a string, country_b string, shared_texts bigint, overlap double")
+    partial = shared.mapInArrow(_add_overlaps, OVERLAP_SCHEMA)
     return partial.groupBy("country_a", "country_b").agg(
         F.sum("shared_texts").alias("shared_texts"), F.least(F.sum("overlap"), F.lit(1.0)).alias("overlap")
     )
 
 
 def _add_overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lay each batch out as a matrix of texts by countries, and compare each column with those after it."""
     for batch in batches:
         entries = batch["shares"].flatten()
         encoded = entries.field("country_iso").dictionary_encode()

@@ -28,13 +28,20 @@ def sketch_queries(records: DataFrame) -> DataFrame:
 def combine_sketches(sketches: DataFrame) -> DataFrame:
     """Rows and distinct queries per country and month, per country, per month and overall, without the log."""
     return sketches.cube("country", "month_start").agg(
-        F.sum("row_count").alias("row_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_queries")
+        F.sum("row_count").alias("row_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias(
+            "distinct_queries"
+        )
     )
 
 
 def search_quantiles(records: DataFrame, per_milles: Sequence[int] = PER_MILLES) -> DataFrame:
     """(country, per_mille, row_count, searchs): quantiles of the searches per log row."""
     quantiles = F.percentile_approx("searchs", [per_mille / 1000 for per_mille in per_milles], QUANTILE_ACCURACY)
-    countries = records.dropna(subset="searchs").groupBy("country")
-    countries = countries.agg(F.lit(list(per_milles)).alias("per_mille"), F.count("*").alias("row_count"), quantiles.alias("searchs"))
-    return countries.select("country", "row_count", F.inline(F.arrays_zip("per_mille", "searchs"))).select(*countries.columns)
+    labelled = F.map_from_arrays(F.lit(list(per_milles)), quantiles)
+    return (
+        records.dropna(subset="searchs")
+        .groupBy("country")
+        .agg(F.count("*").alias("row_count"), labelled.alias("quantiles"))
+        .select("*", F.explode("quantiles").alias("per_mille", "searchs"))
+        .select("country", "per_mille", "row_count", "searchs")
+    )

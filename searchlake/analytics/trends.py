@@ -6,7 +6,7 @@ Rows are summed per day or week before any window, so the calendar bounds a wind
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchlake.functions.aggregates import total
+from searchlake.functions.aggregates import totals
 from searchlake.functions.values import week_start
 from searchlake.operators.ordered import top_per_group
 from searchlake.report.slices import TRANSLATED, dated, text_searches
@@ -17,7 +17,7 @@ WEEK_DAYS = 7
 def daily_searches(report: DataFrame) -> DataFrame:
     """(country_iso, search_day, searchs) for the days on which a country has rows."""
     known = dated(report).dropna(subset="country_iso")
-    return known.groupBy("country_iso", "search_day").agg(total("searchs").alias("searchs"))
+    return known.groupBy("country_iso", "search_day").agg(*totals("searchs"))
 
 
 def daily_trend(report: DataFrame) -> DataFrame:
@@ -26,7 +26,8 @@ def daily_trend(report: DataFrame) -> DataFrame:
     day = F.col("search_day")
     spans = daily_searches(report).withColumn("until", F.coalesce(F.date_sub(F.lead(day).over(by_day), 1), day))
     filled = spans.select("country_iso", "searchs", F.posexplode(F.sequence(day, "until")).alias("gap", "search_day"))
-    series = filled.select("country_iso", day, F.when(F.col("gap") == 0, F.col("searchs")).otherwise(0).alias("searchs"))
+    searchs = F.when(F.col("gap") == 0, F.col("searchs")).otherwise(0)
+    series = filled.select("country_iso", day, searchs.alias("searchs"))
     return series.withColumns(
         {
             "mean_7d": F.avg("searchs").over(by_day.rowsBetween(1 - WEEK_DAYS, 0)),
@@ -38,7 +39,7 @@ def daily_trend(report: DataFrame) -> DataFrame:
 def fastest_rising(report: DataFrame, count: int) -> DataFrame:
     """For each week but the first, the `count` Spanish texts that gained most searches on the week before."""
     texts = dated(report).dropna(subset="search_query").withColumn("week_start", week_start(F.col("search_day")))
-    weekly = texts.groupBy(TRANSLATED, "week_start").agg(total("searchs").alias("searchs"))
+    weekly = texts.groupBy(TRANSLATED, "week_start").agg(*totals("searchs"))
     week_before = Window.partitionBy(TRANSLATED).orderBy(F.unix_date("week_start")).rangeBetween(-WEEK_DAYS, -WEEK_DAYS)
     compared = weekly.withColumn("previous_searchs", F.coalesce(F.sum("searchs").over(week_before), F.lit(0)))
     compared = compared.withColumn("gain", F.col("searchs") - F.col("previous_searchs"))
@@ -51,9 +52,8 @@ def fastest_rising(report: DataFrame, count: int) -> DataFrame:
 
 def find_spikes(report: DataFrame, lookback_days: int = 28, min_history: int = 7, factor: float = 5.0) -> DataFrame:
     """The days on which a query had `factor` times its median over the recent days on which it was searched."""
-    daily = dated(report).dropna(subset="search_query").groupBy("search_query", "search_day")
+    daily = dated(report).dropna(subset="search_query").groupBy("search_query", "search_day").agg(*totals("searchs"))
     recent = Window.partitionBy("search_query").orderBy(F.unix_date("search_day")).rangeBetween(-lookback_days, -1)
-    daily = daily.agg(total("searchs").alias("searchs"))
     histories = daily.withColumn("history", F.sort_array(F.collect_list("searchs").over(recent)))
     days = F.size("history")
     lower, upper = (F.get("history", F.shiftright(index, 1)).cast("double") for index in (days - 1, days))
@@ -66,10 +66,14 @@ def weekly_novelty(report: DataFrame) -> DataFrame:
     week = week_start(F.col("search_day")).alias("week_start")
     sightings = dated(text_searches(report)).select("language", "search_query", week).distinct()
     last_seen = F.lag("week_start").over(Window.partitionBy("language", "search_query").orderBy("week_start"))
-    weekly = sightings.withColumn("days_unseen", F.datediff("week_start", last_seen)).groupBy("language", "week_start")
-    weekly = weekly.agg(
-        F.count("*").alias("query_count"),
-        F.count_if(F.col("days_unseen").isNull()).alias("new_count"),
-        F.count_if(F.col("days_unseen") == WEEK_DAYS).alias("retained_count"),
+    so_far = Window.partitionBy("language").orderBy("week_start")
+    return (
+        sightings.withColumn("days_unseen", F.datediff("week_start", last_seen))
+        .groupBy("language", "week_start")
+        .agg(
+            F.count("*").alias("query_count"),
+            F.count_if(F.col("days_unseen").isNull()).alias("new_count"),
+            F.count_if(F.col("days_unseen") == WEEK_DAYS).alias("retained_count"),
+        )
+        .withColumn("known_count", F.sum("new_count").over(so_far))
     )
-    return weekly.withColumn("known_count", F.sum("new_count").over(Window.partitionBy("language").orderBy("week_start")))

@@ -40,7 +40,9 @@ def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a CSV file or folder into the table named after it."""
     delimiter = None if options.delimiter == "detect" else options.delimiter
-    load = load_csv(spark, options.path, options.database, options.schema, delimiter=delimiter, landing_root=options.landing)
+    load = load_csv(
+        spark, options.path, options.database, options.schema, delimiter=delimiter, landing_root=options.landing
+    )
     print(f"{load.table}: {load.rows.count()} rows loaded, {load.rejects.count()} lines set aside")
 
 

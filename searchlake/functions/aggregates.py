@@ -9,6 +9,11 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def totals(*names: str) -> list[Column]:
+    """The `total` of each column, under its own name."""
+    return [total(name).alias(name) for name in names]
+
+
 def heaviest(value: Column, weight: Column) -> Column:
     """The non-null `value` of the row with the greatest integer `weight`; the least such value on ties."""
     # Flipping the bits reverses the order, and unlike a minus sign it cannot overflow.

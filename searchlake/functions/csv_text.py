@@ -9,6 +9,8 @@ All quantifiers are possessive, so a match takes linear time and no stack, howev
 quote, which is most text, is cut by a plain split.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,21 +48,22 @@ def record_fields(record: Column, delimiter: Column | str) -> Column:
     return F.when(record.contains(QUOTE), quoted).otherwise(_plain_split(record, delimiter))
 
 
-def line_fields(line: Column, delimiter: Column | str = ",") -> Column:
-    """The values of a line to load, or null if a quote stays open or text follows a closing one."""
+def split_line(line: Column, delimiter: Column | str = ",") -> Column:
+    """The fields of a line to load, each still as written; null if a quote stays open or text follows a closing one."""
+    # Matching stops at the first broken field, so only the fields of a sound line add up to all of it.
+    fields = _fields_as_written(line, _LINE_FIELD, delimiter)
+    return F.when(~line.contains(QUOTE), _plain_split(line, delimiter)).when(_join(fields, delimiter) == line, fields)
 
-    def trimmed(fields: Column) -> Column:
-        return F.transform(fields, lambda field: F.btrim(field, F.lit(PADDING)))
 
-    def unquoted(field: Column) -> Column:
-        return F.when(field.startswith(QUOTE), _undouble(F.substring(field, 2, F.length(field) - 2))).otherwise(field)
+def field_value(field: Column) -> Column:
+    """The value of a field from `split_line`: without its padding and quotes, and null for a null token."""
+    return _unless_null_token(_unquoted(_unpadded(field)))
 
-    # Matching stops at the first broken field, so only the fields of a sound line add up to all of it.
-    written = _fields_as_written(line, _LINE_FIELD, delimiter)
-    values = F.when(~line.contains(QUOTE), trimmed(_plain_split(line, delimiter))).when(
-        _join(written, delimiter) == line, F.transform(trimmed(written), unquoted)
-    )
-    return F.transform(values, lambda value: F.when(~value.isin(*NULL_TOKENS), value))
+
+def line_fields(line: Column, delimiter: Column | str = ",") -> Column:
+    """The `field_value` of each field of a line, as an array; null if its quoting is broken."""
+    # Spark shares no subexpressions inside a lambda, so each step gets its own.
+    return reduce(F.transform, (_unpadded, _unquoted, _unless_null_token), split_line(line, delimiter))
 
 
 def csv_field(value: Column, delimiter: Column | str = ",") -> Column:
@@ -98,5 +101,17 @@ def _join(fields: Column, delimiter: Column | str) -> Column:
     return F.call_function("array_join", fields, F.lit(delimiter))
 
 
+def _unpadded(field: Column) -> Column:
+    return F.btrim(field, F.lit(PADDING))
+
+
+def _unquoted(field: Column) -> Column:
+    return F.when(field.startswith(QUOTE), _undouble(F.substring(field, 2, F.length(field) - 2))).otherwise(field)
+
+
+def _unless_null_token(value: Column) -> Column:
+    return F.when(~value.isin(*NULL_TOKENS), value)
+
+
 def _undouble(text: Column) -> Column:
     return F.replace(text, F.lit(QUOTE * 2), F.lit(QUOTE))

@@ -23,7 +23,7 @@ def device_kind(device: Column) -> Column:
 
 def device_system(device: Column) -> Column:
     """`ios` for `mobile-ios-17`; empty if there is no dash."""
-    return F.split_part(device, F.lit("-"), F.lit(2))
+    return F.substring_index(F.substring_index(F.concat(device, F.lit("-")), "-", 2), "-", -1)
 
 
 def language_of(locale: Column) -> Column:

@@ -18,28 +18,38 @@ TIMESTAMP = DATE + r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
 WIDEST_INTEGER = T.DecimalType(38, 0)
 
 
-def spelled_as(text: Column, pattern: str) -> Column:
-    """Whether all of `text`, apart from spaces around it, matches `pattern`."""
-    return text.rlike(rf"\A *+{pattern} *+\z")
+def is_integer(text: Column) -> Column:
+    """Whether the text, apart from spaces around it, is an integer of any size."""
+    return _may_be_numeric(text) & _spelled_as(text, INTEGER)
+
+
+def is_number(text: Column) -> Column:
+    """As `is_integer`, but a fraction and an exponent of up to three digits may follow."""
+    return _may_be_numeric(text) & _spelled_as(text, NUMBER)
+
+
+def is_boolean(text: Column) -> Column:
+    """Whether the text, apart from spaces around it, is `true` or `false` in any case."""
+    return (F.octet_length(F.trim(text)) <= len("false")) & _spelled_as(text, BOOLEAN)
 
 
 def to_decimal(text: Column, decimal_type: T.DecimalType = WIDEST_INTEGER) -> Column:
     """The number, rounded half away from zero, if it fits the type."""
     # The cast refuses a zero with a large exponent, such as 0e99, as too wide.
     zero = F.when(text.rlike(r"\A *+[+-]?[0.]++[eE]"), F.lit(0).cast(decimal_type))
-    return F.when(spelled_as(text, NUMBER), F.coalesce(text.try_cast(decimal_type), zero))
+    return F.when(is_number(text), F.coalesce(text.try_cast(decimal_type), zero))
 
 
 def to_integer(text: Column, integer_type: T.IntegralType) -> Column:
     """As `to_decimal`, for an integer type. Plain digits take a direct cast, which is much cheaper."""
     rounded = to_decimal(text).try_cast(integer_type)
-    return F.when(spelled_as(text, INTEGER), text.try_cast(integer_type)).otherwise(rounded)
+    return F.when(is_integer(text), text.try_cast(integer_type)).otherwise(rounded)
 
 
 def to_finite(text: Column, float_type: T.FractionalType) -> Column:
     """The floating-point number, unless it overflows."""
     value = text.try_cast(float_type)
-    return F.when(spelled_as(text, NUMBER) & (F.abs(value) < float("inf")), value)
+    return F.when(is_number(text) & (F.abs(value) < float("inf")), value)
 
 
 def convert(text: Column, data_type: T.DataType) -> Column:
@@ -54,11 +64,11 @@ def convert(text: Column, data_type: T.DataType) -> Column:
         case T.DoubleType() | T.FloatType():
             return to_finite(text, data_type)
         case T.BooleanType():
-            return F.when(spelled_as(text, BOOLEAN), text.try_cast(data_type))
+            return F.when(is_boolean(text), text.try_cast(data_type))
         case T.DateType():
             return real_date(F.trim(text))
         case T.TimestampNTZType():
-            return F.when(spelled_as(text, TIMESTAMP), text.try_cast(data_type))
+            return F.when(_spelled_as(text, TIMESTAMP), text.try_cast(data_type))
     raise ValueError(f"text cannot be loaded as {data_type.simpleString()}")
 
 
@@ -85,3 +95,12 @@ def is_since(moment: Column, cutoff: str) -> Column:
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division, exact over all of bigint, where `/` would go through a double."""
     return F.call_function("div", dividend, F.lit(divisor))
+
+
+def _spelled_as(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A *+{pattern} *+\z")
+
+
+def _may_be_numeric(text: Column) -> Column:
+    """Spaces, signs, the point and all digits sort before a colon. This spares most words the pattern."""
+    return text < ":"

@@ -2,13 +2,15 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from searchlake.functions.aggregates import total
-from searchlake.functions.cleaning import DEFAULT_ENCODING, decode, is_ill_formed, nul_count, strip_nul
-from searchlake.functions.csv_text import record_fields
+from searchlake.functions.cleaning import DEFAULT_ENCODING, decode, flatten, is_ill_formed, nul_count, strip_nul
+from searchlake.functions.csv_text import QUOTE, csv_line, record_fields
 from searchlake.functions.values import whole_quotient
 from searchlake.ingest.delimiters import SAMPLE_LINES, detect_delimiters
 from searchlake.ingest.quoted_scan import scan_records
+from searchlake.ingest.typed_rows import judge_lines, rejected_lines
 from searchlake.operators.ordered import first_rows
 from searchlake.operators.packing import fill_parts
 from searchlake.sources.catalog import input_files
@@ -29,7 +31,9 @@ def write_without_nul(lines: DataFrame, folder: str) -> DataFrame:
     folder = qualify(lines.sparkSession, folder)
     refuse_overlap(folder, *input_files(lines))
     raw = F.col("raw_bytes")
-    cleaned = lines.select("file_name", "line_no", strip_nul(raw).alias("clean_bytes"), nul_count(raw).alias("nul_count"))
+    cleaned = lines.select(
+        "file_name", "line_no", strip_nul(raw).alias("clean_bytes"), nul_count(raw).alias("nul_count")
+    )
     in_order = cleaned.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
     copies = in_order.select("file_name", F.col("clean_bytes").cast("string")).write.partitionBy("file_name")
     copies.mode("overwrite").option("partitionOverwriteMode", "static").text(folder, lineSep="\n")
@@ -44,7 +48,8 @@ def repair_lines(lines: DataFrame, encoding: str = DEFAULT_ENCODING) -> DataFram
 
 def delimiters_of_lines(lines: DataFrame, encoding: str = DEFAULT_ENCODING) -> DataFrame:
     """(file_name, delimiter, field_count) for the files in a table of lines."""
-    return detect_delimiters(repair_lines(first_rows(lines, ["file_name"], "line_no", SAMPLE_LINES, BLOCK_LINES), encoding))
+    first_lines = first_rows(lines, ["file_name"], "line_no", SAMPLE_LINES, BLOCK_LINES)
+    return detect_delimiters(repair_lines(first_lines, encoding))
 
 
 def delimiters_of_files(spark: SparkSession, path: str, encoding: str = DEFAULT_ENCODING) -> DataFrame:
@@ -77,13 +82,30 @@ def data_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("record_no") != HEADER_NO).select("file_name", "record_no", "fields")
 
 
+def part_lines(records: DataFrame) -> DataFrame:
+    """(file_name, record_no, delimiter, line_text): each record as a clean part holds it, on one line if it is data."""
+    values = F.when(F.col("record_no") == HEADER_NO, F.col("fields")).otherwise(F.transform("fields", flatten))
+    # A record without a quote is already written as it should be, and is never cut into fields.
+    record = F.col("record")
+    line = F.when(record.contains(QUOTE), csv_line(values, F.col("delimiter"))).otherwise(record)
+    return records.select("file_name", "record_no", "delimiter", line.alias("line_text"))
+
+
+def unloadable_records(records: DataFrame, schema: T.StructType | str) -> DataFrame:
+    """The data records that a load of the prepared parts would set aside, each with its number and the reason."""
+    lines = part_lines(records.where(F.col("record_no") != HEADER_NO))
+    return rejected_lines(judge_lines(lines, schema, F.col("delimiter")), "file_name", "record_no")
+
+
 def fill_until_full(records: DataFrame, part_bytes: int) -> DataFrame:
     """(file_name, part_no, record_count, first_record_no, data_bytes) if every part is filled as far as it goes.
 
     A record's size is that of its values plus one byte per gap between them. The header takes room in part 1 only.
     """
     checked_part_size(part_bytes)
-    sizes = materialize(records.select("file_name", "record_no", F.octet_length(F.array_join("fields", ",")).alias("size")))
+    record = F.col("record")
+    size = F.octet_length(F.when(record.contains(QUOTE), F.array_join("fields", ",")).otherwise(record))
+    sizes = materialize(records.select("file_name", "record_no", size.alias("size")))
     headers = sizes.where(F.col("record_no") == HEADER_NO).toDF("file_name", "first_record_no", "header_size")
     parts = fill_parts(sizes, part_bytes).join(headers, ["file_name", "first_record_no"], "left")
     header_count = F.col("header_size").isNotNull().cast("int")
@@ -127,6 +149,28 @@ def damage_profile(lines: DataFrame) -> DataFrame:
     return by_line.join(by_record, "file_name", "left").fillna(0)
 
 
+def guess_encodings(lines: DataFrame) -> DataFrame:
+    """Per file: its likely `encoding`, and the counts of lines that speak for each.
+
+    It is `utf-16` if most lines are at least a quarter NUL. Otherwise only lines beyond ASCII tell: legacy text is
+    hardly ever valid UTF-8, so it is `latin-1` if most of those are invalid, and else `utf-8`.
+    """
+    raw, clean = F.col("raw_bytes"), strip_nul(F.col("raw_bytes"))
+    beyond_ascii = F.length(clean.cast("string")) < F.octet_length(clean)
+    counts = lines.groupBy("file_name").agg(
+        F.count("*").alias("line_count"),
+        F.count_if(4 * nul_count(raw) >= F.greatest(F.octet_length(raw), F.lit(1))).alias("wide_lines"),
+        F.count_if(~is_ill_formed(clean) & beyond_ascii).alias("utf8_lines"),
+        F.count_if(is_ill_formed(clean)).alias("invalid_lines"),
+    )
+    encoding = (
+        F.when(2 * F.col("wide_lines") > F.col("line_count"), "utf-16")
+        .when(F.col("invalid_lines") > F.col("utf8_lines"), "latin-1")
+        .otherwise("utf-8")
+    )
+    return counts.withColumn("encoding", encoding)
+
+
 def _text(encoding: str) -> Column:
     return decode(strip_nul(F.col("raw_bytes")), encoding)
 

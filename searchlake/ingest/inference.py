@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from searchlake.functions.values import BOOLEAN, INTEGER, NUMBER, spelled_as
-from searchlake.ingest.uploads import data_lines, first_file_lines, with_fields
+from searchlake.functions.csv_text import field_value, split_line
+from searchlake.functions.values import is_boolean, is_integer, is_number
+from searchlake.ingest.uploads import data_lines, first_file_lines
 from searchlake.operators.ordered import top_per_group
 
 SAMPLE_ROWS = 100
@@ -20,35 +21,34 @@ COUNTS = ["null_count", "value_count", "integer_count", "number_count", "boolean
 
 def sampled_types(lines: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """The `type_profile` of the first `sample_rows` data lines of each dataset's first file."""
-    start = with_fields(top_per_group(first_file_lines(lines), ["dataset"], ["line_no"], sample_rows + 1))
+    start = top_per_group(first_file_lines(lines), ["dataset"], ["line_no"], sample_rows + 1)
     return type_profile(start.where(F.col("position") == 1), start.where(F.col("position") > 1))
 
 
 def full_types(lines: DataFrame) -> DataFrame:
     """The `type_profile` of all data lines of each dataset, under the header of its first file."""
     headers = top_per_group(first_file_lines(lines), ["dataset"], ["line_no"], 1)
-    return type_profile(with_fields(headers), with_fields(data_lines(lines)))
+    return type_profile(headers, data_lines(lines))
 
 
-def type_profile(headers: DataFrame, rows: DataFrame) -> DataFrame:
+def type_profile(headers: DataFrame, rows: DataFrame, delimiter: str = ",") -> DataFrame:
     """(dataset, position, column_name, column_type) and the COUNTS behind the type, for each column of a header.
 
-    Both inputs have (dataset, fields). Rows with broken quoting or another width than the header don't count.
+    Both inputs have (dataset, line_text). Rows with broken quoting or another width than the header don't count.
     """
     value = F.col("value")
-    is_integer = spelled_as(value, INTEGER)
     # The width is a grouping key, so that rows need no join to their header.
     column = ["dataset", "width", "index"]
-    counts = _cells(rows).groupBy(*column)
-    counts = counts.agg(
+    cells = _cells(rows, delimiter)
+    counts = cells.groupBy(*column).agg(
         F.count_if(value.isNull()).alias("null_count"),
         F.count(value).alias("value_count"),
-        F.count_if(is_integer).alias("integer_count"),
-        F.count_if(spelled_as(value, NUMBER)).alias("number_count"),
-        F.count_if(spelled_as(value, BOOLEAN)).alias("boolean_count"),
-        F.count_if(is_integer & value.try_cast("bigint").isNull()).alias("too_wide_count"),
+        F.count_if(is_integer(value)).alias("integer_count"),
+        F.count_if(is_number(value)).alias("number_count"),
+        F.count_if(is_boolean(value)).alias("boolean_count"),
+        F.count_if(is_integer(value) & value.try_cast("bigint").isNull()).alias("too_wide_count"),
     )
-    profile = _cells(headers).join(counts, column, "left").fillna(0)
+    profile = _cells(headers, delimiter).join(counts, column, "left").fillna(0)
     position = (F.col("index") + 1).alias("position")
     return profile.select("dataset", position, value.alias("column_name"), _column_type().alias("column_type"), *COUNTS)
 
@@ -73,9 +73,11 @@ def table_schema(profile: DataFrame, overrides: Mapping[str, str] | None = None)
     return T.StructType(list(fields.values()))
 
 
-def _cells(rows: DataFrame) -> DataFrame:
-    sized = rows.select("dataset", "fields", F.size("fields").alias("width"))
-    return sized.select("dataset", "width", F.posexplode_outer("fields").alias("index", "value")).dropna(subset="index")
+def _cells(lines: DataFrame, delimiter: str) -> DataFrame:
+    rows = lines.withColumn("fields", split_line(F.col("line_text"), delimiter)).withColumn("width", F.size("fields"))
+    # For a plain explode, Spark would add a filter that splits every line twice more.
+    cells = rows.select("dataset", "width", F.posexplode_outer("fields").alias("index", "field")).dropna(subset="index")
+    return cells.withColumn("value", field_value(F.col("field")))
 
 
 def _column_type() -> Column:

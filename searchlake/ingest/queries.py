@@ -44,6 +44,17 @@ def export_damage_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exports.damage_profile(read_table(spark, sf_dir, "export_lines"))
 
 
+def export_encodings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Guess each export's encoding, to find the files whose letters would be lost if they were read as UTF-8."""
+    return exports.guess_encodings(read_table(spark, sf_dir, "export_lines"))
+
+
+def export_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List the export records that a full refresh would set aside, without touching any database."""
+    records = exports.records_of_lines(read_table(spark, sf_dir, "export_lines"))
+    return exports.unloadable_records(records, RECORD_SCHEMA)
+
+
 def csv_folder_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Read each dataset's CSV files as one untyped table, with trimmed fields, null tokens and each row's origin."""
     return with_fields(data_lines(_dataset_lines(spark, sf_dir)))

@@ -21,7 +21,8 @@ def scan_records(blocks: DataFrame, delimiters: DataFrame) -> DataFrame:
     `blocks` has (file_name, block, text), where `block` orders a file's blocks and `text` is whole lines, each
     with its LF. `delimiters` has (file_name, delimiter).
     """
-    entries = materialize(_block_entries(lookup_join(blocks, delimiters.select("file_name", "delimiter"), ["file_name"])))
+    delimited = lookup_join(blocks, delimiters.select("file_name", "delimiter"), ["file_name"], spread_by=["block"])
+    entries = materialize(_block_entries(delimited))
     whole = _pieces(blocks, entries).where(~F.col("is_fragment"))
     fragments = _pieces(blocks, entries.where(F.col("starts_open") | F.col("ends_open"))).where("is_fragment")
     in_order = F.sort_array(F.collect_list(F.struct("block", "record")))["record"]
@@ -31,7 +32,8 @@ def scan_records(blocks: DataFrame, delimiters: DataFrame) -> DataFrame:
 
 def _cut(starts_open: Column) -> Column:
     """A block's records. One that starts inside quotes is read with the opening quote put back."""
-    return split_records(F.when(starts_open, F.concat(F.lit(QUOTE), "text")).otherwise(F.col("text")), F.col("delimiter"))
+    text = F.when(starts_open, F.concat(F.lit(QUOTE), "text")).otherwise(F.col("text"))
+    return split_records(text, F.col("delimiter"))
 
 
 def _block_entries(blocks: DataFrame) -> DataFrame:
@@ -55,10 +57,10 @@ def _block_entries(blocks: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("file_name").orderBy("block")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     if_closed, if_open, flips = F.col("end_if_closed"), F.col("end_if_open"), F.col("flips")
-    settled = F.coalesce(F.last(F.when(if_closed == if_open, if_closed - flips), ignorenulls=True).over(so_far), F.lit(0))
+    settled = F.last(F.when(if_closed == if_open, if_closed - flips), ignorenulls=True).over(so_far)
     states = (
         outcomes.withColumn("flips", F.count_if(if_closed > if_open).over(so_far))
-        .withColumn("ends_open", (settled + flips) % 2 == 1)
+        .withColumn("ends_open", (F.coalesce(settled, F.lit(0)) + flips) % 2 == 1)
         .withColumn("starts_open", F.lag("ends_open", default=False).over(in_order))
     )
     begun = F.when(F.col("starts_open"), F.col("begun_if_open")).otherwise(F.col("begun_if_closed"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from searchlake.functions.csv_text import line_fields
+from searchlake.functions.csv_text import field_value, split_line
 from searchlake.functions.values import convert
 
 
@@ -21,23 +21,25 @@ def judge_lines(lines: DataFrame, schema: T.StructType | str, delimiter: Column
     """
     schema = as_schema(schema)
     line, fields = F.col("line_text"), F.col("_fields")
-    # Exploding a single element keeps Spark from copying the parse into every filter that follows.
-    parsed = lines.withColumn("_fields", F.explode(F.array(line_fields(line, delimiter))))
-    values = {f"_value_{index}": convert(F.get(fields, index), column.dataType) for index, column in enumerate(schema)}
-    failures = [
-        F.when(F.get(fields, index).isNotNull() & F.col(value).isNull(), column.name)
-        for index, (value, column) in enumerate(zip(values, schema))
-        if not isinstance(column.dataType, T.StringType)
-    ]
+    texts, values, failures = {}, {}, [F.lit(None).cast("string")]
+    for index, column in enumerate(schema):
+        text, value = f"_text_{index}", f"_value_{index}"
+        texts[text] = field_value(F.get(fields, index))
+        values[value] = convert(F.col(text), column.dataType)
+        if not isinstance(column.dataType, T.StringType):
+            failures.append(F.when(F.col(text).isNotNull() & F.col(value).isNull(), column.name))
     misshapen = (
         F.when(~F.is_valid_utf8(line), "encoding")
         .when(fields.isNull(), "quote")
         .when(F.size(fields) != len(schema), "field_count")
     )
-    failed_column = F.when(F.col("reason").isNull(), F.coalesce(*failures, F.lit(None).cast("string")))
+    failed_column = F.when(F.col("reason").isNull(), F.coalesce(*failures))
     row = F.struct(*[F.col(value).alias(column.name) for value, column in zip(values, schema)])
     return (
-        parsed.withColumns({**values, "reason": misshapen})
+        # Exploding a single element keeps Spark from copying the split into every filter that follows.
+        lines.withColumn("_fields", F.explode(F.array(split_line(line, delimiter))))
+        .withColumns(texts)
+        .withColumns({**values, "reason": misshapen})
         .withColumn("column_name", failed_column)
         .withColumn("reason", F.when(F.col("column_name").isNotNull(), "cast").otherwise(F.col("reason")))
         .select(*lines.columns, "reason", "column_name", F.when(F.col("reason").isNull(), row).alias("row"))

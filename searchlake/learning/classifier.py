@@ -1,7 +1,7 @@
 """Guessing a query's language or section from its text, by naive Bayes.
 
-The model is a table of the (feature, label) pairs that occur, so neither the vocabulary nor the number of labels
-has to fit one machine.
+The model is a table with a row of weights per feature and band of labels, so neither the vocabulary nor the number
+of labels has to fit one machine. Scoring is one join and one sum, which tasks work out before the shuffle.
 """
 
 from collections.abc import Callable
@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 
 from searchlake.functions.aggregates import heaviest
 from searchlake.functions.search import is_free_of_digits, words
-from searchlake.functions.values import is_since
+from searchlake.functions.values import is_since, whole_quotient
 from searchlake.operators.joins import lookup_join
+from searchlake.operators.ordered import number_rows
 from searchlake.workspace import materialize
 
 # Every feature starts with this many imagined sightings, shared among the labels as all features are.
 SMOOTHING = 2.0
+BAND_LABELS = 32
+# A feature that every query has. Its weights are the labels' prior odds.
+BIAS = ""
 
 Features = Callable[[Column], Column]
 
@@ -51,23 +55,30 @@ def label_queries(records: DataFrame, label: Column, test_from: str) -> DataFram
 def classify_queries(queries: DataFrame, features: Features) -> DataFrame:
     """Fit a model to the `train` subset of `label_queries`, and add its guess, `predicted`, to all queries."""
     stored = materialize(queries.withColumn("query_id", F.monotonically_increasing_id()))
-    is_training = F.col("subset") == "train"
-    featured = stored.select("query_id", "label", "subset", features(F.col("search_query")).alias("features"))
-    labels = featured.where(is_training).groupBy("label")
-    labels = materialize(labels.agg(F.count("*").alias("queries"), F.sum(F.size("features")).alias("sightings")))
-    usual_label, usual_queries, all_sightings = labels.agg(
-        heaviest(F.col("label"), F.col("queries")), F.max("queries"), F.sum("sightings")
-    ).first()
-
-    # Scores are log odds against the most usual label without evidence. A feature that a label never had adds 0.
-    sightings = featured.select("query_id", "label", "subset", F.explode_outer("features").alias("feature"))
-    counts = lookup_join(sightings.where(is_training).dropna().groupBy("feature", "label").count(), labels, ["label"])
+    feature = F.explode(F.array_append(features(F.col("search_query")), BIAS)).alias("feature")
+    training = stored.where(F.col("subset") == "train").select("label", feature)
+    counts = materialize(training.groupBy("feature", "label").count())
+    sightings = counts.groupBy("label").agg(F.sum("count").alias("sightings"))
+    labels = materialize(number_rows(sightings, ["label"], "label_no"))
+
+    weighed = lookup_join(stored.select("query_id", feature), _weights(counts, labels), ["feature"])
+    scores = F.array(*[F.sum(F.get("weights", place)) for place in range(BAND_LABELS)])
+    bands = weighed.groupBy("query_id", "band").agg(scores.alias("scores")).withColumn("score", F.array_max("scores"))
+    label_no = F.col("band") * BAND_LABELS + F.array_position("scores", F.col("score")) - 1
+    best = bands.groupBy("query_id").agg(heaviest(label_no, F.col("score")).alias("label_no"))
+    named = lookup_join(best, labels.select("label_no", F.col("label").alias("predicted")), ["label_no"])
+    return stored.join(named, "query_id", "left").select(*queries.columns, "predicted")
+
+
+def _weights(counts: DataFrame, labels: DataFrame) -> DataFrame:
+    """(feature, band, weights), with null for a label that never had the feature.
+
+    Weights are log odds in whole millionths, so that their sum doesn't depend on the order of adding.
+    """
+    all_sightings = labels.agg(F.sum("sightings")).first()[0]
     evidence = F.log1p(F.col("count") / (SMOOTHING * F.col("sightings") / F.lit(all_sightings)))
-    prior = F.log(F.col("queries") / F.lit(usual_queries))
-    model = materialize(counts.select("feature", F.col("label").alias("guess"), evidence.alias("evidence"), prior.alias("prior")))
-
-    scores = lookup_join(sightings.select("query_id", "feature"), model, ["feature"]).groupBy("query_id", "guess")
-    likelier = scores.agg((F.max("prior") + F.sum("evidence")).alias("score")).where(F.col("score") > 0)
-    best = likelier.groupBy("query_id").agg(F.max(F.struct(F.round("score", 9), "guess"))["guess"].alias("guess"))
-    predicted = F.coalesce("guess", F.lit(usual_label)).alias("predicted")
-    return stored.join(best, "query_id", "left").select(*queries.columns, predicted)
+    weight = (F.when(F.col("feature") == BIAS, F.log("count")).otherwise(evidence) * 1e6).cast("int")
+    cells = lookup_join(counts, labels, ["label"]).withColumn("weight", weight)
+    band, own_place = whole_quotient(F.col("label_no"), BAND_LABELS), F.col("label_no") % BAND_LABELS
+    weights = F.array(*[F.max(F.when(own_place == place, F.col("weight"))) for place in range(BAND_LABELS)])
+    return materialize(cells.groupBy("feature", band.alias("band")).agg(weights.alias("weights")))

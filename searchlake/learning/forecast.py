@@ -24,17 +24,10 @@ def forecast_searches(report: DataFrame, first_day: date, days: int) -> DataFram
 
     `naive` is the same weekday of the last week before `first_day`.
     """
-    # `step` counts days from the first one forecast, so history has negative steps.
-    step = F.col("step")
-    daily = materialize(daily_searches(report).withColumn("step", F.datediff("search_day", F.lit(first_day))))
-    history = daily.where(step < 0)
-    first_step = history.agg(F.min(step)).first()[0] or 0
-    steps = F.explode(F.sequence(F.lit(min(max(first_step, -RHYTHM_DAYS), -WEEK_DAYS)), F.lit(days - 1)))
-    calendar = history.select("country_iso").distinct().withColumn("step", steps)
-    series = calendar.join(daily.drop("search_day"), ["country_iso", "step"], "left").fillna(0)
-
-    # The pooled series has one row per step, at most RHYTHM_DAYS + days.
-    pooled = F.broadcast(_forecast_total(series.groupBy(step).agg(F.sum(F.when(step < 0, F.col("searchs"))).alias("total"))))
+    step, series = F.col("step"), _gap_free_series(report, first_day, days)
+    # The pooled series has one row per step, so at most RHYTHM_DAYS + days.
+    past_totals = series.groupBy(step).agg(F.sum(F.when(step < 0, F.col("searchs"))).alias("total"))
+    pooled = F.broadcast(_forecast_total(past_totals))
     country = Window.partitionBy("country_iso")
     share = F.median(F.when(step >= -SHARE_DAYS, F.try_divide("searchs", "total"))).over(country)
     same_weekday = Window.partitionBy("country_iso", F.pmod(step, F.lit(WEEK_DAYS)))
@@ -43,7 +36,19 @@ def forecast_searches(report: DataFrame, first_day: date, days: int) -> DataFram
         {"naive": naive, "forecast": F.greatest(share * F.col("expected_total"), F.lit(0.0))}
     )
     search_day = F.date_add(F.lit(first_day), step).alias("search_day")
-    return forecasts.where(step >= 0).select("country_iso", search_day, F.col("searchs").alias("actual"), "naive", "forecast")
+    return forecasts.where(step >= 0).select(
+        "country_iso", search_day, F.col("searchs").alias("actual"), "naive", "forecast"
+    )
+
+
+def _gap_free_series(report: DataFrame, first_day: date, days: int) -> DataFrame:
+    """(country_iso, step, searchs) for the countries with a past. Steps count from `first_day`; the past is below 0."""
+    daily = materialize(daily_searches(report).withColumn("step", F.datediff("search_day", F.lit(first_day))))
+    past = daily.where(F.col("step") < 0)
+    first_step = min(max(past.agg(F.min("step")).first()[0] or 0, -RHYTHM_DAYS), -WEEK_DAYS)
+    steps = F.explode(F.sequence(F.lit(first_step), F.lit(days - 1)))
+    calendar = past.select("country_iso").distinct().withColumn("step", steps)
+    return calendar.join(daily.drop("search_day"), ["country_iso", "step"], "left").fillna(0)
 
 
 def _forecast_total(totals: DataFrame) -> DataFrame:

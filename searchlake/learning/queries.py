@@ -1,4 +1,4 @@
-"""Models fitted to the tables in the folder `sf_dir`. Each is scored on data that is later than what it learned from."""
+"""Models fitted to the tables in the folder `sf_dir`. Predictions are scored on later data than they learned from."""
 
 from datetime import date
 
@@ -10,7 +10,7 @@ from searchlake.learning.classifier import classify_queries, label_queries, lett
 from searchlake.learning.forecast import forecast_searches
 from searchlake.learning.seasons import cluster_seasons
 from searchlake.learning.translator import complete_translations, score_translator
-from searchlake.report.build import REPORT_TABLE, base_rows, publish_report, texts_to_translate
+from searchlake.report.build import REPORT_TABLE, publish_report, report_input, texts_to_translate
 from searchlake.report.queries import translated_report, untranslated_report
 from searchlake.sources.catalog import scratch_table
 from searchlake.sources.tables import read_table, read_tables
@@ -23,7 +23,8 @@ def learn_query_language(spark: SparkSession, sf_dir: str, test_from: str = DEFA
     """Learn a query's language from its text, so that searches with a broken locale can still be translated."""
     locale = F.col("language")
     code = F.when(has_language_code(locale), language_of(locale))
-    return classify_queries(label_queries(read_table(spark, sf_dir, "search_records"), code, test_from), letter_features)
+    queries = label_queries(read_table(spark, sf_dir, "search_records"), code, test_from)
+    return classify_queries(queries, letter_features)
 
 
 def learn_query_section(spark: SparkSession, sf_dir: str, test_from: str = DEFAULT_TEST_FROM) -> DataFrame:
@@ -44,7 +45,7 @@ def search_report_real_translator(spark: SparkSession, sf_dir: str, table: str |
     the model has never seen, such as brand names, stay as they are.
     """
     records, countries, translations = read_tables(spark, sf_dir, "search_records", "countries", "translations")
-    answers = complete_translations(texts_to_translate(base_rows(records, countries)), translations)
+    answers = complete_translations(texts_to_translate(report_input(records, countries)), translations)
     return publish_report(records, countries, table or scratch_table(spark, REPORT_TABLE), answers)
 
 

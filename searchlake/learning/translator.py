@@ -38,5 +38,5 @@ def complete_translations(texts: DataFrame, translations: DataFrame) -> DataFram
 
 
 def _known_pairs(translations: DataFrame) -> DataFrame:
-    pairs = successful_calls(translations).groupBy(*TEXT_KEY)
-    return materialize(pairs.agg(F.max("translated").alias("translated"), F.min("translated_at").alias("first_translated_at")))
+    summary = [F.max("translated").alias("translated"), F.min("translated_at").alias("first_translated_at")]
+    return materialize(successful_calls(translations).groupBy(*TEXT_KEY).agg(*summary))

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlake.workspace import materialize
 
 HOT_KEY_SAMPLE = 0.01
+KEY_HASH = "_key_hash"
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -23,57 +25,80 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", key_source: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    key_source: DataFrame | None = None,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join `rows` to a `lookup` that has few rows per key. `how` is inner, left, left_semi or left_anti.
 
     A lookup that passes the size check is broadcast. One that doesn't is stored, which shows its real size, and
-    checked again. If it is really large, the join shuffles and the rows of frequent keys are spread by a salt.
-    Those keys are found in a sample of `key_source`: any table with about the same mix of keys that is cheaper
-    to read than `rows`.
+    checked again. If it is really large, the join shuffles, and the rows of frequent keys are spread over tasks by a
+    hash of the columns `spread_by`, or else of all columns. Those keys are found in a sample of `key_source`: any
+    table that has all keys of `rows`, in about the same mix, and is cheaper to read.
     """
-    keys = list(keys)
+    keys, key_source = list(keys), rows if key_source is None else key_source
     if not fits_broadcast(lookup):
-        lookup = materialize(lookup)
+        lookup = materialize(narrowed(lookup, key_source, keys))
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     if rows.isStreaming:
         return rows.join(lookup, keys, how)
-    return _salted_join(rows, lookup, keys, how, _hot_keys(rows if key_source is None else key_source, keys))
+    return _salted_join(rows, lookup, keys, how, _hot_keys(key_source, keys), spread_by or rows.columns)
+
+
+def narrowed(lookup: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A large lookup cut down to the keys of `rows`, if those pass the size check. A small batch then costs a scan
+    of the lookup and not a shuffle."""
+    if rows.isStreaming or fits_broadcast(lookup) or not fits_broadcast(rows):
+        return lookup
+    return lookup.join(F.broadcast(rows.select(*keys).distinct()), list(keys), "left_semi")
 
 
 def join_with_null_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on `keys` with null equal to null, keeping one copy of each key. `how` is any kind but right."""
+    left, right, keys = _with_key_hash(left, keys), _with_key_hash(right, keys), [KEY_HASH, *keys]
     twins = {key: f"_right_{key}" for key in keys}
     same_key = reduce(and_, [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()])
     joined = left.join(right.withColumnsRenamed(twins), same_key, how)
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
-    return joined.drop(*twins.values())
+    return joined.drop(KEY_HASH, *twins.values())
+
+
+def _with_key_hash(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A shuffle join sorts by its keys. With their hash as the first key, it seldom has to compare any text."""
+    return df.withColumn(KEY_HASH, F.xxhash64(*keys))
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> list[tuple[int, int]]:
     """The hash of each key that would fill more than half a shuffle partition, and the salts that it needs."""
     slices = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.select(F.xxhash64(*keys).alias("key")).sample(HOT_KEY_SAMPLE, seed=0).rollup("key").count()
+    counts = _with_key_hash(rows.sample(HOT_KEY_SAMPLE, seed=0), keys).rollup(KEY_HASH).count()
     largest = dict(counts.orderBy(F.desc("count")).limit(slices + 1).collect())
     slice_rows = largest.pop(None, 0) / slices
     return [(key, math.ceil(count / slice_rows)) for key, count in largest.items() if count > slice_rows]
 
 
 def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot_keys: list[tuple[int, int]]
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str,
+    hot_keys: list[tuple[int, int]],
+    spread_by: Sequence[str],
 ) -> DataFrame:
+    rows, lookup, keys = _with_key_hash(rows, keys), _with_key_hash(lookup, keys), [KEY_HASH, *keys]
     if not hot_keys:
-        return rows.join(lookup, keys, how)
+        return rows.join(lookup, keys, how).drop(KEY_HASH)
     # At most two rows per shuffle partition, whatever the size of the data.
-    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys, "_key bigint, _salts int"))
+    hashes, salt_counts = zip(*hot_keys)
+    hot = F.broadcast(rows.sparkSession.createDataFrame(pa.table({KEY_HASH: hashes, "_salts": salt_counts})))
     salts = F.coalesce("_salts", F.lit(1))
-
-    def with_salts(df: DataFrame) -> DataFrame:
-        return df.withColumn("_key", F.xxhash64(*keys)).join(hot, "_key", "left").drop("_key")
-
     # The salt follows from the row alone, so a task that is run again sends every row to the same place.
-    salted = with_salts(rows).withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    copies = with_salts(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    salted = rows.join(hot, KEY_HASH, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+    copies = lookup.join(hot, KEY_HASH, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop(KEY_HASH, "_salt")

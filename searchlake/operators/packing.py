@@ -6,6 +6,7 @@ number of parts it opens. Tasks compute these functions for blocks of records, a
 and the way back down the tree tells each block the room it really starts with. No task sees a whole file.
 """
 
+from collections.abc import Callable
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -70,11 +71,12 @@ def _with_entry(members: DataFrame, summaries: DataFrame, last_run: int, capacit
     return members.join(_per_run(entered, _enter_children, ENTRY_SCHEMA), ["file_name", "run"])
 
 
-def _per_run(members: DataFrame, work, schema: str) -> DataFrame:
+def _per_run(members: DataFrame, work: Callable[[tuple, pd.DataFrame], list[tuple]], schema: str) -> DataFrame:
     return members.groupBy("file_name", "run").applyInPandas(lambda key, rows: pd.DataFrame(work(key, rows)), schema)
 
 
 def _summarize_block(capacity: int, key: tuple, records: pd.DataFrame) -> list[tuple]:
+    """Follow the chain of parts from every record at once, doubling the jumps until all have reached their end."""
     starts, ends, following = _layout(records.sort_values("record_no"), capacity)
     own = np.arange(len(ends))
     last_opener = np.where(following < len(ends), following, own)
@@ -100,6 +102,7 @@ def _compose_children(capacity: int, key: tuple, children: pd.DataFrame) -> list
 
 
 def _enter_children(key: tuple, children: pd.DataFrame) -> list[tuple]:
+    """Walk through a run's children from its own entry, noting the entry of each."""
     room, part_no = children["room"].iat[0], children["part_no"].iat[0]
     entries = []
     for child in children.sort_values("child").itertuples():
@@ -118,7 +121,8 @@ def _fill_block(capacity: int, key: tuple, records: pd.DataFrame) -> list[tuple]
     pieces = []
     while True:
         if stop > first:
-            pieces.append((key[0], part_no, stop - first, records["record_no"].iat[first], ends[stop - 1] - starts[first]))
+            size = ends[stop - 1] - starts[first]
+            pieces.append((key[0], part_no, stop - first, records["record_no"].iat[first], size))
         if stop == len(ends):
             return pieces
         first, stop, part_no = stop, following[stop], part_no + 1

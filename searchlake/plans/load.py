@@ -12,7 +12,6 @@ from pyspark.sql import types as T
 from searchlake.ingest.exports import delimiters_of_files
 from searchlake.ingest.inference import SAMPLE_ROWS, table_schema, type_profile
 from searchlake.ingest.typed_rows import as_schema, judge_lines
-from searchlake.ingest.uploads import with_fields
 from searchlake.sources import catalog
 from searchlake.sources.landing import land, read_data_lines, read_landed
 from searchlake.sources.line_files import csv_files, read_first_lines
@@ -83,8 +82,8 @@ def infer_schema(
     start = start.withColumn("line_text", F.col("raw_bytes").cast("string"))
     header = start.where(F.col("byte_offset") == 0)
     rows = read_data_lines(spark, source) if sample_rows is None else start.where(F.col("byte_offset") > 0)
-    header, rows = (with_fields(lines, delimiter).withColumn("dataset", F.lit("")) for lines in (header, rows))
-    return table_schema(type_profile(header, rows), overrides)
+    header, rows = (lines.withColumn("dataset", F.lit("")) for lines in (header, rows))
+    return table_schema(type_profile(header, rows, delimiter), overrides)
 
 
 def load_lines(lines: DataFrame, table: str, schema: T.StructType | str, delimiter: Column | str = ",") -> Load:

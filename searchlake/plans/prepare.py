@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlake.functions.cleaning import DEFAULT_ENCODING, flatten
-from searchlake.functions.csv_text import QUOTE, csv_line, record_fields
-from searchlake.ingest.exports import records_of_files
-from searchlake.sources.parts import DEFAULT_PART_BYTES, HEADER_NO, checked_part_size, read_numbered_lines, write_parts
+from searchlake.functions.cleaning import DEFAULT_ENCODING
+from searchlake.functions.csv_text import record_fields
+from searchlake.ingest.exports import part_lines, records_of_files
+from searchlake.sources.parts import DEFAULT_PART_BYTES, checked_part_size, line_size, read_numbered_lines, write_parts
 from searchlake.sources.storage import existing, qualify, refuse_overlap
 from searchlake.workspace import materialize, scratch_scope
 
@@ -22,14 +22,9 @@ def prepare_exports(
     checked_part_size(part_bytes)
     source, output = existing(spark, path), qualify(spark, output)
     refuse_overlap(output, source)
-    values = F.when(F.col("record_no") == HEADER_NO, F.col("fields")).otherwise(F.transform("fields", flatten))
-    # A record without a quote is already written as it should be, and is never cut into fields.
-    record = F.col("record")
-    line = F.when(record.contains(QUOTE), csv_line(values, F.col("delimiter"))).otherwise(record)
     with scratch_scope():
-        records = records_of_files(spark, source, encoding)
-        lines = materialize(records.select("file_name", "record_no", "delimiter", line.alias("line_text")))
-        return write_parts(lines, output, part_bytes)
+        lines = part_lines(records_of_files(spark, source, encoding))
+        return write_parts(materialize(lines.withColumn("size", line_size(F.col("line_text")))), output, part_bytes)
 
 
 def read_prepared_records(spark: SparkSession, output: str) -> DataFrame:
@@ -39,5 +34,5 @@ def read_prepared_records(spark: SparkSession, output: str) -> DataFrame:
         "record_no",
         "part_no",
         record_fields(F.col("line_text"), F.col("delimiter")).alias("fields"),
-        (F.octet_length("line_text").cast("bigint") + 1).alias("record_bytes"),
+        line_size(F.col("line_text")).alias("record_bytes"),
     )

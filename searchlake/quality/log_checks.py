@@ -1,14 +1,17 @@
-"""Faults of the log that distort the report: invalid rows, countries that drop or multiply, and late rows."""
+"""Faults of the log that distort the report: invalid rows and dates, countries that drop or multiply, late rows."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchlake.functions.aggregates import total
+from searchlake.functions.aggregates import totals
 from searchlake.functions.search import device_kind, device_system, has_language_code
 from searchlake.functions.values import real_date
 from searchlake.operators.joins import lookup_join
 from searchlake.sources.tables import RECORD_COLUMNS
 
+YEAR_FIRST = r"\A([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[ T]|\z)"
+YEAR_LAST = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+
 
 def record_rules() -> dict[str, Column]:
     """What a sound row satisfies, under the name of the problem if it doesn't. A rule that is null is broken."""
@@ -31,9 +34,9 @@ def find_invalid_records(records: DataFrame) -> DataFrame:
 
 
 def find_unmatched_countries(records: DataFrame, countries: DataFrame) -> DataFrame:
-    """The log's names that the lookup lacks, what is lost with each, and a name that differs only in case or padding."""
+    """The log's names that the lookup lacks, what is lost with each, and a name that differs in case or padding."""
     loose_name = F.lower(F.trim("country")).alias("loose_name")
-    usage = records.groupBy("country").agg(F.count("*").alias("row_count"), total("searchs").alias("searchs"))
+    usage = records.groupBy("country").agg(F.count("*").alias("row_count"), *totals("searchs"))
     unmatched = usage.join(countries.select("country").distinct(), "country", "left_anti").select("*", loose_name)
     suggestions = countries.groupBy(loose_name).agg(F.min("country").alias("suggestion"))
     return lookup_join(unmatched, suggestions, ["loose_name"], "left").drop("loose_name")
@@ -48,6 +51,31 @@ def find_fanout(records: DataFrame, countries: DataFrame) -> DataFrame:
     return repeated.withColumn("extra_rows", F.col("record_rows") * (F.col("lookup_rows") - 1))
 
 
+def suggest_dates(records: DataFrame) -> DataFrame:
+    """Each `local_date` label that is no real date, its rows and searches, and the date that was probably meant.
+
+    A label may be year-month-day without padding or with a time, or have slashes and the year last. Whether that
+    means day or month first is decided by which date lies nearer to the label's first arrival; day first on ties.
+    """
+    malformed = records.where(real_date(F.col("local_date")).isNull()).groupBy("local_date")
+    labels = malformed.agg(
+        F.count("*").alias("row_count"), *totals("searchs"), F.min("received_at").alias("first_arrival")
+    )
+    label = F.trim("local_date")
+
+    def reading(pattern: str, *groups: int) -> Column:
+        year, month, day = (F.regexp_extract(label, pattern, group) for group in groups)
+        return real_date(F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0")))
+
+    def distance(day: Column) -> Column:
+        return F.abs(F.datediff(F.col("first_arrival").cast("date"), day))
+
+    day_first, month_first = reading(YEAR_LAST, 3, 2, 1), reading(YEAR_LAST, 3, 1, 2)
+    nearer_month_first = F.when(distance(month_first) < distance(day_first), month_first)
+    suggestion = F.coalesce(reading(YEAR_FIRST, 1, 2, 3), nearer_month_first, day_first, month_first)
+    return labels.withColumn("suggestion", suggestion).drop("first_arrival")
+
+
 def delay_days() -> Column:
     """The days from a log row's date to its arrival; null if it lacks either."""
     return F.datediff(F.col("received_at").cast("date"), real_date(F.col("local_date")))

@@ -29,6 +29,11 @@ def country_fanout(spark: SparkSession, sf_dir: str) -> DataFrame:
     return log_checks.find_fanout(*read_tables(spark, sf_dir, "search_records", "countries"))
 
 
+def malformed_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show which date labels every analysis over time leaves out, how much is lost, and the likely fix."""
+    return log_checks.suggest_dates(read_table(spark, sf_dir, "search_records"))
+
+
 def late_rows_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Show how many days each country's rows take to arrive, to choose when a day's report is complete."""
     return log_checks.profile_delays(read_table(spark, sf_dir, "search_records"))

@@ -3,30 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchlake.functions.aggregates import total
-from searchlake.operators.joins import lookup_join
-from searchlake.report.build import REPORT_KEY, REPORT_MAXIMA, base_rows, per_report_key
+from searchlake.functions.aggregates import total, totals
+from searchlake.operators.joins import join_with_null_keys, lookup_join
+from searchlake.report.build import REPORT_KEY, REPORT_MAXIMA, build_report, describe, per_report_key, report_input
 from searchlake.workspace import materialize
 
 
 def reconcile(records: DataFrame, countries: DataFrame) -> DataFrame:
     """Each date label's rows and searches in the log, after the country join, and in the report."""
-    names = countries.select("country", F.lit(True).alias("known")).distinct()
-    in_log = lookup_join(records, names, ["country"], "left").groupBy("local_date")
-    in_log = in_log.agg(
-        F.count("*").alias("input_rows"),
-        F.count_if(F.col("known").isNull()).alias("dropped_rows"),
-        F.sum("searchs").alias("input_searchs"),
+    usage = records.groupBy("local_date", "country").agg(F.count("*").alias("rows"), *totals("searchs"))
+    names = countries.groupBy("country").agg(F.count("*").alias("matches"))
+    rows, searchs, matches = F.col("rows"), F.col("searchs"), F.col("matches")
+    report = build_report(records, countries).select("local_date", F.lit(1).alias("reported"), searchs.alias("maximum"))
+    both = lookup_join(usage, names, ["country"], "left").unionByName(report, allowMissingColumns=True)
+    return both.groupBy("local_date").agg(
+        total(rows).alias("input_rows"),
+        total(F.when(matches.isNull(), rows)).alias("dropped_rows"),
+        total(rows * matches).alias("joined_rows"),
+        total("reported").alias("report_rows"),
+        total(searchs).alias("input_searchs"),
+        total(searchs * matches).alias("joined_searchs"),
+        total("maximum").alias("report_searchs"),
     )
-    in_report = per_report_key(
-        base_rows(records, countries),
-        F.count("*").alias("joined_rows"),
-        F.sum("searchs").alias("joined_searchs"),
-        F.max("searchs").alias("report_searchs"),
-    ).withColumn("report_rows", F.lit(1))
-    figures = ["input_rows", "dropped_rows", "joined_rows", "report_rows", "input_searchs", "joined_searchs", "report_searchs"]
-    stages = in_log.unionByName(in_report, allowMissingColumns=True)
-    return stages.groupBy("local_date").agg(*[total(figure).alias(figure) for figure in figures])
 
 
 def find_collisions(records: DataFrame, countries: DataFrame) -> DataFrame:
@@ -34,7 +32,7 @@ def find_collisions(records: DataFrame, countries: DataFrame) -> DataFrame:
 
     `mixed` says that the two maxima come from different rows, so the report shows a pair that no row had.
     """
-    versions = base_rows(records, countries).drop("country", "query_type", "language_ok").distinct()
+    versions = report_input(records, countries).drop("country", "query_type", "language_ok").distinct()
     collisions = per_report_key(
         versions,
         F.count("*").alias("versions"),
@@ -59,11 +57,10 @@ def compare_lookups(records: DataFrame, old_countries: DataFrame, new_countries:
     entries = editions.groupBy("country", "country_iso").agg(
         F.bool_or("is_old").alias("old"), F.bool_or(~F.col("is_old")).alias("new")
     )
-    # Wrapped in an array, a null code equals a null code.
-    entries = materialize(entries.withColumn("code", F.array("country_iso")))
-    changed = entries.join(entries.where(F.col("old") != F.col("new")).select("code"), "code", "left_semi")
-    rows = base_rows(records, changed).withColumn("code", F.array("country_iso"))
-    rows = lookup_join(rows, entries.drop("country_iso"), ["country", "code"]).withColumnRenamed("country", "country_name")
+    entries = materialize(entries)
+    codes = entries.where(F.col("old") != F.col("new")).select("country_iso")
+    affected = join_with_null_keys(entries, codes, ["country_iso"], "left_semi")
+    rows = describe(lookup_join(records, affected, ["country"])).withColumnRenamed("country", "country_name")
 
     sides = ("old", "new")
     values = {f"{side}_{name}": F.max(F.when(F.col(side), F.col(name))) for name in REPORT_MAXIMA for side in sides}

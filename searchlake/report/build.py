@@ -32,30 +32,35 @@ REPORT_COLUMNS = [column.split()[0] for column in REPORT_SCHEMA.split(",")]
 # `so` is the operating system and `universo` the site section.
 REPORT_KEY = ["local_date", "country_iso", "device", "so", "universo", "language", "query_type", "search_query"]
 REPORT_MAXIMA = ["country_name", "searchs", "sessions"]
+BASE_COLUMNS = [*REPORT_KEY[:2], "country", *REPORT_KEY[2:], "language_ok", "searchs", "sessions"]
+
+
+def describe(records: DataFrame) -> DataFrame:
+    """Log rows with the report's `device`, `so`, `universo`, `language` and `query_type`."""
+    return records.withColumns(
+        {
+            "device": device_kind(F.col("device")),
+            "so": device_system(F.col("device")),
+            "universo": F.col("section"),
+            "language": language_of(F.col("language")),
+            "query_type": query_type(F.col("search_query")),
+        }
+    )
 
 
 def base_rows(records: DataFrame, countries: DataFrame) -> DataFrame:
-    """Each log row with its country code, device, system, language and query type.
+    """Each described log row with its country code, and in `language_ok` its language if it may be translated.
 
-    Rows of an unknown country drop, and a name that the lookup repeats repeats its rows. `language_ok` is the
-    language if the row may be translated.
+    Rows of an unknown country drop, and a name that the lookup repeats repeats its rows.
     """
-    joined = lookup_join(records, countries.select("country", "country_iso"), ["country"])
-    derived = joined.select(
-        "local_date",
-        "country_iso",
-        "country",
-        device_kind(F.col("device")).alias("device"),
-        device_system(F.col("device")).alias("so"),
-        F.col("section").alias("universo"),
-        language_of(F.col("language")).alias("language"),
-        query_type(F.col("search_query")).alias("query_type"),
-        "search_query",
-        "searchs",
-        "sessions",
-    )
+    rows = describe(lookup_join(records, countries.select("country", "country_iso"), ["country"]))
     language_ok = F.when((F.col("query_type") == TEXT) & is_supported(F.col("language")), F.col("language"))
-    return derived.select(*derived.columns[:-2], language_ok.alias("language_ok"), "searchs", "sessions")
+    return rows.withColumn("language_ok", language_ok).select(*BASE_COLUMNS)
+
+
+def report_input(records: DataFrame, countries: DataFrame) -> DataFrame:
+    """As `base_rows`, without the copies that identical lookup rows would make. No maximum depends on those."""
+    return base_rows(records, countries.select("country", "country_iso").distinct())
 
 
 def per_report_key(rows: DataFrame, *aggregates: Column) -> DataFrame:
@@ -79,20 +84,20 @@ def build_report(
     A text is translated from the log `translations` if that has an answer, else by `model`, else not at all.
     `row_limit` makes a cheap trial: only so many joined rows are kept, and `base_rows` counts them per group.
     """
-    rows = base_rows(records, countries)
-    maxima = [F.max("country").alias("country_name"), F.max("searchs").alias("searchs"), F.max("sessions").alias("sessions")]
+    maxima = [F.max("country").alias("country_name"), *[F.max(name).alias(name) for name in ("searchs", "sessions")]]
     if row_limit is None:
+        rows = report_input(records, countries)
         report = per_report_key(rows, *maxima)
     else:
-        rows = materialize(rows.limit(row_limit))
+        rows = materialize(base_rows(records, countries).limit(row_limit))
         report = per_report_key(rows, *maxima, F.count("*").alias("base_rows"))
         if translations is not None:
-            translations = translations.join(rows.select(F.col("search_query").alias("text")), "text", "left_semi")
+            translations = lookup_join(translations, rows.select("search_query").toDF("text"), ["text"], "left_semi")
 
     answers = _answers(rows, translations, model)
     translated = F.col("search_query")
     if answers is not None:
-        report = lookup_join(report, answers, QUERY, "left", key_source=rows)
+        report = lookup_join(report, answers, QUERY, "left", key_source=rows, spread_by=REPORT_KEY)
         translated = F.coalesce("translated", "search_query")
     trial_columns = [] if row_limit is None else ["base_rows"]
     return report.withColumn("search_query_translated", translated).select(*REPORT_COLUMNS, *trial_columns)

@@ -1,6 +1,6 @@
 """Handing the report on as CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlake.functions.cleaning import flatten
@@ -8,7 +8,14 @@ from searchlake.functions.csv_text import csv_field
 from searchlake.operators.ordered import number_rows
 from searchlake.report.build import REPORT_COLUMNS
 from searchlake.sources.catalog import input_files
-from searchlake.sources.parts import DEFAULT_PART_BYTES, HEADER_NO, checked_part_size, read_numbered_lines, write_parts
+from searchlake.sources.parts import (
+    DEFAULT_PART_BYTES,
+    HEADER_NO,
+    checked_part_size,
+    line_size,
+    read_numbered_lines,
+    write_parts,
+)
 from searchlake.sources.storage import qualify, refuse_overlap
 
 EXPORT_NAME = "search_report"
@@ -29,15 +36,18 @@ def export_report(report: DataFrame, folder: str, part_bytes: int = DEFAULT_PART
     )
     line = F.concat_ws(",", *[csv_field(F.col(name)) for name in REPORT_COLUMNS])
     # The line's hash breaks ties, which spreads a busy day over many tasks.
-    rows = number_rows(texts.select("label", line.alias("line_text")), ["label", F.xxhash64("line_text")], "record_no")
+    rows = number_rows(_with_line(texts, line).drop(*REPORT_COLUMNS), ["label", F.xxhash64("line_text")], "record_no")
 
     lines = rows.drop("label").unionByName(_header(spark))
     write_parts(lines.withColumns({"file_name": F.lit(EXPORT_NAME), "delimiter": F.lit(",")}), folder, part_bytes)
-    written = read_numbered_lines(spark, folder).join(rows.drop("line_text"), "record_no")
+    written = read_numbered_lines(spark, folder).join(rows.select("record_no", "label"), "record_no")
     return written.select(F.col("label").alias("local_date"), "line_text", "part_no")
 
 
 def _header(spark: SparkSession) -> DataFrame:
-    return spark.range(HEADER_NO, HEADER_NO + 1, numPartitions=1).select(
-        F.col("id").alias("record_no"), F.lit(",".join(REPORT_COLUMNS)).alias("line_text")
-    )
+    row = spark.range(HEADER_NO, HEADER_NO + 1, numPartitions=1).toDF("record_no")
+    return _with_line(row, F.lit(",".join(REPORT_COLUMNS)))
+
+
+def _with_line(rows: DataFrame, line: Column) -> DataFrame:
+    return rows.withColumn("line_text", line).withColumn("size", line_size(F.col("line_text")))

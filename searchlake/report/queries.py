@@ -14,7 +14,7 @@ from searchlake.operators.joins import join_with_null_keys
 from searchlake.report import audits
 from searchlake.report.build import REPORT_TABLE, base_rows, build_report, publish_report
 from searchlake.report.export import export_report
-from searchlake.report.stored import StoredReport
+from searchlake.report.stored import StoredReport, has_date
 from searchlake.sources.catalog import scratch_table
 from searchlake.sources.tables import COUNTRY_SCHEMA, read_table, read_tables
 from searchlake.translation.model import Model, tagging_model
@@ -64,7 +64,9 @@ def report_lookup_change(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audits.compare_lookups(*read_tables(spark, sf_dir, *LOG), loaded_rows(judge_lines(lines, COUNTRY_SCHEMA)))
 
 
-def report_export_csv(spark: SparkSession, sf_dir: str, output: str | None = None, part_bytes: int = 1 << 20) -> DataFrame:
+def report_export_csv(
+    spark: SparkSession, sf_dir: str, output: str | None = None, part_bytes: int = 1 << 20
+) -> DataFrame:
     """Write the report as size-bounded CSV files in date order, and list their lines."""
     return export_report(translated_report(spark, sf_dir), output or new_folder(spark, "export"), part_bytes)
 
@@ -94,7 +96,7 @@ def report_replace_days(
     after = stored.date_totals().toDF("local_date", "rows_after", "searchs_after")
     days = join_with_null_keys(after, before, ["local_date"], "left").fillna(0)
     figures = ["rows_before", "rows_after", "searchs_before", "searchs_after"]
-    return days.select("local_date", stored.table.partition.isin(replaced).alias("replaced"), *figures)
+    return days.select("local_date", has_date(replaced).alias("replaced"), *figures)
 
 
 def report_translation_backfill(

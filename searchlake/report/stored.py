@@ -6,16 +6,23 @@ Each job reads and rewrites only the partitions that its change touches, and run
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlake.functions.aggregates import total
+from searchlake.functions.aggregates import totals
 from searchlake.functions.values import real_date, week_start
 from searchlake.operators.joins import join_with_null_keys, lookup_join
-from searchlake.report.build import REPORT_COLUMNS, REPORT_KEY, REPORT_MAXIMA, REPORT_SCHEMA, base_rows, build_report
+from searchlake.report.build import REPORT_COLUMNS, REPORT_KEY, REPORT_MAXIMA, REPORT_SCHEMA, build_report, report_input
 from searchlake.report.slices import TRANSLATED
 from searchlake.sources.partitioned import PartitionedTable
 from searchlake.translation.lookup import QUERY, best_answers
 from searchlake.workspace import materialize, scratch_scope
 
 
+def has_date(labels: list[str | None]) -> Column:
+    """Whether `local_date` is one of the labels, null included, in a form that reaches a Parquet scan."""
+    label = F.col("local_date")
+    listed = label.isin([text for text in labels if text is not None])
+    return label.isNull() | listed if None in labels else label.isNotNull() & listed
+
+
 def _week_partition(label: Column) -> Column:
     return F.coalesce(week_start(real_date(label)).cast("string"), F.lit("undated"))
 
@@ -67,16 +74,18 @@ class StoredReport:
 
     def rebuild_dates(
         self, new_records: DataFrame, all_records: DataFrame, countries: DataFrame, translations: DataFrame
-    ) -> list[str]:
-        """Rebuild, from `all_records`, the partitions in which `new_records` have a row of a known country.
+    ) -> list[str | None]:
+        """Rebuild, from `all_records`, each date on which `new_records` have a row of a known country.
 
-        Returns the names of those partitions.
+        The report must be stored per day. Returns the labels of those dates, one per replaced folder.
         """
+        if self.table.partition_name != "day":
+            raise ValueError("only a report that is stored per day can rebuild single dates")
         with scratch_scope():
-            touched = self.table.partitions_of(base_rows(new_records, countries))
-            rebuilt = build_report(all_records.where(self.table.partition.isin(touched)), countries, translations)
+            labels = [row[0] for row in report_input(new_records, countries).select("local_date").distinct().collect()]
+            rebuilt = build_report(all_records.where(has_date(labels)), countries, translations)
             self.table.replace_partitions(_as_built(rebuilt))
-        return touched
+        return labels
 
     def retranslate(self, translations: DataFrame) -> DataFrame:
         """Give stored rows the best answer of the translation log, and return the rows that changed.
@@ -90,14 +99,14 @@ class StoredReport:
         changes = materialize(changes.select(*REPORT_KEY, *old_and_new))
 
         outdated = self.table.read(self.table.partitions_of(changes))
-        patched = lookup_join(outdated, answers, QUERY, "left").withColumn(TRANSLATED, F.coalesce("translated", TRANSLATED))
+        answered = lookup_join(outdated, answers, QUERY, "left")
+        patched = answered.withColumn(TRANSLATED, F.coalesce("translated", TRANSLATED))
         self.table.rewrite_partitions(patched.select(*outdated.columns))
         return changes
 
     def date_totals(self) -> DataFrame:
         """(local_date, rows, searchs) as the table stands now."""
-        totals = self.read().groupBy("local_date").agg(F.count("*").alias("rows"), total("searchs").alias("searchs"))
-        return materialize(totals)
+        return materialize(self.read().groupBy("local_date").agg(F.count("*").alias("rows"), *totals("searchs")))
 
 
 def _as_built(report: DataFrame) -> DataFrame:

@@ -7,6 +7,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets several tasks share a file of a few megabytes, as the batches of a stream often are.
+    "spark.sql.files.openCostInBytes": "1m",
+    # The iterative and streaming jobs run the same few hundred generated classes again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Noting the Python call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -51,5 +51,7 @@ def read_landed(spark: SparkSession, area: str) -> DataFrame:
 
 def read_landing_areas(spark: SparkSession, areas: Mapping[str, str]) -> DataFrame:
     """(dataset, line_text) for all lines in the landing areas, whose addresses are given by dataset."""
-    landed = [read_landed(spark, area).select(F.lit(name).alias("dataset"), "line_text") for name, area in areas.items()]
+    landed = [
+        read_landed(spark, area).select(F.lit(name).alias("dataset"), "line_text") for name, area in areas.items()
+    ]
     return reduce(DataFrame.union, landed) if landed else spark.createDataFrame([], "dataset string, line_text string")

@@ -12,8 +12,9 @@ from itertools import chain, islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
+from pyspark.sql.streaming import DataStreamReader
 
 from searchlake.sources.storage import StoredFile, existing, is_folder, list_files, locate, read_note, write_note
 
@@ -30,17 +31,17 @@ def read_lines(spark: SparkSession, path: str, csv_only: bool = False, recursive
 
     With `csv_only`, a folder gives only its files named *.csv, in any case.
     """
-    return _configured(spark, spark.read, csv_only=csv_only, recursive=recursive).load(existing(spark, path))
+    return _load(spark, spark.read, path, csv_only=csv_only, recursive=recursive)
 
 
 def read_first_lines(spark: SparkSession, path: str, count: int) -> DataFrame:
     """As `read_lines`, but only the first `count` lines of each file are fetched."""
-    return _configured(spark, spark.read, first_lines=count).load(existing(spark, path))
+    return _load(spark, spark.read, path, first_lines=count)
 
 
 def read_blocks(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """As `read_lines`, but a row is about `block_bytes` of whole lines, each with its LF."""
-    return _configured(spark, spark.read, block_bytes=block_bytes).load(existing(spark, path))
+    return _load(spark, spark.read, path, block_bytes=block_bytes)
 
 
 def stream_csv_lines(spark: SparkSession, folder: str, journal: str, files_per_batch: int) -> DataFrame:
@@ -49,8 +50,7 @@ def stream_csv_lines(spark: SparkSession, folder: str, journal: str, files_per_b
     `journal` is the full address of a folder that records which files each batch took. It belongs with the
     stream's checkpoint.
     """
-    reader = _configured(spark, spark.readStream, csv_only=True, journal=journal, files_per_batch=files_per_batch)
-    return reader.load(existing(spark, folder))
+    return _load(spark, spark.readStream, folder, csv_only=True, journal=journal, files_per_batch=files_per_batch)
 
 
 def csv_files(uri: str) -> list[StoredFile]:
@@ -59,10 +59,19 @@ def csv_files(uri: str) -> list[StoredFile]:
     return [file for file in files if file.name.lower().endswith(".csv")] if is_folder(uri) else files
 
 
-def _configured(spark: SparkSession, reader, **options):
-    if not spark._jsparkSession.sessionState().dataSourceManager().dataSourceExists(FORMAT):
-        spark.dataSource.register(LineFiles)
-    return reader.format(FORMAT).options(tasks=spark.sparkContext.defaultParallelism, **options)
+def _load(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, **options: object) -> DataFrame:
+    uri = existing(spark, path)
+    # Spark looks for a Python source in the thread's active session, which need not be the one that reads.
+    sessions = getattr(spark._jvm, "org.apache.spark.sql.classic.SparkSession")
+    active = sessions.getActiveSession()
+    sessions.setActiveSession(spark._jsparkSession)
+    try:
+        if not spark._jsparkSession.sessionState().dataSourceManager().dataSourceExists(FORMAT):
+            spark.dataSource.register(LineFiles)
+        return reader.format(FORMAT).options(tasks=spark.sparkContext.defaultParallelism, **options).load(uri)
+    finally:
+        if active.isDefined():
+            sessions.setActiveSession(active.get())
 
 
 class LineFiles(DataSource):

@@ -57,6 +57,7 @@ class PartitionedTable:
         Spark swaps partitions by deleting and renaming, and a stop between the two would lose rows that exist
         nowhere else. So the new rows are staged first, and whoever next uses the table finishes an open swap.
         """
+        self._finish_swap()
         rows.write.parquet(self._staged, mode="overwrite")
         write_note(self._swap_note, True)
         self._finish_swap()

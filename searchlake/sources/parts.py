@@ -6,7 +6,8 @@
 Spark's writers can cap the rows of a file but not its bytes, so the cuts are planned first, from sizes alone. A
 file is divided into strides that are shorter than a part by its longest line, and a line goes to the stride in
 which it starts. That needs only a running sum. A line of more than half a part gets a part of its own, so that one
-outlier cannot shrink all strides.
+outlier cannot shrink all strides. Where all lines are tiny beside a part, neighbours are first summed into bundles,
+which leaves the running sum very little to shuffle.
 """
 
 import re
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from searchlake.functions.values import whole_quotient
@@ -26,6 +27,8 @@ from searchlake.workspace import materialize
 
 DEFAULT_PART_BYTES = 250 << 20
 HEADER_NO = 0
+# Short lines are placed in bundles, of which a part holds at least this many.
+BUNDLES_PER_PART = 32
 MANIFEST_SCHEMA = (
     "file_name string, part_no bigint, delimiter string, header_bytes bigint, first_record_no bigint, "
     "record_count bigint, part_bytes bigint"
@@ -38,11 +41,17 @@ def checked_part_size(part_bytes: int) -> int:
     return part_bytes
 
 
+def line_size(line: Column) -> Column:
+    """The bytes that a line takes in a part, with its LF."""
+    return F.octet_length(line).cast("bigint") + 1
+
+
 def write_parts(lines: DataFrame, folder: str, part_bytes: int = DEFAULT_PART_BYTES) -> DataFrame:
     """Replace the parts in `folder` and return their manifest. Only a part of one line may exceed `part_bytes`.
 
-    `lines` has (file_name, record_no, delimiter, line_text); a file's header has number 0 and its records follow
-    without gaps. It is read several times, so pass a stored table.
+    `lines` has (file_name, record_no, delimiter, line_text, size), with the `line_size` of each line. A file's header
+    has number 0, and its records follow without gaps. Pass a stored table: planning reads its sizes twice, and only
+    the final write reads its text.
     """
     spark = lines.sparkSession
     folder = qualify(spark, folder)
@@ -90,37 +99,52 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def _plan_parts(lines: DataFrame, part_bytes: int) -> DataFrame:
     """The manifest's columns, the header, and the number of the task that writes the part."""
-    size = F.col("size")
     is_header = F.col("record_no") == HEADER_NO
-    sized = lines.withColumn("size", F.octet_length("line_text").cast("bigint") + 1)
-    headers = sized.where(is_header).select(
-        "file_name", "delimiter", F.col("line_text").alias("header"), size.alias("header_bytes")
-    )
-    records = sized.where(~is_header).select("file_name", "record_no", "size")
-
-    usable = F.greatest(part_bytes - F.max(F.when(is_header, size)), F.lit(1))
-    longest = F.coalesce(F.max(F.when(~is_header & (size <= part_bytes // 2), size)), F.lit(0))
-    longest_shared = F.least(longest, whole_quotient(usable, 2))
-    strides = sized.groupBy("file_name").agg(
-        longest_shared.alias("longest_shared"), (usable - longest_shared + 1).alias("stride")
-    )
-    # A long line counts as two strides and takes the one in the middle, which no other line can start in.
-    alone = size > F.col("longest_shared")
-    span = F.when(alone, 2 * F.col("stride")).otherwise(size)
-    placed = running_totals(lookup_join(records, strides, ["file_name"]), ["file_name"], "record_no", {"end": span})
-    stride_no = whole_quotient(F.col("end") - span, F.col("stride")) + alone.cast("int")
-    parts = placed.groupBy("file_name", stride_no.alias("stride_no")).agg(
-        F.min("record_no").alias("first_record_no"), F.count("*").alias("record_count"), F.sum(size).alias("size")
+    headers = lines.where(is_header).select(
+        "file_name", "delimiter", F.col("line_text").alias("header"), F.col("size").alias("header_bytes")
     )
+    records = lines.where(~is_header).select("file_name", "record_no", "size")
+    strides = _fill_strides(lookup_join(records, _stride_rules(lines, part_bytes), ["file_name"]))
 
     # From here on there is one row per file to write. A source with only a header gets one part.
-    parts = headers.join(parts, "file_name", "left").fillna(0, ["record_count", "size"])
+    parts = headers.join(strides, "file_name", "left").fillna(0, ["record_count", "size"])
     part_no = F.row_number().over(Window.partitionBy("file_name").orderBy("stride_no"))
     task = F.row_number().over(Window.orderBy("file_name", "stride_no")) - 1
-    numbers = {"part_no": part_no.cast("bigint"), "task": task, "part_bytes": F.col("header_bytes") + size}
+    numbers = {"part_no": part_no.cast("bigint"), "task": task, "part_bytes": F.col("header_bytes") + F.col("size")}
     return parts.withColumns(numbers).drop("stride_no", "size")
 
 
+def _stride_rules(lines: DataFrame, part_bytes: int) -> DataFrame:
+    """Per file: the records in a bundle, the largest bundle that shares a part with others, and the stride."""
+    is_header, size = F.col("record_no") == HEADER_NO, F.col("size")
+    usable = F.greatest(part_bytes - F.max(F.when(is_header, size)), F.lit(1))
+    bundle_records = F.greatest(whole_quotient(usable, BUNDLES_PER_PART * F.max(size)), F.lit(1))
+    longest_ordinary = F.max(F.when(~is_header & (size <= part_bytes // 2), size).otherwise(0))
+    largest_shared = F.least(bundle_records * longest_ordinary, whole_quotient(usable, 2))
+    return lines.groupBy("file_name").agg(
+        bundle_records.alias("bundle_records"),
+        largest_shared.alias("largest_shared"),
+        (usable - largest_shared + 1).alias("stride"),
+    )
+
+
+def _fill_strides(records: DataFrame) -> DataFrame:
+    """(file_name, stride_no, first_record_no, record_count, size) for each stride in which a bundle starts."""
+    size, stride = F.col("size"), F.col("stride")
+    bundle = whole_quotient(F.col("record_no"), F.col("bundle_records")).alias("bundle")
+    bundles = records.groupBy("file_name", bundle, "largest_shared", stride).agg(
+        F.min("record_no").alias("record_no"), F.count("*").alias("records"), F.sum(size).alias("size")
+    )
+    # A long line counts as two strides and takes the one in the middle, which nothing else can start in.
+    alone = size > F.col("largest_shared")
+    span = F.when(alone, 2 * stride).otherwise(size)
+    placed = running_totals(bundles, ["file_name"], "bundle", {"end": span})
+    stride_no = whole_quotient(F.col("end") - span, stride) + alone.cast("int")
+    return placed.groupBy("file_name", stride_no.alias("stride_no")).agg(
+        F.min("record_no").alias("first_record_no"), F.sum("records").alias("record_count"), F.sum(size).alias("size")
+    )
+
+
 def _with_task(lines: DataFrame, plan: DataFrame, bucket_records: int) -> DataFrame:
     """Find each record's part by an equi-join on buckets about as long as a part, so two or so rows per part."""
     first, last = F.col("first_record_no"), F.col("first_record_no") + F.col("record_count") - 1

@@ -18,7 +18,9 @@ ITEM_STATS_SCHEMA = (
 SCHEMAS = {
     "search_records": f"{RECORD_SCHEMA}, received_at timestamp_ntz",
     "countries": COUNTRY_SCHEMA,
-    "translations": "source_lang string, target_lang string, text string, translated string, translated_at timestamp_ntz",
+    "translations": (
+        "source_lang string, target_lang string, text string, translated string, translated_at timestamp_ntz"
+    ),
     "export_lines": "file_name string, line_no bigint, raw_bytes binary",
     "upload_lines": "folder string, file_name string, line_no bigint, line_text string",
 }

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlake.functions.aggregates import total
+from searchlake.functions.aggregates import totals
 from searchlake.functions.values import real_date
 from searchlake.ingest.typed_rows import judge_lines
 from searchlake.operators.joins import join_with_null_keys, lookup_join
@@ -94,7 +94,7 @@ class FeedMonitor(StreamJob):
         checked = lookup_join(records.dropna(subset="received_at"), names, ["country"], "left")
         hourly = checked.groupBy(F.window("received_at", "1 hour")).agg(
             F.count("*").alias("row_count"),
-            total("searchs").alias("searchs"),
+            *totals("searchs"),
             F.count_if(F.col("known").isNull()).alias("unknown_country_rows"),
             F.count_if(real_date(F.col("local_date")).isNull()).alias("bad_date_rows"),
             F.count_if(delay_days() > 1).alias("late_rows"),

@@ -22,7 +22,8 @@ def stream_feed_monitor(spark: SparkSession, sf_dir: str, output: str | None = N
 
 def stream_top_queries(spark: SparkSession, sf_dir: str, output: str | None = None, count: int = 5) -> DataFrame:
     """Keep each section's most searched queries over a sliding week of arrivals."""
-    return TopQueries(stream_table(spark, sf_dir, "search_records"), output or new_folder(spark, "top"), count).catch_up()
+    records = stream_table(spark, sf_dir, "search_records")
+    return TopQueries(records, output or new_folder(spark, "top"), count).catch_up()
 
 
 def stream_translate_new_queries(

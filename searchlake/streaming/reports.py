@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchlake.functions.aggregates import total
+from searchlake.functions.aggregates import totals
 from searchlake.functions.values import week_start
 from searchlake.operators.ordered import top_per_group
 from searchlake.report.build import build_report
@@ -54,7 +54,7 @@ class TopQueries(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         key = ["day", "section", "search_query"]
         arrived = batch.withColumn("day", F.col("received_at").cast("date")).groupBy(*key)
-        arrived = materialize(arrived.agg(total("searchs").alias("searchs")))
+        arrived = materialize(arrived.agg(*totals("searchs")))
         weeks = self.daily.partitions_of(arrived)
         stored = self.daily.read(weeks)
         if stored.where(F.col("batch_id") == batch_id).isEmpty():
@@ -68,14 +68,17 @@ class TopQueries(StreamJob):
     def _rank(self, weeks: set[str]) -> None:
         """Rank the windows that start in `weeks`. They reach into the week after."""
         starts = F.explode(F.sequence(F.date_sub("day", WINDOW_DAYS - 1), "day"))
-        windows = self.daily.read(_with_neighbours(weeks, 1)).withColumn("window_start", starts)
+        # A query's days are brought together first, so that their seven copies are summed without a shuffle.
+        days = self.daily.read(_with_neighbours(weeks, 1)).repartition("section", "search_query")
+        windows = days.withColumn("window_start", starts)
         sums = windows.where(self.top.partition.isin(*weeks)).groupBy("window_start", "section", "search_query")
         sums = sums.agg(F.sum("searchs").alias("searchs"))
         order = [F.desc("searchs"), "search_query"]
         self.top.replace_partitions(top_per_group(sums, ["window_start", "section"], order, self.count))
 
     def _weekly_table(self, name: str, schema: str, day: str) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.folder}/{name}", schema, "week", week_start(F.col(day)).cast("string"))
+        week = week_start(F.col(day)).cast("string")
+        return PartitionedTable(self.spark, f"{self.folder}/{name}", schema, "week", week)
 
 
 def _with_neighbours(weeks: list[str] | set[str], direction: int) -> set[str]:

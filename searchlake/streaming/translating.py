@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlake.functions.search import is_translatable, language_of
-from searchlake.report.build import base_rows, texts_to_translate
+from searchlake.report.build import report_input, texts_to_translate
 from searchlake.streaming.job import StreamJob
 from searchlake.translation.cache import TranslationCache
 from searchlake.translation.lookup import QUERY, best_answers, successful_calls, without_answer
@@ -31,7 +31,7 @@ class NewQueryTranslator(StreamJob):
         self.cache = TranslationCache(self.spark, f"{self.folder}/answers")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.cache.fill(without_answer(texts_to_translate(base_rows(batch, self.countries)), self.known), self.model)
+        self.cache.fill(without_answer(texts_to_translate(report_input(batch, self.countries)), self.known), self.model)
 
     def read(self) -> DataFrame:
         return self.cache.read().drop("origin")
@@ -49,10 +49,14 @@ class TranslationWait(StreamJob):
 
     def __init__(self, records: DataFrame, translations: DataFrame, folder: str):
         searches = records.select(language_of(F.col("language")).alias("language"), "search_query", "received_at")
-        answers = successful_calls(translations).select("source_lang", "text", "translated_at").toDF(*QUERY, "translated_at")
-        events = searches.dropna().unionByName(answers.dropna(), allowMissingColumns=True)
-        firsts = events.where(is_translatable(F.col("language"), F.col("search_query"))).groupBy(*QUERY)
-        firsts = firsts.agg(F.min("received_at").alias("first_searched_at"), F.min("translated_at").alias("first_translated_at"))
+        answers = successful_calls(translations).withColumnsRenamed({"source_lang": "language", "text": "search_query"})
+        firsts = (
+            searches.dropna()
+            .unionByName(answers.select(*QUERY, "translated_at").dropna(), allowMissingColumns=True)
+            .where(is_translatable(F.col("language"), F.col("search_query")))
+            .groupBy(*QUERY)
+            .agg(F.min("received_at").alias("first_searched_at"), F.min("translated_at").alias("first_translated_at"))
+        )
         days = F.datediff(F.col("first_translated_at").cast("date"), F.col("first_searched_at").cast("date"))
         waits = firsts.dropna(subset="first_searched_at").withColumn("wait_days", F.when(days < 0, 0).otherwise(days))
         super().__init__(waits, folder)

@@ -31,8 +31,8 @@ def word_probabilities(pairs: DataFrame, iterations: int = ITERATIONS) -> DataFr
 def learn_glossary(pairs: DataFrame) -> DataFrame:
     """(source_lang, source_word, spanish_word): the likeliest Spanish word for each lower-cased source word."""
     lowered = pairs.select("source_lang", F.lower("text").alias("text"), "translated").distinct()
-    likelihood = F.struct(F.round("probability", 9), "spanish_word")
-    return word_probabilities(lowered).groupBy(*SOURCE_WORD).agg(F.max(likelihood)["spanish_word"].alias("spanish_word"))
+    likeliest = F.max(F.struct(F.round("probability", 9), "spanish_word"))["spanish_word"]
+    return word_probabilities(lowered).groupBy(*SOURCE_WORD).agg(likeliest.alias("spanish_word"))
 
 
 def translate_by_word(texts: DataFrame, glossary: DataFrame) -> DataFrame:
@@ -42,7 +42,8 @@ def translate_by_word(texts: DataFrame, glossary: DataFrame) -> DataFrame:
     tokens = lookup_join(tokens.withColumn("source_word", F.lower("word")), glossary, SOURCE_WORD, "left")
     in_order = F.sort_array(F.collect_list(F.struct("index", F.coalesce("spanish_word", "word").alias("word"))))
     guesses = tokens.groupBy("text_id").agg(F.array_join(in_order["word"], " ").alias("predicted"))
-    return numbered.join(guesses, "text_id", "left").select(*texts.columns, F.coalesce("predicted", "text").alias("predicted"))
+    predicted = F.coalesce("predicted", "text").alias("predicted")
+    return numbered.join(guesses, "text_id", "left").select(*texts.columns, predicted)
 
 
 def _word_counts(text: Column, side: str) -> Column:
@@ -55,7 +56,7 @@ def _word_counts(text: Column, side: str) -> Column:
 
 def _alignment_cells(pairs: DataFrame) -> DataFrame:
     """One row per source word and `slot`, which is a Spanish word of a pair. A slot is no longer than one text."""
-    split = pairs.select("source_lang", words(F.col("text")).alias("source"), words(F.col("translated")).alias("spanish"))
+    split = pairs.withColumns({"source": words(F.col("text")), "spanish": words(F.col("translated"))})
     counted = split.withColumns({side: _word_counts(F.col(side), side) for side in ("source", "spanish")})
     # Slots are spread before they are expanded, so that the cells of one long pair are made by many tasks.
     slots = counted.select("source_lang", "source", F.inline("spanish")).hint("rebalance")
@@ -67,4 +68,5 @@ def _reweigh(cells: DataFrame) -> DataFrame:
     share = F.col("spanish_count") * claim / F.sum(claim).over(Window.partitionBy("slot"))
     weights = materialize(cells.withColumn("share", share).groupBy(*WORD_PAIR).agg(F.sum("share").alias("weight")))
     totals = weights.groupBy(*SOURCE_WORD).agg(F.sum("weight").alias("total"))
-    return lookup_join(weights, totals, SOURCE_WORD).select(*WORD_PAIR, (F.col("weight") / F.col("total")).alias("probability"))
+    probability = (F.col("weight") / F.col("total")).alias("probability")
+    return lookup_join(weights, totals, SOURCE_WORD).select(*WORD_PAIR, probability)

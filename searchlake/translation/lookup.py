@@ -18,6 +18,7 @@ from searchlake.functions.search import (
     is_translatable,
     language_of,
 )
+from searchlake.operators.joins import narrowed
 
 QUERY = ["language", "search_query"]
 LOG_KEY = ["source_lang", "target_lang", "text"]
@@ -36,7 +37,7 @@ def best_answers(translations: DataFrame) -> DataFrame:
 
 def without_answer(texts: DataFrame, answers: DataFrame) -> DataFrame:
     """The `texts` that `answers` lacks. Both have each (language, search_query) once, so the join is even."""
-    return texts.join(answers, QUERY, "left_anti")
+    return texts.join(narrowed(answers, texts, QUERY), QUERY, "left_anti")
 
 
 def translate_queries(
@@ -53,7 +54,8 @@ def translate_queries(
     wanted = records.select(language_of(language).alias("language"), query).distinct()
     wanted = wanted.withColumn("target_lang", F.explode(F.lit(list(dict.fromkeys(targets)))))
     usable = translations.where(F.col("target_lang").isin(*targets) & F.col("source_lang").isin(*languages))
-    answers = usable.groupBy(*LOG_KEY).agg(F.max("translated")).toDF("language", "target_lang", "search_query", "answer")
+    best = usable.groupBy("source_lang", "text", "target_lang").agg(F.max("translated"))
+    answers = best.toDF(*QUERY, "target_lang", "answer")
     outcome = (
         F.when(query.isNull(), "no_text")
         .when(is_item_code(query), "reference")
@@ -62,7 +64,8 @@ def translate_queries(
         .otherwise("miss")
     )
     looked_up = wanted.join(answers, [*QUERY, "target_lang"], "left").withColumn("outcome", outcome)
-    return looked_up.withColumn("translated", F.when(F.col("outcome") == "hit", F.col("answer")).otherwise(query)).drop("answer")
+    translated = F.when(F.col("outcome") == "hit", F.col("answer")).otherwise(query)
+    return looked_up.withColumn("translated", translated).drop("answer")
 
 
 def compact_log(translations: DataFrame) -> DataFrame:

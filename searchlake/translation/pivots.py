@@ -1,4 +1,9 @@
-"""Reaching Spanish through chains of known translations."""
+"""Reaching Spanish through chains of known translations.
+
+This is a search for shortest paths, backwards from all Spanish texts at once. A text is settled, and its own steps
+are dropped, as soon as no other route can be as short, so circles end and every pass has less data than the last.
+A text with a single way on is skipped over, which halves a long chain in every pass without adding any step.
+"""
 
 from functools import reduce
 
@@ -9,23 +14,44 @@ from searchlake.functions.search import REPORT_LANGUAGE
 from searchlake.operators.joins import lookup_join
 from searchlake.workspace import materialize
 
-START = ["source_lang", "text"]
-END = ["target_lang", "translated"]
-
-
-def shortest_routes(translations: DataFrame, target: str = REPORT_LANGUAGE) -> DataFrame:
-    """(source_lang, text, hops, spanish): the fewest steps from each text to `target`, and the greatest text reached.
-
-    This is a breadth-first search backwards from all texts in the target language at once. A text's own steps are
-    dropped as soon as it is reached, so circles end and every level works on less data than the one before.
-    """
-    steps = translations.select(*START, *END).dropna().where(F.col("source_lang") != target)
-    direct = steps.where(F.col("target_lang") == target).groupBy(*START).agg(F.max("translated").alias("spanish"))
-    levels = [materialize(direct)]
-    open_steps = steps.where(F.col("target_lang") != target).distinct()
-    while not levels[-1].isEmpty():
-        open_steps = materialize(lookup_join(open_steps, levels[-1], START, "left_anti"))
-        onward = lookup_join(open_steps, levels[-1].toDF(*END, "spanish"), END)
-        levels.append(materialize(onward.groupBy(*START).agg(F.max("spanish").alias("spanish"))))
-    routes = [level.select(*START, F.lit(hops).alias("hops"), "spanish") for hops, level in enumerate(levels, start=1)]
-    return reduce(DataFrame.union, routes)
+START = ["text", "source_lang"]
+END = ["translated", "target_lang"]
+# Skipping along a circle without an exit doubles a step for ever. No route is longer than `hops` can count.
+LONGEST_ROUTE = (1 << 31) - 1
+
+
+def shortest_routes(translations: DataFrame) -> DataFrame:
+    """(source_lang, text, hops, spanish): the fewest steps from each text to Spanish, and the greatest text reached."""
+    steps = translations.select(*START, *END).dropna().where(F.col("source_lang") != REPORT_LANGUAGE)
+    steps = steps.distinct().withColumn("hops", F.lit(1).cast("bigint"))
+    arrives, hops, detours = F.col("target_lang") == REPORT_LANGUAGE, F.col("hops"), F.col("detours")
+    routes = []
+    while True:
+        texts = materialize(_best_steps(steps))
+        nearest = texts.where(arrives).agg(F.min(hops)).first()[0]
+        is_settled = arrives & ((detours == 0) | (hops == F.lit(nearest)))
+        settled = texts.where(is_settled)
+        routes.append(settled.select("source_lang", "text", hops.cast("int"), F.col("translated").alias("spanish")))
+        if nearest is None:
+            return reduce(DataFrame.union, routes)
+        open_steps = lookup_join(steps, settled.select(*START), START, "left_anti")
+        # Settled texts go last, because skipping another text may lead to one.
+        shortened = _skip_over(_skip_over(open_steps, texts.where(~arrives & (detours == 1))), settled)
+        useful = shortened.where((F.array(*START) != F.array(*END)) & (hops <= LONGEST_ROUTE))
+        steps = materialize(useful.groupBy(*START, *END).agg(F.min(hops).alias("hops")))
+
+
+def _best_steps(steps: DataFrame) -> DataFrame:
+    """Each text's best step, which is one into Spanish if there is any, and its number of steps to other languages."""
+    arrives = F.col("target_lang") == REPORT_LANGUAGE
+    best = F.max(F.struct(arrives, -F.col("hops"), *END, "hops")).alias("best")
+    texts = steps.groupBy(*START).agg(best, F.count_if(~arrives).alias("detours"))
+    return texts.select(*START, "best.translated", "best.target_lang", "best.hops", "detours")
+
+
+def _skip_over(steps: DataFrame, passed: DataFrame) -> DataFrame:
+    """Lengthen each step that ends at one of the `passed` texts by that text's own step."""
+    onward = passed.select(*START, F.struct(*END, "hops")).toDF(*END, "onward")
+    ends = {name: F.coalesce(f"onward.{name}", name) for name in END}
+    hops = F.col("hops") + F.coalesce("onward.hops", F.lit(0))
+    return lookup_join(steps, onward, END, "left").withColumns({**ends, "hops": hops}).drop("onward")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchlake.functions.aggregates import total
+from searchlake.functions.aggregates import total, totals
 from searchlake.functions.search import is_supported
 from searchlake.operators.ordered import number_rows, running_totals, top_per_group
 from searchlake.report.slices import text_searches
@@ -14,8 +14,8 @@ def rank_untranslated(report: DataFrame, translations: DataFrame) -> DataFrame:
     """The texts still to be translated, most searched first, with the characters paid and searches gained so far."""
     open_texts = without_answer(_demand(report).where(is_supported(F.col("language"))), best_answers(translations))
     ranked = number_rows(open_texts.select(*QUERY, "searchs"), [F.desc("searchs"), *QUERY], "priority")
-    totals = {"running_chars": F.length("search_query"), "running_searchs": F.col("searchs")}
-    return running_totals(ranked, [], "priority", totals)
+    sums = {"running_chars": F.length("search_query"), "running_searchs": F.col("searchs")}
+    return running_totals(ranked, [], "priority", sums)
 
 
 def measure_coverage(report: DataFrame, translations: DataFrame) -> DataFrame:
@@ -45,4 +45,4 @@ def sample_per_language(translations: DataFrame, size: int, seed: int) -> DataFr
 
 
 def _demand(report: DataFrame) -> DataFrame:
-    return text_searches(report).groupBy(*QUERY).agg(F.count("*").alias("report_rows"), total("searchs").alias("searchs"))
+    return text_searches(report).groupBy(*QUERY).agg(F.count("*").alias("report_rows"), *totals("searchs"))

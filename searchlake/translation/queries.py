@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from searchlake.functions.search import SUPPORTED_LANGUAGES
-from searchlake.report.build import base_rows, texts_to_translate
+from searchlake.report.build import report_input, texts_to_translate
 from searchlake.report.queries import untranslated_report
 from searchlake.sources.catalog import replace_table, scratch_table
 from searchlake.sources.tables import read_table, read_tables
@@ -38,7 +38,7 @@ def translation_cache_fill(
     records, countries, translations = read_tables(spark, sf_dir, "search_records", "countries", "translations")
     cache = TranslationCache(spark, output or new_folder(spark, "cache"))
     cache.seed(translations)
-    cache.fill(texts_to_translate(base_rows(records, countries)), model)
+    cache.fill(texts_to_translate(report_input(records, countries)), model)
     return cache.read().toDF("source_lang", "text", "translated", "origin")
 
 
@@ -62,6 +62,11 @@ def spelling_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spelling.correct_spellings(read_table(spark, sf_dir, "search_records"))
 
 
+def borrowed_translations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give untranslated misspellings the known translation of their correction, at no cost in model calls."""
+    return spelling.borrow_translations(*read_tables(spark, sf_dir, "search_records", "translations"))
+
+
 def query_variant_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group spellings that chains of single typos link, so that each group needs one translation."""
     return spelling.group_variants(read_table(spark, sf_dir, "search_records"))

@@ -7,6 +7,7 @@ from searchlake.functions.search import is_free_of_digits, language_of
 from searchlake.operators.components import connected_components
 from searchlake.operators.joins import lookup_join
 from searchlake.operators.typos import typo_links
+from searchlake.translation.lookup import best_answers, without_answer
 from searchlake.workspace import materialize
 
 # Shorter words are one typo away from too many other words.
@@ -18,10 +19,21 @@ def correct_spellings(records: DataFrame) -> DataFrame:
     usage = _spellings(records, F.col("search_query")).groupBy("language", "text").agg(F.count("*").alias("uses"))
     # Ids rise as use falls, so a query's best neighbour is the one with the lowest id.
     queries = materialize(usage.orderBy(F.desc("uses"), "text").withColumn("text_id", F.monotonically_increasing_id()))
-    best = typo_links(queries, "language", "text", "text_id").groupBy("text_id").agg(F.min("neighbour_id").alias("best_id"))
-    corrections = queries.select("text_id", "text", "uses").toDF("best_id", "correction", "correction_uses")
-    corrected = queries.join(best, "text_id").join(corrections, "best_id").where(F.col("correction_uses") > F.col("uses"))
-    return corrected.select("language", F.col("text").alias("search_query"), "uses", "correction", "correction_uses")
+    links = typo_links(queries, "language", "text", "text_id")
+    return (
+        queries.join(links.groupBy("text_id").agg(F.min("neighbour_id").alias("best_id")), "text_id")
+        .join(queries.select("text_id", "text", "uses").toDF("best_id", "correction", "correction_uses"), "best_id")
+        .where(F.col("correction_uses") > F.col("uses"))
+        .select("language", F.col("text").alias("search_query"), "uses", "correction", "correction_uses")
+    )
+
+
+def borrow_translations(records: DataFrame, translations: DataFrame) -> DataFrame:
+    """Each misspelt query that has no Spanish answer of its own, with the answer of its correction."""
+    answers = best_answers(translations)
+    unanswered = without_answer(correct_spellings(records), answers)
+    borrowed = unanswered.join(answers.withColumnRenamed("search_query", "correction"), ["language", "correction"])
+    return borrowed.select("language", "search_query", "uses", "correction", "translated")
 
 
 def group_variants(records: DataFrame) -> DataFrame:
@@ -41,4 +53,4 @@ def group_variants(records: DataFrame) -> DataFrame:
 
 def _spellings(records: DataFrame, text: Column) -> DataFrame:
     spellings = records.select(language_of(F.col("language")).alias("language"), text.alias("text"))
-    return spellings.where(F.col("language").isNotNull() & (F.length("text") >= MIN_LENGTH) & is_free_of_digits(F.col("text")))
+    return spellings.dropna().where((F.length("text") >= MIN_LENGTH) & is_free_of_digits(F.col("text")))

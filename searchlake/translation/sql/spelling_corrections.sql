@@ -5,7 +5,8 @@ WITH queries AS (
     WHERE language IS NOT NULL AND length(search_query) >= 5 AND NOT regexp_matches(search_query, '[0-9]')
     GROUP BY ALL
 ), deletions AS (
-    SELECT language, md5(search_query) AS whole, i, md5(left(search_query, i - 1) || substr(search_query, i + 1)) AS rest
+    SELECT language, md5(search_query) AS whole, i,
+           md5(left(search_query, i - 1) || substr(search_query, i + 1)) AS rest
     FROM (SELECT *, unnest(generate_series(1, length(search_query))) AS i FROM queries)
 ), neighbours AS (
     SELECT language, a.whole AS one, b.whole AS other FROM deletions a JOIN deletions b USING (language, i, rest)

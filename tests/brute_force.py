@@ -4,6 +4,7 @@ import csv
 import io
 import re
 from collections import Counter, defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 from itertools import combinations
 
 
@@ -71,6 +72,30 @@ def line_values(line: str, delimiter: str = ",") -> list[str | None] | None:
     return None if state == "quoted" else [None if value in ("", "NULL") else value for value in values]
 
 
+def judged_record(line: str, delimiter: str) -> tuple[tuple | None, str | None, str | None]:
+    """(row, reason, column_name) for a line of the search log."""
+    values = line_values(line, delimiter)
+    if values is None or len(values) != 8:
+        return None, "quote" if values is None else "field_count", None
+    for index, name in ((6, "searchs"), (7, "sessions")):
+        if values[index] is not None:
+            if not re.fullmatch(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,3})? *", values[index]):
+                return None, "cast", name
+            values[index] = int(Decimal(values[index]).to_integral_value(ROUND_HALF_UP))
+            if not -(2**63) <= values[index] < 2**63:
+                return None, "cast", name
+    return tuple(values), None, None
+
+
+def judged_exports(export_lines: list[tuple]) -> list[tuple]:
+    """(file_name, record_no, row, reason, column_name) for each data record, once prepared."""
+    judged = []
+    for name, raw in files_of(export_lines).items():
+        delimiter, lines = delimiter_of(raw)[0], prepared_lines(raw)[1:]
+        judged += [(name, number, *judged_record(line, delimiter)) for number, line in enumerate(lines, 1)]
+    return judged
+
+
 def part_numbers(sizes: list[int], capacity: int) -> list[int]:
     numbers, room = [0], -1
     for size in sizes:
@@ -93,7 +118,9 @@ def typo_pairs(texts: set[tuple[str, str]]) -> list[tuple]:
     by_language = defaultdict(list)
     for entry in texts:
         by_language[entry[0]].append(entry)
-    return [(a, b) for entries in by_language.values() for a, b in combinations(entries, 2) if one_typo_apart(a[1], b[1])]
+    return [
+        (a, b) for entries in by_language.values() for a, b in combinations(entries, 2) if one_typo_apart(a[1], b[1])
+    ]
 
 
 def components(nodes, edges) -> dict:

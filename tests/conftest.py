@@ -18,6 +18,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.retainedExecutions": "20",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

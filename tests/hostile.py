@@ -7,21 +7,35 @@ NUMBER_LIKE = [
     *("7", "007", " 7 ", "+5", "-2.5", "2.5", "1.", ".5", "1e5", "1E-2", "0e999", "1e37", "1e38", "9" * 38, "9" * 39),
     *("9223372036854775807", "9223372036854775808", "1e1000", "NaN", "1_000", "1f", "١٢٣", "7\t", "1/2", ".", "-"),
 ]
-DATES = ["2024-02-30", "2024-3-5", "05/03/2024", "2024-03-05 10:00", "2024-03-05\n", " 2024-03-05", "0000-01-01", "", None]
+DATES = [
+    "2024-02-30", "2024-3-5", "05/03/2024", "2024-03-05 10:00", "2024-03-05\n", " 2024-03-05", "0000-01-01", "", None
+]
 COUNTRIES = [
     *[("Spain", "ES"), ("España", "ES"), ("Congo", "CG"), ("Congo", "CD"), ("France", "FR"), ("France", "FR")],
-    *[("Namibia", "NA"), ("Nowhere", None), ("Nowhere", "ZZ"), (None, "XX"), ("", ""), ("Éire", "IE"), ("Unused", "UN")],
+    *[
+        ("Namibia", "NA"),
+        ("Nowhere", None),
+        ("Nowhere", "ZZ"),
+        (None, "XX"),
+        ("", ""),
+        ("Éire", "IE"),
+        ("Unused", "UN"),
+    ],
 ]
 LOCALES = ["en_GB", " EN _us", "fr", "fr_Latn_FR", "es_ES", "de_DE", "tr_TR", "en-US", "\ten_GB", "_GB", "", None]
 DEVICES = ["mobile-ios", "mobile-ios-17", "desktop", "-linux", "app-", "a--b", " Mobile - iOS", "", None]
-ODD_QUERIES = ["", " ", "red dress", "Red Dress ", 'tv 27", "new"', "a,b", "line\nbreak", "cr\rhere", "👗 робa", "\uffff", None]
+ODD_QUERIES = [
+    "", " ", "red dress", "Red Dress ", 'tv 27", "new"', "a,b", "line\nbreak", "cr\rhere", "👗 робa", "\uffff", None
+]
 
 
 def hostile_tables(seed: int) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
     spellings = ["".join(rng.choices("abé👗", k=rng.randint(4, 6))) for _ in range(250)]
     phrases = [" ".join(rng.choices(spellings[:12], k=rng.randint(1, 4))) for _ in range(40)]
-    queries = [*spellings, *phrases, *NUMBER_LIKE, *ODD_QUERIES * 8, "long " * 600, "long " * 300 + "lung " + "long " * 299]
+    queries = [
+        *spellings, *phrases, *NUMBER_LIKE, *ODD_QUERIES * 8, "long " * 600, "long " * 300 + "lung " + "long " * 299
+    ]
     return {
         "search_records": _search_records(rng, queries),
         "countries": COUNTRIES,
@@ -32,12 +46,16 @@ def hostile_tables(seed: int) -> dict[str, list[tuple]]:
 
 
 def export_lines(rng: random.Random, files: int) -> list[tuple]:
-    pieces = [b"a", b"bc", b" ", b'"', b'"', b'""', b"\r", b"\0", b"\xff", b"\xc3\0\xb1", b"\xe2\x82", b"\\", b"NULL", b"1"]
+    pieces = [
+        b"a", b"bc", b" ", b'"', b'"', b'""', b"\r", b"\0", b"\xff", b"\xc3\0\xb1", b"\xe2\x82", b"\\", b"NULL", b"1"
+    ]
     contents = {"blank.csv": [b"", b"\r", b"\0"], "_header only.csv": [b"a;b"], "marked": [b'\xef\xbb\xbf"a', b'b",c']}
     for number in range(files):
         delimiter = rng.choice([b",", b";", b"\t", b"|", b":", b" "])
         sound = delimiter.join([b"2024-03-05", b"Spain", b"app-ios", b" MAN", b"en_GB", b'" red\tdress"', b"2.5", b"1"])
-        noise = [b"".join(rng.choices([*pieces, *[delimiter] * 5], k=rng.randint(0, 9))) for _ in range(rng.randint(0, 60))]
+        noise = [
+            b"".join(rng.choices([*pieces, *[delimiter] * 5], k=rng.randint(0, 9))) for _ in range(rng.randint(0, 60))
+        ]
         header = [delimiter.join([b"h"] * 8)] if number % 4 else []
         contents[f"export {number}.csv"] = header + [rng.choice([line, line, sound]) for line in noise]
     return _numbered(rng, {(name,): lines for name, lines in contents.items()})
@@ -61,7 +79,9 @@ def _search_records(rng: random.Random, queries: list) -> list[tuple]:
     rows = []
     for _ in range(1500):
         query = "search here" if rng.random() < 0.3 else rng.choice(queries)
-        row = (rng.choice(days * 2 + DATES), rng.choice(names), rng.choice(DEVICES), rng.choice(["MAN", "man ", "", None]))
+        row = (
+            rng.choice(days * 2 + DATES), rng.choice(names), rng.choice(DEVICES), rng.choice(["MAN", "man ", "", None])
+        )
         row += (rng.choice(LOCALES + LOCALES[:1] * 8), query)
         for _ in range(rng.choice([1, 1, 2, 3])):
             rows += [(*row, rng.choice(counts), rng.choice(counts), _moment(rng))] * rng.choice([1, 1, 1, 2])
@@ -70,7 +90,9 @@ def _search_records(rng: random.Random, queries: list) -> list[tuple]:
 
 
 def _translations(rng: random.Random, texts: list) -> list[tuple]:
-    sources, targets = ["en", "en", "fr", "de", "es", "tr", "EN", None], ["es", "es", "en", "en", "fr", "de", "ES", None]
+    sources, targets = ["en", "en", "fr", "de", "es", "tr", "EN", None], [
+        "es", "es", "en", "en", "fr", "de", "ES", None
+    ]
     rows = [(rng.choice(sources), rng.choice(targets), *rng.choices(texts, k=2), _moment(rng)) for _ in range(900)]
     return rows + rows[:50]
 
@@ -81,12 +103,15 @@ def _upload_lines(rng: random.Random) -> list[tuple]:
 
     def record() -> str:
         text = rng.choice(["007", '" a, ""b"" "', load_line(rng)])
-        return f"2024-03-05, Spain ,app-ios,MAN,en_GB,{text},{some(NUMBER_LIKE)},{some(NUMBER_LIKE)}" + rng.choice(["", "\r"])
+        line_end = rng.choice(["", "\r"])
+        return f"2024-03-05, Spain ,app-ios,MAN,en_GB,{text},{some(NUMBER_LIKE)},{some(NUMBER_LIKE)}{line_end}"
 
     def statistic() -> str:
         flags = ",".join(some(["true", "FALSE", "yes", "1"]) for _ in range(2))
         numbers = ",".join(some(NUMBER_LIKE) for _ in range(3))
-        seen = some(["2024-03-10 02:30:00", "2024-03-31 02:30:00", "2024-02-30 00:00:00", "2024-03-05 24:00:00", "2024-03-05"])
+        seen = some(
+            ["2024-03-10 02:30:00", "2024-03-31 02:30:00", "2024-02-30 00:00:00", "2024-03-05 24:00:00", "2024-03-05"]
+        )
         return f"2024-03-05,00{rng.randint(1, 9)},NA,{numbers},{flags},,{some(NUMBER_LIKE)},{seen},note"
 
     header, records = "A,B,C,D,E,F,G,H", [record() for _ in range(150)]
@@ -100,8 +125,12 @@ def _upload_lines(rng: random.Random) -> list[tuple]:
         ("records", "a.csv.bak"): [header, records[0]],
         ("records/archive", "a.csv"): [header, records[0]],
         ("item_stats", "stats.csv"): [",".join("ABCDEFGHIJKL"), *(statistic() for _ in range(300))],
-        ("countries", "countries.csv"): ["C,I", "Spain,ES", " Congo ,CG", '"spain",ES', "Atlantis,", "Namibia,NA", "bad", "France,FR"],
-        ("late surprise", "1.csv"): ["id,rate,ok,,ID,a.b `c`", *(f"{n},{n}.5,true,,{2**62 + n},-0.0" for n in range(101))],
+        ("countries", "countries.csv"): [
+            "C,I", "Spain,ES", " Congo ,CG", '"spain",ES', "Atlantis,", "Namibia,NA", "bad", "France,FR"
+        ],
+        ("late surprise", "1.csv"): [
+            "id,rate,ok,,ID,a.b `c`", *(f"{n},{n}.5,true,,{2**62 + n},-0.0" for n in range(101))
+        ],
         ("late surprise", "2.csv"): ["other", "x,1,true,,1,0", "2.5,1e999,true,,1,0", "2.5,,False,z,1,0"],
         ("late.surprise", "1.csv"): ["only,header"],
         ("Records", "a.csv"): ["wide", "9223372036854775808", "1"],

@@ -133,7 +133,9 @@ def physical_plan(df: DataFrame) -> str:
 
 def _sorted_rows(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     rows = rows_of(rows) if isinstance(rows, DataFrame) else map(tuple, rows)
-    return sorted(rows, key=lambda row: [f"{value + 0:.6g}" if isinstance(value, float) else repr(value) for value in row])
+    return sorted(
+        rows, key=lambda row: [f"{value + 0:.6g}" if isinstance(value, float) else repr(value) for value in row]
+    )
 
 
 def _same_value(got: object, wanted: object) -> bool:

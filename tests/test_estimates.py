@@ -33,7 +33,9 @@ def test_frequent_queries_are_all_found(spark, tables):
 
 def test_quantiles_hold_nearly_the_right_rank(spark, tables):
     values = defaultdict(list)
-    for row in sorted((row for row in table_rows(tables, "search_records") if row[6] is not None), key=lambda row: row[6]):
+    for row in sorted(
+        (row for row in table_rows(tables, "search_records") if row[6] is not None), key=lambda row: row[6]
+    ):
         values[row[1]].append(row[6])
     found = rows_of(queries.approx_searchs_quantiles(spark, tables))
     assert Counter(row[:2] for row in found) == {(name, level): 1 for name in values for level in (500, 900, 990, 999)}

@@ -31,7 +31,9 @@ def test_strip_nul_bytes_writes_ordered_copies(spark, tables, tmp_path):
     lines = table_rows(tables, "export_lines")
     assert_same_rows(cleaned, [(name, number, bytes(filter(None, raw)), raw.count(0)) for name, number, raw in lines])
     copies = {
-        unquote(folder.name.removeprefix("file_name=")): b"".join(piece.read_bytes() for piece in sorted(folder.glob("part-*")))
+        unquote(folder.name.removeprefix("file_name=")): b"".join(
+            piece.read_bytes() for piece in sorted(folder.glob("part-*"))
+        )
         for folder in (tmp_path / "copies").glob("file_name=*")
     }
     assert copies == {name: bytes(filter(None, raw)) for name, raw in files_in(tables).items()}
@@ -101,7 +103,9 @@ def test_size_part_manifest(spark, tables, part_bytes):
         sizes = [sum(len(value.encode()) + 1 for value in record) - 1 for record in brute_force.records_of(raw)]
         for record_no, part_no in enumerate(brute_force.part_numbers(sizes, part_bytes)):
             parts[name, part_no] += [(record_no, sizes[record_no])] if record_no else []
-    expected = [(*part, len(rows), rows[0][0] if rows else None, sum(size for _, size in rows)) for part, rows in parts.items()]
+    expected = [
+        (*part, len(rows), rows[0][0] if rows else None, sum(size for _, size in rows)) for part, rows in parts.items()
+    ]
     assert_same_rows(queries.size_part_manifest(spark, tables, part_bytes), expected)
 
 
@@ -115,3 +119,19 @@ def test_export_damage_profile(spark, tables):
         longest = max((len(value) for record in records for value in record), default=0)
         expected.append((name, *by_line, len(records), multiline, ragged, longest))
     assert_same_rows(queries.export_damage_profile(spark, tables), expected)
+
+
+def test_export_rejects(spark, tables):
+    lines = {name: brute_force.prepared_lines(raw) for name, raw in files_in(tables).items()}
+    judged = brute_force.judged_exports(table_rows(tables, "export_lines"))
+    expected = [(name, number, *fault, lines[name][number]) for name, number, row, *fault in judged if row is None]
+    assert_same_rows(queries.export_rejects(spark, tables), expected)
+
+
+def test_encodings_are_recognised_despite_some_damage(spark, tmp_path):
+    text = "name,city\n" + "España,Málaga\n" * 3 + "Peru,Lima\n" * 20
+    files = {encoding: text.encode(encoding) + b"\xff\n\0\0\n\xc3\xb1" for encoding in ("utf-8", "latin-1", "utf-16")}
+    lines = [(name, *line) for name, raw in (files | {"blank": b""}).items() for line in enumerate(raw.split(b"\n"))]
+    guessed = queries.export_encodings(spark, write_tables(tmp_path, export_lines=lines))
+    assert_same_rows(guessed.select("file_name", "encoding"), [*zip(files, files), ("blank", "utf-8")])
+    assert ("utf-8", 27, 1, 4, 1, "utf-8") in rows_of(guessed)

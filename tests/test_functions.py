@@ -12,7 +12,12 @@ from tests.hostile import load_line
 
 
 def evaluate(spark, function, inputs, kind="string"):
-    return [row[0] for row in spark.createDataFrame([(value,) for value in inputs], f"x {kind}").select(function(F.col("x"))).collect()]
+    return [
+        row[0]
+        for row in spark.createDataFrame(
+            [(value,) for value in inputs], f"x {kind}"
+        ).select(function(F.col("x"))).collect()
+    ]
 
 
 def check(spark, function, cases, kind="string"):
@@ -20,9 +25,30 @@ def check(spark, function, cases, kind="string"):
 
 
 def test_item_codes_are_numbers_of_at_most_38_whole_digits(spark):
-    codes = ["00123", " 7 ", "+5", "-2.5", "1.", ".5", "1e5", "1e-999", "0e999", "1e37", "9" * 38 + ".4", "0" * 99 + "1"]
-    texts = ["1e38", "9" * 39, "9" * 38 + ".5", "1e1000", "1e9999999999", "NaN", "1_000", "1f", "١٢٣", "7\t", "7\n", ".", "", None]
-    check(spark, search.query_type, dict.fromkeys(codes, "REFERENCE") | dict.fromkeys([*texts, "1" * 50_000 + "x"], "TEXT"))
+    codes = [
+        "00123", " 7 ", "+5", "-2.5", "1.", ".5", "1e5", "1e-999", "0e999", "1e37", "9" * 38 + ".4", "0" * 99 + "1"
+    ]
+    texts = [
+        "1e38",
+        "9" * 39,
+        "9" * 38 + ".5",
+        "1e1000",
+        "1e9999999999",
+        "NaN",
+        "1_000",
+        "1f",
+        "١٢٣",
+        "7\t",
+        "7\n",
+        ".",
+        "",
+        None,
+    ]
+    check(
+        spark,
+        search.query_type,
+        dict.fromkeys(codes, "REFERENCE") | dict.fromkeys([*texts, "1" * 50_000 + "x"], "TEXT"),
+    )
 
 
 def test_device_and_locale_pieces(spark):
@@ -35,14 +61,23 @@ def test_device_and_locale_pieces(spark):
     ("kind", "cases"),
     [
         ("string", {" a ": " a ", None: None}),
-        ("bigint", {" 007 ": 7, "2.5": 3, "-2.5": -3, "1e3": 1000, "0e99": 0, str(-(2**63)): -(2**63), str(2**63): None}),
+        (
+            "bigint",
+            {" 007 ": 7, "2.5": 3, "-2.5": -3, "1e3": 1000, "0e99": 0, str(-(2**63)): -(2**63), str(2**63): None},
+        ),
         ("bigint", {"9223372036854775807.4": 2**63 - 1, "9223372036854775807.5": None, "1,5": None, "\t1": None}),
         ("decimal(38,0)", {"9" * 38: Decimal("9" * 38), "9" * 39: None, "0.5": Decimal(1)}),
         ("decimal(4,2)", {"1.005": Decimal("1.01"), "100": None}),
-        ("double", {"1.": 1.0, " -.5e1 ": -5.0, "1e-999": 0.0, "1e999": None, "NaN": None, "Infinity": None, "1d": None}),
+        (
+            "double",
+            {"1.": 1.0, " -.5e1 ": -5.0, "1e-999": 0.0, "1e999": None, "NaN": None, "Infinity": None, "1d": None},
+        ),
         ("boolean", {" TrUe ": True, "false": False, "yes": None, "1": None}),
         ("date", {"2024-02-29": date(2024, 2, 29), "2023-02-29": None, "2024-3-5": None, "0000-01-01": None}),
-        ("timestamp_ntz", {"2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30), "2024-03-10": None, "2024-03-10 24:00:00": None}),
+        (
+            "timestamp_ntz",
+            {"2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30), "2024-03-10": None, "2024-03-10 24:00:00": None},
+        ),
         ("timestamp_ntz", {"2024-03-10T02:30:00": None, "2024-03-10 23:59:60": None, "2024-03-10 02:30:00Z": None}),
     ],
 )
@@ -65,7 +100,9 @@ def test_decoding_replaces_each_ill_formed_stretch_as_python_does(spark):
 
 
 def test_other_encodings(spark):
-    check(spark, lambda raw: cleaning.decode(raw, "cp1252"), {b"\xf1\x80": "ñ€", b"a\x81": "a\ufffd", b"": ""}, "binary")
+    check(
+        spark, lambda raw: cleaning.decode(raw, "cp1252"), {b"\xf1\x80": "ñ€", b"a\x81": "a\ufffd", b"": ""}, "binary"
+    )
     check(spark, lambda raw: cleaning.is_ill_formed(raw, "cp1252"), {b"\xf1": False, b"\x81": True}, "binary")
     with pytest.raises(ValueError, match="ASCII"):
         cleaning.decode(F.col("x"), "utf-16")
@@ -81,15 +118,21 @@ def test_line_fields_match_a_character_by_character_reader(spark, delimiter):
 
 def test_written_records_read_back_unchanged(spark):
     rng = random.Random(0)
-    records = [["".join(rng.choices('a;" \r\n\\', k=rng.randint(0, 4))) for _ in range(rng.randint(1, 4))] for _ in range(3000)]
-    assert evaluate(spark, lambda x: csv_text.record_fields(csv_text.csv_line(x, ";"), ";"), records, "array<string>") == records
+    records = [
+        ["".join(rng.choices('a;" \r\n\\', k=rng.randint(0, 4))) for _ in range(rng.randint(1, 4))] for _ in range(3000)
+    ]
+    assert evaluate(
+        spark, lambda x: csv_text.record_fields(csv_text.csv_line(x, ";"), ";"), records, "array<string>"
+    ) == records
 
 
 def test_huge_fields_and_records_need_no_stack(spark):
     value = 'a",' * 200_000
     line = brute_force.written_line([value, *["b"] * 100_000], ",")
     assert evaluate(spark, lambda x: csv_text.line_fields(x)[0], [line]) == [value]
-    assert evaluate(spark, lambda x: csv_text.record_fields(csv_text.split_records(x, ",")[0], ",")[0], [line]) == [value]
+    assert evaluate(
+        spark, lambda x: csv_text.record_fields(csv_text.split_records(x, ",")[0], ",")[0], [line]
+    ) == [value]
 
 
 @pytest.mark.parametrize("delimiter", ["", ";;", "x", '"', "\n"])

@@ -38,7 +38,11 @@ def test_labels_and_subsets(spark, tables, job):
 
 @pytest.mark.parametrize(
     ("job", "scale", "error_share"),
-    [(queries.learn_query_language, "sf0.001", 1 / 3), (queries.learn_query_section, "sf0.01", 1), (queries.learn_query_section, "sf0.1", 0.8)],
+    [
+        (queries.learn_query_language, "sf0.001", 1 / 3),
+        (queries.learn_query_section, "sf0.01", 1),
+        (queries.learn_query_section, "sf0.1", 0.8),
+    ],
 )
 def test_classifiers_beat_always_guessing_the_usual_label(spark, job, scale, error_share):
     found = job(spark, data_folder(scale)).collect()
@@ -49,10 +53,24 @@ def test_classifiers_beat_always_guessing_the_usual_label(spark, job, scale, err
 
 def test_a_classifier_learns_nothing_from_test_rows(spark):
     schema = "search_query string, label string, subset string"
-    rows = [("red sock", "A", "train"), ("blue sock", "A", "train"), ("big pan", "B", "train"), ("pan", "C", "test"), ("", "C", "test")]
+    rows = [
+        ("red sock", "A", "train"),
+        ("blue sock", "A", "train"),
+        ("big pan", "B", "train"),
+        ("pan", "C", "test"),
+        ("", "C", "test"),
+    ]
     predicted = classify_queries(spark.createDataFrame(rows, schema), word_features)
     assert_same_rows(predicted, [(*row, label) for row, label in zip(rows, "AABBA")])
-    assert_same_rows(classify_queries(spark.createDataFrame(rows[3:], schema), word_features), [(*row, None) for row in rows[3:]])
+    assert_same_rows(
+        classify_queries(spark.createDataFrame(rows[3:], schema), word_features), [(*row, None) for row in rows[3:]]
+    )
+
+
+def test_a_classifier_takes_any_number_of_labels(spark):
+    rows = [(f"word{number} shared", f"label {number}", "train") for number in range(100)]
+    predicted = classify_queries(spark.createDataFrame(rows, ["search_query", "label", "subset"]), word_features)
+    assert_same_rows(predicted, [(*row, row[1]) for row in rows])
 
 
 def overlap(a: str, b: str) -> float:
@@ -123,8 +141,13 @@ def check_seasons(spark, folder: str) -> None:
     profiles = np.array([np.bincount(seen, minlength=12) / len(seen) for seen in months.values()])
 
     def distances(clusters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        to_centre = {number: ((profiles - profiles[clusters == number].mean(axis=0)) ** 2).sum(axis=1) for number in set(clusters)}
-        return np.array([to_centre[number][row] for row, number in enumerate(clusters)]), np.min(list(to_centre.values()), axis=0)
+        to_centre = {
+            number: ((profiles - profiles[clusters == number].mean(axis=0)) ** 2).sum(axis=1)
+            for number in set(clusters)
+        }
+        return np.array([to_centre[number][row] for row, number in enumerate(clusters)]), np.min(
+            list(to_centre.values()), axis=0
+        )
 
     own, nearest = distances(np.array([found[text][1] for text in months]))
     assert {row[1] for row in found.values()} <= {0, 1, 2, 3}

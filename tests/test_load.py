@@ -96,10 +96,14 @@ def test_datasets_keep_awkward_names_and_get_tables_of_their_own(spark, tmp_path
     }
     loads = load_datasets(spark, write_files(tmp_path / "in", files), database, str(tmp_path / "landing"))
     assert spark.table(f"{database}.sections").columns == ["id", "Is live", "Sort.Order", "column_4", "ID_5_", "ID_5"]
-    assert [rows_of(loads[name].rows) for name in ("a.b", "Shop", "shop", "sections_rejects")] == [[(n,)] for n in (1, 2, 3, 4)]
+    assert [rows_of(loads[name].rows) for name in ("a.b", "Shop", "shop", "sections_rejects")] == [
+        [(n,)] for n in (1, 2, 3, 4)
+    ]
     assert "broken" not in loads
     empty_column = ("string", 0, 0, 0, None, None)
-    assert_same_rows(measure_tables(spark, {"empty": loads["a b"].rows}), [("empty", 1, *empty_column), ("empty", 2, *empty_column)])
+    assert_same_rows(
+        measure_tables(spark, {"empty": loads["a b"].rows}), [("empty", 1, *empty_column), ("empty", 2, *empty_column)]
+    )
 
 
 def test_bad_arguments_are_refused(spark, tmp_path, database):

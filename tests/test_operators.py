@@ -45,6 +45,14 @@ def test_lookup_of_unknown_size_is_measured_and_then_broadcast(spark, skewed):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_a_large_lookup_is_not_shuffled_for_a_few_rows(spark):
+    joined = lookup_join(
+        spark.range(-2, 3), spark.range(5_000_000).withColumn("twice", F.col("id") * 2), ["id"], "left"
+    )
+    assert "hashpartitioning" not in physical_plan(joined)
+    assert_same_rows(joined, [(-2, None), (-1, None), (0, 0), (1, 2), (2, 4)])
+
+
 def test_full_join_matches_null_keys(spark):
     left = spark.createDataFrame([(None, 1), ("a", 2)], "key string, x int")
     right = spark.createDataFrame([(None, 3), ("b", 4)], "key string, y int")
@@ -53,38 +61,55 @@ def test_full_join_matches_null_keys(spark):
 
 def test_running_totals_and_first_rows_across_blocks(spark):
     rng = random.Random(0)
-    groups = {name: [(index, rng.randint(-5, 9)) for index in sorted(rng.sample(range(-90, 400), 120))] for name in "ab"}
-    df = spark.createDataFrame([(name, *row) for name, rows in groups.items() for row in rows], "name string, i long, x long")
-    expected = [(name, *row, so_far) for name, rows in groups.items() for row, so_far in zip(rows, accumulate(x for _, x in rows))]
+    groups = {
+        name: [(index, rng.randint(-5, 9)) for index in sorted(rng.sample(range(-90, 400), 120))] for name in "ab"
+    }
+    df = spark.createDataFrame(
+        [(name, *row) for name, rows in groups.items() for row in rows], "name string, i long, x long"
+    )
+    expected = [
+        (name, *row, so_far)
+        for name, rows in groups.items()
+        for row, so_far in zip(rows, accumulate(x for _, x in rows))
+    ]
     assert_same_rows(running_totals(df, ["name"], "i", {"so_far": F.col("x")}, block_rows=16), expected)
-    assert_same_rows(first_rows(df, ["name"], "i", 50, block_rows=16), [(name, *row) for name in groups for row in groups[name][:50]])
+    assert_same_rows(
+        first_rows(df, ["name"], "i", 50, block_rows=16), [(name, *row) for name in groups for row in groups[name][:50]]
+    )
 
 
 def test_number_rows_counts_through_all_partitions(spark, many_tasks):
-    assert_same_rows(number_rows(spark.range(1000), [F.desc("id")], "rank"), [(value, 1000 - value) for value in range(1000)])
+    assert_same_rows(
+        number_rows(spark.range(1000), [F.desc("id")], "rank"), [(value, 1000 - value) for value in range(1000)]
+    )
 
 
 def test_top_per_group_trims_groups_before_the_shuffle(skewed):
-    after_shuffle, before_shuffle = physical_plan(top_per_group(skewed, ["key"], ["id"], 3)).split("Exchange")
+    _, before_shuffle = physical_plan(top_per_group(skewed, ["key"], ["id"], 3)).split("Exchange")
     assert "WindowGroupLimit" in before_shuffle
 
 
 @pytest.mark.parametrize(("capacity", "block_records", "fan_in"), [(20, 1000, 4), (20, 7, 3), (400, 5, 4), (1, 16, 64)])
 def test_fill_parts_equals_filling_one_record_at_a_time(spark, capacity, block_records, fan_in):
     rng = random.Random(capacity)
-    files = {f"file {n}": rng.choices([0, 0, 1, 2, 3, 5, 8, 10, 20, 21, 450], k=length) for n, length in enumerate([1, 9, 400, 500])}
+    files = {
+        f"file {n}": rng.choices([0, 0, 1, 2, 3, 5, 8, 10, 20, 21, 450], k=length)
+        for n, length in enumerate([1, 9, 400, 500])
+    }
     files["even"] = [3] * 600
     parts = defaultdict(list)
     for name, sizes in files.items():
         for record_no, part_no in enumerate(brute_force.part_numbers(sizes, capacity)):
             parts[name, part_no].append(record_no)
-    expected = [(*part, len(numbers), numbers[0], sum(files[part[0]][n] for n in numbers)) for part, numbers in parts.items()]
+    expected = [
+        (*part, len(numbers), numbers[0], sum(files[part[0]][n] for n in numbers)) for part, numbers in parts.items()
+    ]
     rows = [(name, *record) for name, sizes in files.items() for record in enumerate(sizes)]
     sizes = spark.createDataFrame(rng.sample(rows, len(rows)), "file_name string, record_no bigint, size int")
     assert_same_rows(fill_parts(sizes, capacity, block_records, fan_in), expected)
 
 
-def test_typo_links_reach_each_text_s_lowest_neighbour(spark):
+def test_typo_links_reach_the_lowest_neighbour_of_each_text(spark):
     rng = random.Random(0)
     long = "".join(rng.choices("ab", k=400_000))
     unique = {(rng.choice("xy"), "".join(rng.choices("ab\0👗", k=rng.randint(0, 6)))) for _ in range(900)}
@@ -92,7 +117,9 @@ def test_typo_links_reach_each_text_s_lowest_neighbour(spark):
     rng.shuffle(texts)
     ids = {text: number for number, text in enumerate(texts)}
     pairs = {(max(ids[a], ids[b]), min(ids[a], ids[b])) for a, b in brute_force.typo_pairs(set(texts))}
-    df = spark.createDataFrame([(*text, number) for text, number in ids.items()], "language string, text string, id long")
+    df = spark.createDataFrame(
+        [(*text, number) for text, number in ids.items()], "language string, text string, id long"
+    )
     links = set(rows_of(typo_links(df.coalesce(1), "language", "text", "id")))
     assert links <= pairs
     assert dict(sorted(links, reverse=True)) == dict(sorted(pairs, reverse=True))

@@ -32,16 +32,29 @@ def test_parts_are_bounded_and_hold_every_record_in_order(spark, tmp_path, part_
             own = [next(numbers) for _ in range(part.record_count)]
             assert content == b"".join(lines[number] for number in [0, *own])
             assert len(content) == part.part_bytes and (len(content) <= part_bytes or len(own) <= 1)
-            expected += [(name, n, part.part_no, [" ".join(v.split("\n")) for v in records[n]], len(lines[n])) for n in own]
+            expected += [
+                (name, n, part.part_no, [" ".join(v.split("\n")) for v in records[n]], len(lines[n])) for n in own
+            ]
         assert next(numbers, None) is None
     assert_same_rows(read_prepared_records(spark, str(output)), expected)
 
 
 def test_one_long_record_does_not_shrink_the_other_parts(spark, tmp_path):
-    source = write_files(tmp_path / "in", {"a.csv": "h\n" + "123456789\n" * 500 + "x" * 990 + "\n" + "123456789\n" * 500})
+    source = write_files(
+        tmp_path / "in", {"a.csv": "h\n" + "123456789\n" * 500 + "x" * 990 + "\n" + "123456789\n" * 500}
+    )
     assert prepare_exports(spark, source, str(tmp_path / "out"), 1000).count() <= 13
 
 
+def test_short_lines_placed_in_bundles_fill_their_parts(spark, tmp_path):
+    rng = random.Random(0)
+    body = "".join("x" * rng.randint(1, 19) + "\n" for _ in range(20_000))
+    prepare_exports(spark, write_files(tmp_path / "in", {"a.csv": "h\n" + body}), str(tmp_path / "out"), 10_000)
+    written = [content for _, content in sorted(snapshot(tmp_path / "out" / "parts" / "a.csv").items())]
+    assert b"".join(content.removeprefix(b"h\n") for content in written) == body.encode()
+    assert 9_400 < min(map(len, written[:-1])) and max(map(len, written)) <= 10_000
+
+
 def test_a_rerun_after_a_stop_replaces_all_earlier_output(spark, tmp_path, monkeypatch):
     output = str(tmp_path / "out")
     prepare_exports(spark, write_files(tmp_path / "old", {"a.csv": "h\n1\n2\n3\n", "b.csv": "h\n4\n"}), output, 4)
@@ -54,14 +67,23 @@ def test_a_rerun_after_a_stop_replaces_all_earlier_output(spark, tmp_path, monke
 
 
 def test_the_loader_takes_a_folder_of_parts(spark, tmp_path, database):
-    prepare_exports(spark, write_files(tmp_path / "in", {"Sales.csv": 'id;note\n1;"a;\nb"\n2;c\n'}), str(tmp_path / "out"), 16)
+    prepare_exports(
+        spark, write_files(tmp_path / "in", {"Sales.csv": 'id;note\n1;"a;\nb"\n2;c\n'}), str(tmp_path / "out"), 16
+    )
     load = load_csv(spark, str(tmp_path / "out" / "parts" / "Sales.csv"), database, delimiter=None)
     assert (load.table, sorted(rows_of(load.rows))) == (f"{database}.sales", [(1, "a; b"), (2, "c")])
 
 
 def test_bad_arguments_are_refused_before_anything_is_written(spark, tmp_path):
     source, output = write_files(tmp_path / "in", {"a.csv": "h\n"}), str(tmp_path / "out")
-    for arguments in [(" ", output), (source, ""), (source, output, 0), (source, output, -1), (source, source), (source, str(tmp_path))]:
+    for arguments in [
+        (" ", output),
+        (source, ""),
+        (source, output, 0),
+        (source, output, -1),
+        (source, source),
+        (source, str(tmp_path)),
+    ]:
         with pytest.raises(ValueError):
             prepare_exports(spark, *arguments)
     with pytest.raises(FileNotFoundError):

@@ -21,7 +21,9 @@ TABLES = ["countries", "countries_rejects", "final_table", "records", "records_r
 
 @pytest.fixture
 def inputs(tmp_path) -> tuple[str, str]:
-    return write_files(tmp_path / "exports", EXPORTS), write_files(tmp_path, {"lookup.csv": "C,I\nSpain,ES\n"}) + "/lookup.csv"
+    return write_files(tmp_path / "exports", EXPORTS), write_files(
+        tmp_path, {"lookup.csv": "C,I\nSpain,ES\n"}
+    ) + "/lookup.csv"
 
 
 def table_names(spark, database: str) -> list[str]:
@@ -77,7 +79,10 @@ def test_bad_arguments_leave_the_database_alone(spark, tmp_path, inputs, databas
 
 def test_command_line_steps(spark, tmp_path, database, capsys):
     header = "LOCAL_DATE,COUNTRY,DEVICE,SECTION,LANGUAGE,SEARCH_QUERY,SEARCHS,SESSIONS\n"
-    files = {"records.csv": header + "2024-01-01,Spain,app-ios,MAN,fr,robe,2,1\n", "countries.csv": "COUNTRY,COUNTRY_ISO\nSpain,ES\n"}
+    files = {
+        "records.csv": header + "2024-01-01,Spain,app-ios,MAN,fr,robe,2,1\n",
+        "countries.csv": "COUNTRY,COUNTRY_ISO\nSpain,ES\n",
+    }
     folder = write_files(tmp_path / "in", files)
     cli.main(["prepare", f"{folder}/records.csv", f"{tmp_path}/out", "--part-mib", "1"])
     cli.main(["load", f"{folder}/countries.csv", database])

@@ -11,7 +11,16 @@ from searchlake.sources.partitioned import PartitionedTable
 from searchlake.sources.tables import COUNTRY_SCHEMA, RECORD_SCHEMA
 from searchlake.statements import statement
 from tests import brute_force
-from tests.support import assert_same_rows, data_folder, fail_once, physical_plan, recording_model, rows_of, run_sql, snapshot
+from tests.support import (
+    assert_same_rows,
+    data_folder,
+    fail_once,
+    physical_plan,
+    recording_model,
+    rows_of,
+    run_sql,
+    snapshot,
+)
 
 RECORDS = [
     ("2024-01-01", "Spain", "mobile-ios", "WOMAN", "en_GB", "red dress", 10, 2),
@@ -60,7 +69,9 @@ def log(spark, rows):
 
 @pytest.fixture
 def lookups(spark):
-    translations = spark.createDataFrame(TRANSLATIONS, "source_lang string, target_lang string, text string, translated string")
+    translations = spark.createDataFrame(
+        TRANSLATIONS, "source_lang string, target_lang string, text string, translated string"
+    )
     return spark.createDataFrame(COUNTRIES, COUNTRY_SCHEMA), translations
 
 
@@ -108,7 +119,10 @@ def test_export_is_in_date_order_and_in_bounded_files(spark, tables, tmp_path):
     part_bytes = 5000
     exported = rows_of(queries.report_export_csv(spark, tables, str(tmp_path / "export"), part_bytes))
     expected = [
-        (row[0], brute_force.written_line(["" if value is None else " ".join(str(value).split("\n")) for value in row], ","))
+        (
+            row[0],
+            brute_force.written_line(["" if value is None else " ".join(str(value).split("\n")) for value in row], ","),
+        )
         for row in run_sql(statement("search_report"), tables)[1]
     ]
     assert_same_rows([row[:2] for row in exported], expected)
@@ -147,7 +161,7 @@ def test_rebuilding_dates_leaves_the_files_of_other_dates(spark, tmp_path, looku
     stored.replace(build_report(log(spark, [row for row in RECORDS if row not in late]), *lookups))
     before = snapshot(tmp_path / "data", "part-*")
     for _ in range(2):
-        assert sorted(stored.rebuild_dates(log(spark, late), log(spark, RECORDS), *lookups)) == ["2024-01-01", "undated"]
+        assert set(stored.rebuild_dates(log(spark, late), log(spark, RECORDS), *lookups)) == {"2024-01-01", None}
         assert_same_rows(stored.read(), REPORT)
     after = snapshot(tmp_path / "data", "part-*")
     assert [name.split("/")[0] for name in before if before[name] != after.get(name)] == ["day=2024-01-01"]
@@ -156,7 +170,9 @@ def test_rebuilding_dates_leaves_the_files_of_other_dates(spark, tmp_path, looku
 def test_retranslating_twice_changes_rows_once(spark, tmp_path, lookups):
     countries, translations = lookups
     stored = StoredReport(spark, str(tmp_path))
-    stored.replace(build_report(log(spark, RECORDS), countries, translations.where("translated < 'v' AND text != 'chemise'")))
+    stored.replace(
+        build_report(log(spark, RECORDS), countries, translations.where("translated < 'v' AND text != 'chemise'"))
+    )
     changes = stored.retranslate(translations).select("old_translated", "new_translated")
     assert_same_rows(changes, [("traje rojo", "vestido rojo"), ("chemise", "camisa")])
     files = snapshot(tmp_path / "data")

@@ -1,3 +1,5 @@
+"""Files, tables and the shared folder. The random and damaged bytes here are made up for the tests."""
+
 import gzip
 import random
 from types import SimpleNamespace
@@ -16,7 +18,9 @@ from tests.support import assert_same_rows, fail_once, rows_of, snapshot, write_
 def test_a_large_file_is_shared_by_tasks_without_losing_a_byte(spark, tmp_path):
     rng = random.Random(0)
     content = b"\xef\xbb\xbf" + rng.randbytes(3 << 20) + b"x" * (3 << 20) + b"\n\n" + rng.randbytes(1 << 20) + b"end"
-    lines = read_lines(spark, write_files(tmp_path, {"_big": content, "empty": b""})).withColumn("task", F.spark_partition_id())
+    lines = read_lines(spark, write_files(tmp_path, {"_big": content, "empty": b""})).withColumn(
+        "task", F.spark_partition_id()
+    )
     found = sorted(rows_of(lines))
     assert [line for _, _, line, _ in found] == content.split(b"\n")
     assert all(content.startswith(line, offset) for _, offset, line, _ in found)
@@ -25,11 +29,17 @@ def test_a_large_file_is_shared_by_tasks_without_losing_a_byte(spark, tmp_path):
 
 def test_a_folder_gives_only_its_own_csv_files(spark, tmp_path):
     wanted = ["a.csv", "B.CSV", "_c.csv", ".d.csv", "e [1] 100%: ñ.csv"]
-    folder = write_files(tmp_path, dict.fromkeys([*wanted, "f.txt", "g.csv.bak", "sub/h.csv", "dir.csv/i.csv"], "1\n2\n3\n"))
+    folder = write_files(
+        tmp_path, dict.fromkeys([*wanted, "f.txt", "g.csv.bak", "sub/h.csv", "dir.csv/i.csv"], "1\n2\n3\n")
+    )
     assert_same_rows(read_lines(spark, folder, csv_only=True).select("file_name").distinct(), zip(wanted))
     assert_same_rows(read_first_lines(spark, f"{folder}/f.txt", 2), [("f.txt", 0, b"1"), ("f.txt", 2, b"2")])
 
 
+def test_files_can_be_read_from_a_session_that_is_not_the_active_one(spark, tmp_path):
+    assert read_lines(spark.newSession(), write_files(tmp_path, {"a": "1\n2\n"})).count() == 2
+
+
 def test_landing_keeps_lines_unchanged_and_replaces_the_earlier_copy(spark, tmp_path):
     lines = ["\ufeffmarked", "", ' a , "b\r', "\0", "twice", "twice"]
     source = write_files(tmp_path / "sales", {"a.csv": "\n".join(["header", *lines]), "old.csv": "header\nstale\n"})
@@ -41,7 +51,9 @@ def test_landing_keeps_lines_unchanged_and_replaces_the_earlier_copy(spark, tmp_
     assert b"twice\ntwice\n" in b"".join(map(gzip.decompress, snapshot(tmp_path / "landing", "part-*").values()))
 
 
-@pytest.mark.parametrize(("path", "error"), [("", ValueError), ("  ", ValueError), ("/no/such/path", FileNotFoundError)])
+@pytest.mark.parametrize(
+    ("path", "error"), [("", ValueError), ("  ", ValueError), ("/no/such/path", FileNotFoundError)]
+)
 def test_landing_refuses_other_paths(spark, tmp_path, path, error):
     with pytest.raises(error):
         land(spark, path, str(tmp_path))

@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -29,7 +30,9 @@ def test_lookup_takes_other_targets_and_languages(spark, tmp_path):
 def test_batch_and_concurrent_models(spark):
     rows = [(language, f"text {number}") for language in ("en", "fr") for number in range(100)]
     texts = spark.createDataFrame(rows, TEXTS)
-    assert_same_rows(ask_model(texts, concurrent(tagging_model, 4)), [(*row, f"[{row[0]}>es] {row[1]}") for row in rows])
+    assert_same_rows(
+        ask_model(texts, concurrent(tagging_model, 4)), [(*row, f"[{row[0]}>es] {row[1]}") for row in rows]
+    )
 
     def load():
         return lambda batch, source, target: [f"{source} {len(batch)}" if source == "en" else None for _ in batch]
@@ -51,7 +54,9 @@ def test_the_cache_never_pays_twice(spark, tmp_path, monkeypatch):
     cache.fill(texts, model, texts_per_commit=10)
     entries = rows_of(cache.read())
 
-    cache.seed(spark.createDataFrame([("en", "es", text, "later", None) for _, text in needed], SCHEMAS["translations"]))
+    cache.seed(
+        spark.createDataFrame([("en", "es", text, "later", None) for _, text in needed], SCHEMAS["translations"])
+    )
     assert cache.fill(texts, model) == 0 and calls() == needed[1:]
     assert_same_rows(cache.read(), entries)
     assert len(entries) == 30 and ("en", "text 00", "known", "table") in entries
@@ -102,11 +107,25 @@ def test_pivot_paths_equal_a_search_from_every_text(spark, tables):
 
 
 def test_pivot_paths_follow_long_chains_and_leave_circles(spark):
-    chain = [("en", "en", f"step {number + 1}", f"step {number}", None) for number in range(12)]
+    chain = [("en", "en", f"step {number + 1}", f"step {number}", None) for number in range(600)]
     ends = [("en", "es", "step 0", "a", None), ("en", "es", "step 0", "b", None), ("es", "es", "b", "z", None)]
     circle = [("fr", "de", "x", "y", None), ("de", "fr", "y", "x", None), ("en", "en", "step 3", "step 9", None)]
     rows = chain + ends + circle
-    assert_same_rows(shortest_routes(spark.createDataFrame(rows, SCHEMAS["translations"])), brute_force.routes_to_spanish(rows))
+    assert_same_rows(
+        shortest_routes(spark.createDataFrame(rows, SCHEMAS["translations"])), brute_force.routes_to_spanish(rows)
+    )
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_pivot_paths_in_a_sparse_random_graph(spark, seed):
+    rng = random.Random(seed)
+    steps = [
+        ("en", "en", str(start), str(start + rng.randint(-3, 6)), None) for start in rng.choices(range(400), k=800)
+    ]
+    rows = steps + [("en", "es", str(rng.randrange(400)), rng.choice("abc"), None) for _ in range(25)]
+    assert_same_rows(
+        shortest_routes(spark.createDataFrame(rows, SCHEMAS["translations"])), brute_force.routes_to_spanish(rows)
+    )
 
 
 def test_word_table_equals_reweighting_pair_by_pair(spark, tables):
@@ -116,7 +135,9 @@ def test_word_table_equals_reweighting_pair_by_pair(spark, tables):
 
 def test_a_glossary_translates_new_combinations_and_keeps_unknown_words(spark):
     known = {"red dress": "vestido rojo", "blue dress": "vestido azul", "Red coat": "abrigo rojo"}
-    pairs = spark.createDataFrame([("en", *pair) for pair in known.items()], "source_lang string, text string, translated string")
+    pairs = spark.createDataFrame(
+        [("en", *pair) for pair in known.items()], "source_lang string, text string, translated string"
+    )
     expected = [("en", "BLUE  coat Acme", "azul abrigo Acme"), ("fr", "red", "red"), ("en", " ", " ")]
     texts = spark.createDataFrame([row[:2] for row in expected], "source_lang string, text string")
     assert_same_rows(translate_by_word(texts, learn_glossary(pairs)), expected)
