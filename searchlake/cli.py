@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import pkgutil
 from collections.abc import Sequence
 
@@ -9,21 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from searchlake.functions.cleaning import DEFAULT_ENCODING
 from searchlake.jobs import JOBS
-from searchlake.plans.load import load_csv
+from searchlake.plans.load import load_csv, loaded_table
 from searchlake.plans.prepare import prepare_exports
 from searchlake.plans.refresh import refresh_database
 from searchlake.report.build import REPORT_TABLE, publish_report
 from searchlake.session import build_session
-from searchlake.sources.catalog import checked_name
+from searchlake.sources.catalog import ensure_database
 from searchlake.sources.parts import DEFAULT_PART_BYTES
+from searchlake.sources.tables import COUNTRY_SCHEMA, ITEM_STATS_SCHEMA, RECORD_SCHEMA
 from searchlake.workspace import scratch_scope
 
 MIB = 1 << 20
+NAMED_SCHEMAS = {"records": RECORD_SCHEMA, "countries": COUNTRY_SCHEMA, "item_stats": ITEM_STATS_SCHEMA}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         with scratch_scope():
             options.command(build_session(), options)
@@ -40,17 +45,16 @@ def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a CSV file or folder into the table named after it."""
     delimiter = None if options.delimiter == "detect" else options.delimiter
-    load = load_csv(
-        spark, options.path, options.database, options.schema, delimiter=delimiter, landing_root=options.landing
-    )
+    schema = NAMED_SCHEMAS.get(options.schema, options.schema)
+    load = load_csv(spark, options.path, options.database, schema, delimiter=delimiter, landing_root=options.landing)
     print(f"{load.table}: {load.rows.count()} rows loaded, {load.rejects.count()} lines set aside")
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the search report from a database's tables `records` and `countries`."""
-    database = checked_name(options.database)
-    tables = [spark.table(f"`{database}`.{name}") for name in ("records", "countries")]
-    table = f"{database}.{REPORT_TABLE}"
+    ensure_database(spark, options.database)
+    tables = [loaded_table(spark, f"{options.database}.{name}") for name in ("records", "countries")]
+    table = f"{options.database}.{REPORT_TABLE}"
     report = publish_report(*tables, table, _translations(spark, options), options.model, options.row_limit)
     print(f"{table}: {report.count()} rows")
 
@@ -108,7 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     load = add(_load)
     load.add_argument("path", help="a CSV file, or a folder of them")
     load.add_argument("database")
-    load.add_argument("--schema", help="columns as DDL, such as 'id bigint, name string'; inferred if not given")
+    load.add_argument("--schema", help=f"{', '.join(NAMED_SCHEMAS)}, or DDL like 'id bigint'; else it is inferred")
     load.add_argument("--delimiter", default=",", help="one character, or 'detect' (%(default)s)")
     load.add_argument("--landing", help="folder in which to keep a compressed copy, and load from that")
 

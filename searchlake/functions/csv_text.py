@@ -9,8 +9,6 @@ All quantifiers are possessive, so a match takes linear time and no stack, howev
 quote, which is most text, is cut by a plain split.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +21,8 @@ NULL_TOKENS = ("NULL", "")
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _EXPORT_RECORD = rf'(?:[^"\r\n]++|(?<![^<D>\r\n])"{_QUOTED_TEXT}"?+|")++'
 _EXPORT_FIELD = rf'<D>((?:"{_QUOTED_TEXT}"?+)?+[^<D>]*+)'
+_CLEAN_FIELD = r'(?:"[^"<D>\r\n]*+(?:[<D>\r]|"")[^"\n]*+(?:""[^"\n]*+)*+"|[^"<D>]*+)'
+_CLEAN_LINE = rf"\A{_CLEAN_FIELD}(?:<D>{_CLEAN_FIELD})*+\z"
 _PADDING = r"[ \t\r&&[^<D>]]*+"
 _LINE_FIELD = rf'\G<D>({_PADDING}(?:"{_QUOTED_TEXT}"{_PADDING}|(?!")[^<D>]*+))'
 
@@ -49,21 +49,22 @@ def record_fields(record: Column, delimiter: Column | str) -> Column:
 
 
 def split_line(line: Column, delimiter: Column | str = ",") -> Column:
-    """The fields of a line to load, each still as written; null if a quote stays open or text follows a closing one."""
+    """The fields of a line to load, without padding and quotes. Null if a quote stays open or text follows one."""
+    plain = F.transform(_plain_split(line, delimiter), _unpadded)
+    written = _fields_as_written(line, _LINE_FIELD, delimiter)
     # Matching stops at the first broken field, so only the fields of a sound line add up to all of it.
-    fields = _fields_as_written(line, _LINE_FIELD, delimiter)
-    return F.when(~line.contains(QUOTE), _plain_split(line, delimiter)).when(_join(fields, delimiter) == line, fields)
+    is_sound = _join(written, delimiter) == line
+    return F.when(~line.contains(QUOTE), plain).when(is_sound, F.transform(F.transform(written, _unpadded), _unquoted))
 
 
 def field_value(field: Column) -> Column:
-    """The value of a field from `split_line`: without its padding and quotes, and null for a null token."""
-    return _unless_null_token(_unquoted(_unpadded(field)))
+    """A field from `split_line`, or null if it is a null token."""
+    return F.when(~field.isin(*NULL_TOKENS), field)
 
 
 def line_fields(line: Column, delimiter: Column | str = ",") -> Column:
     """The `field_value` of each field of a line, as an array; null if its quoting is broken."""
-    # Spark shares no subexpressions inside a lambda, so each step gets its own.
-    return reduce(F.transform, (_unpadded, _unquoted, _unless_null_token), split_line(line, delimiter))
+    return F.transform(split_line(line, delimiter), field_value)
 
 
 def csv_field(value: Column, delimiter: Column | str = ",") -> Column:
@@ -76,7 +77,13 @@ def csv_field(value: Column, delimiter: Column | str = ",") -> Column:
 def csv_line(values: Column, delimiter: Column | str = ",") -> Column:
     """An array of non-null values as a record. A sole empty value is quoted, or it would read as no record."""
     line = _join(F.transform(values, lambda value: csv_field(value, delimiter)), delimiter)
-    return F.when(values == F.array(F.lit("")), QUOTE * 2).otherwise(line)
+    return F.regexp_replace(line, r"\A\z", QUOTE * 2)
+
+
+def is_clean_line(record: Column, delimiter: Column | str) -> Column:
+    """Whether an export record is a single line that quotes just the fields that `csv_line` would quote."""
+    # Unlike rlike, regexp_instr doesn't compile a pattern from a column anew for every row.
+    return ~record.contains(QUOTE) | (F.regexp_instr(record, _pattern(_CLEAN_LINE, delimiter)) > 0)
 
 
 def _pattern(template: str, delimiter: Column | str) -> Column:
@@ -109,9 +116,5 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith(QUOTE), _undouble(F.substring(field, 2, F.length(field) - 2))).otherwise(field)
 
 
-def _unless_null_token(value: Column) -> Column:
-    return F.when(~value.isin(*NULL_TOKENS), value)
-
-
 def _undouble(text: Column) -> Column:
     return F.replace(text, F.lit(QUOTE * 2), F.lit(QUOTE))

@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 from searchlake.functions.aggregates import total
 from searchlake.functions.cleaning import DEFAULT_ENCODING, decode, flatten, is_ill_formed, nul_count, strip_nul
-from searchlake.functions.csv_text import QUOTE, csv_line, record_fields
+from searchlake.functions.csv_text import QUOTE, csv_line, is_clean_line, record_fields
 from searchlake.functions.values import whole_quotient
 from searchlake.ingest.delimiters import SAMPLE_LINES, detect_delimiters
 from searchlake.ingest.quoted_scan import scan_records
@@ -84,10 +84,11 @@ def data_records(records: DataFrame) -> DataFrame:
 
 def part_lines(records: DataFrame) -> DataFrame:
     """(file_name, record_no, delimiter, line_text): each record as a clean part holds it, on one line if it is data."""
-    values = F.when(F.col("record_no") == HEADER_NO, F.col("fields")).otherwise(F.transform("fields", flatten))
-    # A record without a quote is already written as it should be, and is never cut into fields.
-    record = F.col("record")
-    line = F.when(record.contains(QUOTE), csv_line(values, F.col("delimiter"))).otherwise(record)
+    record, delimiter = F.col("record"), F.col("delimiter")
+    fields = record_fields(record, delimiter)
+    values = F.when(F.col("record_no") == HEADER_NO, fields).otherwise(F.transform(fields, flatten))
+    # Most records are already written as they should be, and are never cut into fields.
+    line = F.when(is_clean_line(record, delimiter), record).otherwise(csv_line(values, delimiter))
     return records.select("file_name", "record_no", "delimiter", line.alias("line_text"))
 
 

@@ -14,20 +14,19 @@ def as_schema(schema: T.StructType | str) -> T.StructType:
 
 
 def judge_lines(lines: DataFrame, schema: T.StructType | str, delimiter: Column | str = ",") -> DataFrame:
-    """Add to each `line_text` its typed `row`, or else the `reason` why it has none.
+    """Add to each `line_text` its typed `row`, and the `reason` why that must not be loaded, if there is one.
 
     The reason is the first that applies of `encoding` (not UTF-8), `quote` (broken quoting), `field_count` and
     `cast`. For `cast`, `column_name` is the first column whose value doesn't convert.
     """
     schema = as_schema(schema)
     line, fields = F.col("line_text"), F.col("_fields")
-    texts, values, failures = {}, {}, [F.lit(None).cast("string")]
+    values, failures = {}, [F.lit(None).cast("string")]
     for index, column in enumerate(schema):
-        text, value = f"_text_{index}", f"_value_{index}"
-        texts[text] = field_value(F.get(fields, index))
-        values[value] = convert(F.col(text), column.dataType)
+        text, value = field_value(F.get(fields, index)), f"_value_{index}"
+        values[value] = convert(text, column.dataType)
         if not isinstance(column.dataType, T.StringType):
-            failures.append(F.when(F.col(text).isNotNull() & F.col(value).isNull(), column.name))
+            failures.append(F.when(F.col(value).isNull() & text.isNotNull(), column.name))
     misshapen = (
         F.when(~F.is_valid_utf8(line), "encoding")
         .when(fields.isNull(), "quote")
@@ -35,14 +34,14 @@ def judge_lines(lines: DataFrame, schema: T.StructType | str, delimiter: Column
     )
     failed_column = F.when(F.col("reason").isNull(), F.coalesce(*failures))
     row = F.struct(*[F.col(value).alias(column.name) for value, column in zip(values, schema)])
+    reason = F.when(F.col("column_name").isNotNull(), "cast").otherwise(F.col("reason"))
     return (
-        # Exploding a single element keeps Spark from copying the split into every filter that follows.
-        lines.withColumn("_fields", F.explode(F.array(split_line(line, delimiter))))
-        .withColumns(texts)
+        lines.withColumn("_fields", split_line(line, delimiter))
         .withColumns({**values, "reason": misshapen})
         .withColumn("column_name", failed_column)
-        .withColumn("reason", F.when(F.col("column_name").isNotNull(), "cast").otherwise(F.col("reason")))
-        .select(*lines.columns, "reason", "column_name", F.when(F.col("reason").isNull(), row).alias("row"))
+        # Exploding a single element keeps Spark from copying all of the above into a filter on the reason.
+        .withColumn("reason", F.explode(F.array(reason)))
+        .select(*lines.columns, "reason", "column_name", row.alias("row"))
     )
 
 

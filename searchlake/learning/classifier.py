@@ -59,19 +59,21 @@ def classify_queries(queries: DataFrame, features: Features) -> DataFrame:
     training = stored.where(F.col("subset") == "train").select("label", feature)
     counts = materialize(training.groupBy("feature", "label").count())
     sightings = counts.groupBy("label").agg(F.sum("count").alias("sightings"))
-    labels = materialize(number_rows(sightings, ["label"], "label_no"))
+    # Frequent labels share the first band, so that most features have a single row.
+    labels = materialize(number_rows(sightings, [F.desc("sightings"), "label"], "label_no"))
+    width = min(BAND_LABELS, labels.count() + 1)
 
-    weighed = lookup_join(stored.select("query_id", feature), _weights(counts, labels), ["feature"])
-    scores = F.array(*[F.sum(F.get("weights", place)) for place in range(BAND_LABELS)])
+    weighed = lookup_join(stored.select("query_id", feature), _weights(counts, labels, width), ["feature"])
+    scores = F.array(*[F.sum(F.get("weights", place)) for place in range(width)])
     bands = weighed.groupBy("query_id", "band").agg(scores.alias("scores")).withColumn("score", F.array_max("scores"))
-    label_no = F.col("band") * BAND_LABELS + F.array_position("scores", F.col("score")) - 1
+    label_no = F.col("band") * width + F.array_position("scores", F.col("score")) - 1
     best = bands.groupBy("query_id").agg(heaviest(label_no, F.col("score")).alias("label_no"))
     named = lookup_join(best, labels.select("label_no", F.col("label").alias("predicted")), ["label_no"])
     return stored.join(named, "query_id", "left").select(*queries.columns, "predicted")
 
 
-def _weights(counts: DataFrame, labels: DataFrame) -> DataFrame:
-    """(feature, band, weights), with null for a label that never had the feature.
+def _weights(counts: DataFrame, labels: DataFrame, width: int) -> DataFrame:
+    """(feature, band, weights) for bands of `width` labels, with null for a label that never had the feature.
 
     Weights are log odds in whole millionths, so that their sum doesn't depend on the order of adding.
     """
@@ -79,6 +81,6 @@ def _weights(counts: DataFrame, labels: DataFrame) -> DataFrame:
     evidence = F.log1p(F.col("count") / (SMOOTHING * F.col("sightings") / F.lit(all_sightings)))
     weight = (F.when(F.col("feature") == BIAS, F.log("count")).otherwise(evidence) * 1e6).cast("int")
     cells = lookup_join(counts, labels, ["label"]).withColumn("weight", weight)
-    band, own_place = whole_quotient(F.col("label_no"), BAND_LABELS), F.col("label_no") % BAND_LABELS
-    weights = F.array(*[F.max(F.when(own_place == place, F.col("weight"))) for place in range(BAND_LABELS)])
+    band, own_place = whole_quotient(F.col("label_no"), width), F.col("label_no") % width
+    weights = F.array(*[F.max(F.when(own_place == place, F.col("weight"))) for place in range(width)])
     return materialize(cells.groupBy("feature", band.alias("band")).agg(weights.alias("weights")))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from searchlake.workspace import materialize
 
 HOT_KEY_SAMPLE = 0.01
+NARROWING_RATIO = 20
 KEY_HASH = "_key_hash"
 
 
@@ -21,7 +22,7 @@ def fits_broadcast(df: DataFrame) -> bool:
     The figure comes from the files that `df` reads and ignores `explode`, so store an exploded table first.
     """
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return _estimated_bytes(df) <= threshold
 
 
 def lookup_join(
@@ -51,10 +52,14 @@ def lookup_join(
 
 
 def narrowed(lookup: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A large lookup cut down to the keys of `rows`, if those pass the size check. A small batch then costs a scan
-    of the lookup and not a shuffle."""
+    """A large lookup cut down to the keys of `rows`, if those are far fewer and pass the size check.
+
+    A small batch of rows then costs a scan of the lookup, and not a shuffle.
+    """
     if rows.isStreaming or fits_broadcast(lookup) or not fits_broadcast(rows):
         return lookup
+    if _estimated_bytes(lookup) < NARROWING_RATIO * _estimated_bytes(rows):
+        return lookup
     return lookup.join(F.broadcast(rows.select(*keys).distinct()), list(keys), "left_semi")
 
 
@@ -69,6 +74,10 @@ def join_with_null_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return joined.drop(KEY_HASH, *twins.values())
 
 
+def _estimated_bytes(df: DataFrame) -> int:
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _with_key_hash(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A shuffle join sorts by its keys. With their hash as the first key, it seldom has to compare any text."""
     return df.withColumn(KEY_HASH, F.xxhash64(*keys))

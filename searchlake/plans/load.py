@@ -15,10 +15,19 @@ from searchlake.ingest.typed_rows import as_schema, judge_lines
 from searchlake.sources import catalog
 from searchlake.sources.landing import land, read_data_lines, read_landed
 from searchlake.sources.line_files import csv_files, read_first_lines
-from searchlake.sources.storage import base_name, existing, list_folders, make_folder, refuse_overlap
+from searchlake.sources.storage import (
+    base_name,
+    existing,
+    list_folders,
+    make_folder,
+    read_note,
+    refuse_overlap,
+    write_note,
+)
 from searchlake.workspace import run_side_by_side
 
 REJECTS_SUFFIX = "_rejects"
+SCHEMA_NOTE = "_schema.json"
 # Working columns, named so that no CSV header is likely to have them.
 OUTCOME = "searchlake_outcome"
 REJECTED = "searchlake_rejected"
@@ -108,7 +117,21 @@ def load_lines(lines: DataFrame, table: str, schema: T.StructType | str, delimit
     make_folder(f"{folder}/{OUTCOME}=rejected")
     rejected = spark.read.schema(outcomes.select(REJECTED).schema).parquet(f"{folder}/{OUTCOME}=rejected")
     rejects = catalog.replace_table(rejected.select(f"{REJECTED}.*"), table + REJECTS_SUFFIX)
-    return Load(table, catalog.register_table(spark, table, f"{folder}/{OUTCOME}=loaded", schema), rejects)
+    write_note(f"{folder}/{SCHEMA_NOTE}", schema.jsonValue())
+    return Load(table, loaded_table(spark, table), rejects)
+
+
+def loaded_table(spark: SparkSession, table: str) -> DataFrame:
+    """The table of a finished load. Spark's default catalog ends with its process, so it is registered if need be."""
+    if (known := catalog.find_table(spark, table)) is not None:
+        return known
+    folder = catalog.table_folder(spark, table)
+    schema = read_note(f"{folder}/{SCHEMA_NOTE}")
+    if schema is None:
+        raise FileNotFoundError(f"{table} has not been loaded")
+    if catalog.find_table(spark, table + REJECTS_SUFFIX) is None:
+        catalog.register_table(spark, table + REJECTS_SUFFIX, folder + REJECTS_SUFFIX)
+    return catalog.register_table(spark, table, f"{folder}/{OUTCOME}=loaded", T.StructType.fromJson(schema))
 
 
 def find_datasets(spark: SparkSession, root: str) -> dict[str, str]:

@@ -2,13 +2,13 @@
 
 import hashlib
 import json
-from collections.abc import Callable
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlake.functions.cleaning import DEFAULT_ENCODING, checked_encoding
-from searchlake.plans.load import load_csv, load_lines
+from searchlake.plans.load import load_csv, load_lines, loaded_table
 from searchlake.plans.prepare import prepare_exports
 from searchlake.report.build import REPORT_TABLE, publish_report
 from searchlake.sources import catalog
@@ -17,6 +17,8 @@ from searchlake.sources.storage import existing, list_files, read_note, refuse_o
 from searchlake.sources.tables import COUNTRY_SCHEMA, RECORD_SCHEMA
 from searchlake.translation.model import Model
 
+log = logging.getLogger(__name__)
+
 
 def refresh_database(
     spark: SparkSession,
@@ -50,21 +52,23 @@ def refresh_database(
     if existed and not finished:
         catalog.reset_database(spark, database, warehouse)
 
-    def step(name: str, work: Callable[[], object], makes_table: bool = True) -> None:
-        # A catalog that lives in memory forgets its tables in a stop, although their files remain.
-        if name not in finished or (makes_table and not spark.catalog.tableExists(f"`{database}`.{name}")):
+    prepared = f"{catalog.database_folder(spark, database)}/prepared-exports"
+    steps = {
+        "prepare exports": lambda: prepare_exports(spark, exports, prepared, part_bytes, encoding),
+        "load records": lambda: load_lines(
+            read_part_lines(spark, prepared), f"{database}.records", RECORD_SCHEMA, F.col("delimiter")
+        ),
+        "load countries": lambda: load_csv(spark, countries, database, COUNTRY_SCHEMA, table="countries"),
+    }
+    for name, work in steps.items():
+        if name not in finished:
+            log.info("%s: %s", database, name)
             work()
             finished.append(name)
             write_note(_progress_note(spark, database), {"run": run, "finished": finished})
 
-    def load_parts() -> None:
-        load_lines(read_part_lines(spark, prepared), f"{database}.records", RECORD_SCHEMA, F.col("delimiter"))
-
-    prepared = f"{catalog.database_folder(spark, database)}/prepared-exports"
-    step("parts", lambda: prepare_exports(spark, exports, prepared, part_bytes, encoding), makes_table=False)
-    step("records", load_parts)
-    step("countries", lambda: load_csv(spark, countries, database, COUNTRY_SCHEMA, table="countries"))
-    tables = [spark.table(f"`{database}`.{name}") for name in ("records", "countries")]
+    log.info("%s: publish report", database)
+    tables = [loaded_table(spark, f"{database}.{name}") for name in ("records", "countries")]
     report = publish_report(*tables, f"{database}.{REPORT_TABLE}", translations, model)
     write_note(_progress_note(spark, database), None)
     return report

@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     # The iterative and streaming jobs run the same few hundred generated classes again and again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The JVM never compiles a longer method, as a fused stage over many typed columns can be.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Noting the Python call site of every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (

@@ -85,12 +85,17 @@ def replace_table(df: DataFrame, table: str) -> DataFrame:
     return spark.table(_quoted(spark, table))
 
 
+def find_table(spark: SparkSession, table: str) -> DataFrame | None:
+    name = _quoted(spark, table)
+    return spark.table(name) if spark.catalog.tableExists(name) else None
+
+
 def drop_table(spark: SparkSession, table: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {_quoted(spark, table)}")
 
 
-def register_table(spark: SparkSession, table: str, folder: str, schema: T.StructType) -> DataFrame:
-    """Make the Parquet files in `folder`, if there are any, a table."""
+def register_table(spark: SparkSession, table: str, folder: str, schema: T.StructType | None = None) -> DataFrame:
+    """Make the Parquet files in `folder` a table. With a `schema`, there need not be any."""
     make_folder(folder)
     return spark.catalog.createTable(_quoted(spark, table), path=folder, source="parquet", schema=schema)
 

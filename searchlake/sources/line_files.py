@@ -6,6 +6,7 @@ parallel; a line belongs to the range that holds its first byte. Tasks only fetc
 """
 
 import io
+import threading
 from collections.abc import Iterator
 from itertools import chain, islice
 
@@ -25,6 +26,8 @@ MAX_TASK_BYTES = 128 << 20
 # What opening a file costs, in bytes read, when small files are bundled into tasks.
 OPEN_COST_BYTES = 64 << 10
 
+_registering = threading.Lock()
+
 
 def read_lines(spark: SparkSession, path: str, csv_only: bool = False, recursive: bool = False) -> DataFrame:
     """One row per line, without its LF, of a file or of a folder's files. A header has `byte_offset` 0.
@@ -66,8 +69,9 @@ def _load(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path:
     active = sessions.getActiveSession()
     sessions.setActiveSession(spark._jsparkSession)
     try:
-        if not spark._jsparkSession.sessionState().dataSourceManager().dataSourceExists(FORMAT):
-            spark.dataSource.register(LineFiles)
+        with _registering:
+            if not spark._jsparkSession.sessionState().dataSourceManager().dataSourceExists(FORMAT):
+                spark.dataSource.register(LineFiles)
         return reader.format(FORMAT).options(tasks=spark.sparkContext.defaultParallelism, **options).load(uri)
     finally:
         if active.isDefined():

@@ -138,7 +138,7 @@ def _fill_strides(records: DataFrame) -> DataFrame:
     # A long line counts as two strides and takes the one in the middle, which nothing else can start in.
     alone = size > F.col("largest_shared")
     span = F.when(alone, 2 * stride).otherwise(size)
-    placed = running_totals(bundles, ["file_name"], "bundle", {"end": span})
+    placed = running_totals(materialize(bundles), ["file_name"], "bundle", {"end": span})
     stride_no = whole_quotient(F.col("end") - span, stride) + alone.cast("int")
     return placed.groupBy("file_name", stride_no.alias("stride_no")).agg(
         F.min("record_no").alias("first_record_no"), F.sum("records").alias("record_count"), F.sum(size).alias("size")

@@ -23,7 +23,7 @@ LONGEST_ROUTE = (1 << 31) - 1
 def shortest_routes(translations: DataFrame) -> DataFrame:
     """(source_lang, text, hops, spanish): the fewest steps from each text to Spanish, and the greatest text reached."""
     steps = translations.select(*START, *END).dropna().where(F.col("source_lang") != REPORT_LANGUAGE)
-    steps = steps.distinct().withColumn("hops", F.lit(1).cast("bigint"))
+    steps = materialize(steps.distinct().withColumn("hops", F.lit(1).cast("bigint")))
     arrives, hops, detours = F.col("target_lang") == REPORT_LANGUAGE, F.col("hops"), F.col("detours")
     routes = []
     while True:

@@ -4,10 +4,16 @@ WITH queries AS (
     FROM described_records
     WHERE language IS NOT NULL AND length(search_query) >= 5 AND NOT regexp_matches(search_query, '[0-9]')
     GROUP BY ALL
+), with_peers AS (
+    -- Neighbours have the same first two or the same last two code points, and nearly the same length.
+    SELECT * FROM queries
+    WINDOW same_start AS (PARTITION BY language, left(search_query, 2) ORDER BY length(search_query) RANGE 1 PRECEDING),
+           same_end AS (PARTITION BY language, right(search_query, 2) ORDER BY length(search_query) RANGE 1 PRECEDING)
+    QUALIFY count(*) OVER same_start > 1 OR count(*) OVER same_end > 1
 ), deletions AS (
     SELECT language, md5(search_query) AS whole, i,
            md5(left(search_query, i - 1) || substr(search_query, i + 1)) AS rest
-    FROM (SELECT *, unnest(generate_series(1, length(search_query))) AS i FROM queries)
+    FROM (SELECT *, unnest(generate_series(1, length(search_query))) AS i FROM with_peers)
 ), neighbours AS (
     SELECT language, a.whole AS one, b.whole AS other FROM deletions a JOIN deletions b USING (language, i, rest)
     UNION SELECT language, whole, rest FROM deletions

@@ -57,7 +57,7 @@ def export_lines(rng: random.Random, files: int) -> list[tuple]:
             b"".join(rng.choices([*pieces, *[delimiter] * 5], k=rng.randint(0, 9))) for _ in range(rng.randint(0, 60))
         ]
         header = [delimiter.join([b"h"] * 8)] if number % 4 else []
-        contents[f"export {number}.csv"] = header + [rng.choice([line, line, sound]) for line in noise]
+        contents[f"año 5%: [{number}].csv"] = header + [rng.choice([line, line, sound]) for line in noise]
     return _numbered(rng, {(name,): lines for name, lines in contents.items()})
 
 
@@ -120,7 +120,7 @@ def _upload_lines(rng: random.Random) -> list[tuple]:
         ("records", "_b.CSV"): ["a,b,c,d,e,f,g,h", *records, "", header],
         ("records", "c (1).csv"): ['B, "A",C,D,E,F,G,H\r', "", header, *records],
         ("records", "d.csv"): ['"A,B', *(load_line(rng) for _ in range(200))],
-        ("records", "e.csv"): [header],
+        ("records", "é 5%: [1].csv"): [header],
         ("records", "f.csv"): ["x", "\ufeff" + records[0], "nul\0kept"],
         ("records", "a.csv.bak"): [header, records[0]],
         ("records/archive", "a.csv"): [header, records[0]],
@@ -132,7 +132,7 @@ def _upload_lines(rng: random.Random) -> list[tuple]:
             "id,rate,ok,,ID,a.b `c`", *(f"{n},{n}.5,true,,{2**62 + n},-0.0" for n in range(101))
         ],
         ("late surprise", "2.csv"): ["other", "x,1,true,,1,0", "2.5,1e999,true,,1,0", "2.5,,False,z,1,0"],
-        ("late.surprise", "1.csv"): ["only,header"],
+        ("late.surprise", "ñ: {1}.csv"): ["only,header"],
         ("Records", "a.csv"): ["wide", "9223372036854775808", "1"],
         ("broken", "a.csv"): ['"open', "1"],
         ("notes", "readme.txt"): ["no", "dataset"],

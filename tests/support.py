@@ -67,7 +67,7 @@ def snapshot(folder: Path, pattern: str = "*") -> dict[str, bytes]:
 
 def run_sql(sql: str, folder: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's names for their types, and the rows of a statement over the tables in `folder`."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as connection:
         for name in SCHEMAS:
             path = table_path(folder, name) + ("/*.parquet" if Path(table_path(folder, name)).is_dir() else "")
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")

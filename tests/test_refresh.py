@@ -16,6 +16,7 @@ REPORT = [
     ("2024-01-01", "ES", "Spain", "app", "ios", "MAN", "en", "TEXT", "red dress", "red dress", 3, 1),
     ("2024-01-01", "ES", "Spain", "app", "ios", None, "en", "TEXT", ' 27" tv ', ' 27" tv ', 1, 1),
 ]
+STEPS = ["prepare_exports", "load_lines", "load_csv", "publish_report"]
 TABLES = ["countries", "countries_rejects", "final_table", "records", "records_rejects"]
 
 
@@ -40,12 +41,15 @@ def test_the_result_depends_on_neither_the_part_size_nor_earlier_content(spark,
     assert rows_of(rejects) == [("a.csv", "field_count", "short;row")]
 
 
-@pytest.mark.parametrize("step", ["load_lines", "load_csv", "publish_report"])
+@pytest.mark.parametrize("step", STEPS[1:])
 def test_a_stopped_refresh_goes_on_from_its_unfinished_step(spark, inputs, database, monkeypatch, step):
     fail_once(monkeypatch, refresh, step)
     with pytest.raises(InterruptedError):
         refresh_database(spark, *inputs, database)
-    fail_once(monkeypatch, refresh, "prepare_exports")
+    for forgotten in table_names(spark, database):
+        catalog.drop_table(spark, f"{database}.{forgotten}")
+    for done in STEPS[: STEPS.index(step)]:
+        fail_once(monkeypatch, refresh, done)
     assert_same_rows(refresh_database(spark, *inputs, database), REPORT)
     assert table_names(spark, database) == TABLES
 

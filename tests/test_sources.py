@@ -36,8 +36,9 @@ def test_a_folder_gives_only_its_own_csv_files(spark, tmp_path):
     assert_same_rows(read_first_lines(spark, f"{folder}/f.txt", 2), [("f.txt", 0, b"1"), ("f.txt", 2, b"2")])
 
 
-def test_files_can_be_read_from_a_session_that_is_not_the_active_one(spark, tmp_path):
-    assert read_lines(spark.newSession(), write_files(tmp_path, {"a": "1\n2\n"})).count() == 2
+def test_several_threads_can_be_the_first_to_read_in_a_session_that_is_not_the_active_one(spark, tmp_path):
+    session, folder = spark.newSession(), write_files(tmp_path, {"a": "1\n2\n"})
+    assert workspace.run_side_by_side(session, [lambda: read_lines(session, folder).count()] * 8) == [2] * 8
 
 
 def test_landing_keeps_lines_unchanged_and_replaces_the_earlier_copy(spark, tmp_path):
