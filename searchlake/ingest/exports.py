@@ -12,9 +12,9 @@ from searchlake.ingest.delimiters import SAMPLE_LINES, detect_delimiters
 from searchlake.ingest.quoted_scan import scan_records
 from searchlake.ingest.typed_rows import judge_lines, rejected_lines
 from searchlake.operators.ordered import first_rows
-from searchlake.operators.packing import fill_parts
+from searchlake.operators.packing import fill_parts, safe_fan_in
 from searchlake.sources.catalog import input_files
-from searchlake.sources.line_files import BLOCK_BYTES, read_blocks, read_first_lines
+from searchlake.sources.line_files import BLOCK_BYTES, fetch_blocks, read_blocks, read_first_lines
 from searchlake.sources.parts import HEADER_NO, checked_part_size
 from searchlake.sources.storage import qualify, refuse_overlap
 from searchlake.workspace import materialize
@@ -71,10 +71,15 @@ def records_of_files(
     spark: SparkSession, path: str, encoding: str = DEFAULT_ENCODING, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """As `records_of_lines`, for a file or all files directly in a folder."""
-    blocks = read_blocks(spark, path, block_bytes).select(
-        "file_name", F.col("byte_offset").alias("block"), _text(encoding).alias("text")
+    text = _text(encoding)
+    blocks = read_blocks(spark, path, block_bytes).withColumns(
+        {"block": F.col("byte_offset"), "byte_count": F.octet_length("raw_bytes"), "text": text}
     )
-    return _with_fields(scan_records(blocks, delimiters_of_files(spark, path, encoding)))
+
+    def with_text(wanted: DataFrame) -> DataFrame:
+        return fetch_blocks(wanted, path).withColumn("text", text)
+
+    return _with_fields(scan_records(blocks.drop("raw_bytes"), delimiters_of_files(spark, path, encoding), with_text))
 
 
 def data_records(records: DataFrame) -> DataFrame:
@@ -108,7 +113,8 @@ def fill_until_full(records: DataFrame, part_bytes: int) -> DataFrame:
     size = F.octet_length(F.when(record.contains(QUOTE), F.array_join("fields", ",")).otherwise(record))
     sizes = materialize(records.select("file_name", "record_no", size.alias("size")))
     headers = sizes.where(F.col("record_no") == HEADER_NO).toDF("file_name", "first_record_no", "header_size")
-    parts = fill_parts(sizes, part_bytes).join(headers, ["file_name", "first_record_no"], "left")
+    singles = sizes.withColumns({"capacity": F.lit(part_bytes), "record_count": F.lit(1)})
+    parts = fill_parts(singles, fan_in=safe_fan_in(part_bytes)).join(headers, ["file_name", "first_record_no"], "left")
     header_count = F.col("header_size").isNotNull().cast("int")
     record_count = F.col("record_count") - header_count
     return parts.select(

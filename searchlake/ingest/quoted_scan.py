@@ -7,6 +7,8 @@ and what number its first record has. Then blocks are cut independently, and onl
 block's edge are shuffled to be put together.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,16 +17,20 @@ from searchlake.operators.joins import lookup_join
 from searchlake.workspace import materialize
 
 
-def scan_records(blocks: DataFrame, delimiters: DataFrame) -> DataFrame:
+def scan_records(
+    blocks: DataFrame, delimiters: DataFrame, with_text: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """(file_name, record_no, delimiter, record) for every record as written; the header has number 0.
 
     `blocks` has (file_name, block, text), where `block` orders a file's blocks and `text` is whole lines, each
-    with its LF. `delimiters` has (file_name, delimiter).
+    with its LF. `delimiters` has (file_name, delimiter). For the second reading, `with_text` gives rows with the
+    other columns of `blocks` their text again. By default that is a join.
     """
     delimited = lookup_join(blocks, delimiters.select("file_name", "delimiter"), ["file_name"], spread_by=["block"])
     entries = materialize(_block_entries(delimited))
-    whole = _pieces(blocks, entries).where(~F.col("is_fragment"))
-    fragments = _pieces(blocks, entries.where(F.col("starts_open") | F.col("ends_open"))).where("is_fragment")
+    with_text = with_text or (lambda rows: rows.join(blocks, ["file_name", "block"]))
+    whole = _pieces(with_text(entries)).where(~F.col("is_fragment"))
+    fragments = _pieces(with_text(entries.where(F.col("starts_open") | F.col("ends_open")))).where("is_fragment")
     in_order = F.sort_array(F.collect_list(F.struct("block", "record")))["record"]
     mended = fragments.groupBy("file_name", "record_no", "delimiter").agg(F.array_join(in_order, "").alias("record"))
     return whole.select(*mended.columns).union(mended)
@@ -42,7 +48,7 @@ def _block_entries(blocks: DataFrame) -> DataFrame:
     def ends_open(records: str) -> Column:
         return F.coalesce(F.try_element_at(records, F.lit(-1)).endswith("\n"), F.lit(False)).cast("int")
 
-    origin = ["file_name", "block", "delimiter"]
+    origin = blocks.drop("text").columns
     readings = blocks.select(*origin, _cut(F.lit(False)).alias("closed"), _cut(F.lit(True)).alias("open"))
     outcomes = readings.select(
         *origin,
@@ -68,10 +74,8 @@ def _block_entries(blocks: DataFrame) -> DataFrame:
     return states.select(*origin, "starts_open", "ends_open", first_record_no.alias("first_record_no"))
 
 
-def _pieces(blocks: DataFrame, entries: DataFrame) -> DataFrame:
-    pieces = blocks.join(entries, ["file_name", "block"]).select(
-        *entries.columns, F.posexplode(_cut(F.col("starts_open"))).alias("index", "piece")
-    )
+def _pieces(blocks: DataFrame) -> DataFrame:
+    pieces = blocks.select("*", F.posexplode(_cut(F.col("starts_open"))).alias("index", "piece"))
     piece = F.col("piece")
     continues = F.col("starts_open") & (F.col("index") == 0)
     return pieces.select(

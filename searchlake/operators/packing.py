@@ -7,7 +7,7 @@ and the way back down the tree tells each block the room it really starts with.
 """
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -19,17 +19,27 @@ from searchlake.functions.values import whole_quotient
 from searchlake.workspace import materialize
 
 BLOCK_RECORDS = 1 << 16
-# A summary has at most one step per record of a part. A task composes the summaries of this many bytes of parts.
-COMPOSED_BYTES = 1 << 30
+# How many summaries one task composes, and how many bytes of parts those may stand for.
 MAX_FAN_IN = 64
+COMPOSED_BYTES = 1 << 30
 # The room before a file's first record, and after a record that is larger than a part: nothing fits.
 NO_ROOM = -1
 
-SUMMARY_SCHEMA = "file_name string, run bigint, ends array<bigint>, rooms array<bigint>, opened array<bigint>"
-ENTRY_SCHEMA = "file_name string, run bigint, room bigint, part_no bigint"
+RUN = ["file_name", "capacity", "run"]
+RUN_SCHEMA = "file_name string, capacity bigint, run bigint"
+SUMMARY_SCHEMA = f"{RUN_SCHEMA}, ends array<bigint>, rooms array<bigint>, opened array<bigint>"
+ENTRY_SCHEMA = f"{RUN_SCHEMA}, room bigint, part_no bigint"
 PIECE_SCHEMA = "file_name string, part_no bigint, record_count bigint, first_record_no bigint, bytes bigint"
 
 
+class Run(NamedTuple):
+    """A block of a file's records, or further up the tree, a group of neighbouring runs."""
+
+    file_name: str
+    capacity: int
+    number: int
+
+
 class Summary(NamedTuple):
     """A run entered with less room than `ends[i]`, for the least such i, opens `opened[i]` parts and leaves
     `rooms[i]`. With more room than that, the whole run fits the open part."""
@@ -39,20 +49,16 @@ class Summary(NamedTuple):
     opened: np.ndarray
 
 
-def fill_parts(
-    sizes: DataFrame, capacity: int, block_records: int = BLOCK_RECORDS, fan_in: int | None = None
-) -> DataFrame:
-    """Pack each file's records, given as (file_name, record_no, size) and numbered from 0, in order.
+def fill_parts(sizes: DataFrame, block_records: int = BLOCK_RECORDS, fan_in: int = MAX_FAN_IN) -> DataFrame:
+    """Pack each file's records in order: (file_name, part_no, record_count, first_record_no, bytes), from part 1.
 
-    Returns (file_name, part_no, record_count, first_record_no, bytes), with parts numbered from 1.
+    `sizes` has (file_name, capacity, record_no, record_count, size). A row is one record, or several that must
+    stay together. Numbers are not negative, and `capacity` is the same throughout a file. Pass a stored table.
     """
-    fan_in = fan_in or max(2, min(MAX_FAN_IN, COMPOSED_BYTES // capacity))
-    records = sizes.select("file_name", "record_no", "size")
-    blocks = records.withColumn("run", whole_quotient(F.col("record_no"), block_records))
+    blocks = sizes.withColumn("run", whole_quotient(F.col("record_no"), block_records))
     last_run = blocks.agg(F.max("run")).first()[0] or 0
-    summaries = _per_run(blocks, partial(_summarize_block, capacity), SUMMARY_SCHEMA)
-    entered = _with_entry(blocks, summaries, last_run, capacity, fan_in)
-    pieces = _per_run(entered, partial(_fill_block, capacity), PIECE_SCHEMA)
+    entered = _with_entry(blocks, _per_run(blocks, _summarize_block, SUMMARY_SCHEMA), last_run, fan_in)
+    pieces = _per_run(entered, _fill_block, PIECE_SCHEMA)
     return pieces.groupBy("file_name", "part_no").agg(
         F.sum("record_count").alias("record_count"),
         F.min("first_record_no").alias("first_record_no"),
@@ -60,34 +66,39 @@ def fill_parts(
     )
 
 
-def _with_entry(members: DataFrame, summaries: DataFrame, last_run: int, capacity: int, fan_in: int) -> DataFrame:
+def safe_fan_in(capacity: int) -> int:
+    """A `fan_in` for single records. A summary has up to one step per record of a part, so large parts need less."""
+    return max(2, min(MAX_FAN_IN, COMPOSED_BYTES // capacity))
+
+
+def _with_entry(members: DataFrame, summaries: DataFrame, last_run: int, fan_in: int) -> DataFrame:
     """Give the members of each run the `room` and `part_no` of the part that is open when the run starts."""
     if last_run == 0:
         return members.withColumns({"room": F.lit(NO_ROOM), "part_no": F.lit(0)})
     children = materialize(summaries).withColumnRenamed("run", "child")
     children = children.withColumn("run", whole_quotient(F.col("child"), fan_in))
-    composed = _per_run(children, partial(_compose_children, capacity), SUMMARY_SCHEMA)
-    entered = _with_entry(children, composed, last_run // fan_in, capacity, fan_in)
-    return members.join(_per_run(entered, _enter_children, ENTRY_SCHEMA), ["file_name", "run"])
+    composed = _per_run(children, _compose_children, SUMMARY_SCHEMA)
+    entered = _with_entry(children, composed, last_run // fan_in, fan_in)
+    return members.join(_per_run(entered, _enter_children, ENTRY_SCHEMA), RUN)
 
 
-def _per_run(members: DataFrame, work: Callable[[tuple, pd.DataFrame], list[tuple]], schema: str) -> DataFrame:
-    return members.groupBy("file_name", "run").applyInPandas(lambda key, rows: pd.DataFrame(work(key, rows)), schema)
+def _per_run(members: DataFrame, work: Callable[[Run, pd.DataFrame], list[tuple]], schema: str) -> DataFrame:
+    return members.groupBy(*RUN).applyInPandas(lambda key, rows: pd.DataFrame(work(Run(*key), rows)), schema)
 
 
-def _summarize_block(capacity: int, key: tuple, records: pd.DataFrame) -> list[tuple]:
+def _summarize_block(run: Run, records: pd.DataFrame) -> list[tuple]:
     """Follow the chain of parts from every record at once, doubling the jumps until all have reached their end."""
-    starts, ends, following = _layout(records.sort_values("record_no"), capacity)
+    starts, ends, following = _layout(records.sort_values("record_no"), run.capacity)
     own = np.arange(len(ends))
     last_opener = np.where(following < len(ends), following, own)
     later_parts = (last_opener != own).astype(np.int64)
     while later_parts[last_opener].any():
         later_parts, last_opener = later_parts + later_parts[last_opener], last_opener[last_opener]
-    rooms = np.maximum(capacity - (ends[-1] - starts[last_opener]), NO_ROOM)
-    return [(*key, *_shortened(Summary(ends, rooms, later_parts + 1), capacity))]
+    rooms = np.maximum(run.capacity - (ends[-1] - starts[last_opener]), NO_ROOM)
+    return [(*run, *_shortened(Summary(ends, rooms, later_parts + 1), run.capacity))]
 
 
-def _compose_children(capacity: int, key: tuple, children: pd.DataFrame) -> list[tuple]:
+def _compose_children(run: Run, children: pd.DataFrame) -> list[tuple]:
     def compose(first: Summary, second: Summary) -> Summary:
         rooms, opened = _pass_through(second, first.rooms)
         both = Summary(
@@ -95,34 +106,35 @@ def _compose_children(capacity: int, key: tuple, children: pd.DataFrame) -> list
             np.concatenate([rooms, second.rooms]),
             np.concatenate([first.opened + opened, second.opened]),
         )
-        return _shortened(both, capacity)
+        return _shortened(both, run.capacity)
 
     ordered = children.sort_values("child")
-    return [(*key, *reduce(compose, map(Summary, ordered["ends"], ordered["rooms"], ordered["opened"])))]
+    return [(*run, *reduce(compose, map(Summary, ordered["ends"], ordered["rooms"], ordered["opened"])))]
 
 
-def _enter_children(key: tuple, children: pd.DataFrame) -> list[tuple]:
+def _enter_children(run: Run, children: pd.DataFrame) -> list[tuple]:
     """Walk through a run's children from its own entry, noting the entry of each."""
     room, part_no = children["room"].iat[0], children["part_no"].iat[0]
     entries = []
     for child in children.sort_values("child").itertuples():
-        entries.append((key[0], child.child, int(room), int(part_no)))
+        entries.append((run.file_name, run.capacity, child.child, int(room), int(part_no)))
         room, opened = _pass_through(Summary(child.ends, child.rooms, child.opened), room)
         part_no += opened
     return entries
 
 
-def _fill_block(capacity: int, key: tuple, records: pd.DataFrame) -> list[tuple]:
+def _fill_block(run: Run, records: pd.DataFrame) -> list[tuple]:
     """The share of each part that lies in this block."""
     records = records.sort_values("record_no")
-    starts, ends, following = _layout(records, capacity)
+    starts, ends, following = _layout(records, run.capacity)
+    numbers, counts = records["record_no"].to_numpy(), records["record_count"].to_numpy()
     part_no = int(records["part_no"].iat[0])
     first, stop = 0, np.searchsorted(ends, records["room"].iat[0], side="right")
     pieces = []
     while True:
         if stop > first:
-            size = ends[stop - 1] - starts[first]
-            pieces.append((key[0], part_no, stop - first, records["record_no"].iat[first], size))
+            count, size = counts[first:stop].sum(), ends[stop - 1] - starts[first]
+            pieces.append((run.file_name, part_no, count, numbers[first], size))
         if stop == len(ends):
             return pieces
         first, stop, part_no = stop, following[stop], part_no + 1

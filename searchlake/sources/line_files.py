@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 from pyspark.sql.streaming import DataStreamReader
 
@@ -47,6 +48,28 @@ def read_blocks(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES)
     return _load(spark, spark.read, path, block_bytes=block_bytes)
 
 
+def fetch_blocks(wanted: DataFrame, path: str) -> DataFrame:
+    """Add `raw_bytes` to rows that name a block of `read_blocks` by file_name, byte_offset and byte_count.
+
+    Tasks read the blocks where they lie, so unlike a join this shuffles no text, and reads no other blocks.
+    """
+    spark = wanted.sparkSession
+    uri = existing(spark, path)
+    folder = uri if is_folder(uri) else uri.rsplit("/", 1)[0]
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for index, block in enumerate(batch.to_pylist()):
+                with _open(f"{folder}/{block['file_name']}") as stream:
+                    stream.seek(block["byte_offset"])
+                    content = pa.array([_whole_lines(stream, block["byte_count"])], pa.binary())
+                yield batch.slice(index, 1).append_column("raw_bytes", content)
+
+    tasks = len(_share_out(list_files(uri), spark.sparkContext.defaultParallelism))
+    schema = T.StructType([*wanted.schema, T.StructField("raw_bytes", T.BinaryType())])
+    return wanted.repartition(tasks).mapInArrow(fetch, schema)
+
+
 def stream_csv_lines(spark: SparkSession, folder: str, journal: str, files_per_batch: int) -> DataFrame:
     """The lines of the *.csv files that land in `folder`, each file once. Files must land whole.
 
@@ -112,7 +135,7 @@ class _FolderReader(DataSourceReader):
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         for file, start, stop in partition.value:
             if self.first_lines:
-                with _open(file) as stream:
+                with _open(file.uri) as stream:
                     yield _line_rows(file, 0, b"".join(islice(stream, self.first_lines)))
             elif self.block_bytes:
                 for offset, block in _blocks(file, start, stop, self.block_bytes):
@@ -176,22 +199,27 @@ def _share_out(files: list[StoredFile], tasks: int) -> list[InputPartition]:
     return [InputPartition(ranges) for ranges in shares.values()]
 
 
-def _open(file: StoredFile) -> io.BufferedReader:
-    filesystem, path = locate(file.uri)
+def _open(uri: str) -> io.BufferedReader:
+    filesystem, path = locate(uri)
     return io.BufferedReader(filesystem.open_input_file(path), OPEN_COST_BYTES)
 
 
 def _blocks(file: StoredFile, start: int, stop: int, block_bytes: int) -> Iterator[tuple[int, bytes]]:
-    """The lines that start within a byte range, as blocks with their offsets. A missing last LF is added."""
-    with _open(file) as stream:
+    """The lines that start within a byte range, as blocks with their offsets."""
+    with _open(file.uri) as stream:
         if start > 0:
             stream.seek(start - 1)
             stream.readline(stop - start + 1)
         while (offset := stream.tell()) < stop:
-            block = stream.read(min(block_bytes, stop - offset))
-            if not block:
-                raise EOFError(f"{file.uri} has become shorter since it was listed")
-            yield offset, block if block.endswith(b"\n") else block + stream.readline().removesuffix(b"\n") + b"\n"
+            yield offset, _whole_lines(stream, min(block_bytes, stop - offset))
+
+
+def _whole_lines(stream: io.BufferedReader, count: int) -> bytes:
+    """The next `count` bytes and the rest of the line that they end in. A file's missing last LF is added."""
+    block = stream.read(count)
+    if not block:
+        raise EOFError("a file has become shorter since it was listed")
+    return block if block.endswith(b"\n") else block + stream.readline().removesuffix(b"\n") + b"\n"
 
 
 def _lines(file: StoredFile, start: int, stop: int) -> Iterator[pa.RecordBatch]:

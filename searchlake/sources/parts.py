@@ -3,32 +3,33 @@
     <folder>/parts/<file_name>/part-00001.csv, part-00002.csv, ...
     <folder>/manifest    Parquet, one row per part, written last
 
-Spark's writers can cap the rows of a file but not its bytes, so the cuts are planned first, from sizes alone. A
-file is divided into strides that are shorter than a part by its longest line, and a line goes to the stride in
-which it starts. That needs only a running sum. A line of more than half a part gets a part of its own, so that one
-outlier cannot shrink all strides. Where all lines are tiny beside a part, neighbours are first summed into bundles,
-which leaves the running sum very little to shuffle.
+Spark's writers can cap the rows of a file but not its bytes, so the cuts are planned first, from sizes alone. Tasks
+sum neighbouring lines into small bundles, which leaves very little to shuffle, and parts are filled with bundles
+until they are full. Then one shuffle brings each part's lines to the task that writes it.
 """
 
 import re
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from searchlake.functions.values import whole_quotient
 from searchlake.operators.joins import lookup_join
-from searchlake.operators.ordered import running_totals
+from searchlake.operators.packing import fill_parts
 from searchlake.sources.line_files import read_lines
 from searchlake.sources.storage import list_files, locate, qualify
 from searchlake.workspace import materialize
 
 DEFAULT_PART_BYTES = 250 << 20
 HEADER_NO = 0
-# Short lines are placed in bundles, of which a part holds at least this many.
-BUNDLES_PER_PART = 32
+# A bundle is about this fraction of a part, or else one longer line.
+BUNDLES_PER_PART = 64
+BLOCK_RECORDS = 1 << 20
+BUNDLE_SCHEMA = "file_name string, capacity bigint, record_no bigint, record_count bigint, size bigint"
 MANIFEST_SCHEMA = (
     "file_name string, part_no bigint, delimiter string, header_bytes bigint, first_record_no bigint, "
     "record_count bigint, part_bytes bigint"
@@ -50,8 +51,8 @@ def write_parts(lines: DataFrame, folder: str, part_bytes: int = DEFAULT_PART_BY
     """Replace the parts in `folder` and return their manifest. Only a part of one line may exceed `part_bytes`.
 
     `lines` has (file_name, record_no, delimiter, line_text, size), with the `line_size` of each line. A file's header
-    has number 0, and its records follow without gaps. Pass a stored table: planning reads its sizes twice, and only
-    the final write reads its text.
+    has number 0, and its records follow without gaps. Pass a stored table: planning reads only its sizes, and
+    the final write only its text.
     """
     spark = lines.sparkSession
     folder = qualify(spark, folder)
@@ -103,46 +104,29 @@ def _plan_parts(lines: DataFrame, part_bytes: int) -> DataFrame:
     headers = lines.where(is_header).select(
         "file_name", "delimiter", F.col("line_text").alias("header"), F.col("size").alias("header_bytes")
     )
-    records = lines.where(~is_header).select("file_name", "record_no", "size")
-    strides = _fill_strides(lookup_join(records, _stride_rules(lines, part_bytes), ["file_name"]))
+    capacities = headers.select("file_name", F.greatest(part_bytes - F.col("header_bytes"), F.lit(1)).alias("capacity"))
+    sizes = lookup_join(lines.where(~is_header).select("file_name", "record_no", "size"), capacities, ["file_name"])
+    bundles = materialize(sizes.mapInArrow(_bundle, BUNDLE_SCHEMA))
 
     # From here on there is one row per file to write. A source with only a header gets one part.
-    parts = headers.join(strides, "file_name", "left").fillna(0, ["record_count", "size"])
-    part_no = F.row_number().over(Window.partitionBy("file_name").orderBy("stride_no"))
-    task = F.row_number().over(Window.orderBy("file_name", "stride_no")) - 1
-    numbers = {"part_no": part_no.cast("bigint"), "task": task, "part_bytes": F.col("header_bytes") + F.col("size")}
-    return parts.withColumns(numbers).drop("stride_no", "size")
-
-
-def _stride_rules(lines: DataFrame, part_bytes: int) -> DataFrame:
-    """Per file: the records in a bundle, the largest bundle that shares a part with others, and the stride."""
-    is_header, size = F.col("record_no") == HEADER_NO, F.col("size")
-    usable = F.greatest(part_bytes - F.max(F.when(is_header, size)), F.lit(1))
-    bundle_records = F.greatest(whole_quotient(usable, BUNDLES_PER_PART * F.max(size)), F.lit(1))
-    longest_ordinary = F.max(F.when(~is_header & (size <= part_bytes // 2), size).otherwise(0))
-    largest_shared = F.least(bundle_records * longest_ordinary, whole_quotient(usable, 2))
-    return lines.groupBy("file_name").agg(
-        bundle_records.alias("bundle_records"),
-        largest_shared.alias("largest_shared"),
-        (usable - largest_shared + 1).alias("stride"),
-    )
+    parts = headers.join(fill_parts(bundles, BLOCK_RECORDS), "file_name", "left")
+    parts = parts.fillna({"part_no": 1, "record_count": 0, "bytes": 0})
+    task = F.row_number().over(Window.orderBy("file_name", "part_no")) - 1
+    return parts.withColumns({"task": task, "part_bytes": F.col("header_bytes") + F.col("bytes")}).drop("bytes")
 
 
-def _fill_strides(records: DataFrame) -> DataFrame:
-    """(file_name, stride_no, first_record_no, record_count, size) for each stride in which a bundle starts."""
-    size, stride = F.col("size"), F.col("stride")
-    bundle = whole_quotient(F.col("record_no"), F.col("bundle_records")).alias("bundle")
-    bundles = records.groupBy("file_name", bundle, "largest_shared", stride).agg(
-        F.min("record_no").alias("record_no"), F.count("*").alias("records"), F.sum(size).alias("size")
-    )
-    # A long line counts as two strides and takes the one in the middle, which nothing else can start in.
-    alone = size > F.col("largest_shared")
-    span = F.when(alone, 2 * stride).otherwise(size)
-    placed = running_totals(materialize(bundles), ["file_name"], "bundle", {"end": span})
-    stride_no = whole_quotient(F.col("end") - span, stride) + alone.cast("int")
-    return placed.groupBy("file_name", stride_no.alias("stride_no")).agg(
-        F.min("record_no").alias("first_record_no"), F.sum("records").alias("record_count"), F.sum(size).alias("size")
-    )
+def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum runs of consecutive records of one file. No bundle of several lines is more than twice the target size."""
+    for batch in batches:
+        numbers, sizes = batch["record_no"].to_numpy(), batch["size"].to_numpy()
+        files = batch["file_name"].dictionary_encode().indices.to_numpy()
+        target = np.maximum(batch["capacity"].to_numpy() // BUNDLES_PER_PART, 1)
+        stretch = (sizes.cumsum() - sizes) // target
+        joins_last = (np.diff(files) == 0) & (np.diff(numbers) == 1) & (np.diff(stretch) == 0) & (sizes <= target)[1:]
+        firsts = np.flatnonzero(np.append(True, ~joins_last))
+        bundles = batch.select(["file_name", "capacity", "record_no"]).take(firsts)
+        bundles = bundles.append_column("record_count", pa.array(np.diff(firsts, append=len(batch))))
+        yield bundles.append_column("size", pa.array(np.add.reduceat(sizes, firsts)))
 
 
 def _with_task(lines: DataFrame, plan: DataFrame, bucket_records: int) -> DataFrame:

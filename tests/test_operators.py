@@ -104,9 +104,10 @@ def test_fill_parts_equals_filling_one_record_at_a_time(spark, capacity, block_r
     expected = [
         (*part, len(numbers), numbers[0], sum(files[part[0]][n] for n in numbers)) for part, numbers in parts.items()
     ]
-    rows = [(name, *record) for name, sizes in files.items() for record in enumerate(sizes)]
-    sizes = spark.createDataFrame(rng.sample(rows, len(rows)), "file_name string, record_no bigint, size int")
-    assert_same_rows(fill_parts(sizes, capacity, block_records, fan_in), expected)
+    rows = [(name, capacity, 1, *record) for name, sizes in files.items() for record in enumerate(sizes)]
+    schema = "file_name string, capacity int, record_count int, record_no bigint, size int"
+    sizes = spark.createDataFrame(rng.sample(rows, len(rows)), schema)
+    assert_same_rows(fill_parts(sizes, block_records, fan_in), expected)
 
 
 def test_typo_links_reach_the_lowest_neighbour_of_each_text(spark):
