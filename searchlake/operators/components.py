@@ -1,4 +1,4 @@
-"""Connected components by repeated contraction, after Bögeholz, Brand and Todor (2020).
+"""Connected components by merging nodes at random, after Bögeholz, Brand and Todor (2020).
 
 In each pass, tasks merge the nodes that their own share of the edges connects, and the edges are rewritten
 between the merged nodes. Every node sees its neighbours and leaders are picked at random, so the graph shrinks

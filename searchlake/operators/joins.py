@@ -101,8 +101,9 @@ def _salted_join(
     spread_by: Sequence[str],
 ) -> DataFrame:
     rows, lookup, keys = _with_key_hash(rows, keys), _with_key_hash(lookup, keys), [KEY_HASH, *keys]
+    # The hints keep Spark from broadcasting `rows`, whose size nobody has checked.
     if not hot_keys:
-        return rows.join(lookup, keys, how).drop(KEY_HASH)
+        return rows.join(lookup.hint("merge"), keys, how).drop(KEY_HASH)
     # At most two rows per shuffle partition, whatever the size of the data.
     hashes, salt_counts = zip(*hot_keys)
     hot = F.broadcast(rows.sparkSession.createDataFrame(pa.table({KEY_HASH: hashes, "_salts": salt_counts})))
@@ -110,4 +111,5 @@ def _salted_join(
     # The salt follows from the row alone, so a task that is run again sends every row to the same place.
     salted = rows.join(hot, KEY_HASH, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
     copies = lookup.join(hot, KEY_HASH, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop(KEY_HASH, "_salt")
+    joined = salted.drop("_salts").join(copies.drop("_salts").hint("merge"), [*keys, "_salt"], how)
+    return joined.drop(KEY_HASH, "_salt")

@@ -35,8 +35,8 @@ def export_report(report: DataFrame, folder: str, part_bytes: int = DEFAULT_PART
         *[flatten(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name) for name in REPORT_COLUMNS],
     )
     line = F.concat_ws(",", *[csv_field(F.col(name)) for name in REPORT_COLUMNS])
-    # The line's hash breaks ties, which spreads a busy day over many tasks.
-    rows = number_rows(_with_line(texts, line).drop(*REPORT_COLUMNS), ["label", F.xxhash64("line_text")], "record_no")
+    # The line breaks ties, which spreads a busy day over many tasks and makes the export repeatable.
+    rows = number_rows(_with_line(texts, line).drop(*REPORT_COLUMNS), ["label", "line_text"], "record_no")
 
     lines = rows.drop("label").unionByName(_header(spark))
     write_parts(lines.withColumns({"file_name": F.lit(EXPORT_NAME), "delimiter": F.lit(",")}), folder, part_bytes)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from searchlake.sources.storage import base_name, is_folder, make_folder, qualify, refuse_overlap
-from searchlake.workspace import new_folder
+from searchlake.workspace import new_folder, on_scope_exit
 
 VALID_NAME = re.compile(r"[A-Za-z0-9_]+")
 
@@ -65,6 +65,7 @@ def scratch_database(spark: SparkSession) -> str:
     """A new database in the shared folder, for a job whose caller names none."""
     database = f"searchlake_{uuid.uuid4().hex}"
     ensure_database(spark, database, new_folder(spark, "warehouse"))
+    on_scope_exit(lambda: spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE"))
     return database
 
 

@@ -38,7 +38,8 @@ def land(spark: SparkSession, path: str, landing_root: str, name: str | None = N
     # Readers drop a byte-order mark at the start of a file, so a first line that has its own gets a second one.
     at_risk = (F.monotonically_increasing_id() % (1 << ROW_INDEX_BITS) == 0) & line.startswith(BYTE_ORDER_MARK)
     landed = F.when(at_risk, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
-    read_data_lines(spark, source).select(landed).write.mode("overwrite").text(area, compression="gzip", lineSep="\n")
+    writer = read_data_lines(spark, source).select(landed).write.mode("overwrite").option("maxRecordsPerFile", 0)
+    writer.text(area, compression="gzip", lineSep="\n")
     return area
 
 

@@ -1,35 +1,37 @@
 """Size-bounded CSV parts, each starting with its file's header.
 
     <folder>/parts/<file_name>/part-00001.csv, part-00002.csv, ...
-    <folder>/manifest    Parquet, one row per part, written last
+    <folder>/manifest    Parquet, one row per part
 
-Spark's writers can cap the rows of a file but not its bytes, so the cuts are planned first, from sizes alone. Tasks
-sum neighbouring lines into small bundles, which leaves very little to shuffle, and parts are filled with bundles
-until they are full. Then one shuffle brings each part's lines to the task that writes it.
+Spark's writers can cap the rows of a file but not its bytes, so the cuts are planned first, from sizes alone, by
+filling each part until it is full. For large parts, neighbouring lines are summed into small bundles beforehand,
+which leaves very little to shuffle. Then one shuffle brings each part's lines to the task that writes it. The same
+lines always give the same parts.
 """
 
 import re
 from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from searchlake.functions.aggregates import totals
 from searchlake.functions.values import whole_quotient
 from searchlake.operators.joins import lookup_join
 from searchlake.operators.packing import fill_parts
 from searchlake.sources.line_files import read_lines
-from searchlake.sources.storage import list_files, locate, qualify
+from searchlake.sources.storage import list_files, locate, qualify, read_note, write_note
 from searchlake.workspace import materialize
 
 DEFAULT_PART_BYTES = 250 << 20
 HEADER_NO = 0
-# A bundle is about this fraction of a part, or else one longer line.
-BUNDLES_PER_PART = 64
-BLOCK_RECORDS = 1 << 20
-BUNDLE_SCHEMA = "file_name string, capacity bigint, record_no bigint, record_count bigint, size bigint"
+COMPLETE_NOTE = "parts/_complete.json"
+# A bundle has one line for each so many bytes of a part, and may fill this fraction of a part at most.
+PART_BYTES_PER_BUNDLED_LINE = 1 << 16
+MAX_BUNDLE_SHARE = 1 / 32
+BUNDLED_BLOCK_RECORDS = 1 << 20
 MANIFEST_SCHEMA = (
     "file_name string, part_no bigint, delimiter string, header_bytes bigint, first_record_no bigint, "
     "record_count bigint, part_bytes bigint"
@@ -63,24 +65,29 @@ def write_parts(lines: DataFrame, folder: str, part_bytes: int = DEFAULT_PART_BY
     headers = plan.select("task", F.lit(HEADER_NO).alias("record_no"), F.col("header").alias("line_text"))
     records = _with_task(lines, plan, bucket_records=(record_count or 0) // part_count + 1)
     in_order = records.unionByName(headers).repartitionById(part_count, F.col("task")).sortWithinPartitions("record_no")
-    in_order.select("line_text").write.mode("overwrite").text(f"{folder}/parts", compression="none", lineSep="\n")
+    writer = in_order.select("line_text").write.mode("overwrite").option("maxRecordsPerFile", 0)
+    writer.text(f"{folder}/parts", compression="none", lineSep="\n")
 
     manifest = plan.select("task", *[column.split()[0] for column in MANIFEST_SCHEMA.split(",")]).repartition("task")
     named = manifest.mapInArrow(partial(_name_parts, f"{folder}/parts", _written_suffix(folder)), MANIFEST_SCHEMA)
     named.write.mode("overwrite").parquet(f"{folder}/manifest")
+    write_note(f"{folder}/{COMPLETE_NOTE}", True)
     return read_manifest(spark, folder)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per part. The parts of a run that stopped early are refused, since they would silently lack records."""
+    if not read_note(f"{qualify(spark, folder)}/{COMPLETE_NOTE}"):
+        raise FileNotFoundError(f"{folder} holds no complete set of parts")
     return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/manifest")
 
 
 def read_part_lines(spark: SparkSession, folder: str) -> DataFrame:
     """(file_name, part_no, byte_offset, delimiter, line_text) for every data line of the parts in `folder`."""
-    part_path = r"(?s)\A(.+)/part-([0-9]+)\.csv\z"
+    part_no = F.substring_index(F.substring_index("file_name", "/part-", -1), ".csv", 1)
     lines = read_lines(spark, f"{folder}/parts", recursive=True).select(
-        F.regexp_extract("file_name", part_path, 1).alias("file_name"),
-        F.regexp_extract("file_name", part_path, 2).try_cast("bigint").alias("part_no"),
+        F.substring_index("file_name", "/", 1).alias("file_name"),
+        part_no.try_cast("bigint").alias("part_no"),
         "byte_offset",
         F.col("raw_bytes").cast("string").alias("line_text"),
     )
@@ -106,27 +113,27 @@ def _plan_parts(lines: DataFrame, part_bytes: int) -> DataFrame:
     )
     capacities = headers.select("file_name", F.greatest(part_bytes - F.col("header_bytes"), F.lit(1)).alias("capacity"))
     sizes = lookup_join(lines.where(~is_header).select("file_name", "record_no", "size"), capacities, ["file_name"])
-    bundles = materialize(sizes.mapInArrow(_bundle, BUNDLE_SCHEMA))
+    singles, bundle_lines = sizes.withColumn("record_count", F.lit(1)), part_bytes // PART_BYTES_PER_BUNDLED_LINE
+    if bundle_lines > 1:
+        filled = fill_parts(materialize(_bundled(singles, bundle_lines)), BUNDLED_BLOCK_RECORDS)
+    else:
+        filled = fill_parts(singles)
 
     # From here on there is one row per file to write. A source with only a header gets one part.
-    parts = headers.join(fill_parts(bundles, BLOCK_RECORDS), "file_name", "left")
-    parts = parts.fillna({"part_no": 1, "record_count": 0, "bytes": 0})
+    parts = headers.join(filled, "file_name", "left").fillna({"part_no": 1, "record_count": 0, "bytes": 0})
     task = F.row_number().over(Window.orderBy("file_name", "part_no")) - 1
     return parts.withColumns({"task": task, "part_bytes": F.col("header_bytes") + F.col("bytes")}).drop("bytes")
 
 
-def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum runs of consecutive records of one file. No bundle of several lines is more than twice the target size."""
-    for batch in batches:
-        numbers, sizes = batch["record_no"].to_numpy(), batch["size"].to_numpy()
-        files = batch["file_name"].dictionary_encode().indices.to_numpy()
-        target = np.maximum(batch["capacity"].to_numpy() // BUNDLES_PER_PART, 1)
-        stretch = (sizes.cumsum() - sizes) // target
-        joins_last = (np.diff(files) == 0) & (np.diff(numbers) == 1) & (np.diff(stretch) == 0) & (sizes <= target)[1:]
-        firsts = np.flatnonzero(np.append(True, ~joins_last))
-        bundles = batch.select(["file_name", "capacity", "record_no"]).take(firsts)
-        bundles = bundles.append_column("record_count", pa.array(np.diff(firsts, append=len(batch))))
-        yield bundles.append_column("size", pa.array(np.add.reduceat(sizes, firsts)))
+def _bundled(singles: DataFrame, bundle_lines: int) -> DataFrame:
+    """Sum every `bundle_lines` lines of a file into one row. Those of the rare bundle that is too large stay single."""
+    bundle = ["file_name", "bundle"]
+    numbered = singles.withColumn("bundle", whole_quotient(F.col("record_no"), bundle_lines))
+    first = F.min("record_no").alias("record_no")
+    bundles = materialize(numbered.groupBy(*bundle, "capacity").agg(first, *totals("record_count", "size")))
+    too_large = F.col("size") > F.col("capacity") * MAX_BUNDLE_SHARE
+    loose = lookup_join(numbered, bundles.where(too_large).select(*bundle), bundle, "left_semi")
+    return bundles.where(~too_large).unionByName(loose).drop("bundle")
 
 
 def _with_task(lines: DataFrame, plan: DataFrame, bucket_records: int) -> DataFrame:

@@ -8,7 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager, suppress
+from contextlib import ExitStack, contextmanager, suppress
 from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
@@ -19,7 +19,7 @@ from searchlake.sources.storage import locate, qualify
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
-_scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,8 +37,13 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The address of a folder in the shared folder that nobody has used before."""
     folder = f"{shared_folder(spark)}/searchlake/{purpose}-{uuid.uuid4().hex}"
-    if (folders := _scope_folders.get()) is not None:
-        folders.append(folder)
+
+    def remove() -> None:
+        filesystem, path = locate(folder)
+        with suppress(FileNotFoundError):
+            filesystem.delete_dir(path)
+
+    on_scope_exit(remove)
     return folder
 
 
@@ -51,20 +56,19 @@ def materialize(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """On exit, remove the folders that `new_folder` made inside the block, and nothing else.
+    """On exit, remove the scratch folders and databases that were made inside the block, and nothing else.
 
     DataFrames built inside the block may read those folders, so store what should last before leaving it.
     """
-    folders: list[str] = []
-    token = _scope_folders.set(folders)
-    try:
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
-    finally:
-        _scope_folders.reset(token)
-        for folder in folders:
-            filesystem, path = locate(folder)
-            with suppress(FileNotFoundError):
-                filesystem.delete_dir(path)
+
+
+def on_scope_exit(undo: Callable[[], object]) -> None:
+    """Call `undo` when the innermost `scratch_scope` ends. Outside of any, what was made stays."""
+    if (scope := _scope.get()) is not None:
+        scope.callback(undo)
 
 
 def run_side_by_side[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

@@ -18,12 +18,13 @@ from searchlake.sources.tables import SCHEMAS, table_path
 
 ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "binary": pa.binary(), "timestamp_ntz": pa.timestamp("us")}
 SPARK_TYPES = {"varchar": "string", "varchar[]": "array<string>", "integer": "int", "timestamp": "timestamp_ntz"}
-# No broadcasts, no merging of small partitions and a zone with clock changes: nothing may depend on any of them.
+# No broadcasts, no merging of small partitions, a zone with clock changes, odd writers: no result may depend on them.
 HOSTILE_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.session.timeZone": "America/New_York",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.files.maxRecordsPerFile": "500",
 }
 
 

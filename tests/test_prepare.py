@@ -9,7 +9,7 @@ from searchlake.plans.prepare import prepare_exports, read_prepared_records
 from searchlake.sources import parts
 from tests import brute_force
 from tests.hostile import export_lines
-from tests.support import assert_same_rows, fail_once, rows_of, snapshot, write_files
+from tests.support import HOSTILE_SETTINGS, assert_same_rows, fail_once, rows_of, settings, snapshot, write_files
 
 
 @pytest.mark.parametrize("part_bytes", [10, 120, 400, 1 << 20])
@@ -46,13 +46,19 @@ def test_one_long_record_does_not_shrink_the_other_parts(spark, tmp_path):
     assert prepare_exports(spark, source, str(tmp_path / "out"), 1000).count() <= 13
 
 
-def test_short_lines_placed_in_bundles_fill_their_parts(spark, tmp_path):
+@pytest.mark.parametrize("part_bytes", [10_000, 400_000])
+def test_parts_are_well_filled_and_the_same_under_any_settings(spark, tmp_path, part_bytes):
     rng = random.Random(0)
-    body = "".join("x" * rng.randint(1, 19) + "\n" for _ in range(20_000))
-    prepare_exports(spark, write_files(tmp_path / "in", {"a.csv": "h\n" + body}), str(tmp_path / "out"), 10_000)
-    written = [content for _, content in sorted(snapshot(tmp_path / "out" / "parts" / "a.csv").items())]
-    assert b"".join(content.removeprefix(b"h\n") for content in written) == body.encode()
-    assert 9_400 < min(map(len, written[:-1])) and max(map(len, written)) <= 10_000
+    lengths = [part_bytes // 25 if rng.random() < 0.0001 else rng.randint(1, 19) for _ in range(part_bytes // 2)]
+    body = "".join("x" * length + "\n" for length in lengths)
+    source = write_files(tmp_path / "in", {"a.csv": "h\n" + body})
+    prepare_exports(spark, source, str(tmp_path / "first"), part_bytes)
+    with settings(spark, HOSTILE_SETTINGS):
+        prepare_exports(spark, source, str(tmp_path / "second"), part_bytes)
+    first, second = (snapshot(tmp_path / run / "parts" / "a.csv") for run in ("first", "second"))
+    written = [content for _, content in sorted(first.items())]
+    assert first == second and b"".join(content.removeprefix(b"h\n") for content in written) == body.encode()
+    assert 0.94 * part_bytes < min(map(len, written[:-1])) and max(map(len, written)) <= part_bytes
 
 
 def test_a_rerun_after_a_stop_replaces_all_earlier_output(spark, tmp_path, monkeypatch):
@@ -62,6 +68,8 @@ def test_a_rerun_after_a_stop_replaces_all_earlier_output(spark, tmp_path, monke
     fail_once(monkeypatch, parts, "_written_suffix")
     with pytest.raises(InterruptedError):
         prepare_exports(spark, source, output)
+    with pytest.raises(FileNotFoundError, match="no complete set"):
+        read_prepared_records(spark, output)
     prepare_exports(spark, source, output, encoding="latin-1")
     assert snapshot(tmp_path / "out" / "parts", "part-*") == {"a.csv/part-00001.csv": "h;i\nñ ;2\n".encode()}
 

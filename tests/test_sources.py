@@ -100,10 +100,11 @@ def test_a_swap_that_stopped_halfway_is_finished_by_the_next_user(spark, tmp_pat
 def test_scratch_scope_removes_only_what_it_made(spark):
     kept = workspace.materialize(spark.range(3))
     with workspace.scratch_scope():
+        scratch = catalog.scratch_database(spark)
         [files] = workspace.run_side_by_side(spark, [lambda: catalog.input_files(workspace.materialize(kept))])
         assert all(file.replace("file://", "file:").startswith(workspace.shared_folder(spark)) for file in files)
     assert files and not any(map(storage.list_files, files))
-    assert kept.count() == 3
+    assert kept.count() == 3 and not spark.catalog.databaseExists(scratch)
 
 
 def test_a_cluster_must_name_its_shared_folder():

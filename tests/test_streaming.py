@@ -117,6 +117,7 @@ def test_a_running_loader_picks_up_files_as_they_land(spark, tmp_path):
         for number in range(1, 3):
             write_files(tmp_path, {"upload.tmp": f"header\nday,country,device,section,locale,query,{number},1\n"})
             (tmp_path / "upload.tmp").rename(tmp_path / "watched" / f"{number}.csv")
+            # The first wait may end with a listing that was under way before the file landed.
             query.processAllAvailable()
             query.processAllAvailable()
             assert loader.read().count() == number
