@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_ENCODING = "utf-8"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def strip_nul(raw: Column) -> Column:
@@ -41,9 +42,13 @@ def flatten(text: Column) -> Column:
 
 def checked_encoding(encoding: str) -> str:
     """The usual name of an encoding. One that is unknown, or whose lines cannot be cut at the byte LF, is refused."""
+    try:
+        name = codecs.lookup(encoding).name
+    except LookupError as unknown:
+        raise ValueError(str(unknown)) from None
     if "a\n".encode(encoding) != b"a\n":
         raise ValueError(f"{encoding} does not keep ASCII as it is, so its lines cannot be cut at LF")
-    return codecs.lookup(encoding).name
+    return name
 
 
 def _decode_with_codec(raw: Column, encoding: str, errors: str) -> Column:

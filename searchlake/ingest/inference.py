@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from searchlake.functions.cleaning import BYTE_ORDER_MARK
 from searchlake.functions.csv_text import field_value, split_line
 from searchlake.functions.values import is_boolean, is_integer, is_number
 from searchlake.ingest.uploads import data_lines, first_file_lines
 from searchlake.operators.ordered import top_per_group
+from searchlake.workspace import materialize
 
 SAMPLE_ROWS = 100
 COUNTS = ["null_count", "value_count", "integer_count", "number_count", "boolean_count"]
@@ -21,7 +23,7 @@ COUNTS = ["null_count", "value_count", "integer_count", "number_count", "boolean
 
 def sampled_types(lines: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """The `type_profile` of the first `sample_rows` data lines of each dataset's first file."""
-    start = top_per_group(first_file_lines(lines), ["dataset"], ["line_no"], sample_rows + 1)
+    start = materialize(top_per_group(first_file_lines(lines), ["dataset"], ["line_no"], sample_rows + 1))
     return type_profile(start.where(F.col("position") == 1), start.where(F.col("position") > 1))
 
 
@@ -58,7 +60,8 @@ def table_schema(profile: DataFrame, overrides: Mapping[str, str] | None = None)
 
     A column whose name is null, or repeats an earlier one in any case, is named after its position.
     """
-    columns = sorted(profile.select("position", "column_name", "column_type").collect())
+    unmarked = F.nullif(F.ltrim("column_name", F.lit(BYTE_ORDER_MARK)), F.lit(""))
+    columns = sorted(profile.select("position", unmarked, "column_type").collect())
     overrides = {name.lower(): type_name for name, type_name in (overrides or {}).items()}
     in_header = {name.lower() for _, name, _ in columns if name is not None}
     if unknown := overrides.keys() - in_header:

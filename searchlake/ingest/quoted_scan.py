@@ -8,6 +8,7 @@ block's edge are shuffled to be put together.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from searchlake.functions.csv_text import QUOTE, split_records
 from searchlake.operators.joins import lookup_join
 from searchlake.workspace import materialize
 
+BLOCK = ["file_name", "block"]
+
 
 def scan_records(
     blocks: DataFrame, delimiters: DataFrame, with_text: Callable[[DataFrame], DataFrame] | None = None
@@ -26,9 +29,14 @@ def scan_records(
     with its LF. `delimiters` has (file_name, delimiter). For the second reading, `with_text` gives rows with the
     other columns of `blocks` their text again. By default that is a join.
     """
-    delimited = lookup_join(blocks, delimiters.select("file_name", "delimiter"), ["file_name"], spread_by=["block"])
-    entries = materialize(_block_entries(delimited))
-    with_text = with_text or (lambda rows: rows.join(blocks, ["file_name", "block"]))
+    blocks = blocks.where(F.col("file_name").isNotNull() & F.col("block").isNotNull())
+    delimited = lookup_join(blocks, delimiters.select("file_name", "delimiter"), ["file_name"], spread_by=BLOCK)
+    entries = _block_entries(delimited)
+    if with_text is None:
+        # In a single plan, and with the join's null filter already on them, all readings share one shuffle of blocks.
+        with_text = partial(blocks.join, on=BLOCK)
+    else:
+        entries = materialize(entries)
     whole = _pieces(with_text(entries)).where(~F.col("is_fragment"))
     fragments = _pieces(with_text(entries.where(F.col("starts_open") | F.col("ends_open")))).where("is_fragment")
     in_order = F.sort_array(F.collect_list(F.struct("block", "record")))["record"]

@@ -6,13 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchlake.functions.cleaning import BYTE_ORDER_MARK
 from searchlake.operators.ordered import ROW_INDEX_BITS
 from searchlake.sources.catalog import dataset_name
 from searchlake.sources.line_files import read_lines
 from searchlake.sources.storage import existing, qualify, refuse_overlap
 
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-
 
 def read_data_lines(spark: SparkSession, path: str) -> DataFrame:
     """(file_name, byte_offset, line_text) for every line but the header of a CSV file or a folder's CSV files."""

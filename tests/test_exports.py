@@ -10,7 +10,7 @@ from searchlake.ingest import exports, queries
 from searchlake.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.hostile import export_lines
-from tests.support import assert_same_rows, rows_of, table_rows, write_files, write_tables
+from tests.support import assert_same_rows, data_folder, physical_plan, rows_of, table_rows, write_files, write_tables
 
 
 def is_invalid(raw: bytes) -> bool:
@@ -72,6 +72,17 @@ def test_csv_quoted_scan(spark, tables):
     assert_same_rows(queries.csv_quoted_scan(spark, tables), expected_records(files_in(tables)))
 
 
+def test_the_text_of_a_table_is_shuffled_once(spark):
+    records = queries.csv_quoted_scan(spark, data_folder("sf0.1"))
+    records.collect()
+    final_plan = physical_plan(records).split("== Initial Plan ==")[0]
+    assert final_plan.count("partial_collect_list(struct(line_no") == 2, "one for blocks, one for delimiter samples"
+
+
+def test_the_text_of_files_is_never_joined(spark, tmp_path):
+    assert "Join" not in physical_plan(exports.records_of_files(spark, write_files(tmp_path, {"a.csv": "a,b\n"})))
+
+
 @pytest.mark.parametrize("block_bytes", [1, 40, 100_000])
 def test_records_of_files_do_not_depend_on_the_block_size(spark, tmp_path, block_bytes):
     files = brute_force.files_of(export_lines(random.Random(block_bytes), files=150))

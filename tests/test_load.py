@@ -76,7 +76,7 @@ def test_inferred_types(spark, tmp_path):
 
 
 def test_a_sample_misses_late_values_that_all_rows_show(spark, tmp_path):
-    folder = write_files(tmp_path, {"a.csv": "x,Y\n" + "1,01\n" * 100 + "abc,02\n", "b.csv": "other\n1,2.5\n"})
+    folder = write_files(tmp_path, {"a.csv": "\ufeffx,Y\n" + "1,01\n" * 100 + "abc,02\n", "b.csv": "other\n1,2.5\n"})
     assert infer_schema(spark, folder).simpleString() == "struct<x:bigint,Y:bigint>"
     assert infer_schema(spark, folder, sample_rows=None).simpleString() == "struct<x:string,Y:double>"
     assert infer_schema(spark, folder, overrides={"y": "string"}).simpleString() == "struct<x:bigint,Y:string>"

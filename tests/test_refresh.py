@@ -74,6 +74,7 @@ def test_bad_arguments_leave_the_database_alone(spark, tmp_path, inputs, databas
         ((inside, countries, database), {}),
         ((*inputs, database), {"part_bytes": 0}),
         ((*inputs, database), {"encoding": "utf-16"}),
+        ((*inputs, database), {"encoding": "no such encoding"}),
         ((*inputs, database), {"translations": precious}),
     ]:
         with pytest.raises((ValueError, FileNotFoundError)):
