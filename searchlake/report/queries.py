@@ -111,10 +111,10 @@ def report_translation_backfill(
 
 
 def translated_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The report as a plan that isn't stored, so that a job on top of it reads only the columns it needs."""
+    """Compute the report without storing it, so that a job on top of it reads only the columns it needs."""
     return build_report(*read_tables(spark, sf_dir, *LOG, "translations"))
 
 
 def untranslated_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """As `translated_report`, for jobs that don't look at translations."""
+    """Compute the report without storing or translating it, for jobs that don't look at translations."""
     return build_report(*read_tables(spark, sf_dir, *LOG))
