@@ -19,7 +19,7 @@ from searchlake.operators.joins import lookup_join
 from searchlake.workspace import materialize
 
 # A task holds at most this many Arrow batches of edges at a time.
-BATCHES_PER_MERGE = 256
+BATCHES_PER_MERGE = 128
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -41,6 +41,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components.select("node", F.col("leader").alias("component"))
 
 
+def merge_locally(a: np.ndarray, b: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of the edges that a task holds, and for each the leader, drawn by `seed`, of those it is joined to."""
+    ends = np.concatenate([a, b])
+    _, first_seen, ranks = np.unique(scramble(ends, seed), return_index=True, return_inverse=True)
+    nodes, (a, b) = ends[first_seen], np.split(ranks, 2)
+    leader = np.arange(len(nodes))
+    while (leader[a] != leader[b]).any():
+        np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
+        while (leader[leader] != leader).any():
+            leader = leader[leader]
+    return nodes, nodes[leader]
+
+
 def _stored_edges(edges: DataFrame) -> DataFrame:
     ends = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return materialize(ends.where(F.col("a") != F.col("b")).distinct())
@@ -48,7 +61,7 @@ def _stored_edges(edges: DataFrame) -> DataFrame:
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     both_ways = edges.union(edges.select("b", "a")).repartitionByRange("a", "b").sortWithinPartitions("a")
-    proposed = both_ways.mapInArrow(partial(_merge_locally, seed), "node bigint, leader bigint")
+    proposed = both_ways.mapInArrow(partial(_propose_leaders, seed), "node bigint, leader bigint")
     return proposed.groupBy("node").agg(F.min("leader").alias("leader"))
 
 
@@ -58,16 +71,9 @@ def _follow(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return lookup_join(df, moves, [column], "left").withColumn(column, F.coalesce("_moved", column)).drop("_moved")
 
 
-def _merge_locally(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _propose_leaders(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for share in batched(batches, BATCHES_PER_MERGE):
-        edges = pa.Table.from_batches(share)
-        ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
-        _, first_seen, ranks = np.unique(scramble(ends, seed), return_index=True, return_inverse=True)
-        nodes, (a, b) = ends[first_seen], np.split(ranks, 2)
-        leader = np.arange(len(nodes))
-        while (leader[a] != leader[b]).any():
-            np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
-            while (leader[leader] != leader).any():
-                leader = leader[leader]
-        own = np.unique(a)
-        yield pa.record_batch({"node": nodes[own], "leader": nodes[leader[own]]})
+        a, b = (column.to_numpy() for column in pa.Table.from_batches(share).columns)
+        nodes, leaders = merge_locally(a, b, seed)
+        own = np.isin(nodes, a)
+        yield pa.record_batch({"node": nodes[own], "leader": leaders[own]})
