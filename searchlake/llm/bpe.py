@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from searchlake.llm.batches import binaries, bytes_of, lists, ranges, sliced_batches
+from searchlake.llm.steps import settle
 from searchlake.llm.tables import document_key, whole_text
 from searchlake.llm.tokens import ID_TYPE, encode_each, load_tokenizer, share_tokenizer
-from searchlake.workspace import materialize, small_table
+from searchlake.workspace import small_table
 
 # The split pattern of the supported tokenizers: contractions, letters, single digits and other signs.
 TOKENIZER_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -61,7 +62,7 @@ def encode_documents(documents: DataFrame, tokenizer_path: str, broadcast_bytes:
     blank text has no ids. Every row gives one row, even if it is repeated or its id is null. Other columns are
     ignored. `broadcast_bytes` changes only the plan.
     """
-    table = materialize(word_table(documents, tokenizer_path))
+    table = settle(word_table(documents, tokenizer_path))
     is_frequent = _fits_broadcast(table, broadcast_bytes)
     frequent = F.broadcast(table.where(is_frequent).select("word", "ids"))
     keyed = documents.select(document_key().alias("key"), _words().alias("words"))
@@ -69,7 +70,7 @@ def encode_documents(documents: DataFrame, tokenizer_path: str, broadcast_bytes:
 
     rare = words.join(frequent, "word", "left_anti").join(table.where(~is_frequent).hint("merge"), "word")
     fillings = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-    patches = materialize(rare.groupBy("key").agg(fillings.alias("fillings")))
+    patches = settle(rare.groupBy("key").agg(fillings.alias("fillings")))
 
     gap = F.when(F.col("word").isNotNull(), F.lit(GAP.to_bytes(ID_TYPE.itemsize, "little")))
     drafts = _concatenated(words.join(frequent, "word", "left"), F.coalesce("ids", gap), compress=True)
