@@ -1,10 +1,10 @@
 """Known licence sentences, and the rules that say which sequence of them means which licence."""
 
-# A sentence is looked at only if it holds one of these, in lower case.
+# A sentence is looked at only if one of its words starts with one of these.
 LEGAL_WORDS = (
     "licens", "licenc", "copyright", "reserved", "permission", "redistribut", "warrant", "liable", "endorse",
-    "public domain", "creative commons", "creativecommons", "cc by", "cc-by", "cc0", "gpl", "advertising",
-    "misrepresented",
+    "public domain", "creative commons", "creativecommons", "cc by", "cc-by", "cc0", "gpl", "lgpl", "agpl",
+    "advertising", "misrepresented",
 )
 
 # Words that put a work under the licence named next, unless they are negated.

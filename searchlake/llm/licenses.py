@@ -48,16 +48,15 @@ def scan_licenses(
     rules saw, and `n_unknown` counts the sentences in it that nobody has described yet. Every row gives one row,
     even if it is repeated or its id is null. Other columns are ignored.
     """
-
-    def is_legal(text: Column) -> Column:
-        return reduce(or_, [text.contains(word) for word in legal_words], F.lit(False))
-
     text, ids, found = F.col("text"), F.col("sentence_ids"), F.col("granted")
     lowered = documents.select("doc_id", F.lower(whole_text()).alias("text"))
-    legal = F.transform(F.filter(F.split(text, SENTENCE_END), is_legal), _normalised)
+    # Searching for plain strings spares nearly all texts the regular expressions.
+    may_be_legal = reduce(or_, [text.contains(word) for word in legal_words], F.lit(False))
+    legal_word = rf"(?<![a-z])(?:{'|'.join(map(re.escape, legal_words))})"
+    legal = F.transform(F.filter(F.split(text, SENTENCE_END), lambda sentence: sentence.rlike(legal_word)), _normalised)
     identified = F.flatten(F.transform(legal, lambda sentence: _identifiers(sentence, sentences)))
     nothing = F.array().cast("array<string>")
-    sequences = lowered.select("doc_id", F.when(is_legal(text), identified).otherwise(nothing).alias("sentence_ids"))
+    sequences = lowered.select("doc_id", F.when(may_be_legal, identified).otherwise(nothing).alias("sentence_ids"))
     matched = sequences.withColumn("granted", F.when(F.size(ids) > 0, _apply_rules(ids, rules)).otherwise(nothing))
     only_reserved = (F.size(found) == 0) & F.array_contains(ids, "RESERVED")
     named = matched.withColumn("licenses", F.when(only_reserved, F.lit([ALL_RIGHTS_RESERVED])).otherwise(found))
