@@ -1,8 +1,8 @@
 """BPE encoding through a table of the corpus's distinct words, and decoding through a table of pieces.
 
-The tokenizer sees each distinct word once. Frequent words are joined back by a broadcast of bounded size, and all
-others by a shuffle, in which no key is hot because the hot ones were broadcast. Words and tokens are put back
-together in the task that exploded them, so only rare words and one compressed row per document are shuffled.
+Tasks split the texts into words, and the tokenizer sees each distinct word once. Frequent words get their ids from a
+broadcast of bounded size, inside the task that split them. All others get theirs from a shuffle join, in which no key
+is hot, and are put back by position. So only rare words and one compressed row per document are shuffled.
 """
 
 import json
@@ -11,23 +11,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from searchlake.llm.batches import binaries, bytes_of, lists, ranges, sliced_batches
 from searchlake.llm.steps import settle
 from searchlake.llm.tables import document_key, whole_text
-from searchlake.llm.tokens import ID_TYPE, encode_each, load_tokenizer, share_tokenizer
+from searchlake.llm.tokens import ID_TYPE, SLICE_BYTES, encode_each, load_tokenizer, share_tokenizer, word_cuts
 from searchlake.workspace import small_table
 
 # The split pattern of the supported tokenizers: contractions, letters, single digits and other signs.
 TOKENIZER_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-# Spark cuts only where that pattern must, under any version of Unicode: at ASCII white space, and between Latin
-# letters and a stop. The tokenizer normalises each word and makes the finer cuts.
-WORD = r"[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^\s.,;:!?])|\S+"
 WORDWISE_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -38,7 +35,8 @@ BROADCAST_ROW_BYTES = 64
 MAX_BROADCAST_WORD_BYTES = 256
 # Stands in a document's ids for a word that is not in the broadcast.
 GAP = 0xFFFFFFFF
-SLICE_BYTES = 512 << 10
+DRAFT_SLICE_BYTES = 512 << 10
+KEY = "key struct<doc_id: bigint, text_hash: bigint>"
 
 
 def word_table(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -50,8 +48,8 @@ def word_table(documents: DataFrame, tokenizer_path: str) -> DataFrame:
         ids = encode_each(load_tokenizer(shared), words)
         return binaries(ids.values.to_numpy(), ids.offsets.to_numpy()).cast(pa.binary())
 
-    counts = documents.select(F.explode(_words()).alias("word")).groupBy("word").count()
-    return counts.withColumn("ids", encode_words("word"))
+    counted = documents.select(whole_text().alias("text")).mapInArrow(_count_words, "word string, count bigint")
+    return counted.groupBy("word").agg(F.sum("count").alias("count")).withColumn("ids", encode_words("word"))
 
 
 def encode_documents(documents: DataFrame, tokenizer_path: str, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -64,18 +62,17 @@ def encode_documents(documents: DataFrame, tokenizer_path: str, broadcast_bytes:
     """
     table = settle(word_table(documents, tokenizer_path))
     is_frequent = _fits_broadcast(table, broadcast_bytes)
-    frequent = F.broadcast(table.where(is_frequent).select("word", "ids"))
-    keyed = documents.select(document_key().alias("key"), _words().alias("words"))
-    words = keyed.select("key", F.posexplode_outer("words").alias("position", "word"))
+    frequent = documents.sparkSession.sparkContext.broadcast(table.where(is_frequent).drop("count").toArrow())
+    texts = documents.select(F.col("doc_id").cast("bigint"), "text")
+    texts = texts.select(document_key().alias("key"), whole_text().alias("text"))
 
-    rare = words.join(frequent, "word", "left_anti").join(table.where(~is_frequent).hint("merge"), "word")
+    rare = texts.mapInArrow(partial(_rare_words, frequent), f"{KEY}, position bigint, word string")
+    rare = rare.join(table.where(~is_frequent).hint("merge"), "word")
     fillings = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
     patches = settle(rare.groupBy("key").agg(fillings.alias("fillings")))
 
-    gap = F.when(F.col("word").isNotNull(), F.lit(GAP.to_bytes(ID_TYPE.itemsize, "little")))
-    drafts = _concatenated(words.join(frequent, "word", "left"), F.coalesce("ids", gap), compress=True)
-    patched = drafts.join(patches.hint("merge"), "key", "left")
-    patched = patched.select(F.col("key.doc_id").cast("bigint").alias("doc_id"), "joined", "fillings")
+    drafts = texts.mapInArrow(partial(_drafts, frequent), f"{KEY}, draft binary")
+    patched = drafts.join(patches.hint("merge"), "key", "left").select("key.doc_id", "draft", "fillings")
     return patched.mapInArrow(_fill_gaps, "doc_id bigint, ids array<int>, packed_ids binary")
 
 
@@ -83,17 +80,24 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Replace the array `ids` of each row by its `text`, as the tokenizer decodes it with special tokens kept.
 
     The tokenizer must have no decoder, which means that its pieces are joined by spaces. Null and unknown ids are
-    skipped, and a null or empty array gives the empty text. Other columns stay, except an earlier `text`.
+    skipped, and a null or empty array gives the empty text. Other columns stay, except an earlier `text`; they must
+    be of types that JSON can hold. The pieces are broadcast, so a row's tokens stay together and nothing is shuffled.
     """
     shared = _share_word_tokenizer(encoded, tokenizer_path)
     if json.loads(shared.value["definition"])["decoder"]:
         raise ValueError("only tokenizers without a decoder are supported")
     vocabulary = [(number, f" {piece}") for piece, number in load_tokenizer(shared).get_vocab().items()]
     pieces = F.broadcast(small_table(encoded.sparkSession, vocabulary, "id bigint, piece string"))
-    rows = encoded.drop("text").select(F.struct("*").withField("ids", F.lit(True)).alias("key"), "ids")
-    tokens = rows.select("key", F.posexplode_outer("ids").alias("position", "id"))
-    texts = _concatenated(tokens.join(pieces, "id", "left"), F.col("piece").cast("binary"), compress=False)
-    return texts.select("key.*", F.substr("joined", F.lit(2)).cast("string").alias("text")).drop("ids")
+    rows = encoded.drop("text").select(F.struct("*").withField("ids", F.lit(True)).alias("others"), "ids")
+    tokens = rows.select(F.to_json("others").alias("others"), F.posexplode_outer("ids").alias("position", "id"))
+    # The other columns travel as a line before the first piece. As Arrow columns they would be paid for per token.
+    position, piece = F.coalesce("position", F.lit(0)), F.coalesce("piece", F.lit(""))
+    piece = F.when(position == 0, F.concat("others", F.lit("\n"), piece)).otherwise(piece)
+    joined = tokens.join(pieces, "id", "left").select(position.alias("position"), piece.alias("piece"))
+    joined = joined.mapInArrow(_concatenate, "joined string")
+    others = F.from_json(F.substring_index("joined", "\n", 1), rows.schema["others"].dataType).alias("others")
+    text = F.substr("joined", F.instr("joined", "\n") + 2).alias("text")
+    return joined.select(others, text).select("others.*", "text").drop("ids")
 
 
 def _share_word_tokenizer(rows: DataFrame, path: str) -> Broadcast:
@@ -107,10 +111,6 @@ def _share_word_tokenizer(rows: DataFrame, path: str) -> Broadcast:
     return shared
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(whole_text(), F.lit(WORD), 0)
-
-
 def _fits_broadcast(table: DataFrame, limit: int) -> Column:
     """Picks the most frequent words whose measured size stays within `limit`."""
     is_short = F.octet_length("word") <= MAX_BROADCAST_WORD_BYTES
@@ -124,43 +124,71 @@ def _fits_broadcast(table: DataFrame, limit: int) -> Column:
     return is_short
 
 
-def _concatenated(exploded: DataFrame, value: Column, compress: bool) -> DataFrame:
-    """Undo a `posexplode_outer` that only a broadcast join has followed: (key, joined values), without a shuffle."""
-    position = F.coalesce("position", F.lit(0))
-    rows = exploded.select(
-        F.when(position == 0, F.array("key")).alias("key"),
-        position.alias("position"),
-        F.coalesce(value, F.lit(b"")).alias("value"),
-    )
-    schema = T.StructType().add("key", exploded.schema["key"].dataType).add("joined", T.BinaryType())
-    return rows.mapInArrow(partial(_concatenate, compress), schema)
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, and the offsets of the texts among them.
 
-
-def _concatenate(compress: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    finish = zstandard.ZstdCompressor(level=1).compress if compress else bytes
-    keys, parts, expected = None, [], 0
+    Cuts are made only where the tokenizer must make them under any version of Unicode: at ASCII white space, and
+    between a Latin letter and a stop. The tokenizer normalises each word and makes the finer cuts.
+    """
+    data, text_offsets = bytes_of(texts)
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    is_cut = np.append(True, ~in_word)
+    is_cut[text_offsets] = is_cut[word_cuts(data)] = True
+    opens = is_cut[:-1] & in_word
+    words = binaries(data[in_word], np.flatnonzero(np.append(opens[in_word], True)))
+    return words.cast(pa.string(), safe=False), np.searchsorted(np.flatnonzero(opens), text_offsets)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in sliced_batches(batches, "text", SLICE_BYTES):
+        yield pa.record_batch(_split(batch["text"])[0].value_counts().flatten(), ["word", "count"])
+
+
+def _rare_words(frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in sliced_batches(batches, "text", SLICE_BYTES):
+        words, offsets = _split(batch["text"])
+        rare = np.flatnonzero(~pc.is_in(words, frequent.value["word"]).to_numpy(zero_copy_only=False))
+        owners = np.searchsorted(offsets, rare, "right") - 1
+        columns = [batch["key"].take(owners), rare - offsets[owners], words.take(rare)]
+        yield pa.record_batch(columns, ["key", "position", "word"])
+
+
+def _drafts(frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's ids, compressed, with a GAP for every rare word."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    gap = pa.array([GAP.to_bytes(ID_TYPE.itemsize, "little")])
+    table = pa.concat_arrays([*frequent.value["ids"].cast(pa.binary()).chunks, gap])
+    for batch in sliced_batches(batches, "text", SLICE_BYTES):
+        words, offsets = _split(batch["text"])
+        ids, word_offsets = bytes_of(table.take(pc.index_in(words, frequent.value["word"]).fill_null(len(table) - 1)))
+        drafts = list(map(compress, np.split(ids, word_offsets[offsets[1:-1]])))
+        yield pa.record_batch({"key": batch["key"], "draft": drafts})
+
+
+def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Undo an explode that only a broadcast join has followed."""
+    rows, expected = [], 0
     for batch in filter(len, batches):
         positions = batch["position"].to_numpy()
         if ((positions != 0) & (positions != np.append(expected, positions[:-1] + 1))).any():
             raise RuntimeError("exploded rows were reordered before they were put back together")
         expected = positions[-1] + 1
-        data, offsets = bytes_of(batch["value"])
+        data, offsets = bytes_of(batch["piece"])
         rest, *opened = np.split(data, offsets[np.flatnonzero(positions == 0)])
-        if parts:
-            parts[-1].append(rest)
-        parts += [[part] for part in opened]
-        keys = batch["key"].flatten() if keys is None else pa.concat_arrays([keys, batch["key"].flatten()])
-        if len(parts) > 1:
-            yield pa.record_batch({"key": keys[:-1], "joined": [finish(b"".join(row)) for row in parts[:-1]]})
-            keys, parts = keys[-1:], parts[-1:]
-    if parts:
-        yield pa.record_batch({"key": keys, "joined": [finish(b"".join(parts[0]))]})
+        if rows:
+            rows[-1].append(rest)
+        rows += [[part] for part in opened]
+        if len(rows) > 1:
+            yield pa.record_batch({"joined": pa.array(map(b"".join, rows[:-1]), pa.string())})
+            del rows[:-1]
+    if rows:
+        yield pa.record_batch({"joined": pa.array(map(b"".join, rows), pa.string())})
 
 
 def _fill_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     decompress = zstandard.ZstdDecompressor().decompress
-    for batch in sliced_batches(batches, "joined", SLICE_BYTES):
-        ids, offsets = _as_ids(pa.array(map(decompress, batch["joined"].to_pylist()), pa.large_binary()))
+    for batch in sliced_batches(batches, "draft", DRAFT_SLICE_BYTES):
+        ids, offsets = _as_ids(pa.array(map(decompress, batch["draft"].to_pylist()), pa.large_binary()))
         fillings, filling_offsets = _as_ids(batch["fillings"].flatten())
         gaps, sizes = np.flatnonzero(ids == GAP), np.diff(filling_offsets)
         if len(gaps) != len(sizes):

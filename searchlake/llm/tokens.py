@@ -85,7 +85,7 @@ class RememberingEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_offsets] = True
         if self.cuts_words:
-            is_cut[_word_cuts(data)] = True
+            is_cut[word_cuts(data)] = True
         cuts = np.flatnonzero(is_cut)
         known = len(self.words)
         coded = pa.concat_arrays([self.words, binaries(data, cuts)]).dictionary_encode()
@@ -108,7 +108,7 @@ def _splits_like_byte_level(definition: dict) -> bool:
     )
 
 
-def _word_cuts(data: np.ndarray) -> np.ndarray:
+def word_cuts(data: np.ndarray) -> np.ndarray:
     """Places in UTF-8 that no byte-level token spans: a blank after a visible character, a stop after a letter."""
     places = np.flatnonzero(np.logical_or.reduce([data[3:] == byte for byte in BLANKS + STOPS])) + 3
     last, second_last, third_last = data[places - 1], data[places - 2], data[places - 3]
