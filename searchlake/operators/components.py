@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from searchlake.operators.hashing import scramble
 from searchlake.operators.joins import lookup_join
-from searchlake.workspace import materialize
+from searchlake.workspace import LatestPass, materialize, scratch_scope, small_table
 
 # A task holds at most this many Arrow batches of edges at a time.
 BATCHES_PER_MERGE = 128
@@ -27,17 +27,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     `component` is one of the component's nodes.
     """
-    edges = _stored_edges(edges.toDF("a", "b"))
-    passes: list[DataFrame] = []
-    while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(passes)))
-        passes.append(leaders)
-        edges = _stored_edges(_follow(_follow(edges, "a", leaders), "b", leaders))
-    if not passes:
-        return edges.toDF("node", "component")
-    components = passes.pop()
-    for leaders in reversed(passes):
-        components = materialize(_follow(leaders, "leader", components))
+    spark, result = edges.sparkSession, LatestPass(edges.sparkSession)
+    components = small_table(spark, [], "node bigint, leader bigint")
+    with scratch_scope():
+        remaining, passes = LatestPass(spark), []
+        edges = remaining.store(lambda: _distinct_edges(edges.toDF("a", "b")))
+        while not edges.isEmpty():
+            passes.append(leaders := materialize(_leaders(edges, seed=len(passes))))
+            edges = remaining.store(lambda: _distinct_edges(_follow(_follow(edges, "a", leaders), "b", leaders)))
+        for leaders in reversed(passes):
+            components = result.store(lambda: _follow(leaders, "leader", components))
     return components.select("node", F.col("leader").alias("component"))
 
 
@@ -54,9 +53,9 @@ def merge_locally(a: np.ndarray, b: np.ndarray, seed: int) -> tuple[np.ndarray,
     return nodes, nodes[leader]
 
 
-def _stored_edges(edges: DataFrame) -> DataFrame:
+def _distinct_edges(edges: DataFrame) -> DataFrame:
     ends = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ends.where(F.col("a") != F.col("b")).distinct())
+    return ends.where(F.col("a") != F.col("b")).distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchlake.workspace import materialize
+from searchlake.workspace import materialize, shuffle_partitions
 
 HOT_KEY_SAMPLE = 0.01
 NARROWING_RATIO = 20
@@ -60,7 +60,9 @@ def narrowed(lookup: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFra
         return lookup
     if _estimated_bytes(lookup) < NARROWING_RATIO * _estimated_bytes(rows):
         return lookup
-    return lookup.join(F.broadcast(rows.select(*keys).distinct()), list(keys), "left_semi")
+    # The figure for `rows` ignores any `explode` behind them, so their keys are stored and measured.
+    wanted = materialize(rows.select(*keys).distinct())
+    return lookup.join(F.broadcast(wanted), list(keys), "left_semi") if fits_broadcast(wanted) else lookup
 
 
 def join_with_null_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -85,7 +87,7 @@ def _with_key_hash(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> list[tuple[int, int]]:
     """The hash of each key that would fill more than half a shuffle partition, and the salts that it needs."""
-    slices = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = 2 * shuffle_partitions(rows.sparkSession)
     counts = _with_key_hash(rows.sample(HOT_KEY_SAMPLE, seed=0), keys).rollup(KEY_HASH).count()
     largest = dict(counts.orderBy(F.desc("count")).limit(slices + 1).collect())
     slice_rows = largest.pop(None, 0) / slices

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that the command line uses. The library works with any session."""
+"""A Spark session with the settings that the command line uses. The library works with any classic session."""
 
 from pyspark.sql import SparkSession
 

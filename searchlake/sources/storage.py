@@ -4,6 +4,7 @@ import json
 import os
 import re
 import uuid
+from contextlib import suppress
 from typing import Any, NamedTuple
 from urllib.parse import quote
 
@@ -60,6 +61,13 @@ def make_folder(uri: str) -> None:
     filesystem.create_dir(path)
 
 
+def remove_own_folder(uri: str) -> None:
+    """Remove a working folder that this run has made, if it is still there. Never pass a caller's path."""
+    filesystem, path = locate(uri)
+    with suppress(FileNotFoundError):
+        filesystem.delete_dir(path)
+
+
 def list_files(uri: str, recursive: bool = False) -> list[StoredFile]:
     """The files of a folder, or the one file at `uri`, by name. Names that start with `_` or `.` count too."""
     filesystem, path = locate(uri)

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from searchlake.functions.search import words
 from searchlake.operators.joins import lookup_join
-from searchlake.workspace import materialize
+from searchlake.workspace import LatestPass, materialize, scratch_scope
 
 ITERATIONS = 5
+# Probabilities this close count as equal, since sums of floats depend on their order.
+TIE = 1e-9
 SOURCE_WORD = ["source_lang", "source_word"]
 WORD_PAIR = [*SOURCE_WORD, "spanish_word"]
 
@@ -21,29 +23,51 @@ def word_probabilities(pairs: DataFrame, iterations: int = ITERATIONS) -> DataFr
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
-    cells = materialize(_alignment_cells(pairs))
-    probabilities = _reweigh(cells.withColumn("probability", F.lit(1.0)))
-    for _ in range(iterations - 1):
-        probabilities = _reweigh(lookup_join(cells, probabilities, WORD_PAIR))
-    return probabilities
+    latest = LatestPass(pairs.sparkSession)
+    with scratch_scope():
+        cells = materialize(_alignment_cells(pairs))
+        weights = latest.store(lambda: _weights(cells.withColumn("probability", F.lit(1.0))))
+        for _ in range(iterations - 1):
+            weights = latest.store(lambda: _weights(lookup_join(cells, _probabilities(weights), WORD_PAIR)))
+    return _probabilities(weights)
+
+
+def likeliest_words(probabilities: DataFrame) -> DataFrame:
+    """(source_lang, source_word, spanish_word): the greatest of the Spanish words that tie for the most probable."""
+    probabilities = materialize(probabilities)
+    highest = probabilities.groupBy(*SOURCE_WORD).agg(F.max("probability").alias("highest"))
+    tied = lookup_join(probabilities, highest, SOURCE_WORD).where(F.col("probability") >= F.col("highest") - TIE)
+    return tied.groupBy(*SOURCE_WORD).agg(F.max("spanish_word").alias("spanish_word"))
 
 
 def learn_glossary(pairs: DataFrame) -> DataFrame:
-    """(source_lang, source_word, spanish_word): the likeliest Spanish word for each lower-cased source word."""
+    """The `likeliest_words` for lower-cased source words."""
     lowered = pairs.select("source_lang", F.lower("text").alias("text"), "translated").distinct()
-    likeliest = F.max(F.struct(F.round("probability", 9), "spanish_word"))["spanish_word"]
-    return word_probabilities(lowered).groupBy(*SOURCE_WORD).agg(likeliest.alias("spanish_word"))
+    return likeliest_words(word_probabilities(lowered))
 
 
 def translate_by_word(texts: DataFrame, glossary: DataFrame) -> DataFrame:
-    """Add to each (source_lang, text) its Spanish guess, `predicted`. Words that the glossary lacks stay."""
+    """Add to each (source_lang, text) its Spanish guess, `predicted`, from a glossary of `learn_glossary`."""
+    return guess_words(texts, glossary, F.lower("word")).select(*texts.columns, "predicted")
+
+
+def guess_words(texts: DataFrame, glossary: DataFrame, entry: Column) -> DataFrame:
+    """Add `predicted`, `known_words` and `unknown_words` to each (source_lang, text).
+
+    Each `word` is looked up under `entry`. Words that the glossary lacks stay, and so does a text without words.
+    """
     numbered = materialize(texts.withColumn("text_id", F.monotonically_increasing_id()))
     tokens = numbered.select("text_id", "source_lang", F.posexplode(words(F.col("text"))).alias("index", "word"))
-    tokens = lookup_join(tokens.withColumn("source_word", F.lower("word")), glossary, SOURCE_WORD, "left")
+    tokens = lookup_join(tokens.withColumn("source_word", entry), glossary, SOURCE_WORD, "left")
     in_order = F.sort_array(F.collect_list(F.struct("index", F.coalesce("spanish_word", "word").alias("word"))))
-    guesses = tokens.groupBy("text_id").agg(F.array_join(in_order["word"], " ").alias("predicted"))
-    predicted = F.coalesce("predicted", "text").alias("predicted")
-    return numbered.join(guesses, "text_id", "left").select(*texts.columns, predicted)
+    guesses = tokens.groupBy("text_id").agg(
+        F.array_join(in_order["word"], " ").alias("predicted"),
+        F.count("spanish_word").alias("known_words"),
+        F.count_if(F.col("spanish_word").isNull()).alias("unknown_words"),
+    )
+    counts = [F.coalesce(name, F.lit(0)).cast("int").alias(name) for name in ("known_words", "unknown_words")]
+    guessed = numbered.join(guesses.hint("merge"), "text_id", "left")
+    return guessed.select(*texts.columns, F.coalesce("predicted", "text").alias("predicted"), *counts)
 
 
 def _word_counts(text: Column, side: str) -> Column:
@@ -63,10 +87,13 @@ def _alignment_cells(pairs: DataFrame) -> DataFrame:
     return slots.withColumn("slot", F.monotonically_increasing_id()).select("*", F.inline("source")).drop("source")
 
 
-def _reweigh(cells: DataFrame) -> DataFrame:
+def _weights(cells: DataFrame) -> DataFrame:
     claim = F.col("source_count") * F.col("probability")
     share = F.col("spanish_count") * claim / F.sum(claim).over(Window.partitionBy("slot"))
-    weights = materialize(cells.withColumn("share", share).groupBy(*WORD_PAIR).agg(F.sum("share").alias("weight")))
+    return cells.withColumn("share", share).groupBy(*WORD_PAIR).agg(F.sum("share").alias("weight"))
+
+
+def _probabilities(weights: DataFrame) -> DataFrame:
     totals = weights.groupBy(*SOURCE_WORD).agg(F.sum("weight").alias("total"))
     probability = (F.col("weight") / F.col("total")).alias("probability")
     return lookup_join(weights, totals, SOURCE_WORD).select(*WORD_PAIR, probability)

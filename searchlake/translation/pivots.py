@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from searchlake.functions.search import REPORT_LANGUAGE
 from searchlake.operators.joins import lookup_join
-from searchlake.workspace import materialize
+from searchlake.workspace import LatestPass, materialize
 
 START = ["text", "source_lang"]
 END = ["translated", "target_lang"]
@@ -23,22 +23,26 @@ LONGEST_ROUTE = (1 << 31) - 1
 def shortest_routes(translations: DataFrame) -> DataFrame:
     """(source_lang, text, hops, spanish): the fewest steps from each text to Spanish, and the greatest text reached."""
     steps = translations.select(*START, *END).dropna().where(F.col("source_lang") != REPORT_LANGUAGE)
-    steps = materialize(steps.distinct().withColumn("hops", F.lit(1).cast("bigint")))
+    latest_steps, latest_texts = LatestPass(steps.sparkSession), LatestPass(steps.sparkSession)
+    steps = latest_steps.store(lambda: steps.distinct().withColumn("hops", F.lit(1).cast("bigint")))
     arrives, hops, detours = F.col("target_lang") == REPORT_LANGUAGE, F.col("hops"), F.col("detours")
+
+    def shortened() -> DataFrame:
+        open_steps = lookup_join(steps, settled.select(*START), START, "left_anti")
+        # Settled texts go last, because skipping another text may lead to one.
+        longer = _skip_over(_skip_over(open_steps, texts.where(~arrives & (detours == 1))), settled)
+        useful = longer.where((F.array(*START) != F.array(*END)) & (hops <= LONGEST_ROUTE))
+        return useful.groupBy(*START, *END).agg(F.min(hops).alias("hops"))
+
     routes = []
     while True:
-        texts = materialize(_best_steps(steps))
+        texts = latest_texts.store(lambda: _best_steps(steps))
         nearest = texts.where(arrives).agg(F.min(hops)).first()[0]
-        is_settled = arrives & ((detours == 0) | (hops == F.lit(nearest)))
-        settled = texts.where(is_settled)
+        settled = materialize(texts.where(arrives & ((detours == 0) | (hops == F.lit(nearest)))))
         routes.append(settled.select("source_lang", "text", hops.cast("int"), F.col("translated").alias("spanish")))
         if nearest is None:
             return reduce(DataFrame.union, routes)
-        open_steps = lookup_join(steps, settled.select(*START), START, "left_anti")
-        # Settled texts go last, because skipping another text may lead to one.
-        shortened = _skip_over(_skip_over(open_steps, texts.where(~arrives & (detours == 1))), settled)
-        useful = shortened.where((F.array(*START) != F.array(*END)) & (hops <= LONGEST_ROUTE))
-        steps = materialize(useful.groupBy(*START, *END).agg(F.min(hops).alias("hops")))
+        steps = latest_steps.store(shortened)
 
 
 def _best_steps(steps: DataFrame) -> DataFrame:

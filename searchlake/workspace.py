@@ -8,8 +8,9 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager, suppress
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
+from functools import partial
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from searchlake.sources.storage import locate, qualify
+from searchlake.sources.storage import qualify, remove_own_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
@@ -40,13 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The address of a folder in the shared folder that nobody has used before."""
     folder = f"{shared_folder(spark)}/searchlake/{purpose}-{uuid.uuid4().hex}"
-
-    def remove() -> None:
-        filesystem, path = locate(folder)
-        with suppress(FileNotFoundError):
-            filesystem.delete_dir(path)
-
-    on_scope_exit(remove)
+    on_scope_exit(partial(remove_own_folder, folder))
     return folder
 
 
@@ -57,6 +52,24 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+class LatestPass:
+    """The state of an iterative job. Only its latest version takes space, and nothing that was stored to build it."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.root = new_folder(spark, "passes")
+        self.count = 0
+
+    def store(self, build: Callable[[], DataFrame]) -> DataFrame:
+        """Store the result of `build`, which may read the previous version. That one is removed afterwards."""
+        self.count += 1
+        with scratch_scope():
+            df = build()
+            df.write.parquet(f"{self.root}/{self.count}")
+        remove_own_folder(f"{self.root}/{self.count - 1}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.root}/{self.count}")
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a table that lives in the plan, so that its size is known and reading it starts no Python."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
