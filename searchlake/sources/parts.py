@@ -3,13 +3,13 @@
     <folder>/parts/<file_name>/part-00001.csv, part-00002.csv, ...
     <folder>/manifest    Parquet, one row per part
 
-Spark's writers can cap the rows of a file but not its bytes, so the cuts are planned first, from sizes alone, by
-filling each part until it is full. For large parts, neighbouring lines are summed into small bundles beforehand,
-which leaves very little to shuffle. Then one shuffle brings each part's lines to the task that writes it. The same
-lines always give the same parts.
+Spark's writers can cap the rows of a file but not its bytes, so the cuts are planned first, from sizes alone. A prefix
+sum lays a file's lines on a grid whose cells are a little smaller than a part, and the lines whose middle is in a cell
+form a part. Only the first and the last can overrun it, and are then parts of their own. One shuffle brings each part's
+lines to a task, which writes many parts. The same lines always give the same parts.
 """
 
-import re
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -17,23 +17,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from searchlake.functions.aggregates import totals
+from searchlake.functions.aggregates import total
 from searchlake.functions.values import whole_quotient
 from searchlake.operators.joins import lookup_join
-from searchlake.operators.packing import fill_parts
+from searchlake.operators.ordered import running_totals
 from searchlake.sources.line_files import read_lines
-from searchlake.sources.storage import list_files, locate, qualify, read_note, write_note
+from searchlake.sources.storage import list_files, locate, qualify, read_note, remove_own_folder, write_note
 from searchlake.workspace import materialize
 
 DEFAULT_PART_BYTES = 250 << 20
 HEADER_NO = 0
 COMPLETE_NOTE = "parts/_complete.json"
-# A bundle has one line for each so many bytes of a part, and may fill this fraction of a part at most.
-PART_BYTES_PER_BUNDLED_LINE = 1 << 16
-MAX_BUNDLE_SHARE = 1 / 32
-BUNDLED_BLOCK_RECORDS = 1 << 20
+# One in this many bytes of a part is left for the lines that reach beyond its cell.
+SLACK = 32
+TASK_BYTES = 256 << 20
+PART = ["file_name", "part_no"]
+# Only a file's first part lists the `header`.
 MANIFEST_SCHEMA = (
-    "file_name string, part_no bigint, delimiter string, header_bytes bigint, first_record_no bigint, "
+    "file_name string, part_no bigint, delimiter string, header string, header_bytes bigint, first_record_no bigint, "
     "record_count bigint, part_bytes bigint"
 )
 
@@ -58,18 +59,27 @@ def write_parts(lines: DataFrame, folder: str, part_bytes: int = DEFAULT_PART_BY
     """
     spark = lines.sparkSession
     folder = qualify(spark, folder)
-    plan = materialize(_plan_parts(lines, checked_part_size(part_bytes)))
-    part_count, record_count = plan.agg(F.count("*"), F.sum("record_count")).first()
-    part_count = max(part_count, 1)
-
-    headers = plan.select("task", F.lit(HEADER_NO).alias("record_no"), F.col("header").alias("line_text"))
-    records = _with_task(lines, plan, bucket_records=(record_count or 0) // part_count + 1)
-    in_order = records.unionByName(headers).repartitionById(part_count, F.col("task")).sortWithinPartitions("record_no")
-    writer = in_order.select("line_text").write.mode("overwrite").option("maxRecordsPerFile", 0)
+    is_header = F.col("record_no") == HEADER_NO
+    headers = lines.where(is_header).select("file_name", "delimiter", "line_text", F.col("size").alias("header_bytes"))
+    headers, records = materialize(headers), lines.where(~is_header)
+    plan = materialize(_plan_parts(lines, headers, checked_part_size(part_bytes)))
+    part_count, record_count, byte_count = plan.agg(F.count("*"), total("record_count"), total("bytes")).first()
+    tasks = max(spark.sparkContext.defaultParallelism, min(part_count, math.ceil(byte_count / TASK_BYTES)))
+
+    parts = lookup_join(plan, headers, ["file_name"])
+    text = _with_part_no(records, plan, bucket_records=record_count // max(part_count, 1) + 1)
+    text = text.unionByName(parts.select(*PART, F.lit(HEADER_NO).alias("record_no"), "line_text"))
+    draft = F.concat_ws("-", F.sha1("file_name"), "part_no").alias("draft")
+    dealt = text.repartitionById(tasks, F.pmod(F.hash("file_name") + F.col("part_no"), tasks).cast("int"))
+    in_order = dealt.select(draft, "record_no", "line_text").sortWithinPartitions("draft", "record_no")
+    writer = in_order.drop("record_no").write.partitionBy("draft").mode("overwrite")
+    writer = writer.options(maxRecordsPerFile=0, partitionOverwriteMode="static")
     writer.text(f"{folder}/parts", compression="none", lineSep="\n")
 
-    manifest = plan.select("task", *[column.split()[0] for column in MANIFEST_SCHEMA.split(",")]).repartition("task")
-    named = manifest.mapInArrow(partial(_name_parts, f"{folder}/parts", _written_suffix(folder)), MANIFEST_SCHEMA)
+    header = F.when(F.col("part_no") == 1, F.col("line_text"))
+    manifest = parts.withColumns({"header": header, "part_bytes": F.col("header_bytes") + F.col("bytes")})
+    manifest = manifest.select(draft, *[column.split()[0] for column in MANIFEST_SCHEMA.split(",")])
+    named = manifest.repartition(tasks, "draft").mapInArrow(partial(_name_parts, f"{folder}/parts"), MANIFEST_SCHEMA)
     named.write.mode("overwrite").parquet(f"{folder}/manifest")
     write_note(f"{folder}/{COMPLETE_NOTE}", True)
     return read_manifest(spark, folder)
@@ -99,71 +109,83 @@ def read_part_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """As `read_part_lines`, with each line's `record_no` in its source in place of the offset."""
-    part = ["file_name", "part_no"]
-    lines = read_part_lines(spark, folder).join(read_manifest(spark, folder).select(*part, "first_record_no"), part)
-    record_no = F.col("first_record_no") + F.row_number().over(Window.partitionBy(*part).orderBy("byte_offset")) - 1
-    return lines.select(*part, record_no.alias("record_no"), "delimiter", "line_text")
+    lines = read_part_lines(spark, folder).join(read_manifest(spark, folder).select(*PART, "first_record_no"), PART)
+    record_no = F.col("first_record_no") + F.row_number().over(Window.partitionBy(*PART).orderBy("byte_offset")) - 1
+    return lines.select(*PART, record_no.alias("record_no"), "delimiter", "line_text")
+
+
+def _plan_parts(lines: DataFrame, headers: DataFrame, part_bytes: int) -> DataFrame:
+    """(file_name, first_record_no, record_count, bytes, part_no) for each part, without its header."""
+    number, room = F.col("record_no"), F.col("room")
+    rooms = headers.select("file_name", F.greatest(part_bytes - F.col("header_bytes"), F.lit(1)).alias("room"))
+    # The header counts as empty, so that a source without records still has a first cell.
+    size = F.when(number == HEADER_NO, 0).otherwise(F.col("size")).alias("size")
+    summed = running_totals(lines.select("file_name", number, size), ["file_name"], "record_no", {"end": F.col("size")})
+    laid_out = lookup_join(summed, rooms, ["file_name"], key_source=lines, spread_by=["record_no"])
+    middle = F.when(number > HEADER_NO + 1, F.col("end") - whole_quotient(F.col("size") + 1, 2)).otherwise(0)
+    cell = whole_quotient(middle, room - whole_quotient(room, SLACK)).alias("cell")
+    cells = laid_out.groupBy("file_name", room, cell).agg(
+        F.max(number).alias("last"),
+        F.count_if(number != HEADER_NO).alias("count"),
+        F.sum("size").alias("bytes"),
+        F.min_by("size", F.nullif(number, F.lit(HEADER_NO))).alias("first_bytes"),
+        F.max_by("size", number).alias("last_bytes"),
+    )
+    cells = materialize(_without_overruns(cells))
+    first_apart, last_apart, count = F.col("first_apart"), F.col("last_apart"), F.col("count")
+    numbered = running_totals(cells, ["file_name"], "cell", {"parts": 1 + first_apart + last_apart})
+
+    def part(*values: Column) -> Column:
+        names = ["first_record_no", "record_count", "bytes", "part_no"]
+        return F.struct(*[value.cast("bigint").alias(name) for value, name in zip(values, names)])
+
+    first, part_no = F.col("last") - last_apart - count + 1, F.col("parts") - last_apart
+    parts = F.array(
+        F.when(first_apart == 1, part(first - 1, F.lit(1), F.col("first_bytes"), part_no - 1)),
+        part(first, count, F.col("bytes"), part_no),
+        F.when(last_apart == 1, part(F.col("last"), F.lit(1), F.col("last_bytes"), part_no + 1)),
+    )
+    return numbered.select("file_name", F.inline(F.array_compact(parts)))
 
 
-def _plan_parts(lines: DataFrame, part_bytes: int) -> DataFrame:
-    """The manifest's columns, the header, and the number of the task that writes the part."""
-    is_header = F.col("record_no") == HEADER_NO
-    headers = lines.where(is_header).select(
-        "file_name", "delimiter", F.col("line_text").alias("header"), F.col("size").alias("header_bytes")
-    )
-    capacities = headers.select("file_name", F.greatest(part_bytes - F.col("header_bytes"), F.lit(1)).alias("capacity"))
-    sizes = lookup_join(lines.where(~is_header).select("file_name", "record_no", "size"), capacities, ["file_name"])
-    singles, bundle_lines = sizes.withColumn("record_count", F.lit(1)), part_bytes // PART_BYTES_PER_BUNDLED_LINE
-    if bundle_lines > 1:
-        filled = fill_parts(materialize(_bundled(singles, bundle_lines)), BUNDLED_BLOCK_RECORDS)
-    else:
-        filled = fill_parts(singles)
-
-    # From here on there is one row per file to write. A source with only a header gets one part.
-    parts = headers.join(filled, "file_name", "left").fillna({"part_no": 1, "record_count": 0, "bytes": 0})
-    task = F.row_number().over(Window.orderBy("file_name", "part_no")) - 1
-    return parts.withColumns({"task": task, "part_bytes": F.col("header_bytes") + F.col("bytes")}).drop("bytes")
-
-
-def _bundled(singles: DataFrame, bundle_lines: int) -> DataFrame:
-    """Sum every `bundle_lines` lines of a file into one row. Those of the rare bundle that is too large stay single."""
-    bundle = ["file_name", "bundle"]
-    numbered = singles.withColumn("bundle", whole_quotient(F.col("record_no"), bundle_lines))
-    first = F.min("record_no").alias("record_no")
-    bundles = materialize(numbered.groupBy(*bundle, "capacity").agg(first, *totals("record_count", "size")))
-    too_large = F.col("size") > F.col("capacity") * MAX_BUNDLE_SHARE
-    loose = lookup_join(numbered, bundles.where(too_large).select(*bundle), bundle, "left_semi")
-    return bundles.where(~too_large).unionByName(loose).drop("bundle")
-
-
-def _with_task(lines: DataFrame, plan: DataFrame, bucket_records: int) -> DataFrame:
+def _without_overruns(cells: DataFrame) -> DataFrame:
+    """Take the last line out of a cell that overruns its part, or if that is not enough, the first or both."""
+    for end, left_anyway in (("first", F.col("last_bytes")), ("last", F.lit(0))):
+        apart = (F.col("bytes") - left_anyway > F.col("room")) & (F.col("count") > 1)
+        cells = cells.withColumns(
+            {
+                f"{end}_apart": apart.cast("int"),
+                "count": F.col("count") - apart.cast("int"),
+                "bytes": F.col("bytes") - F.when(apart, F.col(f"{end}_bytes")).otherwise(0),
+            }
+        )
+    return cells
+
+
+def _with_part_no(records: DataFrame, plan: DataFrame, bucket_records: int) -> DataFrame:
     """Find each record's part by an equi-join on buckets about as long as a part, so two or so rows per part."""
     first, last = F.col("first_record_no"), F.col("first_record_no") + F.col("record_count") - 1
     buckets = F.sequence(whole_quotient(first, bucket_records), whole_quotient(last, bucket_records))
-    ranges = plan.select("file_name", "task", "first_record_no", "record_count", F.explode(buckets).alias("bucket"))
-    bucketed = lines.withColumn("bucket", whole_quotient(F.col("record_no"), bucket_records))
+    ranges = plan.drop("bytes").withColumn("bucket", F.explode(buckets))
+    bucketed = records.withColumn("bucket", whole_quotient(F.col("record_no"), bucket_records))
     matched = bucketed.join(ranges, ["file_name", "bucket"]).where(F.col("record_no").between(first, last))
-    return matched.select("task", "record_no", "line_text")
-
-
-def _written_suffix(folder: str) -> str:
-    """What follows the task number in the names of the files that Spark has just written."""
-    names = (file.name for file in list_files(f"{folder}/parts") if file.name.startswith("part-"))
-    return re.sub(r"\Apart-[0-9]+", "", next(names, ""))
+    return matched.select(*PART, "record_no", "line_text")
 
 
-def _name_parts(parts_folder: str, suffix: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _name_parts(parts_folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give written files their final names. Object stores rename by copying, which is why tasks do it."""
     filesystem, root = locate(parts_folder)
     for batch in batches:
         for part in batch.to_pylist():
-            source_folder = f"{root}/{part['file_name']}"
+            draft, source_folder = f"draft={part['draft']}", f"{root}/{part['file_name']}"
             target = f"{source_folder}/part-{part['part_no']:05d}.csv"
             filesystem.create_dir(source_folder)
             try:
-                filesystem.move(f"{root}/part-{part['task']:05d}{suffix}", target)
-            except OSError:
+                [written] = [file for file in list_files(f"{parts_folder}/{draft}") if file.name.startswith("part-")]
+                filesystem.move(f"{root}/{draft}/{written.name}", target)
+            except (OSError, ValueError):
                 # Another attempt at this task may have moved it already.
                 if not filesystem.get_file_info(target).is_file:
                     raise
-        yield batch.drop_columns("task")
+            remove_own_folder(f"{parts_folder}/{draft}")
+        yield batch.drop_columns("draft")
