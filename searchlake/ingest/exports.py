@@ -1,5 +1,11 @@
 """Raw CSV exports, given as files or as a table of (file_name, line_no, raw_bytes)."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -7,17 +13,16 @@ from pyspark.sql import types as T
 from searchlake.functions.aggregates import total
 from searchlake.functions.cleaning import DEFAULT_ENCODING, decode, flatten, is_ill_formed, nul_count, strip_nul
 from searchlake.functions.csv_text import QUOTE, csv_line, is_clean_line, record_fields
-from searchlake.functions.values import whole_quotient
 from searchlake.ingest.delimiters import SAMPLE_LINES, detect_delimiters
 from searchlake.ingest.quoted_scan import scan_records
 from searchlake.ingest.typed_rows import judge_lines, rejected_lines
 from searchlake.operators.ordered import first_rows
-from searchlake.operators.packing import fill_parts, safe_fan_in
+from searchlake.operators.packing import fill_parts
 from searchlake.sources.catalog import input_files
 from searchlake.sources.line_files import BLOCK_BYTES, fetch_blocks, read_blocks, read_first_lines
 from searchlake.sources.parts import HEADER_NO, checked_part_size
 from searchlake.sources.storage import qualify, refuse_overlap
-from searchlake.workspace import materialize
+from searchlake.workspace import materialize, run_side_by_side
 
 BLOCK_LINES = 4096
 
@@ -58,13 +63,20 @@ def delimiters_of_files(spark: SparkSession, path: str, encoding: str = DEFAULT_
     return detect_delimiters(repair_lines(first_lines, encoding))
 
 
-def records_of_lines(lines: DataFrame, encoding: str = DEFAULT_ENCODING, block_lines: int = BLOCK_LINES) -> DataFrame:
+def blocks_of_lines(lines: DataFrame, encoding: str = DEFAULT_ENCODING, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """(file_name, block, text): neighbouring lines joined to about `block_bytes`, however they are numbered."""
+    in_order = lines.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
+    texts = in_order.select("file_name", "line_no", F.concat(_text(encoding), F.lit("\n")).alias("text"))
+    return texts.mapInArrow(partial(_join_lines, block_bytes), "file_name string, block bigint, text string")
+
+
+def records_of_lines(lines: DataFrame, encoding: str = DEFAULT_ENCODING, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """(file_name, record_no, delimiter, record, fields) for the files in a table of lines; headers have number 0."""
-    line = F.struct("line_no", F.concat(_text(encoding), F.lit("\n")).alias("text"))
-    blocks = lines.groupBy("file_name", whole_quotient(F.col("line_no"), block_lines).alias("block")).agg(
-        F.array_join(F.sort_array(F.collect_list(line))["text"], "").alias("text")
-    )
-    return _with_fields(scan_records(blocks, delimiters_of_lines(lines, encoding)))
+    jobs = [
+        lambda: materialize(blocks_of_lines(lines, encoding, block_bytes)),
+        lambda: materialize(delimiters_of_lines(lines, encoding)),
+    ]
+    return _with_fields(scan_records(*run_side_by_side(lines.sparkSession, jobs)))
 
 
 def records_of_files(
@@ -113,8 +125,7 @@ def fill_until_full(records: DataFrame, part_bytes: int) -> DataFrame:
     size = F.octet_length(F.when(record.contains(QUOTE), F.array_join("fields", ",")).otherwise(record))
     sizes = materialize(records.select("file_name", "record_no", size.alias("size")))
     headers = sizes.where(F.col("record_no") == HEADER_NO).toDF("file_name", "first_record_no", "header_size")
-    singles = sizes.withColumns({"capacity": F.lit(part_bytes), "record_count": F.lit(1)})
-    parts = fill_parts(singles, fan_in=safe_fan_in(part_bytes)).join(headers, ["file_name", "first_record_no"], "left")
+    parts = fill_parts(sizes, part_bytes).join(headers, ["file_name", "first_record_no"], "left")
     header_count = F.col("header_size").isNotNull().cast("int")
     record_count = F.col("record_count") - header_count
     return parts.select(
@@ -182,5 +193,16 @@ def _text(encoding: str) -> Column:
     return decode(strip_nul(F.col("raw_bytes")), encoding)
 
 
+def _join_lines(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A block ends with its file, its batch or the line that fills it. It is numbered by its first line."""
+    for names, numbers, texts in (batch.columns for batch in batches):
+        sizes = pc.binary_length(texts).to_numpy()
+        is_new_file = pc.not_equal(names[1:], names[:-1]).to_numpy(zero_copy_only=False)
+        firsts = np.flatnonzero(np.append(True, is_new_file | (np.diff((sizes.cumsum() - sizes) // block_bytes) > 0)))
+        blocks = pa.ListArray.from_arrays(np.append(firsts, len(texts)).astype(np.int32), texts.cast(pa.string()))
+        columns = [names.take(firsts), numbers.take(firsts), pc.binary_join(blocks, "")]
+        yield pa.record_batch(columns, ["file_name", "block", "text"])
+
+
 def _with_fields(records: DataFrame) -> DataFrame:
     return records.withColumn("fields", record_fields(F.col("record"), F.col("delimiter")))

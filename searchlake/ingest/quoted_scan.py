@@ -18,6 +18,8 @@ from searchlake.operators.joins import lookup_join
 from searchlake.workspace import materialize
 
 BLOCK = ["file_name", "block"]
+# A row of Spark holds less than 2 GiB, and a record is there both as written and as fields.
+MAX_RECORD_BYTES = 900 << 20
 
 
 def scan_records(
@@ -25,18 +27,14 @@ def scan_records(
 ) -> DataFrame:
     """(file_name, record_no, delimiter, record) for every record as written; the header has number 0.
 
-    `blocks` has (file_name, block, text), where `block` orders a file's blocks and `text` is whole lines, each
-    with its LF. `delimiters` has (file_name, delimiter). For the second reading, `with_text` gives rows with the
-    other columns of `blocks` their text again. By default that is a join.
+    `blocks` has (file_name, block, text), where `block` orders a file's blocks and `text` is one or more whole lines.
+    `delimiters` has (file_name, delimiter). For the second reading, `with_text` gives rows with the other columns of
+    `blocks` their text again. By default that is a join, so pass a stored table. A record is never cut short: one
+    beyond MAX_RECORD_BYTES is an error.
     """
-    blocks = blocks.where(F.col("file_name").isNotNull() & F.col("block").isNotNull())
     delimited = lookup_join(blocks, delimiters.select("file_name", "delimiter"), ["file_name"], spread_by=BLOCK)
-    entries = _block_entries(delimited)
-    if with_text is None:
-        # In a single plan, and with the join's null filter already on them, all readings share one shuffle of blocks.
-        with_text = partial(blocks.join, on=BLOCK)
-    else:
-        entries = materialize(entries)
+    entries = materialize(_block_entries(delimited))
+    with_text = with_text or partial(lookup_join, blocks, keys=BLOCK, spread_by=BLOCK)
     whole = _pieces(with_text(entries)).where(~F.col("is_fragment"))
     fragments = _pieces(with_text(entries.where(F.col("starts_open") | F.col("ends_open")))).where("is_fragment")
     in_order = F.sort_array(F.collect_list(F.struct("block", "record")))["record"]
@@ -57,9 +55,10 @@ def _block_entries(blocks: DataFrame) -> DataFrame:
         return F.coalesce(F.try_element_at(records, F.lit(-1)).endswith("\n"), F.lit(False)).cast("int")
 
     origin = blocks.drop("text").columns
-    readings = blocks.select(*origin, _cut(F.lit(False)).alias("closed"), _cut(F.lit(True)).alias("open"))
+    readings = blocks.withColumns({"closed": _cut(F.lit(False)), "open": _cut(F.lit(True))})
     outcomes = readings.select(
         *origin,
+        F.octet_length("text").alias("text_bytes"),
         F.size("closed").alias("begun_if_closed"),
         (F.size("open") - 1).alias("begun_if_open"),
         ends_open("closed").alias("end_if_closed"),
@@ -79,7 +78,17 @@ def _block_entries(blocks: DataFrame) -> DataFrame:
     )
     begun = F.when(F.col("starts_open"), F.col("begun_if_open")).otherwise(F.col("begun_if_closed"))
     first_record_no = F.sum(begun).over(so_far) - begun - F.col("starts_open").cast("int")
-    return states.select(*origin, "starts_open", "ends_open", first_record_no.alias("first_record_no"))
+    numbered = states.withColumns({"first_record_no": first_record_no, "end": F.sum("text_bytes").over(so_far)})
+    open_bytes = F.col("end") - F.max(F.when(begun > 0, F.col("end"))).over(so_far)
+    refusal = F.format_string(
+        f"record %d of %s is longer than {MAX_RECORD_BYTES} bytes; look for a quote that is never closed",
+        "first_record_no",
+        "file_name",
+    )
+    checked = F.when(F.col("ends_open") & (F.col("open_bytes") > MAX_RECORD_BYTES), F.raise_error(refusal))
+    return numbered.withColumn("open_bytes", open_bytes).select(
+        *origin, "starts_open", checked.otherwise(F.col("ends_open")).alias("ends_open"), "first_record_no"
+    )
 
 
 def _pieces(blocks: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from searchlake.functions.values import whole_quotient
 from searchlake.workspace import materialize
 
 BLOCK_ROWS = 1 << 16
+THINNING_SALTS = 1024
 MAX_BIGINT = (1 << 63) - 1
 # monotonically_increasing_id keeps a row's index within its partition in this many low bits.
 ROW_INDEX_BITS = 33
@@ -30,7 +31,10 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 def first_rows(df: DataFrame, keys: Sequence[str], index: str, count: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The `count` rows with the lowest integer `index` in each group, for any `count`. Keys must not be null."""
     blocks = df.withColumn("_block", whole_quotient(F.col(index), block_rows))
-    leading = materialize(_totals_before(blocks, keys, {"rows": F.lit(1)}).where(F.col("_before_rows") < count))
+    # Widely spaced rows are a block each, so the blocks are thinned out in many tasks before one task sees the rest.
+    salted = blocks.groupBy(*keys, "_block").count().withColumn("_salt", F.pmod(F.xxhash64("_block"), THINNING_SALTS))
+    lowest = top_per_group(salted, [*keys, "_salt"], ["_block"], count)
+    leading = materialize(_totals_before(lowest, keys, {"rows": F.col("count")}).where(F.col("_before_rows") < count))
     # A plain bound reaches the scan, which can then skip most of a long group.
     last_block = leading.agg(F.max("_block")).first()[0] or 0
     early = blocks.where(F.col(index) <= min((last_block + 1) * block_rows, MAX_BIGINT))

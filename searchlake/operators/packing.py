@@ -1,164 +1,149 @@
 """The exact fill-until-full rule, in parallel: a record opens a new part if it doesn't fit the current one.
 
-Where a part ends depends on every earlier record, but only through one number: the room left in the open part.
-So a run of records can be summed up as a step function from the room before it to the room after it and the
-number of parts it opens. Tasks compute these functions for blocks of records, a tree of shuffles composes them,
-and the way back down the tree tells each block the room it really starts with. No task sees a whole file.
+Where a part ends depends on every earlier record, but only through one number: the limit, which is the byte of the
+file at which the open part is full. So a block of records is a step function from the limit that falls inside it to
+the limit that it leaves. The steps are rows. Applying the function to itself doubles its reach, so a few passes find
+the limits that really occur. A task holds the records of one block at a time, whatever the part size.
 """
 
 from collections.abc import Callable
-from functools import reduce
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlake.functions.values import whole_quotient
-from searchlake.workspace import materialize
+from searchlake.workspace import LatestPass, materialize
 
-BLOCK_RECORDS = 1 << 16
-# How many summaries one task composes, and how many bytes of parts those may stand for.
-MAX_FAN_IN = 64
-COMPOSED_BYTES = 1 << 30
-# The room before a file's first record, and after a record that is larger than a part: nothing fits.
-NO_ROOM = -1
+BLOCK_RECORDS = 1 << 18
+# Limits meet their steps in buckets of this many bytes of a file.
+BUCKET_BYTES = 1 << 20
+# The limit before a file's first record: nothing fits.
+FIRST_LIMIT = -1
 
-RUN = ["file_name", "capacity", "run"]
-RUN_SCHEMA = "file_name string, capacity bigint, run bigint"
-SUMMARY_SCHEMA = f"{RUN_SCHEMA}, ends array<bigint>, rooms array<bigint>, opened array<bigint>"
-ENTRY_SCHEMA = f"{RUN_SCHEMA}, room bigint, part_no bigint"
-PIECE_SCHEMA = "file_name string, part_no bigint, record_count bigint, first_record_no bigint, bytes bigint"
+BLOCK = ["file_name", "block"]
+STEP_SCHEMA = "file_name string, block bigint, low bigint, high bigint, limit bigint, opened bigint"
+PIECE_SCHEMA = "file_name string, block bigint, part_no bigint, records bigint, first_record_no bigint, bytes bigint"
 
 
-class Run(NamedTuple):
-    """A block of a file's records, or further up the tree, a group of neighbouring runs."""
-
-    file_name: str
-    capacity: int
-    number: int
-
-
-class Summary(NamedTuple):
-    """A run entered with less room than `ends[i]`, for the least such i, opens `opened[i]` parts and leaves
-    `rooms[i]`. With more room than that, the whole run fits the open part."""
-
-    ends: np.ndarray
-    rooms: np.ndarray
-    opened: np.ndarray
-
-
-def fill_parts(sizes: DataFrame, block_records: int = BLOCK_RECORDS, fan_in: int = MAX_FAN_IN) -> DataFrame:
+def fill_parts(sizes: DataFrame, capacity: int, block_records: int = BLOCK_RECORDS) -> DataFrame:
     """Pack each file's records in order: (file_name, part_no, record_count, first_record_no, bytes), from part 1.
 
-    `sizes` has (file_name, capacity, record_no, record_count, size). A row is one record, or several that must
-    stay together. Numbers are not negative, and `capacity` is the same throughout a file. Pass a stored table.
+    `sizes` has (file_name, record_no, size), numbered from 0 without gaps. Pass a stored table.
     """
-    blocks = sizes.withColumn("run", whole_quotient(F.col("record_no"), block_records))
-    last_run = blocks.agg(F.max("run")).first()[0] or 0
-    entered = _with_entry(blocks, _per_run(blocks, _summarize_block, SUMMARY_SCHEMA), last_run, fan_in)
-    pieces = _per_run(entered, _fill_block, PIECE_SCHEMA)
+    records = sizes.withColumn("block", whole_quotient(F.col("record_no"), block_records))
+    blocks = materialize(_placed_blocks(records, capacity))
+    steps = materialize(_per_block(records, blocks, partial(_steps, capacity), STEP_SCHEMA))
+    entries = _looked_up(_limits_reached(steps), steps, F.struct("block", "opened"))
+    entered = blocks.join(entries.select("file_name", "limit", "found.*"), BLOCK, "left").fillna(0, ["opened"])
+    numbered = entered.withColumn("last_part", F.sum("opened").over(Window.partitionBy("file_name").orderBy("block")))
+    pieces = _per_block(records, numbered, partial(_pieces, capacity), PIECE_SCHEMA)
     return pieces.groupBy("file_name", "part_no").agg(
-        F.sum("record_count").alias("record_count"),
+        F.sum("records").alias("record_count"),
         F.min("first_record_no").alias("first_record_no"),
         F.sum("bytes").alias("bytes"),
     )
 
 
-def safe_fan_in(capacity: int) -> int:
-    """A `fan_in` for single records. A summary has up to one step per record of a part, so large parts need less."""
-    return max(2, min(MAX_FAN_IN, COMPOSED_BYTES // capacity))
-
-
-def _with_entry(members: DataFrame, summaries: DataFrame, last_run: int, fan_in: int) -> DataFrame:
-    """Give the members of each run the `room` and `part_no` of the part that is open when the run starts."""
-    if last_run == 0:
-        return members.withColumns({"room": F.lit(NO_ROOM), "part_no": F.lit(0)})
-    children = materialize(summaries).withColumnRenamed("run", "child")
-    children = children.withColumn("run", whole_quotient(F.col("child"), fan_in))
-    composed = _per_run(children, _compose_children, SUMMARY_SCHEMA)
-    entered = _with_entry(children, composed, last_run // fan_in, fan_in)
-    return members.join(_per_run(entered, _enter_children, ENTRY_SCHEMA), RUN)
-
-
-def _per_run(members: DataFrame, work: Callable[[Run, pd.DataFrame], list[tuple]], schema: str) -> DataFrame:
-    return members.groupBy(*RUN).applyInPandas(lambda key, rows: pd.DataFrame(work(Run(*key), rows)), schema)
+def _placed_blocks(records: DataFrame, capacity: int) -> DataFrame:
+    """The byte at which each block starts, the `low` one at which the record before it ends, and if it `is_last`."""
+    gap, in_order = (F.col("size") > capacity).cast("bigint"), Window.partitionBy("file_name").orderBy("block")
+    last_gap = F.max_by(gap, "record_no").alias("gap")
+    spans = records.groupBy(*BLOCK).agg(F.sum(F.col("size") + gap).alias("span"), last_gap)
+    start = F.sum("span").over(in_order) - F.col("span")
+    low = F.coalesce(start - F.lag("gap").over(in_order), F.lit(FIRST_LIMIT))
+    is_last = F.lead("block").over(in_order).isNull()
+    return spans.select(*BLOCK, start.alias("start"), low.alias("low"), is_last.alias("is_last"))
+
+
+def _limits_reached(steps: DataFrame) -> DataFrame:
+    """(file_name, limit) for each block in which a part opens: the limit that is in force when the block begins."""
+    is_step = F.col("low").isNotNull()
+    firsts = steps.where(F.col("low") == FIRST_LIMIT).select("file_name", F.col("low").alias("limit"))
+    state = steps.dropna(subset="limit").unionByName(firsts, allowMissingColumns=True)
+    latest = LatestPass(steps.sparkSession)
+
+    def doubled() -> DataFrame:
+        moved = _looked_up(state, state.where(is_step), F.col("limit")).withColumn("limit", F.col("found"))
+        # Neighbouring steps that lead to the same limit become one: the same number of bytes lies outside them so far.
+        alike = Window.partitionBy("file_name", "limit").orderBy("low").rowsBetween(Window.unboundedPreceding, 0)
+        runs = moved.withColumn("run", F.col("high") - F.sum(F.col("high") - F.col("low")).over(alike))
+        merged = runs.groupBy("file_name", "limit", "run").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+        columns = ["file_name", "limit", "low", "high"]
+        return merged.select(*columns).union(state.where(~is_step).select(*columns))
+
+    while not state.where(is_step).isEmpty():
+        state = latest.store(doubled)
+    return state.select("file_name", "limit")
+
+
+def _looked_up(limits: DataFrame, steps: DataFrame, value: Column) -> DataFrame:
+    """The rows whose `limit` lies from `low` up to `high` of a step, with that step's `value` as `found`."""
+    buckets = F.sequence(whole_quotient(F.col("low"), BUCKET_BYTES), whole_quotient(F.col("high") - 1, BUCKET_BYTES))
+    step = F.struct("low", value.alias("value")).alias("step")
+    marks = steps.select("file_name", F.explode(buckets).alias("bucket"), (F.col("high") - 1).alias("byte"), step)
+    probes = limits.withColumns({"bucket": whole_quotient(F.col("limit"), BUCKET_BYTES), "byte": F.col("limit")})
+    downwards = Window.partitionBy("file_name", "bucket").orderBy(F.desc("byte"), F.desc("step"))
+    above = F.last("step", ignorenulls=True).over(downwards.rowsBetween(Window.unboundedPreceding, 0))
+    met = probes.unionByName(marks, allowMissingColumns=True).withColumn("step", above)
+    return met.where(F.col("limit") >= F.col("step.low")).select(*limits.columns, F.col("step.value").alias("found"))
+
+
+def _per_block(records: DataFrame, blocks: DataFrame, work: Callable[[dict, pa.Table], dict], schema: str) -> DataFrame:
+    def run(rows: pa.Table, described: pa.Table) -> pa.Table:
+        [block] = described.to_pylist()
+        result = work(block, rows.sort_by("record_no"))
+        count = len(next(iter(result.values())))
+        return pa.table({key: pa.repeat(block[key], count) for key in BLOCK} | result)
+
+    # New names keep Spark from confusing the columns of two tables that have the same source.
+    return records.groupBy(*BLOCK).cogroup(blocks.toDF(*blocks.columns).groupBy(*BLOCK)).applyInArrow(run, schema)
+
+
+def _layout(capacity: int, block: dict, records: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each record ends, and if it opens a part: that part's limit, and the record that opens the next one.
+
+    A byte is left out after a record that is larger than a part, so that not even an empty record joins it.
+    """
+    sizes = records["size"].to_numpy().astype(np.int64)
+    gaps = sizes > capacity
+    ends = block["start"] + np.cumsum(sizes + gaps) - gaps
+    limits = np.maximum(ends - sizes + capacity, ends)
+    return ends, limits, np.searchsorted(ends, limits, side="right")
 
 
-def _summarize_block(run: Run, records: pd.DataFrame) -> list[tuple]:
+def _steps(capacity: int, block: dict, records: pa.Table) -> dict:
     """Follow the chain of parts from every record at once, doubling the jumps until all have reached their end."""
-    starts, ends, following = _layout(records.sort_values("record_no"), run.capacity)
+    ends, limits, following = _layout(capacity, block, records)
     own = np.arange(len(ends))
     last_opener = np.where(following < len(ends), following, own)
     later_parts = (last_opener != own).astype(np.int64)
     while later_parts[last_opener].any():
         later_parts, last_opener = later_parts + later_parts[last_opener], last_opener[last_opener]
-    rooms = np.maximum(run.capacity - (ends[-1] - starts[last_opener]), NO_ROOM)
-    return [(*run, *_shortened(Summary(ends, rooms, later_parts + 1), run.capacity))]
-
-
-def _compose_children(run: Run, children: pd.DataFrame) -> list[tuple]:
-    def compose(first: Summary, second: Summary) -> Summary:
-        rooms, opened = _pass_through(second, first.rooms)
-        both = Summary(
-            np.concatenate([first.ends, first.ends[-1] + second.ends]),
-            np.concatenate([rooms, second.rooms]),
-            np.concatenate([first.opened + opened, second.opened]),
-        )
-        return _shortened(both, run.capacity)
-
-    ordered = children.sort_values("child")
-    return [(*run, *reduce(compose, map(Summary, ordered["ends"], ordered["rooms"], ordered["opened"])))]
-
-
-def _enter_children(run: Run, children: pd.DataFrame) -> list[tuple]:
-    """Walk through a run's children from its own entry, noting the entry of each."""
-    room, part_no = children["room"].iat[0], children["part_no"].iat[0]
-    entries = []
-    for child in children.sort_values("child").itertuples():
-        entries.append((run.file_name, run.capacity, child.child, int(room), int(part_no)))
-        room, opened = _pass_through(Summary(child.ends, child.rooms, child.opened), room)
-        part_no += opened
-    return entries
-
-
-def _fill_block(run: Run, records: pd.DataFrame) -> list[tuple]:
+    lows = np.append(block["low"], ends[:-1])
+    # A limit from an earlier block reaches one part into this one at most.
+    usable = np.flatnonzero((lows < ends) & (lows <= block["start"] + capacity))
+    outcomes = np.stack([limits[last_opener], later_parts + 1])[:, usable]
+    differs = np.diff(outcomes, prepend=-1, append=-1).any(axis=0)
+    opens, closes = differs[:-1], differs[1:]
+    limit, opened = outcomes[:, opens]
+    limit = pa.nulls(len(limit), pa.int64()) if block["is_last"] else limit
+    return {"low": lows[usable[opens]], "high": ends[usable[closes]], "limit": limit, "opened": opened}
+
+
+def _pieces(capacity: int, block: dict, records: pa.Table) -> dict:
     """The share of each part that lies in this block."""
-    records = records.sort_values("record_no")
-    starts, ends, following = _layout(records, run.capacity)
-    numbers, counts = records["record_no"].to_numpy(), records["record_count"].to_numpy()
-    part_no = int(records["part_no"].iat[0])
-    first, stop = 0, np.searchsorted(ends, records["room"].iat[0], side="right")
-    pieces = []
-    while True:
-        if stop > first:
-            count, size = counts[first:stop].sum(), ends[stop - 1] - starts[first]
-            pieces.append((run.file_name, part_no, count, numbers[first], size))
-        if stop == len(ends):
-            return pieces
-        first, stop, part_no = stop, following[stop], part_no + 1
-
-
-def _layout(records: pd.DataFrame, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each record starts and ends, and which record opens the next part if this one opens a part."""
-    sizes = records["size"].to_numpy(np.int64)
-    ends = sizes.cumsum()
-    starts = ends - sizes
-    following = np.maximum(np.searchsorted(ends, starts + capacity, side="right"), np.arange(1, len(ends) + 1))
-    return starts, ends, following
-
-
-def _pass_through(summary: Summary, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The room after a run, and the parts that it opens, given the room before it."""
-    fits = room >= summary.ends[-1]
-    step = np.searchsorted(summary.ends[:-1], room, side="right")
-    return np.where(fits, room - summary.ends[-1], summary.rooms[step]), np.where(fits, 0, summary.opened[step])
-
-
-def _shortened(summary: Summary, capacity: int) -> Summary:
-    """Drop the steps that need more room than a part has, and merge neighbours with the same outcome."""
-    reachable = np.searchsorted(summary.ends, capacity, side="right") + 1
-    ends, rooms, opened = (values[:reachable] for values in summary)
-    keep = np.append((rooms[:-1] != rooms[1:]) | (opened[:-1] != opened[1:]), True)
-    return Summary(ends[keep], rooms[keep], opened[keep])
+    ends, _, following = _layout(capacity, block, records)
+    cuts = [0, len(ends) if block["limit"] is None else np.searchsorted(ends, block["limit"], side="right")]
+    while cuts[-1] < len(ends):
+        cuts.append(following[cuts[-1]])
+    filled = np.flatnonzero(np.diff(cuts))
+    firsts = np.array(cuts)[filled]
+    return {
+        "part_no": block["last_part"] - block["opened"] + filled,
+        "records": np.diff(cuts)[filled],
+        "first_record_no": records["record_no"].to_numpy()[firsts],
+        "bytes": np.add.reduceat(records["size"].to_numpy().astype(np.int64), firsts),
+    }

@@ -6,8 +6,8 @@ from urllib.parse import unquote
 
 import pytest
 
-from searchlake.ingest import exports, queries
-from searchlake.sources.tables import SCHEMAS
+from searchlake.ingest import exports, queries, quoted_scan
+from searchlake.sources.tables import SCHEMAS, read_table
 from tests import brute_force
 from tests.hostile import export_lines
 from tests.support import assert_same_rows, data_folder, physical_plan, rows_of, table_rows, write_files, write_tables
@@ -73,10 +73,27 @@ def test_csv_quoted_scan(spark, tables):
 
 
 def test_the_text_of_a_table_is_shuffled_once(spark):
-    records = queries.csv_quoted_scan(spark, data_folder("sf0.1"))
-    records.collect()
-    final_plan = physical_plan(records).split("== Initial Plan ==")[0]
-    assert final_plan.count("partial_collect_list(struct(line_no") == 2, "one for blocks, one for delimiter samples"
+    lines = read_table(spark, data_folder("sf0.1"), "export_lines")
+    assert physical_plan(exports.blocks_of_lines(lines)).count("Exchange") == 1
+    plan = physical_plan(exports.records_of_lines(lines))
+    assert plan.count("Exchange hashpartitioning") == 1, "only for the records that cross a block's edge"
+
+
+@pytest.mark.parametrize("line_no", ["id", "id * 10000", "IF(id = 0, -9000000000000000000, id)"])
+def test_blocks_are_bounded_by_bytes_however_lines_are_numbered(spark, line_no):
+    lines = spark.range(5000).selectExpr("'a' file_name", f"{line_no} line_no", "binary(lpad(id, 99, '0')) raw_bytes")
+    blocks = [text for _, _, text in sorted(rows_of(exports.blocks_of_lines(lines, block_bytes=50_000)))]
+    assert 10 <= len(blocks) <= 18 and max(map(len, blocks)) <= 50_000
+    assert "".join(blocks) == "".join(f"{number:099d}\n" for number in range(5000))
+
+
+def test_a_record_too_long_for_a_row_is_refused_and_not_cut(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(quoted_scan, "MAX_RECORD_BYTES", 200)
+    sound = write_files(tmp_path / "sound", {"a.csv": "h\n" + '"two\nlines"\n' * 100})
+    assert exports.records_of_files(spark, sound, block_bytes=1).count() == 101
+    unclosed = write_files(tmp_path / "unclosed", {"a.csv": 'h\n1\n"open\n' + "line\n" * 100})
+    with pytest.raises(Exception, match="record 2 of a.csv is longer than 200 bytes"):
+        exports.records_of_files(spark, unclosed, block_bytes=20)
 
 
 def test_the_text_of_files_is_never_joined(spark, tmp_path):

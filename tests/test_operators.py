@@ -5,12 +5,13 @@ from itertools import accumulate, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from searchlake.operators import packing
 from searchlake.operators.components import connected_components
 from searchlake.operators.frequent import frequent_values
 from searchlake.operators.joins import join_with_null_keys, lookup_join
 from searchlake.operators.ordered import first_rows, number_rows, running_totals, top_per_group
-from searchlake.operators.packing import fill_parts
 from searchlake.operators.typos import typo_links
+from searchlake.workspace import small_table
 from tests import brute_force
 from tests.support import HOSTILE_SETTINGS, assert_same_rows, physical_plan, rows_of, settings
 
@@ -89,8 +90,9 @@ def test_top_per_group_trims_groups_before_the_shuffle(skewed):
     assert "WindowGroupLimit" in before_shuffle
 
 
-@pytest.mark.parametrize(("capacity", "block_records", "fan_in"), [(20, 1000, 4), (20, 7, 3), (400, 5, 4), (1, 16, 64)])
-def test_fill_parts_equals_filling_one_record_at_a_time(spark, capacity, block_records, fan_in):
+@pytest.mark.parametrize(("capacity", "block_records"), [(20, 1000), (20, 7), (400, 5), (1, 16), (450, 1)])
+def test_fill_parts_equals_filling_one_record_at_a_time(spark, capacity, block_records, monkeypatch):
+    monkeypatch.setattr(packing, "BUCKET_BYTES", 300)
     rng = random.Random(capacity)
     files = {
         f"file {n}": rng.choices([0, 0, 1, 2, 3, 5, 8, 10, 20, 21, 450], k=length)
@@ -104,10 +106,9 @@ def test_fill_parts_equals_filling_one_record_at_a_time(spark, capacity, block_r
     expected = [
         (*part, len(numbers), numbers[0], sum(files[part[0]][n] for n in numbers)) for part, numbers in parts.items()
     ]
-    rows = [(name, capacity, 1, *record) for name, sizes in files.items() for record in enumerate(sizes)]
-    schema = "file_name string, capacity int, record_count int, record_no bigint, size int"
-    sizes = spark.createDataFrame(rng.sample(rows, len(rows)), schema)
-    assert_same_rows(fill_parts(sizes, block_records, fan_in), expected)
+    rows = [(name, *record) for name, sizes in files.items() for record in enumerate(sizes)]
+    sizes = small_table(spark, rng.sample(rows, len(rows)), "file_name string, record_no bigint, size int")
+    assert_same_rows(packing.fill_parts(sizes, capacity, block_records), expected)
 
 
 def test_typo_links_reach_the_lowest_neighbour_of_each_text(spark):
