@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from searchlake.functions.cleaning import DEFAULT_ENCODING
 from searchlake.functions.csv_text import record_fields
+from searchlake.ingest.encodings import guess_file_encodings, records_in_own_encoding
 from searchlake.ingest.exports import part_lines, records_of_files
 from searchlake.sources.parts import DEFAULT_PART_BYTES, checked_part_size, line_size, read_numbered_lines, write_parts
 from searchlake.sources.storage import existing, qualify, refuse_overlap
@@ -12,21 +13,35 @@ from searchlake.workspace import materialize, scratch_scope
 
 
 def prepare_exports(
-    spark: SparkSession, path: str, output: str, part_bytes: int = DEFAULT_PART_BYTES, encoding: str = DEFAULT_ENCODING
+    spark: SparkSession,
+    path: str,
+    output: str,
+    part_bytes: int = DEFAULT_PART_BYTES,
+    encoding: str | None = DEFAULT_ENCODING,
 ) -> DataFrame:
     """Write a folder `<output>/parts/<name>` for the file at `path`, or each file in it, and return the manifest.
 
     NUL bytes go, invalid bytes become U+FFFD and line breaks inside data fields become spaces, so that every
     record is one line of UTF-8. Parts keep their source's delimiter and header. Earlier output is replaced.
+    An `encoding` of None is guessed for each file, and `read_guessed_encodings` then lists the guesses.
     """
     checked_part_size(part_bytes)
     source, output = existing(spark, path), qualify(spark, output)
     refuse_overlap(output, source)
     with scratch_scope():
-        lines = part_lines(records_of_files(spark, source, encoding))
+        if encoding is None:
+            guess_file_encodings(spark, source).write.parquet(f"{output}/encodings", mode="overwrite")
+            lines = part_lines(records_in_own_encoding(read_guessed_encodings(spark, output), source))
+        else:
+            lines = part_lines(records_of_files(spark, source, encoding))
         return write_parts(materialize(lines.withColumn("size", line_size(F.col("line_text")))), output, part_bytes)
 
 
+def read_guessed_encodings(spark: SparkSession, output: str) -> DataFrame:
+    """(file_name, size, encoding) from the last run into `output` that guessed encodings."""
+    return spark.read.parquet(f"{output}/encodings")
+
+
 def read_prepared_records(spark: SparkSession, output: str) -> DataFrame:
     """(file_name, record_no, part_no, fields, record_bytes) for the data records in the parts under `output`."""
     return read_numbered_lines(spark, output).select(

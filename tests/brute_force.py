@@ -19,6 +19,26 @@ def repaired(raw: bytes) -> str:
     return bytes(byte for byte in raw if byte).decode("utf-8", "replace")
 
 
+def encoding_of(raw: bytes) -> str:
+    for name in ("UTF-8", "UTF-16BE", "UTF-16LE"):
+        if raw.startswith("\ufeff".encode(name)):
+            return name
+    zeros = Counter((first == 0, second == 0) for first, second in zip(raw[::2], raw[1::2]))
+    for name, side in (("UTF-16BE", (True, False)), ("UTF-16LE", (False, True))):
+        if 2 * zeros[side] > zeros.total():
+            return name
+    valid = raw.replace(b"\0", b"").decode("utf-8", "ignore")
+    return "ISO-8859-1" if len(repaired(raw)) - len(valid) > sum(char > "\x7f" for char in valid) else "UTF-8"
+
+
+def recoded(raw: bytes) -> bytes:
+    """A file in its own encoding as UTF-8."""
+    encoding = encoding_of(raw)
+    whole_units = raw[: len(raw) // 2 * 2] if "16" in encoding else raw
+    text = repaired(raw) if encoding == "UTF-8" else whole_units.decode(encoding, "replace")
+    return text.replace("\0", "").removeprefix("\ufeff").encode()
+
+
 def delimiter_of(raw: bytes) -> tuple[str, int]:
     lines = ["".join(line.split('"')[::2]) for line in repaired(raw)[:2048].split("\n") if line]
     competing = [candidate for candidate in ",\t;|: " if lines and candidate in lines[0]]
@@ -87,6 +107,42 @@ def judged_record(line: str, delimiter: str) -> tuple[tuple | None, str | None,
     return tuple(values), None, None
 
 
+def header_names(header: str, delimiter: str) -> list[str]:
+    return [(name or "").replace("\ufeff", "").lower() for name in line_values(header, delimiter) or []]
+
+
+def converted(text: str | None, kind: str) -> object:
+    """The value of a field in a column of this type. Raises ValueError if it has none."""
+    if text is None or kind == "string":
+        return text
+    if kind == "boolean":
+        return bool(["false", "true"].index(text.strip(" ").lower()))
+    if re.fullmatch(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,3})? *", text):
+        if kind == "double" and abs(float(text)) != float("inf"):
+            return float(text)
+        if kind == "bigint" and -(2**63) <= (number := int(Decimal(text).to_integral_value(ROUND_HALF_UP))) < 2**63:
+            return number
+    raise ValueError(text)
+
+
+def judged_by_name(lines: list[str], delimiter: str, columns: list[tuple[str, str]]) -> list[tuple]:
+    """(reason, row) for each line after the header, given the (name, type) of each column."""
+    header, judged = header_names(lines[0], delimiter), []
+    for line in lines[1:]:
+        values = line_values(line, delimiter)
+        if not set(header) & {name for name, _ in columns}:
+            judged.append(("header", None))
+        elif values is None or len(values) != len(header):
+            judged.append(("quote" if values is None else "field_count", None))
+        else:
+            under = {name: iter([value for own, value in zip(header, values) if own == name]) for name, _ in columns}
+            try:
+                judged.append((None, tuple(converted(next(under[name], None), kind) for name, kind in columns)))
+            except ValueError:
+                judged.append(("cast", None))
+    return judged
+
+
 def judged_exports(export_lines: list[tuple]) -> list[tuple]:
     """(file_name, record_no, row, reason, column_name) for each data record, once prepared."""
     judged = []

@@ -4,9 +4,12 @@ import random
 
 import pytest
 
+from searchlake.ingest.encodings import guess_file_encodings, records_in_own_encoding
+from searchlake.ingest.exports import part_lines
 from searchlake.plans.load import load_csv
-from searchlake.plans.prepare import prepare_exports, read_prepared_records
+from searchlake.plans.prepare import prepare_exports, read_guessed_encodings, read_prepared_records
 from searchlake.sources import parts
+from searchlake.workspace import materialize
 from tests import brute_force
 from tests.hostile import export_lines
 from tests.support import HOSTILE_SETTINGS, assert_same_rows, fail_once, rows_of, settings, snapshot, write_files
@@ -65,7 +68,7 @@ def test_a_rerun_after_a_stop_replaces_all_earlier_output(spark, tmp_path, monke
     output = str(tmp_path / "out")
     prepare_exports(spark, write_files(tmp_path / "old", {"a.csv": "h\n1\n2\n3\n", "b.csv": "h\n4\n"}), output, 4)
     source = write_files(tmp_path / "new", {"a.csv": b'h;i\n"\xf1\n";2\n'}) + "/a.csv"
-    fail_once(monkeypatch, parts, "_written_suffix")
+    fail_once(monkeypatch, parts, "write_note")
     with pytest.raises(InterruptedError):
         prepare_exports(spark, source, output)
     with pytest.raises(FileNotFoundError, match="no complete set"):
@@ -97,3 +100,36 @@ def test_bad_arguments_are_refused_before_anything_is_written(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         prepare_exports(spark, f"{source}/missing.csv", output)
     assert list(snapshot(tmp_path)) == ["in/a.csv"]
+
+
+def test_each_export_keeps_its_letters_in_its_own_encoding(spark, tmp_path):
+    # The last three characters hold the byte 0x0A in UTF-16.
+    latin, wide = 'año;país\n"é\nü";ß\n', "Ċ;ਅ😊\n"
+    files = {
+        "marked-8": (("\ufeff" + latin).encode() + b"\xff;\xfe\xfd\xfc\xfb\xfa\xf9\n", "UTF-8"),
+        "marked-be": (("\ufeff" + latin + wide).encode("utf-16-be"), "UTF-16BE"),
+        "bare-le": ((latin + wide).encode("utf-16-le") + b"\n", "UTF-16LE"),
+        "legacy": (latin.encode("latin-1"), "ISO-8859-1"),
+    }
+    source, output = write_files(tmp_path / "in", {name: raw for name, (raw, _) in files.items()}), tmp_path / "out"
+    prepare_exports(spark, source, str(output), encoding=None)
+    assert_same_rows(read_guessed_encodings(spark, str(output)).drop("size"), [(n, files[n][1]) for n in files])
+    rest = {"marked-8": "\ufffd;" + "\ufffd" * 6 + "\n", "marked-be": wide, "bare-le": wide, "legacy": ""}
+    expected = {f"{name}/part-00001.csv": f"año;país\né ü;ß\n{end}".encode() for name, end in rest.items()}
+    assert snapshot(output / "parts", "part-*") == expected
+
+
+@pytest.mark.parametrize("block_bytes", [37, 100_000])
+def test_guessed_encodings_and_records_do_not_depend_on_the_block_size(spark, tmp_path, block_bytes):
+    rng, files = random.Random(block_bytes), {}
+    for name, raw in brute_force.files_of(export_lines(rng, files=60)).items():
+        text = rng.choice(["", "\ufeff", "\0\ufeff"]) + raw.decode("utf-8", "surrogateescape") + "\ud83d😊\u0a0a"
+        recoded = [text.encode(encoding, "surrogatepass") for encoding in ("utf-16-le", "utf-16-be")]
+        files[name] = rng.choice([raw, text.encode("latin-1", "replace"), *recoded]) + b"\n"
+    source = write_files(tmp_path, files)
+    encodings = materialize(guess_file_encodings(spark, source, block_bytes))
+    assert_same_rows(encodings.drop("size"), [(name, brute_force.encoding_of(raw)) for name, raw in files.items()])
+    assert encodings.select("encoding").distinct().count() == 4
+    lines = {name: brute_force.prepared_lines(brute_force.recoded(raw)) for name, raw in files.items()}
+    expected = [(name, *line) for name in files for line in enumerate(lines[name])]
+    assert_same_rows(part_lines(records_in_own_encoding(encodings, source, block_bytes)).drop("delimiter"), expected)
