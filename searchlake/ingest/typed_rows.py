@@ -1,4 +1,4 @@
-"""Binding CSV lines to a schema by position, with a verdict on every line."""
+"""Binding CSV lines to a schema by position or by name, with a verdict on every line."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,24 +13,30 @@ def as_schema(schema: T.StructType | str) -> T.StructType:
     return (T.DataType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
 
 
-def judge_lines(lines: DataFrame, schema: T.StructType | str, delimiter: Column | str = ",") -> DataFrame:
+def judge_lines(
+    lines: DataFrame, schema: T.StructType | str, delimiter: Column | str = ",", by_name: bool = False
+) -> DataFrame:
     """Add to each `line_text` its typed `row`, and the `reason` why that must not be loaded, if there is one.
 
-    The reason is the first that applies of `encoding` (not UTF-8), `quote` (broken quoting), `field_count` and
-    `cast`. For `cast`, `column_name` is the first column whose value doesn't convert.
+    Fields bind by position, or `by_name` as the line's `layout` says; see `with_layout`. The reason is the first that
+    applies of `header` (no layout), `encoding` (not UTF-8), `quote` (broken quoting), `field_count` and `cast`. For
+    `cast`, `column_name` is the first column whose value doesn't convert.
     """
     schema = as_schema(schema)
     line, fields = F.col("line_text"), F.col("_fields")
+    width = F.col("layout.width") if by_name else F.lit(len(schema))
     values, failures = {}, [F.lit(None).cast("string")]
     for index, column in enumerate(schema):
-        text, value = field_value(F.get(fields, index)), f"_value_{index}"
+        place = F.get("layout.places", index) if by_name else index
+        text, value = field_value(F.get(fields, place)), f"_value_{index}"
         values[value] = convert(text, column.dataType)
         if not isinstance(column.dataType, T.StringType):
             failures.append(F.when(F.col(value).isNull() & text.isNotNull(), column.name))
     misshapen = (
-        F.when(~F.is_valid_utf8(line), "encoding")
+        F.when(width.isNull(), "header")
+        .when(~F.is_valid_utf8(line), "encoding")
         .when(fields.isNull(), "quote")
-        .when(F.size(fields) != len(schema), "field_count")
+        .when(F.size(fields) != width, "field_count")
     )
     failed_column = F.when(F.col("reason").isNull(), F.coalesce(*failures))
     row = F.struct(*[F.col(value).alias(column.name) for value, column in zip(values, schema)])

@@ -13,7 +13,7 @@ from searchlake.ingest.exports import delimiters_of_files
 from searchlake.ingest.inference import SAMPLE_ROWS, table_schema, type_profile
 from searchlake.ingest.typed_rows import as_schema, judge_lines
 from searchlake.sources import catalog
-from searchlake.sources.landing import land, read_data_lines, read_landed
+from searchlake.sources.landing import land, land_with_origin, landing_area, read_data_lines
 from searchlake.sources.line_files import csv_files, read_first_lines
 from searchlake.sources.storage import (
     base_name,
@@ -31,14 +31,19 @@ SCHEMA_NOTE = "_schema.json"
 # Working columns, named so that no CSV header is likely to have them.
 OUTCOME = "searchlake_outcome"
 REJECTED = "searchlake_rejected"
+ORIGIN = "searchlake_origin"
 
 
 class Load(NamedTuple):
-    """A finished load: the table's full name, its rows, and the rows of its quarantine table."""
+    """A finished load: the table's full name, its rows, and the rows of its quarantine table.
+
+    After a load by name, `traced_rows` are the rows with one more column, ORIGIN.
+    """
 
     table: str
     rows: DataFrame
     rejects: DataFrame
+    traced_rows: DataFrame | None = None
 
 
 def load_csv(
@@ -58,20 +63,25 @@ def load_csv(
     `delimiter` of None is detected from the first file. With a `landing_root`, the files are first landed there,
     compressed, and loaded from the copy.
     """
-    source, database = existing(spark, path), catalog.checked_name(database)
-    table = catalog.checked_name(table or catalog.dataset_name(source))
-    delimiter = delimiter or delimiters_of_files(spark, _first_file(source)).first()["delimiter"]
+    source = existing(spark, path)
+    delimiter = delimiter or _first_delimiter(spark, source)
     schema = infer_schema(spark, source, delimiter=delimiter) if schema is None else as_schema(schema)
     if not schema:
         raise ValueError(f"{path} has no readable header")
+    database, table = load_target(spark, source, database, table)
+    lines = read_data_lines(spark, source)
+    if landing_root is not None:
+        lines = land_with_origin(lines, landing_area(spark, source, landing_root, table))
+    return load_lines(lines, f"{database}.{table}", schema, delimiter)
+
+
+def load_target(spark: SparkSession, source: str, database: str, table: str | None) -> tuple[str, str]:
+    """The checked names of the database, which is created if need be, and of the table to load `source` into."""
+    database, table = catalog.checked_name(database), catalog.checked_name(table or catalog.dataset_name(source))
     catalog.ensure_database(spark, database)
     for replaced in (table, table + REJECTS_SUFFIX):
         refuse_overlap(catalog.table_folder(spark, f"{database}.{replaced}"), source)
-    if landing_root is None:
-        lines = read_data_lines(spark, source)
-    else:
-        lines = read_landed(spark, land(spark, source, landing_root, table))
-    return load_lines(lines, f"{database}.{table}", schema, delimiter)
+    return database, table
 
 
 def infer_schema(
@@ -95,30 +105,40 @@ def infer_schema(
     return table_schema(type_profile(header, rows, delimiter), overrides)
 
 
-def load_lines(lines: DataFrame, table: str, schema: T.StructType | str, delimiter: Column | str = ",") -> Load:
-    """Replace `table` with the lines that fit `schema`, and `<table>_rejects` with the others.
+def load_lines(
+    lines: DataFrame, table: str, schema: T.StructType | str, delimiter: Column | str = ",", by_name: bool = False
+) -> Load:
+    """Replace `table` with the lines that fit `schema`, and `<table>_rejects` with the others; see `judge_lines`.
 
     `lines` has `line_text`; its other columns say where a line came from and are kept for rejected lines. The
     text is read and parsed once: one write sorts the lines into two folders, and the table is laid over one of them.
+    A schema without columns leaves only the quarantine table.
     """
     spark, schema = lines.sparkSession, as_schema(schema)
     folder = catalog.table_folder(spark, table)
     refuse_overlap(folder, *catalog.input_files(lines))
     is_rejected = F.col("reason").isNotNull()
-    origin = [column for column in lines.columns if column != "line_text"]
-    outcomes = judge_lines(lines, schema, delimiter).select(
+    origin = lines.drop("line_text", "layout").columns
+    outcomes = judge_lines(lines, schema, delimiter, by_name).select(
         "row.*",
+        *([F.struct(*origin).alias(ORIGIN)] if by_name else []),
         F.when(is_rejected, F.struct(*origin, "reason", "column_name", "line_text")).alias(REJECTED),
         F.when(is_rejected, "rejected").otherwise("loaded").alias(OUTCOME),
     )
     catalog.drop_table(spark, table)
     outcomes.write.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite", partitionBy=OUTCOME)
 
-    make_folder(f"{folder}/{OUTCOME}=rejected")
-    rejected = spark.read.schema(outcomes.select(REJECTED).schema).parquet(f"{folder}/{OUTCOME}=rejected")
-    rejects = catalog.replace_table(rejected.select(f"{REJECTED}.*"), table + REJECTS_SUFFIX)
+    def written(outcome: str, columns: DataFrame) -> DataFrame:
+        make_folder(f"{folder}/{OUTCOME}={outcome}")
+        return spark.read.schema(columns.schema).parquet(f"{folder}/{OUTCOME}={outcome}")
+
+    rejected = written("rejected", outcomes.select(REJECTED)).select(f"{REJECTED}.*")
+    rejects = catalog.replace_table(rejected, table + REJECTS_SUFFIX)
+    traced_rows = written("loaded", outcomes.drop(REJECTED, OUTCOME)) if by_name else None
+    if not schema:
+        return Load(table, spark.range(0).select(), rejects, traced_rows)
     write_note(f"{folder}/{SCHEMA_NOTE}", schema.jsonValue())
-    return Load(table, loaded_table(spark, table), rejects)
+    return Load(table, loaded_table(spark, table), rejects, traced_rows)
 
 
 def loaded_table(spark: SparkSession, table: str) -> DataFrame:
@@ -152,22 +172,31 @@ def land_datasets(spark: SparkSession, root: str, landing_root: str) -> dict[str
     return dict(zip(map(base_name, datasets.values()), run_side_by_side(spark, jobs)))
 
 
-def load_datasets(spark: SparkSession, root: str, database: str, landing_root: str | None = None) -> dict[str, Load]:
+def load_datasets(
+    spark: SparkSession, root: str, database: str, landing_root: str | None = None, delimiter: str | None = ","
+) -> dict[str, Load]:
     """Load every dataset folder in `root` with an inferred schema. Returns the loads by folder name.
 
-    A folder whose first header is unreadable has no columns, and is left out.
+    A `delimiter` of None is detected for each dataset. A folder whose first header is unreadable has no columns, and
+    is left out.
     """
     datasets = find_datasets(spark, root)
     catalog.ensure_database(spark, database)
 
     def load(name: str, folder: str) -> Load | None:
-        schema = infer_schema(spark, folder)
-        return load_csv(spark, folder, database, schema, table=name, landing_root=landing_root) if schema else None
+        own = delimiter or _first_delimiter(spark, folder)
+        if schema := infer_schema(spark, folder, delimiter=own):
+            return load_csv(spark, folder, database, schema, table=name, delimiter=own, landing_root=landing_root)
+        return None
 
     loads = run_side_by_side(spark, [partial(load, name, folder) for name, folder in datasets.items()])
     return {base_name(folder): load for folder, load in zip(datasets.values(), loads) if load is not None}
 
 
+def _first_delimiter(spark: SparkSession, source: str) -> str:
+    return delimiters_of_files(spark, _first_file(source)).first()["delimiter"]
+
+
 def _first_file(source: str) -> str:
     files = [file for file in csv_files(source) if file.size > 0]
     if not files:

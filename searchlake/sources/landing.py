@@ -1,16 +1,23 @@
 """Landing areas: compressed copies of a dataset's CSV lines, ready for loading."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlake.functions.cleaning import BYTE_ORDER_MARK
-from searchlake.operators.ordered import ROW_INDEX_BITS
+from searchlake.operators.ordered import ROW_INDEX_BITS, running_totals
 from searchlake.sources.catalog import dataset_name
-from searchlake.sources.line_files import read_lines
+from searchlake.sources.line_files import BLOCK_BYTES, fetch_blocks, read_blocks, read_lines
 from searchlake.sources.storage import existing, qualify, refuse_overlap
+from searchlake.workspace import materialize
+
+# One task sums the line counts for this many bytes of a file.
+SUMMED_BYTES = 1 << 36
 
 
 def read_data_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -24,15 +31,43 @@ def as_data_lines(raw_lines: DataFrame) -> DataFrame:
     return data.select("file_name", "byte_offset", F.col("raw_bytes").cast("string").alias("line_text"))
 
 
+def read_numbered_data_lines(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """As `read_data_lines`, with each line's number in its file, `file_line`, in place of the offset.
+
+    A first reading counts the lines of each block, so that numbering them shuffles no text.
+    """
+    size, text = F.octet_length("raw_bytes"), F.col("raw_bytes").cast("string")
+    sizes = {"byte_count": size, "line_count": size - F.octet_length(F.replace(text, F.lit("\n")))}
+    blocks = materialize(read_blocks(spark, path, block_bytes, csv_only=True).withColumns(sizes).drop("raw_bytes"))
+    numbered = running_totals(blocks, ["file_name"], "byte_offset", {"last_line": F.col("line_count")}, SUMMED_BYTES)
+    lines = fetch_blocks(numbered, path).mapInArrow(_numbered_lines, "file_name string, file_line bigint, line binary")
+    return lines.where(F.col("file_line") > 1).withColumn("line_text", F.col("line").cast("string")).drop("line")
+
+
+def landing_area(spark: SparkSession, source: str, landing_root: str, name: str | None = None) -> str:
+    """The address of a dataset's area under `landing_root`. One that overlaps the `source` is refused."""
+    area = f"{qualify(spark, landing_root)}/{name or dataset_name(source)}"
+    refuse_overlap(area, source)
+    return area
+
+
+def land_with_origin(lines: DataFrame, area: str) -> DataFrame:
+    """Replace `area` with the lines and the columns that say where each came from, and read them back.
+
+    The files are gzip-compressed Parquet, in which the origin takes little space.
+    """
+    lines.write.parquet(area, mode="overwrite", compression="gzip")
+    return lines.sparkSession.read.schema(lines.schema).parquet(area)
+
+
 def land(spark: SparkSession, path: str, landing_root: str, name: str | None = None) -> str:
     """Replace the dataset's area under `landing_root` with gzip files of its data lines, and return its address.
 
-    Lines are landed unchanged and without headers. Each task writes its own file, so a huge source becomes many
-    files that load in parallel, although gzip itself cannot be split.
+    Lines are landed unchanged and without headers, as plain text that any loader can take. Each task writes its own
+    file, so a huge source becomes many files that load in parallel, although gzip itself cannot be split.
     """
     source = existing(spark, path)
-    area = f"{qualify(spark, landing_root)}/{name or dataset_name(source)}"
-    refuse_overlap(area, source)
+    area = landing_area(spark, source, landing_root, name)
     line = F.col("line_text")
     # Readers drop a byte-order mark at the start of a file, so a first line that has its own gets a second one.
     at_risk = (F.monotonically_increasing_id() % (1 << ROW_INDEX_BITS) == 0) & line.startswith(BYTE_ORDER_MARK)
@@ -43,10 +78,8 @@ def land(spark: SparkSession, path: str, landing_root: str, name: str | None = N
 
 
 def read_landed(spark: SparkSession, area: str) -> DataFrame:
-    """The lines of a landing area, with the columns of `read_data_lines`. They name the landed file and no offset."""
-    return spark.read.text(area, lineSep="\n").select(
-        F.col("_metadata.file_name"), F.lit(None).cast("bigint").alias("byte_offset"), F.col("value").alias("line_text")
-    )
+    """The `line_text` of every line in an area that `land` has written."""
+    return spark.read.text(area, lineSep="\n").toDF("line_text")
 
 
 def read_landing_areas(spark: SparkSession, areas: Mapping[str, str]) -> DataFrame:
@@ -55,3 +88,12 @@ def read_landing_areas(spark: SparkSession, areas: Mapping[str, str]) -> DataFra
         read_landed(spark, area).select(F.lit(name).alias("dataset"), "line_text") for name, area in areas.items()
     ]
     return reduce(DataFrame.union, landed) if landed else spark.createDataFrame([], "dataset string, line_text string")
+
+
+def _numbered_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spark's own `split` would replace the bytes that are not UTF-8."""
+    for block in (block for batch in batches for block in batch.to_pylist()):
+        lines = pc.split_pattern(pa.array([block["raw_bytes"][:-1]]), b"\n").flatten()
+        numbers = np.arange(block["last_line"] - len(lines), block["last_line"]) + 1
+        names = pa.repeat(block["file_name"], len(lines))
+        yield pa.record_batch({"file_name": names, "file_line": numbers, "line": lines})

@@ -38,14 +38,14 @@ def read_lines(spark: SparkSession, path: str, csv_only: bool = False, recursive
     return _load(spark, spark.read, path, csv_only=csv_only, recursive=recursive)
 
 
-def read_first_lines(spark: SparkSession, path: str, count: int) -> DataFrame:
+def read_first_lines(spark: SparkSession, path: str, count: int, csv_only: bool = False) -> DataFrame:
     """As `read_lines`, but only the first `count` lines of each file are fetched."""
-    return _load(spark, spark.read, path, first_lines=count)
+    return _load(spark, spark.read, path, first_lines=count, csv_only=csv_only)
 
 
-def read_blocks(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def read_blocks(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES, csv_only: bool = False) -> DataFrame:
     """As `read_lines`, but a row is about `block_bytes` of whole lines, each with its LF."""
-    return _load(spark, spark.read, path, block_bytes=block_bytes)
+    return _load(spark, spark.read, path, block_bytes=block_bytes, csv_only=csv_only)
 
 
 def fetch_blocks(wanted: DataFrame, path: str) -> DataFrame:

@@ -3,8 +3,10 @@
 import pytest
 
 from searchlake.plans.load import infer_schema, load_csv, load_datasets
+from searchlake.plans.load_by_name import line_outcomes, load_datasets_by_name
 from searchlake.quality.profiles import measure_tables
 from searchlake.sources import catalog
+from searchlake.sources.landing import read_numbered_data_lines
 from tests.support import assert_same_rows, fail_once, rows_of, write_files
 
 SCHEMA = "id bigint, reason string, n bigint"
@@ -40,8 +42,10 @@ def test_every_line_is_loaded_or_set_aside(spark, tmp_path, database, landed):
     assert load.rows.count() == len(LOADED)
 
 
-def test_rejects_point_at_their_place_in_the_file(spark, tmp_path, database):
-    load = load_csv(spark, write_files(tmp_path, {"orders.csv": CONTENT}) + "/orders.csv", database, SCHEMA)
+@pytest.mark.parametrize("landed", [False, True])
+def test_rejects_point_at_their_place_in_the_file(spark, tmp_path, database, landed):
+    file = write_files(tmp_path, {"orders.csv": CONTENT}) + "/orders.csv"
+    load = load_csv(spark, file, database, SCHEMA, landing_root=str(tmp_path / "landing") if landed else None)
     for file_name, offset, line in rows_of(load.rejects.selectExpr("file_name", "byte_offset", "binary(line_text)")):
         assert (file_name, CONTENT[offset:].split(b"\n")[0]) == ("orders.csv", line)
 
@@ -114,3 +118,43 @@ def test_bad_arguments_are_refused(spark, tmp_path, database):
     with pytest.raises(FileNotFoundError):
         load_csv(spark, f"{folder}/missing.csv", database)
     assert not spark.catalog.databaseExists(database)
+
+
+def test_each_dataset_may_have_its_own_delimiter(spark, tmp_path, database):
+    root = write_files(tmp_path, {"a/1.csv": "x;y\n1;2,5\n", "b/1.csv": "x\ty\n3\t4\n"})
+    loads = load_datasets(spark, root, database, delimiter=None)
+    assert {name: rows_of(load.rows) for name, load in loads.items()} == {"a": [(1, "2,5")], "b": [(3, 4)]}
+
+
+@pytest.mark.parametrize("block_bytes", [1, 30, 10_000])
+def test_lines_are_numbered_across_blocks(spark, tmp_path, block_bytes):
+    lines = read_numbered_data_lines(spark, write_files(tmp_path, {"a.csv": CONTENT, "b.txt": CONTENT}), block_bytes)
+    expected = list(enumerate(CONTENT.split(b"\n"), 1))[1:]
+    assert_same_rows(lines.selectExpr("file_line", "binary(line_text)"), expected)
+
+
+def test_columns_bind_by_name_in_each_file(spark, tmp_path, database):
+    files = {
+        "sales/a.csv": "ID,Price,tag,tag\n1,2.5,x,y\n",
+        "sales/b.csv": '\ufefftag;extra;price;TAG;id\np;?;3;q;2\np;?;dear;q;2\np;?\n"p;?;3;q;2\n',
+        "sales/c.csv": "tag\tid\n r \t3\n",
+        "sales/d.csv": "other,names\n4,5\n",
+        "unreadable/a.csv": '"id\n1\n',
+    }
+    root = write_files(tmp_path / "in", files)
+    for _ in range(2):
+        loads = load_datasets_by_name(spark, root, database, str(tmp_path / "landing"))
+    assert_same_rows(spark.table(f"{database}.sales"), [(1, 2.5, "x", "y"), (2, 3.0, "p", "q"), (3, None, "r", None)])
+    assert_same_rows(
+        line_outcomes(spark, loads),
+        [
+            ("sales", "a.csv", 2, None, [2.5], ["1", "x", "y"]),
+            ("sales", "b.csv", 2, None, [3.0], ["2", "p", "q"]),
+            ("sales", "b.csv", 3, "cast", None, None),
+            ("sales", "b.csv", 4, "field_count", None, None),
+            ("sales", "b.csv", 5, "quote", None, None),
+            ("sales", "c.csv", 2, None, [None], ["3", "r", None]),
+            ("sales", "d.csv", 2, "header", None, None),
+            ("unreadable", "a.csv", 2, "header", None, None),
+        ],
+    )
