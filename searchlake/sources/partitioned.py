@@ -1,17 +1,32 @@
-"""A partitioned Parquet table in which jobs read and replace only the partitions they touch."""
+"""A partitioned Parquet table in which jobs read, replace and compact only the partitions they touch."""
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Mapping
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from searchlake.sources.catalog import input_files
-from searchlake.sources.storage import list_folders, qualify, read_note, refuse_overlap, write_note
+from searchlake.sources.storage import (
+    list_files,
+    list_folders,
+    qualify,
+    read_note,
+    refuse_overlap,
+    remove_own_folder,
+    write_note,
+)
+from searchlake.workspace import small_table
+
+DEFAULT_FILE_BYTES = 128 << 20
 
 
 class PartitionedTable:
     """Rows with the given `schema` under `<folder>/data/<partition_name>=<value>`, for one writer at a time.
 
-    `partition` derives a row's value from its columns. It must be short, non-null text that is safe in a path.
+    `partition` derives a row's value from its columns. It must be short, non-null text that is safe in a path, and
+    have few enough values to list them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, partition_name: str, partition: Column):
@@ -24,53 +39,92 @@ class PartitionedTable:
         self._staged = f"{self.folder}/staged"
         self._swap_note = f"{self.folder}/swapping.json"
 
+    def partitions(self) -> set[str]:
+        """The partitions that the table has."""
+        self._finish_swap()
+        prefix = f"{self.partition_name}="
+        return {name.removeprefix(prefix) for name in list_folders(self._data) if name.startswith(prefix)}
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` belong to: one name per folder of the table."""
         return [row[0] for row in rows.select(self.partition).distinct().collect()]
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions, in which case the files of the others are not even listed."""
-        self._finish_swap()
-        folders = set(list_folders(self._data))
-        if partitions is not None:
-            folders &= {f"{self.partition_name}={value}" for value in partitions}
-        paths = [f"{self._data}/{name}" for name in sorted(folders) if name.startswith(f"{self.partition_name}=")]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        wanted = self.partitions() if partitions is None else self.partitions() & set(partitions)
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder_of, sorted(wanted)))
 
     def replace_all(self, rows: DataFrame) -> None:
         refuse_overlap(self._data, *input_files(rows))
-        write_note(self._swap_note, False)
+        write_note(self._swap_note, None)
         self._writer(rows).option("partitionOverwriteMode", "static").parquet(self._data, mode="overwrite")
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, gather: bool = True) -> None:
+        """Add rows. Unless they are gathered by partition first, each task writes its own file to each of them."""
         self._finish_swap()
-        self._writer(rows).parquet(self._data, mode="append")
+        scattered = rows.withColumn(self.partition_name, self.partition).write.partitionBy(self.partition_name)
+        (self._writer(rows) if gather else scattered).parquet(self._data, mode="append")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` belong to. The rows must not be computed from this table."""
         self._finish_swap()
         self._overwrite_partitions(rows)
 
-    def rewrite_partitions(self, rows: DataFrame) -> None:
-        """As `replace_partitions`, for rows that are computed from this table.
+    def rewrite_partitions(self, rows: DataFrame, file_bytes: int | None = None) -> None:
+        """As `replace_partitions`, for rows that are computed from this table, into files of about `file_bytes`.
 
         Spark swaps partitions by deleting and renaming, and a stop between the two would lose rows that exist
         nowhere else. So the new rows are staged first, and whoever next uses the table finishes an open swap.
         """
         self._finish_swap()
         rows.write.parquet(self._staged, mode="overwrite")
-        write_note(self._swap_note, True)
+        write_note(self._swap_note, {"files": file_bytes and self._files_needed(file_bytes)})
         self._finish_swap()
+        remove_own_folder(self._staged)
 
-    def _finish_swap(self) -> None:
-        if read_note(self._swap_note):
-            self._overwrite_partitions(self.spark.read.schema(self.schema).parquet(self._staged))
-            write_note(self._swap_note, False)
+    def fragmented(self, file_bytes: int) -> set[str]:
+        """The partitions that have at least twice the files they would need at `file_bytes` each."""
+        if file_bytes <= 0:
+            raise ValueError(f"the file size must be a positive number of bytes, not {file_bytes!r}")
+        sizes = {value: _file_sizes(self._folder_of(value)) for value in self.partitions()}
+        return {value for value, files in sizes.items() if len(files) >= 2 * max(1, math.ceil(sum(files) / file_bytes))}
 
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self._data, mode="overwrite")
+    def compact(self, file_bytes: int = DEFAULT_FILE_BYTES) -> None:
+        """Replace the small files of `fragmented` partitions by few, keeping every row and repeat."""
+        if fragmented := self.fragmented(file_bytes):
+            self.rewrite_partitions(self.read(fragmented), file_bytes)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        placed = rows.withColumn(self.partition_name, self.partition).hint("rebalance", self.partition_name)
-        return placed.write.partitionBy(self.partition_name)
+    def _folder_of(self, value: str) -> str:
+        return f"{self._data}/{self.partition_name}={value}"
+
+    def _read_staged(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self._staged)
+
+    def _files_needed(self, file_bytes: int) -> dict[str, int]:
+        rows = dict(self._read_staged().groupBy(self.partition).count().collect())
+        files_per_row = sum(_file_sizes(self._staged)) / file_bytes / max(sum(rows.values()), 1)
+        return {value: math.ceil(count * files_per_row) for value, count in rows.items()}
+
+    def _finish_swap(self) -> None:
+        if swap := read_note(self._swap_note):
+            self._overwrite_partitions(self._read_staged(), swap["files"])
+            write_note(self._swap_note, None)
+
+    def _overwrite_partitions(self, rows: DataFrame, files: Mapping[str, int] | None = None) -> None:
+        self._writer(rows, files).option("partitionOverwriteMode", "dynamic").parquet(self._data, mode="overwrite")
+
+    def _writer(self, rows: DataFrame, files: Mapping[str, int] | None = None) -> DataFrameWriter:
+        placed = rows.withColumn(self.partition_name, self.partition)
+        if not files:
+            # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
+            return placed.hint("rebalance", self.partition_name).write.partitionBy(self.partition_name)
+        # One row per partition, and one task per file.
+        shares = zip(files, files.values(), accumulate(files.values(), initial=0))
+        shares = F.broadcast(small_table(self.spark, shares, f"{self.partition_name} string, _files int, _first int"))
+        task = F.col("_first") + F.pmod(F.hash(*rows.columns), "_files")
+        dealt = placed.join(shares, self.partition_name).repartitionById(sum(files.values()), task)
+        return dealt.select(*placed.columns).write.option("maxRecordsPerFile", 0).partitionBy(self.partition_name)
+
+
+def _file_sizes(folder: str) -> list[int]:
+    return [file.size for file in list_files(folder) if file.name.startswith("part-")]

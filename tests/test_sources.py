@@ -97,6 +97,35 @@ def test_a_swap_that_stopped_halfway_is_finished_by_the_next_user(spark, tmp_pat
     assert_same_rows(table().read(), zip([10, 1, 12, 3]))
 
 
+def test_compaction_keeps_every_repeat_in_files_of_about_the_size(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), "text string", "all", F.lit("rows"))
+    batch = spark.range(0, 4000, numPartitions=8).selectExpr("sha1(string(id % 3900)) AS text")
+    for salt in "abc":
+        table.append(batch.withColumn("text", F.sha1(F.concat("text", F.lit(salt)))), gather=False)
+    rows = rows_of(table.read())
+    table.compact(file_bytes=100_000)
+    files = snapshot(tmp_path, "part-*")
+    assert all(60_000 < len(content) < 120_000 for content in files.values())
+    assert_same_rows(table.read(), rows)
+    table.compact(file_bytes=100_000)
+    assert snapshot(tmp_path, "part-*") == files
+
+
+def test_an_iteration_keeps_only_its_latest_pass(spark):
+    latest, made = workspace.LatestPass(spark), []
+    state = latest.store(lambda: spark.range(3))
+
+    def following():
+        helper = workspace.materialize(state.selectExpr("id + 1 AS id"))
+        made.extend(catalog.input_files(helper) + catalog.input_files(state))
+        return helper
+
+    for _ in range(2):
+        state = latest.store(following)
+    assert_same_rows(state, zip([2, 3, 4]))
+    assert made and not any(map(storage.list_files, made))
+
+
 def test_scratch_scope_removes_only_what_it_made(spark):
     kept = workspace.materialize(spark.range(3))
     with workspace.scratch_scope():
