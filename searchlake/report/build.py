@@ -4,7 +4,7 @@ The log repeats and restates its rows, so a group's counts are maxima and not su
 follow from the group's key, so they are worked out after grouping, and a model is asked once per distinct text.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlake.functions.search import (
@@ -18,6 +18,7 @@ from searchlake.functions.search import (
 )
 from searchlake.operators.joins import lookup_join
 from searchlake.sources.catalog import replace_table
+from searchlake.translation.cache import TranslationCache
 from searchlake.translation.lookup import QUERY, best_answers, without_answer
 from searchlake.translation.model import Model, ask_model
 from searchlake.workspace import materialize, scratch_scope
@@ -31,6 +32,8 @@ REPORT_SCHEMA = (
 REPORT_COLUMNS = [column.split()[0] for column in REPORT_SCHEMA.split(",")]
 # `so` is the operating system and `universo` the site section.
 REPORT_KEY = ["local_date", "country_iso", "device", "so", "universo", "language", "query_type", "search_query"]
+# The type follows from the query, so rows need not be grouped by it.
+GROUP_KEY = [column for column in REPORT_KEY if column != "query_type"]
 REPORT_MAXIMA = ["country_name", "searchs", "sessions"]
 BASE_COLUMNS = [*REPORT_KEY[:2], "country", *REPORT_KEY[2:], "language_ok", "searchs", "sessions"]
 
@@ -65,11 +68,10 @@ def report_input(records: DataFrame, countries: DataFrame) -> DataFrame:
 
 def per_report_key(rows: DataFrame, *aggregates: Column) -> DataFrame:
     """Aggregate base rows to one row per REPORT_KEY."""
-    stored_key = [column for column in REPORT_KEY if column != "query_type"]
     # A maximum of text makes Spark sort by the keys. With their hash first, it seldom has to compare any text.
-    grouped = rows.groupBy(F.xxhash64(*stored_key).alias("key_hash"), *stored_key).agg(*aggregates)
+    grouped = rows.groupBy(F.xxhash64(*GROUP_KEY).alias("key_hash"), *GROUP_KEY).agg(*aggregates)
     typed = grouped.withColumn("query_type", query_type(F.col("search_query")))
-    return typed.select(*REPORT_KEY, *grouped.columns[len(stored_key) + 1 :])
+    return typed.select(*REPORT_KEY, *grouped.columns[len(GROUP_KEY) + 1 :])
 
 
 def build_report(
@@ -78,29 +80,34 @@ def build_report(
     translations: DataFrame | None = None,
     model: Model | None = None,
     row_limit: int | None = None,
+    *,
+    cache: TranslationCache | None = None,
+    batch: Column | None = None,
 ) -> DataFrame:
     """The report, with the REPORT_COLUMNS.
 
-    A text is translated from the log `translations` if that has an answer, else by `model`, else not at all.
-    `row_limit` makes a cheap trial: only so many joined rows are kept, and `base_rows` counts them per group.
+    A text is translated from the log `translations` if that has an answer, else from `cache`, else by `model`, else
+    not at all. The model's answers and failures are added to the cache. `row_limit` makes a cheap trial: only so many
+    joined rows are kept, and `base_rows` counts them per group. Without it, `batch` may divide the records: each of
+    its values gets a report of its own, marked in a column `batch`.
     """
-    maxima = [F.max("country").alias("country_name"), *[F.max(name).alias(name) for name in ("searchs", "sessions")]]
+    counts = [F.max(name).alias(name) for name in ("searchs", "sessions")]
     if row_limit is None:
         rows = report_input(records, countries)
-        report = per_report_key(rows, *maxima)
+        report = _collapse(records, countries, [] if batch is None else [batch.alias("batch")], counts)
     else:
         rows = materialize(base_rows(records, countries).limit(row_limit))
-        report = per_report_key(rows, *maxima, F.count("*").alias("base_rows"))
+        report = per_report_key(rows, F.max("country").alias("country_name"), *counts, F.count("*").alias("base_rows"))
         if translations is not None:
             translations = lookup_join(translations, rows.select("search_query").toDF("text"), ["text"], "left_semi")
 
-    answers = _answers(rows, translations, model)
+    extra_columns = [name for name in report.columns if name not in REPORT_COLUMNS]
+    answers = _answers(rows, translations, model, cache)
     translated = F.col("search_query")
     if answers is not None:
         report = lookup_join(report, answers, QUERY, "left", key_source=rows, spread_by=REPORT_KEY)
         translated = F.coalesce("translated", "search_query")
-    trial_columns = [] if row_limit is None else ["base_rows"]
-    return report.withColumn("search_query_translated", translated).select(*REPORT_COLUMNS, *trial_columns)
+    return report.withColumn("search_query_translated", translated).select(*REPORT_COLUMNS, *extra_columns)
 
 
 def publish_report(
@@ -110,10 +117,17 @@ def publish_report(
     translations: DataFrame | None = None,
     model: Model | None = None,
     row_limit: int | None = None,
+    *,
+    cache: TranslationCache | None = None,
 ) -> DataFrame:
-    """Replace `table` with the result of `build_report`, and read it back."""
+    """Replace `table` with the result of `build_report`, and read it back. A trial goes to `<table>_preview`."""
     with scratch_scope():
-        return replace_table(build_report(records, countries, translations, model, row_limit), table)
+        report = build_report(records, countries, translations, model, row_limit, cache=cache)
+        return replace_table(report, published_name(table, row_limit))
+
+
+def published_name(table: str, row_limit: int | None) -> str:
+    return table if row_limit is None else f"{table}_preview"
 
 
 def texts_to_translate(rows: DataFrame) -> DataFrame:
@@ -121,11 +135,33 @@ def texts_to_translate(rows: DataFrame) -> DataFrame:
     return rows.select(*QUERY).where(is_translatable(F.col("language"), F.col("search_query"))).distinct()
 
 
-def _answers(rows: DataFrame, translations: DataFrame | None, model: Model | None) -> DataFrame | None:
+def _collapse(records: DataFrame, countries: DataFrame, more_keys: list[Column], counts: list[Column]) -> DataFrame:
+    """One row per key. Names are ranked in the lookup, since a maximum of text would make Spark sort the whole log."""
+    rank = F.row_number().over(Window.partitionBy("country_iso").orderBy("country"))
+    names = countries.select("country", "country_iso").distinct().withColumn("name_rank", rank)
+    grouped = describe(lookup_join(records, names, ["country"])).groupBy(*GROUP_KEY, *more_keys)
+    grouped = grouped.agg(F.max("name_rank").alias("name_rank"), *counts)
+    # As text, a null code is a key like any other.
+    name_key = F.concat_ws(":", "name_rank", "country_iso").alias("name_key")
+    by_rank = names.select(name_key, F.col("country").alias("country_name"))
+    named = lookup_join(grouped.select("*", name_key), by_rank, ["name_key"], "left", spread_by=GROUP_KEY)
+    return named.drop("name_key", "name_rank").withColumn("query_type", query_type(F.col("search_query")))
+
+
+def _answers(
+    rows: DataFrame, translations: DataFrame | None, model: Model | None, cache: TranslationCache | None
+) -> DataFrame | None:
     known = None if translations is None else best_answers(translations)
-    if model is None:
+    if model is None and cache is None:
         return known
-    # The model's answers are stored, so that nothing that Spark computes twice can ask for them twice.
-    if known is None:
-        return materialize(ask_model(texts_to_translate(rows), model))
-    return known.unionByName(materialize(ask_model(without_answer(texts_to_translate(rows), known), model)))
+
+    def unknown(texts: DataFrame) -> DataFrame:
+        return texts if known is None else without_answer(texts, known)
+
+    if cache is None:
+        added = ask_model(unknown(texts_to_translate(rows)), model)
+    else:
+        if model is not None:
+            cache.fill(unknown(texts_to_translate(rows)), model)
+        added = unknown(cache.read().drop("origin"))
+    return added if known is None else known.unionByName(added)

@@ -5,30 +5,35 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlake.sources.storage import make_folder, qualify
+from searchlake.sources.partitioned import PartitionedTable
 from searchlake.translation.lookup import QUERY, successful_calls, without_answer
-from searchlake.translation.model import Model, ask_model
+from searchlake.translation.model import CALL_SCHEMA, Model, call_model, log_failures
 from searchlake.workspace import materialize, scratch_scope
 
-CACHE_SCHEMA = "language string, search_query string, translated string, origin string"
 TEXTS_PER_COMMIT = 1_000_000
+ANSWERED, FAILED = "answered", "failed"
 
 
 class TranslationCache:
-    """A Parquet table in `folder` with one entry per language and text, for one writer at a time.
+    """A table in `folder` with one entry per language and text, and the calls that failed, for one writer at a time.
 
     Entries are only ever added, and only for texts that the table lacks. So any job on it can be stopped and run
-    again: it goes on with what is still missing.
+    again: it goes on with what is still missing, which includes the texts whose calls failed.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = qualify(spark, folder)
-        make_folder(self.folder)
+        outcome = F.when(F.col("translated").isNull(), FAILED).otherwise(ANSWERED)
+        self.table = PartitionedTable(spark, folder, f"{CALL_SCHEMA}, origin string", "outcome", outcome)
+        self.folder = self.table.folder
 
     def read(self) -> DataFrame:
         """(language, search_query, translated, origin), where the origin is `table` or `model`."""
-        return self.spark.read.schema(CACHE_SCHEMA).parquet(self.folder)
+        return self.table.read([ANSWERED]).drop("failure")
+
+    def failures(self) -> DataFrame:
+        """(language, search_query, failure, calls) for the texts that have had only failed calls."""
+        failed = self.table.read([FAILED]).groupBy(*QUERY, "failure").agg(F.count("*").alias("calls"))
+        return without_answer(failed, self.read())
 
     def seed(self, translations: DataFrame) -> None:
         """Add the best Spanish answers of a translation log."""
@@ -49,8 +54,10 @@ class TranslationCache:
                 # Stored in order, a portion is read without scanning the others.
                 missing = materialize(missing.orderBy("portion"))
             for portion in range(portions):
-                self._add(ask_model(missing.where(F.col("portion") == portion), model), "model")
+                self._add(call_model(missing.where(F.col("portion") == portion), model), "model")
+            if count and FAILED in self.table.partitions():
+                log_failures(self.failures().join(missing, QUERY, "left_semi").dropDuplicates(QUERY))
         return count
 
     def _add(self, answers: DataFrame, origin: str) -> None:
-        answers.withColumn("origin", F.lit(origin)).write.parquet(self.folder, mode="append")
+        self.table.append(answers.withColumn("origin", F.lit(origin)), gather=False)

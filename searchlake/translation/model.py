@@ -1,19 +1,28 @@
 """Running a caller's translation model on the executors."""
 
+import logging
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import batched
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from searchlake.functions.search import REPORT_LANGUAGE
 from searchlake.translation.lookup import QUERY
+from searchlake.workspace import materialize, shuffle_partitions
+
+log = logging.getLogger(__name__)
+
+CALL_SCHEMA = "language string, search_query string, translated string, failure string"
 
 # (text, source language, target language) -> translation, or None if the call failed.
 TextTranslator = Callable[[str, str, str], str | None]
-# The same for a list of texts in one source language.
-BatchTranslator = Callable[[list[str], str, str], list[str | None]]
+# The same for a list of texts in one source language. An exception in the list says why that text failed.
+Answer = str | Exception | None
+BatchTranslator = Callable[[list[str], str, str], list[Answer]]
 
 
 @dataclass(frozen=True)
@@ -35,9 +44,9 @@ def tagging_model(text: str, source: str, target: str) -> str:
 def concurrent(translate: TextTranslator, calls_per_task: int) -> BatchModel:
     """Let each task keep several calls to a slow, remote translator in flight."""
 
-    def translate_batch(texts: list[str], source: str, target: str) -> list[str | None]:
+    def translate_batch(texts: list[str], source: str, target: str) -> list[Answer]:
         with ThreadPoolExecutor(calls_per_task) as pool:
-            return list(pool.map(lambda text: translate(text, source, target), texts))
+            return list(pool.map(lambda text: _attempt(translate, text, source, target), texts))
 
     return BatchModel(lambda: translate_batch, batch_size=16 * calls_per_task)
 
@@ -45,11 +54,22 @@ def concurrent(translate: TextTranslator, calls_per_task: int) -> BatchModel:
 def ask_model(texts: DataFrame, model: Model, target: str = REPORT_LANGUAGE) -> DataFrame:
     """(language, search_query, translated) for each of the distinct `texts` that the model answers.
 
-    The result is a plan, and every action on it calls the model again, so store it.
+    The calls are made now and stored, so nothing that Spark computes twice repeats them. Failures are logged.
+    """
+    calls = materialize(call_model(texts, model, target))
+    log_failures(calls)
+    return calls.dropna(subset="translated").drop("failure")
+
+
+def call_model(texts: DataFrame, model: Model, target: str = REPORT_LANGUAGE) -> DataFrame:
+    """(language, search_query, translated, failure) for each of the distinct `texts`, with one of the last two null.
+
+    A call that raises fails only its own texts, so the task does not pay for its other calls again. A model that
+    cannot be loaded fails the job. The result is a plan, and every action on it calls the model again, so store it.
     """
 
-    def one_by_one(queries: list[str], source: str, target: str) -> list[str | None]:
-        return [model(query, source, target) for query in queries]
+    def one_by_one(queries: list[str], source: str, target: str) -> list[Answer]:
+        return [_attempt(model, query, source, target) for query in queries]
 
     batch_model = model if isinstance(model, BatchModel) else BatchModel(lambda: one_by_one)
     load, batch_size = batch_model.load, batch_model.batch_size
@@ -59,13 +79,35 @@ def ask_model(texts: DataFrame, model: Model, target: str = REPORT_LANGUAGE) ->
         for batch in batches:
             translate = translate or load()
             for source, rows in batch.groupby("language"):
-                queries, answers = rows["search_query"].tolist(), []
-                for start in range(0, len(queries), batch_size):
-                    answers += translate(queries[start : start + batch_size], source, target)
-                yield rows.assign(translated=answers).dropna()
+                answers = []
+                for queries in batched(rows["search_query"], batch_size):
+                    outcome = _attempt(translate, list(queries), source, target)
+                    answers += [outcome] * len(queries) if isinstance(outcome, Exception) else outcome
+                translated = [answer if isinstance(answer, str) else None for answer in answers]
+                yield rows.assign(translated=translated, failure=list(map(_failure, answers)))
 
     # The cost lies in the calls and not in the bytes, so a fixed number keeps Spark from merging small tasks.
     spark = texts.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     spread = texts.select(*QUERY).repartition(tasks, *QUERY)
-    return spread.mapInPandas(answer, "language string, search_query string, translated string")
+    return spread.mapInPandas(answer, CALL_SCHEMA)
+
+
+def log_failures(calls: DataFrame) -> None:
+    """Warn if any of the stored calls failed."""
+    count, example = calls.agg(F.count("failure"), F.min("failure")).first()
+    if count:
+        log.warning("%d texts stay untranslated because the model failed, for example with: %s", count, example)
+
+
+def _attempt[T](call: Callable[..., T], *arguments: object) -> T | Exception:
+    try:
+        return call(*arguments)
+    except Exception as error:
+        return error
+
+
+def _failure(answer: Answer) -> str | None:
+    if isinstance(answer, Exception):
+        return f"{type(answer).__name__}: {answer}"
+    return None if isinstance(answer, str) else "no answer"
