@@ -7,15 +7,16 @@ everything that has arrived since.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlake.functions.values import is_since
+from searchlake.functions.values import is_since, week_start
 from searchlake.ingest.typed_rows import judge_lines, loaded_rows
 from searchlake.ingest.uploads import data_lines, dataset_lines
 from searchlake.operators.joins import join_with_null_keys
 from searchlake.report import audits
 from searchlake.report.build import REPORT_TABLE, base_rows, build_report, publish_report
 from searchlake.report.export import export_report
-from searchlake.report.stored import StoredReport, has_date
+from searchlake.report.stored import StoredReport
 from searchlake.sources.catalog import scratch_table
+from searchlake.sources.partitioned import DEFAULT_FILE_BYTES
 from searchlake.sources.tables import COUNTRY_SCHEMA, read_table, read_tables
 from searchlake.translation.model import Model, tagging_model
 from searchlake.workspace import new_folder
@@ -95,8 +96,19 @@ def report_replace_days(
     replaced = stored.rebuild_dates(records.where(is_new), records, countries, translations)
     after = stored.date_totals().toDF("local_date", "rows_after", "searchs_after")
     days = join_with_null_keys(after, before, ["local_date"], "left").fillna(0)
-    figures = ["rows_before", "rows_after", "searchs_before", "searchs_after"]
-    return days.select("local_date", has_date(replaced).alias("replaced"), *figures)
+    days = join_with_null_keys(days, replaced.withColumn("replaced", F.lit(True)), ["local_date"], "left").fillna(False)
+    return days.select("local_date", "replaced", "rows_before", "rows_after", "searchs_before", "searchs_after")
+
+
+def report_compaction(
+    spark: SparkSession, sf_dir: str, output: str | None = None, file_bytes: int = DEFAULT_FILE_BYTES
+) -> DataFrame:
+    """Store each week of arrivals as a delta of the report, and fold the deltas into few files with one row per key."""
+    stored = StoredReport(spark, output or new_folder(spark, "report"))
+    week = week_start(F.col("received_at").cast("date"))
+    stored.merge(build_report(*read_tables(spark, sf_dir, *LOG, "translations"), batch=week))
+    stored.compact(file_bytes)
+    return stored.read_as_stored()
 
 
 def report_translation_backfill(

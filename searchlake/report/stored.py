@@ -1,90 +1,111 @@
 """Keeping a stored report up to date without rebuilding it.
 
-Each job reads and rewrites only the partitions that its change touches, and running it again changes nothing.
+A merge only appends its batch, as a delta, and readers take the maxima in the partitions that have deltas. So a few
+late rows cost little, however many weeks they reach. Compaction folds the deltas in, when it suits. Running any job
+again changes nothing that readers see.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlake.functions.aggregates import totals
 from searchlake.functions.values import real_date, week_start
-from searchlake.operators.joins import join_with_null_keys, lookup_join
-from searchlake.report.build import REPORT_COLUMNS, REPORT_KEY, REPORT_MAXIMA, REPORT_SCHEMA, build_report, report_input
+from searchlake.operators.joins import lookup_join
+from searchlake.report.build import (
+    REPORT_COLUMNS,
+    REPORT_KEY,
+    REPORT_MAXIMA,
+    REPORT_SCHEMA,
+    build_report,
+    per_report_key,
+    report_input,
+)
 from searchlake.report.slices import TRANSLATED
-from searchlake.sources.partitioned import PartitionedTable
+from searchlake.sources.partitioned import DEFAULT_FILE_BYTES, PartitionedTable
+from searchlake.sources.storage import read_note, write_note
 from searchlake.translation.lookup import QUERY, best_answers
 from searchlake.workspace import materialize, scratch_scope
 
-
-def has_date(labels: list[str | None]) -> Column:
-    """Whether `local_date` is one of the labels, null included, in a form that reaches a Parquet scan."""
-    label = F.col("local_date")
-    listed = label.isin([text for text in labels if text is not None])
-    return label.isNull() | listed if None in labels else label.isNotNull() & listed
-
-
-def _week_partition(label: Column) -> Column:
-    return F.coalesce(week_start(real_date(label)).cast("string"), F.lit("undated"))
-
-
-def _day_partition(label: Column) -> Column:
-    """A label that is no date may be of any length, so its folder is named by a hash."""
-    return F.when(real_date(label).isNotNull(), label).otherwise(F.concat_ws("-", F.lit("undated"), F.sha1(label)))
+# A row has either a `merge_action` or, until it is folded, the name of its `delta`. `run` is the number of rebuilds
+# that had begun when it was stored.
+STORED_SCHEMA = f"{REPORT_SCHEMA}, merge_action string, delta string, folded_rows bigint, run int"
+STORED_COLUMNS = [*REPORT_COLUMNS, "merge_action", "delta", "folded_rows", "run"]
+# Labels that are no date are dirty text of any number, so they share a few partitions.
+UNDATED = "undated"
+UNDATED_PARTITIONS = {"week": 1, "day": 16}
 
 
 class StoredReport:
-    """The report in `folder`, with a partition per `week` or per `day` label.
+    """The report in `folder`, with a partition per `week` or per `day`.
 
     Besides the report's columns a row has `merge_action`: `unchanged` as it was built, and `inserted` or `updated`
-    once a merge has added or changed it.
+    once a merge has added or changed it. `folded_rows` counts the stored rows that it was made from.
     """
 
     def __init__(self, spark: SparkSession, folder: str, per: str = "week"):
-        partitions = {"week": _week_partition, "day": _day_partition}
-        if per not in partitions:
+        if per not in UNDATED_PARTITIONS:
             raise ValueError(f"a report is stored per week or per day, not per {per}")
-        schema = f"{REPORT_SCHEMA}, merge_action string"
-        self.table = PartitionedTable(spark, folder, schema, per, partitions[per](F.col("local_date")))
+        day = real_date(F.col("local_date"))
+        undated = F.concat_ws("-", F.lit(UNDATED), F.pmod(F.xxhash64("local_date"), UNDATED_PARTITIONS[per]))
+        partition = F.coalesce((day if per == "day" else week_start(day)).cast("string"), undated)
+        self.table = PartitionedTable(spark, folder, STORED_SCHEMA, per, partition)
+        self._note = f"{self.table.folder}/versions.json"
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*REPORT_COLUMNS)
+        return self._current(self.table.partitions()).select(*REPORT_COLUMNS)
 
     def read_with_actions(self) -> DataFrame:
-        return self.table.read()
+        return self._current(self.table.partitions()).select(*REPORT_COLUMNS, "merge_action")
+
+    def read_as_stored(self) -> DataFrame:
+        """The rows in the files, with `folded_rows`. Only after `compact` is each key sure to be there once."""
+        return self.table.read().select(*REPORT_COLUMNS, "folded_rows")
 
     def replace(self, report: DataFrame) -> None:
-        self.table.replace_all(_as_built(report))
+        self.table.replace_all(_as_stored(report, "unchanged", run=0))
+        write_note(self._note, None)
 
     def merge(self, new_report: DataFrame) -> None:
-        """Merge in the report over newly arrived rows. A known key keeps the greater of each maximum."""
+        """Merge in the report over newly arrived rows. A known key keeps the greater of each maximum.
+
+        The reports of several batches may come together, told apart by a column `batch`. Each is a delta of its own.
+        """
         with scratch_scope():
-            incoming = materialize(new_report)
-            touched = self.table.partitions_of(incoming)
-            values = [*REPORT_MAXIMA, TRANSLATED]
-            incoming = incoming.withColumnsRenamed({name: f"new_{name}" for name in values})
-            both = join_with_null_keys(self.table.read(touched), incoming, REPORT_KEY, "full")
-
-            maxima = {name: F.greatest(name, f"new_{name}") for name in REPORT_MAXIMA}
-            is_new = F.col("merge_action").isNull()
-            is_same = F.struct(*[value.alias(name) for name, value in maxima.items()]) == F.struct(*REPORT_MAXIMA)
-            action = F.when(is_new, "inserted").when(is_same, F.col("merge_action")).otherwise("updated")
-            translated = F.when(is_new, F.col(f"new_{TRANSLATED}")).otherwise(F.col(TRANSLATED))
-            merged = both.withColumns({**maxima, TRANSLATED: translated, "merge_action": action})
-            self.table.rewrite_partitions(merged.select(*REPORT_COLUMNS, "merge_action"))
+            incoming, versions = materialize(new_report), self._versions()
+            merges = versions["merges"] + 1
+            delta = F.concat_ws("/", F.lit(merges), *({"batch"} & set(incoming.columns)))
+            # The partitions are noted first, so that no reader takes a delta for a finished row.
+            with_deltas = sorted({*versions["with_deltas"], *self.table.partitions_of(incoming)})
+            self._update(merges=merges, with_deltas=with_deltas)
+            self.table.append(_as_stored(incoming, None, versions["run"], delta))
 
     def rebuild_dates(
         self, new_records: DataFrame, all_records: DataFrame, countries: DataFrame, translations: DataFrame
-    ) -> list[str | None]:
+    ) -> DataFrame:
         """Rebuild, from `all_records`, each date on which `new_records` have a row of a known country.
 
-        The report must be stored per day. Returns the labels of those dates, one per replaced folder.
+        The report must be stored per day. A real date's partition is replaced. The rows of other labels are appended
+        under a new run number, which hides their earlier ones. No file of another date changes. Returns the
+        `local_date` labels.
         """
         if self.table.partition_name != "day":
             raise ValueError("only a report that is stored per day can rebuild single dates")
+        labels = materialize(report_input(new_records, countries).select("local_date").distinct())
+        touched = set(self.table.partitions_of(labels))
+        shared = {name for name in touched if name.startswith(UNDATED)}
+        # A list of real dates is bounded by the calendar, and reaches the scan.
+        records = _with_labels(all_records, labels) if shared else all_records.where(F.col("local_date").isin(touched))
+        versions = self._versions()
+        run, is_dated = versions["run"] + 1, real_date(F.col("local_date")).isNotNull()
         with scratch_scope():
-            labels = [row[0] for row in report_input(new_records, countries).select("local_date").distinct().collect()]
-            rebuilt = build_report(all_records.where(has_date(labels)), countries, translations)
-            self.table.replace_partitions(_as_built(rebuilt))
+            rebuilt = materialize(_as_stored(build_report(records, countries, translations), "unchanged", run))
+            with_runs = sorted({*versions["with_runs"], *shared})
+            self._update(run=run, unfinished=[*versions["unfinished"], run], with_runs=with_runs)
+            self.table.replace_partitions(rebuilt.where(is_dated))
+            self.table.append(rebuilt.where(~is_dated))
+            self._update(unfinished=versions["unfinished"])
         return labels
 
     def retranslate(self, translations: DataFrame) -> DataFrame:
@@ -94,20 +115,77 @@ class StoredReport:
         newest. The result has the REPORT_KEY, `old_translated` and `new_translated`.
         """
         answers = materialize(best_answers(translations))
-        changes = lookup_join(self.table.read(), answers, QUERY).where(F.col("translated") != F.col(TRANSLATED))
+        changes = lookup_join(self.read(), answers, QUERY).where(F.col("translated") != F.col(TRANSLATED))
         old_and_new = [F.col(TRANSLATED).alias("old_translated"), F.col("translated").alias("new_translated")]
         changes = materialize(changes.select(*REPORT_KEY, *old_and_new))
 
-        outdated = self.table.read(self.table.partitions_of(changes))
-        answered = lookup_join(outdated, answers, QUERY, "left")
-        patched = answered.withColumn(TRANSLATED, F.coalesce("translated", TRANSLATED))
-        self.table.rewrite_partitions(patched.select(*outdated.columns))
+        outdated = set(self.table.partitions_of(changes))
+        answered = lookup_join(self._current(outdated), answers, QUERY, "left")
+        self._rewrite(outdated, answered.withColumn(TRANSLATED, F.coalesce("translated", TRANSLATED)))
         return changes
 
+    def compact(self, file_bytes: int = DEFAULT_FILE_BYTES) -> None:
+        """Store each key once, in few files of about `file_bytes`. Partitions that are like that already stay."""
+        versions = self._versions()
+        if due := {*versions["with_deltas"], *versions["with_runs"], *self.table.fragmented(file_bytes)}:
+            self._rewrite(due, self._current(due), file_bytes)
+
     def date_totals(self) -> DataFrame:
         """(local_date, rows, searchs) as the table stands now."""
         return materialize(self.read().groupBy("local_date").agg(F.count("*").alias("rows"), *totals("searchs")))
 
-
-def _as_built(report: DataFrame) -> DataFrame:
-    return report.select(*REPORT_COLUMNS, F.lit("unchanged").alias("merge_action"))
+    def _current(self, partitions: set[str]) -> DataFrame:
+        """One row per key of these partitions."""
+        versions = self._versions()
+        with_deltas = partitions & set(versions["with_deltas"])
+        finished = self._visible(partitions - with_deltas, versions)
+        return finished.unionByName(_folded(self._visible(with_deltas, versions))) if with_deltas else finished
+
+    def _visible(self, partitions: set[str], versions: dict) -> DataFrame:
+        """The stored rows that no later run has replaced, and that no stopped run has left."""
+        with_runs = partitions & set(versions["with_runs"])
+        if not with_runs:
+            return self.table.read(partitions)
+        is_built = F.col("merge_action").isNotNull()
+        rows = self.table.read(with_runs).where(~(is_built & F.col("run").isin(versions["unfinished"])))
+        latest = rows.groupBy("local_date").agg(F.max(F.when(is_built, F.col("run")).otherwise(0)).alias("latest"))
+        current = _with_labels(rows, latest).where(F.col("run") >= F.col("latest")).drop("latest")
+        return self.table.read(partitions - with_runs).unionByName(current)
+
+    def _rewrite(self, partitions: Iterable[str], rows: DataFrame, file_bytes: int | None = None) -> None:
+        """Replace partitions by their `_current` rows. These hide nothing, so their run numbers start over."""
+        self.table.rewrite_partitions(rows.withColumn("run", F.lit(0)).select(*STORED_COLUMNS), file_bytes)
+        versions = self._versions()
+        self._update(**{key: sorted(set(versions[key]) - set(partitions)) for key in ("with_deltas", "with_runs")})
+
+    def _versions(self) -> dict:
+        """The count of `merges`, the latest `run`, `unfinished` runs, and partitions `with_deltas` or `with_runs`."""
+        return read_note(self._note) or {"merges": 0, "run": 0, "unfinished": [], "with_deltas": [], "with_runs": []}
+
+    def _update(self, **changes: object) -> None:
+        write_note(self._note, self._versions() | changes)
+
+
+def _as_stored(report: DataFrame, action: str | None, run: int, delta: Column | None = None) -> DataFrame:
+    added = [F.lit(action).cast("string"), F.lit(delta).cast("string"), F.lit(1).cast("bigint"), F.lit(run)]
+    return report.select(*REPORT_COLUMNS, *added).toDF(*STORED_COLUMNS)
+
+
+def _folded(rows: DataFrame) -> DataFrame:
+    """A key's finished row, if it has one, merged with its deltas."""
+    built = F.when(F.col("merge_action").isNotNull(), F.struct("merge_action", TRANSLATED, *REPORT_MAXIMA))
+    maxima = [F.max(name).alias(name) for name in (*REPORT_MAXIMA, TRANSLATED, "run")]
+    keys = per_report_key(rows, *maxima, F.max(built).alias("built"), F.sum("folded_rows").alias("folded_rows"))
+    is_new = F.col("built").isNull()
+    is_same = F.struct(*[f"built.{name}" for name in REPORT_MAXIMA]) == F.struct(*REPORT_MAXIMA)
+    action = F.when(is_new, "inserted").when(is_same, F.col("built.merge_action")).otherwise("updated")
+    translated = F.when(is_new, F.col(TRANSLATED)).otherwise(F.col(f"built.{TRANSLATED}"))
+    folded = {"merge_action": action, TRANSLATED: translated, "delta": F.lit(None).cast("string")}
+    return keys.withColumns(folded).select(*STORED_COLUMNS)
+
+
+def _with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Join rows to a table with one row per `local_date`. In a struct, a null label is a key like any other."""
+    key = F.struct("local_date")
+    keyed = labels.withColumn("label", key).drop("local_date")
+    return lookup_join(rows.withColumn("label", key), keyed, ["label"]).drop("label")

@@ -11,12 +11,17 @@ from searchlake.quality.log_checks import delay_days
 from searchlake.sources.landing import as_data_lines
 from searchlake.sources.line_files import stream_csv_lines
 from searchlake.sources.partitioned import PartitionedTable
-from searchlake.sources.storage import qualify
-from searchlake.sources.tables import RECORD_SCHEMA, SCHEMAS
-from searchlake.streaming.job import FILES_PER_BATCH, StreamJob
+from searchlake.sources.storage import qualify, read_note, write_note
+from searchlake.sources.tables import RECORD_COLUMNS, RECORD_SCHEMA, SCHEMAS
+from searchlake.streaming.job import BATCHES_PER_PARTITION, FILES_PER_BATCH, StreamJob, batch_range
 from searchlake.workspace import materialize
 
-REJECT_SCHEMA = "file_name string, byte_offset bigint, reason string, column_name string, line_text string"
+LINE_SCHEMA = (
+    f"file_name string, byte_offset bigint, reason string, column_name string, line_text string, {RECORD_SCHEMA}, "
+    "batch bigint"
+)
+# Rows with neither a time of arrival nor a real date are spread over this many partitions.
+UNDATED_PARTITIONS = 16
 FEED_SCHEMA = (
     "hour_start timestamp_ntz, row_count bigint, searchs bigint, unknown_country_rows bigint, bad_date_rows bigint, "
     "late_rows bigint"
@@ -26,29 +31,35 @@ FEED_SCHEMA = (
 class FileLoader(StreamJob):
     """Loads each search-log CSV file that lands in the folder `watched` exactly once, by the rules of `load_csv`.
 
-    A batch writes its loaded and its rejected lines in one pass, to a folder of its own that a replay overwrites.
+    A batch writes its loaded and its rejected lines in one pass. A replay first takes out what its batch has stored.
     """
 
     def __init__(self, spark: SparkSession, watched: str, folder: str, files_per_batch: int = FILES_PER_BATCH):
         lines = stream_csv_lines(spark, watched, f"{qualify(spark, folder)}/checkpoint/files", files_per_batch)
         super().__init__(judge_lines(as_data_lines(lines), RECORD_SCHEMA), folder)
+        outcome = F.concat_ws("-", F.when(F.col("reason").isNull(), "loaded").otherwise("rejected"), batch_range())
+        self.table = PartitionedTable(spark, f"{self.folder}/lines", LINE_SCHEMA, "outcome", outcome)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         is_rejected = F.col("reason").isNotNull()
         evidence = [F.when(is_rejected, F.col(name)).alias(name) for name in ("byte_offset", "line_text")]
-        outcomes = batch.select("file_name", "row.*", "reason", "column_name", *evidence).withColumns(
-            {"outcome": F.when(is_rejected, "rejected").otherwise("loaded"), "batch": F.lit(batch_id)}
-        )
-        writer = outcomes.write.partitionBy("outcome", "batch").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(f"{self.folder}/lines", mode="overwrite")
+        number = F.lit(batch_id).cast("bigint").alias("batch")
+        outcomes = batch.select("file_name", "row.*", "reason", "column_name", *evidence, number)
+        begun_note = f"{self.folder}/begun.json"
+        if read_note(begun_note) == batch_id:
+            own = [f"{outcome}-{batch_id // BATCHES_PER_PARTITION}" for outcome in ("loaded", "rejected")]
+            self.table.rewrite_partitions(outcomes.unionByName(self.table.read(own).where(F.col("batch") != batch_id)))
+        else:
+            write_note(begun_note, batch_id)
+            self.table.append(outcomes, gather=False)
 
     def read(self) -> DataFrame:
         """The loaded rows, each with the name of its file."""
-        return self._read_folder("lines/outcome=loaded", f"file_name string, {RECORD_SCHEMA}").drop("batch")
+        return self._lines("loaded").select("file_name", *RECORD_COLUMNS)
 
     def rejects(self) -> DataFrame:
         """The lines that were skipped, with their origin and the reason."""
-        return self._read_folder("lines/outcome=rejected", REJECT_SCHEMA).drop("batch")
+        return self._lines("rejected").drop(*RECORD_COLUMNS, "batch")
 
     def catch_up(self) -> DataFrame:
         # For a Python source, the available-now trigger would stop after a single batch.
@@ -59,17 +70,22 @@ class FileLoader(StreamJob):
             query.stop()
         return self.read()
 
+    def _lines(self, outcome: str) -> DataFrame:
+        return self.table.read(name for name in self.table.partitions() if name.startswith(outcome))
+
 
 class RepeatFilter(StreamJob):
     """Appends each distinct log row once, however far apart its copies arrive.
 
     The table itself is the memory, since a state store would have to hold the whole log a second time. Copies share
     their `received_at`, so a batch is compared only with the stored rows of the days on which it was received.
+    Rows without that time are filed under their own date.
     """
 
     def __init__(self, records: DataFrame, folder: str):
         super().__init__(records, folder)
-        day = F.coalesce(F.col("received_at").cast("date").cast("string"), F.lit("unknown"))
+        day = F.coalesce(F.col("received_at").cast("date"), real_date(F.col("local_date"))).cast("string")
+        day = F.coalesce(day, F.concat_ws("-", F.lit("undated"), F.pmod(F.xxhash64("local_date"), UNDATED_PARTITIONS)))
         self.table = PartitionedTable(self.spark, f"{self.folder}/rows", SCHEMAS["search_records"], "received_day", day)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

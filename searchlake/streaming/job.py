@@ -3,20 +3,27 @@
 import re
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from searchlake.functions.values import whole_quotient
+from searchlake.sources.partitioned import DEFAULT_FILE_BYTES, PartitionedTable
 from searchlake.sources.storage import make_folder, qualify
 from searchlake.sources.tables import SCHEMAS, table_path
 from searchlake.workspace import scratch_scope
 
 FILES_PER_BATCH = 1000
+# In tables without a natural partition, so that compaction leaves the rows of earlier batches alone.
+BATCHES_PER_PARTITION = 1000
 
 
 class StreamJob(ABC):
     """A stream whose batches are stored in tables under `folder`."""
 
     output_mode = "append"
+    # The table to which batches add files, if the job has one.
+    table: PartitionedTable | None = None
 
     def __init__(self, stream: DataFrame, folder: str):
         self.stream = stream
@@ -40,6 +47,11 @@ class StreamJob(ABC):
         self._writer().trigger(availableNow=True).start().awaitTermination()
         return self.read()
 
+    def compact(self, file_bytes: int = DEFAULT_FILE_BYTES) -> None:
+        """Replace the small files that batches have left by few of about `file_bytes`. Stop the stream first."""
+        if self.table is not None:
+            self.table.compact(file_bytes)
+
     def _writer(self) -> DataStreamWriter:
         def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope():
@@ -53,6 +65,11 @@ class StreamJob(ABC):
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
 
 
+def batch_range() -> Column:
+    """The partition of a row's `batch`."""
+    return whole_quotient(F.col("batch"), BATCHES_PER_PARTITION).cast("string")
+
+
 def stream_files(spark: SparkSession, path: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Follow the Parquet files at `path` as a stream with the declared schema of the input table `name`."""
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)

@@ -10,7 +10,7 @@ from searchlake.functions.values import week_start
 from searchlake.operators.ordered import top_per_group
 from searchlake.report.build import build_report
 from searchlake.report.stored import StoredReport
-from searchlake.sources.partitioned import PartitionedTable
+from searchlake.sources.partitioned import DEFAULT_FILE_BYTES, PartitionedTable
 from searchlake.streaming.job import StreamJob
 from searchlake.workspace import materialize
 
@@ -36,6 +36,9 @@ class ReportUpdater(StreamJob):
     def read(self) -> DataFrame:
         return self.report.read()
 
+    def compact(self, file_bytes: int = DEFAULT_FILE_BYTES) -> None:
+        self.report.compact(file_bytes)
+
 
 class TopQueries(StreamJob):
     """Keeps each section's `count` most searched queries for the week of arrivals that starts at every midnight.

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from searchlake.functions.search import is_translatable, language_of
 from searchlake.report.build import report_input, texts_to_translate
-from searchlake.streaming.job import StreamJob
+from searchlake.sources.partitioned import PartitionedTable
+from searchlake.streaming.job import StreamJob, batch_range
 from searchlake.translation.cache import TranslationCache
 from searchlake.translation.lookup import QUERY, best_answers, successful_calls, without_answer
 from searchlake.translation.model import Model
@@ -29,6 +30,7 @@ class NewQueryTranslator(StreamJob):
         self.known = best_answers(translations)
         self.model = model
         self.cache = TranslationCache(self.spark, f"{self.folder}/answers")
+        self.table = self.cache.table
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.cache.fill(without_answer(texts_to_translate(report_input(batch, self.countries)), self.known), self.model)
@@ -60,10 +62,11 @@ class TranslationWait(StreamJob):
         days = F.datediff(F.col("first_translated_at").cast("date"), F.col("first_searched_at").cast("date"))
         waits = firsts.dropna(subset="first_searched_at").withColumn("wait_days", F.when(days < 0, 0).otherwise(days))
         super().__init__(waits, folder)
+        self.table = PartitionedTable(self.spark, f"{self.folder}/waits", WAIT_SCHEMA, "batches", batch_range())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(f"{self.folder}/waits/batch={batch_id}", mode="overwrite")
+        self.table.append(batch.withColumn("batch", F.lit(batch_id).cast("bigint")), gather=False)
 
     def read(self) -> DataFrame:
         latest = [F.max_by(name, "batch").alias(name) for name in self.stream.columns if name not in QUERY]
-        return self._read_folder("waits", WAIT_SCHEMA).groupBy(*QUERY).agg(*latest)
+        return self.table.read().groupBy(*QUERY).agg(*latest)

@@ -1,5 +1,5 @@
 """Each stream gets its input in pieces, is stopped after storing a batch that Spark has not yet recorded as done,
-and must still end with the result of one pass over everything."""
+is compacted, and must still end with the result of one pass over everything."""
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -46,6 +46,7 @@ def follow(spark, tmp_path, hostile_folder, monkeypatch):
         fail_once(monkeypatch, type(job()), "store", on_call=2, after=True)
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
             job().catch_up()
+        job().compact()
         deliver(2)
         job().catch_up()
         return job().catch_up()
@@ -100,6 +101,7 @@ def test_file_loader_equals_the_batch_load(spark, tmp_path, hostile_folder, data
     fail_once(monkeypatch, FileLoader, "store", on_call=2, after=True)
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         loader().catch_up()
+    loader().compact()
     write_files(tmp_path, dict(files[:2]))
     loader().catch_up()
     rows = loader().catch_up()
