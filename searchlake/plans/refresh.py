@@ -3,19 +3,26 @@
 import hashlib
 import json
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlake.functions.cleaning import DEFAULT_ENCODING, checked_encoding
+from searchlake.ingest.headers import file_headers, with_layout
+from searchlake.operators.joins import lookup_join
 from searchlake.plans.load import load_csv, load_lines, loaded_table
+from searchlake.plans.load_by_name import load_csv_by_name
 from searchlake.plans.prepare import prepare_exports
 from searchlake.report.build import REPORT_TABLE, publish_report
 from searchlake.sources import catalog
-from searchlake.sources.parts import DEFAULT_PART_BYTES, checked_part_size, read_part_lines
+from searchlake.sources.landing import land_with_origin, read_data_lines
+from searchlake.sources.parts import DEFAULT_PART_BYTES, checked_part_size, read_manifest, read_part_lines
 from searchlake.sources.storage import existing, list_files, read_note, refuse_overlap, write_note
-from searchlake.sources.tables import COUNTRY_SCHEMA, RECORD_SCHEMA
+from searchlake.sources.tables import COUNTRY_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA
+from searchlake.translation.cache import TranslationCache
 from searchlake.translation.model import Model
+from searchlake.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -28,52 +35,88 @@ def refresh_database(
     *,
     translations: DataFrame | None = None,
     model: Model | None = None,
+    cache: TranslationCache | None = None,
     part_bytes: int = DEFAULT_PART_BYTES,
-    encoding: str = DEFAULT_ENCODING,
+    encoding: str | None = DEFAULT_ENCODING,
+    by_name: bool = False,
+    uploads_path: str | None = None,
     warehouse: str | None = None,
     resume: bool = True,
 ) -> DataFrame:
     """Drop and recreate `database`, prepare the exports, load `records` and `countries`, and publish the report.
 
-    Everything that the database held is lost, so all arguments are checked first. Finished steps are noted in the
-    database's folder. If the last run stopped early and had the same files and settings, this one goes on from its
-    unfinished step, unless `resume` is false. Returns the stored report.
+    Fields bind to columns by position. With `by_name` they bind by each file's own header, lines are landed before
+    they are loaded, and the CSV files at `uploads_path` join the log. An `encoding` of None is guessed per export.
+    The model's answers go to `cache`. Without one they are kept in the database, so they last until the next refresh.
+
+    Everything that the database held is lost, even what another process left there, so all arguments are checked
+    first. Finished steps are noted in the database's folder. If the last run stopped early and had the same files and
+    settings, this one goes on from its unfinished step, unless `resume` is false. Returns the stored report.
     """
+    if uploads_path is not None and not by_name:
+        raise ValueError("uploaded files join the log only in a refresh by name")
     exports, countries = existing(spark, exports_path), existing(spark, countries_path)
+    uploads = [] if uploads_path is None else [existing(spark, uploads_path)]
     database, part_bytes = catalog.checked_name(database), checked_part_size(part_bytes)
-    inputs = [exports, countries, *([] if translations is None else catalog.input_files(translations))]
-    run = _fingerprint(list_files(exports), list_files(countries), part_bytes, checked_encoding(encoding), warehouse)
+    encoding = None if encoding is None else checked_encoding(encoding)
+    inputs = [exports, countries, *uploads]
+    run = _fingerprint(*map(list_files, inputs), part_bytes, encoding, by_name, warehouse)
+    inputs += [] if translations is None else catalog.input_files(translations)
+    inputs += [] if cache is None else [cache.folder]
 
-    existed = spark.catalog.databaseExists(f"`{database}`")
+    # Spark's default catalog ends with its process. Creating the database lays it over what an earlier one left.
     catalog.ensure_database(spark, database, warehouse)
     refuse_overlap(catalog.database_folder(spark, database), *inputs)
     progress = read_note(_progress_note(spark, database)) if resume else None
     finished = progress["finished"] if progress and progress["run"] == run else []
-    if existed and not finished:
+    if not finished:
         catalog.reset_database(spark, database, warehouse)
 
-    prepared = f"{catalog.database_folder(spark, database)}/prepared-exports"
+    folder = catalog.database_folder(spark, database)
+    prepared, landing, records = f"{folder}/prepared-exports", f"{folder}/landed-lines", f"{database}.records"
+
+    def load_records() -> None:
+        lines = read_part_lines(spark, prepared)
+        if by_name:
+            lines = _landed_with_layouts(lines, read_manifest(spark, prepared), uploads, f"{landing}/records")
+        load_lines(lines, records, RECORD_SCHEMA, F.col("delimiter"), by_name)
+
+    load_lookup = partial(load_csv_by_name, landing_root=landing) if by_name else load_csv
     steps = {
         "prepare exports": lambda: prepare_exports(spark, exports, prepared, part_bytes, encoding),
-        "load records": lambda: load_lines(
-            read_part_lines(spark, prepared), f"{database}.records", RECORD_SCHEMA, F.col("delimiter")
-        ),
-        "load countries": lambda: load_csv(spark, countries, database, COUNTRY_SCHEMA, table="countries"),
+        "load records": load_records,
+        "load countries": lambda: load_lookup(spark, countries, database, COUNTRY_SCHEMA, table="countries"),
     }
     for name, work in steps.items():
         if name not in finished:
             log.info("%s: %s", database, name)
-            work()
+            with scratch_scope():
+                work()
             finished.append(name)
             write_note(_progress_note(spark, database), {"run": run, "finished": finished})
 
     log.info("%s: publish report", database)
+    if cache is None and model is not None:
+        cache = TranslationCache(spark, f"{folder}/model-answers")
     tables = [loaded_table(spark, f"{database}.{name}") for name in ("records", "countries")]
-    report = publish_report(*tables, f"{database}.{REPORT_TABLE}", translations, model)
+    report = publish_report(*tables, f"{database}.{REPORT_TABLE}", translations, model, cache=cache)
     write_note(_progress_note(spark, database), None)
     return report
 
 
+def _landed_with_layouts(part_lines: DataFrame, manifest: DataFrame, uploads: list[str], area: str) -> DataFrame:
+    """The lines of all parts and uploaded files, read back from `area`, each with its file's delimiter and layout."""
+    spark, export, upload = part_lines.sparkSession, F.lit("export").alias("source"), F.lit("upload").alias("source")
+    first_line = F.substring_index("header", "\n", 1).alias("header")
+    headers = manifest.where(F.col("part_no") == 1).select(export, "file_name", "delimiter", first_line)
+    lines = part_lines.select(export, "*").drop("delimiter")
+    for path in uploads:
+        headers = headers.unionByName(file_headers(spark, path).select(upload, "*"))
+        lines = lines.unionByName(read_data_lines(spark, path).select(upload, "*"), allowMissingColumns=True)
+    layouts = with_layout(headers, RECORD_COLUMNS)
+    return lookup_join(land_with_origin(lines, area), layouts, ["source", "file_name"])
+
+
 def _progress_note(spark: SparkSession, database: str) -> str:
     return f"{catalog.database_folder(spark, database)}/refresh-progress.json"
 

@@ -1,12 +1,15 @@
 """The full refresh and the command line. The damaged export is made up for the tests."""
 
+import shutil
+
 import pytest
 
 from searchlake import cli
 from searchlake.plans import refresh
+from searchlake.plans.load import load_csv, loaded_table
 from searchlake.plans.refresh import refresh_database
 from searchlake.sources import catalog
-from tests.support import assert_same_rows, data_folder, fail_once, rows_of, write_files
+from tests.support import assert_same_rows, data_folder, fail_once, recording_model, rows_of, snapshot, write_files
 
 EXPORTS = {
     "a.csv": b'a;b;c;d;e;f;g;h\r\n2024-01-01; Spain ;app-ios;MAN;en_GB;\0"red\ndress";2.5;1\r\nshort;row\r\n',
@@ -62,6 +65,45 @@ def test_a_stopped_refresh_starts_over_if_its_input_has_changed(spark, tmp_path,
     assert_same_rows(refresh_database(spark, *inputs, database), REPORT[:1])
 
 
+def test_what_another_process_left_is_dropped(spark, tmp_path, inputs, database):
+    catalog.ensure_database(spark, f"{database}_earlier", str(tmp_path))
+    load_csv(spark, inputs[1], f"{database}_earlier", table="old")
+    # A new process finds the files of a database, but nothing in its catalog.
+    folder = shutil.copytree(tmp_path / f"{database}_earlier.db", tmp_path / "warehouse" / f"{database}.db")
+    assert snapshot(folder / "old") and not spark.catalog.databaseExists(database)
+    assert_same_rows(refresh_database(spark, *inputs, database, warehouse=str(tmp_path / "warehouse")), REPORT)
+    assert not list(folder.glob("old*"))
+    with pytest.raises(FileNotFoundError):
+        loaded_table(spark, f"{database}.old")
+
+
+def test_a_resumed_refresh_asks_the_model_nothing_twice(spark, tmp_path, inputs, database, monkeypatch):
+    model, calls = recording_model(tmp_path / "calls")
+    fail_once(monkeypatch, refresh, "publish_report", after=True)
+    with pytest.raises(InterruptedError):
+        refresh_database(spark, *inputs, database, model=model)
+    report = refresh_database(spark, *inputs, database, model=model)
+    assert calls() == sorted((row[6], row[8]) for row in REPORT)
+    assert all(row.search_query_translated.startswith("[en>es]") for row in report.collect())
+
+
+def test_a_refresh_by_name_takes_any_encoding_delimiter_and_column_order(spark, tmp_path, database):
+    export = "sessions;note;searchs;search_query;language;section;device;country;local_date\n"
+    export += '1;x;3;"red\ndress";en_GB;MAN;app-ios;España;2024-01-01\n1;x;many;a;en;MAN;app;España;2024-01-01\n'
+    upload = "COUNTRY|LOCAL_DATE|DEVICE|LANGUAGE|SEARCH_QUERY|SEARCHS|SESSIONS\n"
+    upload += 'España|2024-01-01|app-ios|en|" 27"" tv "|1|1\nshort\n'
+    exports = write_files(tmp_path / "exports", {"a.csv": export.encode("utf-16"), "b.csv": export.encode("latin-1")})
+    uploads = write_files(tmp_path / "uploads", {"a.csv": upload})
+    countries = write_files(tmp_path, {"lookup.csv": "country_iso,country\nES,España\n"}) + "/lookup.csv"
+    report = refresh_database(spark, exports, countries, database, encoding=None, by_name=True, uploads_path=uploads)
+    assert_same_rows(report, [(*row[:2], "España", *row[3:]) for row in REPORT])
+    assert_same_rows(
+        spark.table(f"{database}.records_rejects").select("source", "file_name", "reason"),
+        [("export", "a.csv", "cast"), ("export", "b.csv", "cast"), ("upload", "a.csv", "field_count")],
+    )
+    assert table_names(spark, database) == TABLES
+
+
 def test_bad_arguments_leave_the_database_alone(spark, tmp_path, inputs, database):
     exports, countries = inputs
     catalog.ensure_database(spark, database, str(tmp_path / "warehouse"))
@@ -93,6 +135,8 @@ def test_command_line_steps(spark, tmp_path, database, capsys):
     cli.main(["load", f"{folder}/countries.csv", database])
     cli.main(["load", f"{tmp_path}/out/parts/records.csv", database])
     cli.main(["report", database, "--model", "searchlake.translation.model:tagging_model"])
+    cli.main(["report", database, "--row-limit", "1"])
+    assert spark.table(f"{database}.final_table_preview").columns[-1] == "base_rows"
     assert rows_of(spark.table(f"{database}.final_table").select("search_query_translated")) == [("[fr>es] robe",)]
     cli.main(["refresh", f"{folder}/records.csv", f"{folder}/countries.csv", database])
     assert capsys.readouterr().out.endswith(f"{database}.final_table: 1 rows\n")

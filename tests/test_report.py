@@ -3,13 +3,16 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from searchlake import cli
 from searchlake.report import queries
 from searchlake.report.build import REPORT_COLUMNS, build_report, publish_report
 from searchlake.report.stored import StoredReport
 from searchlake.sources.catalog import scratch_table
 from searchlake.sources.partitioned import PartitionedTable
-from searchlake.sources.tables import COUNTRY_SCHEMA, RECORD_SCHEMA
+from searchlake.sources.tables import COUNTRY_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA
 from searchlake.statements import statement
+from searchlake.translation.cache import TranslationCache
+from searchlake.workspace import small_table
 from tests import brute_force
 from tests.support import (
     assert_same_rows,
@@ -64,15 +67,13 @@ REPORT = [
 
 
 def log(spark, rows):
-    return spark.createDataFrame(rows, RECORD_SCHEMA)
+    return small_table(spark, rows, RECORD_SCHEMA)
 
 
 @pytest.fixture
 def lookups(spark):
-    translations = spark.createDataFrame(
-        TRANSLATIONS, "source_lang string, target_lang string, text string, translated string"
-    )
-    return spark.createDataFrame(COUNTRIES, COUNTRY_SCHEMA), translations
+    log_schema = "source_lang string, target_lang string, text string, translated string"
+    return small_table(spark, COUNTRIES, COUNTRY_SCHEMA), small_table(spark, TRANSLATIONS, log_schema)
 
 
 def test_worked_example_with_and_without_repeated_input(spark, lookups):
@@ -83,7 +84,8 @@ def test_worked_example_with_and_without_repeated_input(spark, lookups):
 def test_the_log_is_pruned_aggregated_early_and_shuffled_once(spark):
     plan = physical_plan(queries.translated_report(spark, data_folder("sf0.001")))
     assert sum("Exchange hashpartitioning" in line and "local_date" in line for line in plan.splitlines()) == 1
-    assert "partial_max(searchs" in plan and plan.count("BroadcastHashJoin") == 2
+    assert "partial_max(searchs" in plan and plan.count("BroadcastHashJoin") == 3
+    assert not any("Sort" in line and "local_date" in line for line in plan.splitlines())
     assert "received_at" not in plan and "Python" not in plan
 
 
@@ -103,6 +105,28 @@ def test_the_model_gets_only_what_the_translation_log_lacks(spark, tmp_path, loo
     assert calls() == [("en", "Red Dress")]
 
 
+def test_a_cache_keeps_answers_and_lists_failures(spark, tmp_path, lookups, caplog):
+    recording, calls = recording_model(tmp_path / "calls")
+
+    def unreliable(text: str, source: str, target: str) -> str | None:
+        if source == "fr":
+            raise TimeoutError("too slow")
+        return None if source == "es" else recording(text, source, target)
+
+    records, cache = log(spark, RECORDS), TranslationCache(spark, str(tmp_path / "cache"))
+    translated = dict(rows_of(build_report(records, lookups[0], None, unreliable, cache=cache)[REPORT_COLUMNS[8:10]]))
+    assert (translated["red dress"], translated["chemise"]) == ("[en>es] red dress", "chemise")
+    failures = [("fr", "chemise", "TimeoutError: too slow", 1), ("es", "pantalon", "no answer", 1)]
+    assert_same_rows(cache.failures(), failures)
+    assert "2 texts stay untranslated" in caplog.text
+
+    translated = dict(rows_of(build_report(records, lookups[0], None, recording, cache=cache)[REPORT_COLUMNS[8:10]]))
+    assert translated["chemise"] == "[fr>es] chemise" and cache.failures().isEmpty()
+    assert calls() == [("en", "Red Dress"), ("en", "red dress"), ("es", "pantalon"), ("fr", "chemise")]
+    expected = [(*row[:9], "[en>es] Red Dress", *row[10:]) if row[8] == "Red Dress" else row for row in REPORT]
+    assert_same_rows(build_report(records, *lookups, cache=cache), expected)
+
+
 def test_preview_is_a_piece_of_the_report(spark, tables):
     def key_and_translation(row: tuple) -> tuple:
         return row[:2] + row[3:10]
@@ -145,7 +169,7 @@ def test_a_stopped_or_repeated_merge_ends_in_the_same_table(spark, tmp_path, loo
     stored.replace(build_report(log(spark, RECORDS[:1] + RECORDS[3:]), *lookups))
     other_week = snapshot(tmp_path / "data" / "week=2024-01-08")
     arrived = build_report(log(spark, RECORDS[1:4]), *lookups)
-    fail_once(monkeypatch, PartitionedTable, "_overwrite_partitions")
+    fail_once(monkeypatch, PartitionedTable, "append", after=True)
     with pytest.raises(InterruptedError):
         stored.merge(arrived)
     actions = ["updated", "inserted"] + ["unchanged"] * 8
@@ -161,12 +185,73 @@ def test_rebuilding_dates_leaves_the_files_of_other_dates(spark, tmp_path, looku
     stored.replace(build_report(log(spark, [row for row in RECORDS if row not in late]), *lookups))
     before = snapshot(tmp_path / "data", "part-*")
     for _ in range(2):
-        assert set(stored.rebuild_dates(log(spark, late), log(spark, RECORDS), *lookups)) == {"2024-01-01", None}
+        labels = stored.rebuild_dates(log(spark, late), log(spark, RECORDS), *lookups)
+        assert_same_rows(labels, [("2024-01-01",), (None,)])
         assert_same_rows(stored.read(), REPORT)
     after = snapshot(tmp_path / "data", "part-*")
     assert [name.split("/")[0] for name in before if before[name] != after.get(name)] == ["day=2024-01-01"]
 
 
+def many_records(spark, count: int, label: str, searchs: int = 1):
+    columns = [label, "'Spain'", "'app-ios'", "'MAN'", "'es'", "sha1(string(id))", f"{searchs}L", "1L"]
+    return spark.range(count).selectExpr(*columns).toDF(*RECORD_COLUMNS)
+
+
+def test_a_few_late_rows_over_many_weeks_write_little(spark, tmp_path, lookups):
+    weekly = "string(date_add('2024-01-01', int(id % 10 * 7)))"
+    stored = StoredReport(spark, str(tmp_path))
+    stored.replace(build_report(many_records(spark, 60_000, weekly), *lookups))
+    before = snapshot(tmp_path, "part-*")
+    stored.merge(build_report(many_records(spark, 20, weekly, searchs=2), *lookups))
+    after = snapshot(tmp_path, "part-*")
+    assert before.items() <= after.items()
+    assert sum(map(len, after.values())) < 1.03 * sum(map(len, before.values()))
+    assert rows_of(stored.read().agg(F.count("*"), F.sum("searchs"))) == [(60_000, 60_020)]
+
+
+def test_compaction_changes_nothing_that_readers_see(spark, tmp_path, lookups, monkeypatch):
+    stored = StoredReport(spark, str(tmp_path))
+    stored.replace(build_report(log(spark, RECORDS[:1] + RECORDS[3:6]), *lookups))
+    for batch in (RECORDS[1:4], RECORDS[3:8]):
+        stored.merge(build_report(log(spark, batch), *lookups))
+    seen = rows_of(stored.read_with_actions())
+    fail_once(monkeypatch, PartitionedTable, "_overwrite_partitions", after=True)
+    with pytest.raises(InterruptedError):
+        stored.compact()
+    assert_same_rows(stored.read_with_actions(), seen)
+    stored.compact()
+    assert_same_rows(stored.read_with_actions(), seen)
+    assert_same_rows(stored.read_as_stored(), [(*row, n) for row, n in zip(REPORT, [2, 1, 3, 2, 2, 1, 1, 1])])
+    files = snapshot(tmp_path, "part-*")
+    assert len(files) == 2 and "Aggregate" not in physical_plan(stored.read())
+    cli.main(["compact", str(tmp_path)])
+    assert snapshot(tmp_path, "part-*") == files
+    stored.merge(build_report(log(spark, RECORDS), *lookups))
+    assert_same_rows(stored.read(), REPORT)
+
+
+def test_many_malformed_labels_share_a_few_folders(spark, tmp_path, lookups, monkeypatch):
+    label = "concat('day ', id)"
+    old, late = many_records(spark, 50_000, label), many_records(spark, 100, label, searchs=5)
+    stored = StoredReport(spark, str(tmp_path), per="day")
+    stored.replace(build_report(old.limit(0), *lookups))
+    assert stored.rebuild_dates(old, old, *lookups).count() == 50_000
+    before = snapshot(tmp_path, "part-*")
+
+    def rows_and_searches() -> tuple[int, int]:
+        return tuple(stored.read().agg(F.count("*"), F.sum("searchs")).first())
+
+    fail_once(monkeypatch, PartitionedTable, "append", after=True)
+    with pytest.raises(InterruptedError):
+        stored.rebuild_dates(late, old.union(late), *lookups)
+    assert rows_and_searches() == (50_000, 50_000)
+    stored.rebuild_dates(late, old.union(late), *lookups)
+    assert rows_and_searches() == (50_000, 50_400)
+    assert before.items() <= snapshot(tmp_path, "part-*").items() and len(stored.table.partitions()) == 16
+    stored.compact()
+    assert rows_and_searches() == (50_000, 50_400) and stored.read_as_stored().count() == 50_000
+
+
 def test_retranslating_twice_changes_rows_once(spark, tmp_path, lookups):
     countries, translations = lookups
     stored = StoredReport(spark, str(tmp_path))
