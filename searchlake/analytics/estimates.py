@@ -1,17 +1,18 @@
-"""Estimates over the whole log from summaries of bounded size, which tasks build before any shuffle."""
+"""Estimates over the whole log from small summaries, which tasks build before any shuffle."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchlake.functions.values import month_start
+from searchlake.functions.values import month_start, whole_quotient
+from searchlake.operators.joins import lookup_join
+from searchlake.operators.ordered import running_totals
 from searchlake.report.slices import dated
+from searchlake.workspace import materialize
 
 # A HyperLogLog sketch has 2 ** SKETCH_BITS registers: at most 16 KiB, for a standard error of 0.8%.
 SKETCH_BITS = 14
-# A quantile's rank is off by at most one in this many rows.
-QUANTILE_ACCURACY = 10_000
 PER_MILLES = (500, 900, 990, 999)
 
 
@@ -35,13 +36,20 @@ def combine_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def search_quantiles(records: DataFrame, per_milles: Sequence[int] = PER_MILLES) -> DataFrame:
-    """(country, per_mille, row_count, searchs): quantiles of the searches per log row."""
-    quantiles = F.percentile_approx("searchs", [per_mille / 1000 for per_mille in per_milles], QUANTILE_ACCURACY)
-    labelled = F.map_from_arrays(F.lit(list(per_milles)), quantiles)
+    """(country, per_mille, row_count, searchs): quantiles of the searches per log row, as values that occur.
+
+    Counts of searches repeat so much that their histogram is a small summary too. Unlike a sketch of doubles, it is
+    exact over all of bigint.
+    """
+    # In a struct, a null country is a key like any other.
+    market = F.struct("country").alias("market")
+    histogram = materialize(records.dropna(subset="searchs").groupBy(market, "searchs").count())
+    ranked = running_totals(histogram, ["market"], "searchs", {"last_rank": F.col("count")})
+    sizes = histogram.groupBy("market").agg(F.sum("count").alias("row_count"))
+    values = lookup_join(ranked, sizes, ["market"], key_source=histogram)
+    rank = whole_quotient(F.col("row_count") * F.col("per_mille") + 999, 1000)
     return (
-        records.dropna(subset="searchs")
-        .groupBy("country")
-        .agg(F.count("*").alias("row_count"), labelled.alias("quantiles"))
-        .select("*", F.explode("quantiles").alias("per_mille", "searchs"))
-        .select("country", "per_mille", "row_count", "searchs")
+        values.withColumn("per_mille", F.explode(F.lit(list(per_milles))))
+        .where(F.greatest(rank, F.lit(1)).between(F.col("last_rank") - F.col("count") + 1, F.col("last_rank")))
+        .select("market.country", "per_mille", "row_count", "searchs")
     )

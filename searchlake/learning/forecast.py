@@ -2,19 +2,22 @@
 
 A single country's days are noisy, but all countries share the weekly rhythm and the ups and downs of the shop. So
 the total is forecast first: the weekday's typical value, times last week's level, which fades back to normal. Each
-country then gets its recent share. All three are medians, so that robot spikes don't move them.
+country then gets its usual share. All three are medians, so that robot spikes don't move them. The typical values and
+the shares are fitted to every day of the past, with more weight on recent ones.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlake.analytics.trends import WEEK_DAYS, daily_searches
 from searchlake.workspace import materialize
 
-RHYTHM_DAYS = 24 * WEEK_DAYS
-SHARE_DAYS = 8 * WEEK_DAYS
+# A day's weight falls with the square of its age, and is half at these ages. Shares change faster than the rhythm.
+RHYTHM_HALF_WEIGHT_DAYS = 24 * WEEK_DAYS
+SHARE_HALF_WEIGHT_DAYS = 8 * WEEK_DAYS
+FULL_WEIGHT = 1_000_000
 # How much of last week's departure from normal is left after each further day.
 DAMPING = 0.95
 
@@ -24,12 +27,12 @@ def forecast_searches(report: DataFrame, first_day: date, days: int) -> DataFram
 
     `naive` is the same weekday of the last week before `first_day`.
     """
-    step, series = F.col("step"), _gap_free_series(report, first_day, days)
-    # The pooled series has one row per step, so at most RHYTHM_DAYS + days.
+    step, series = F.col("step"), _series(report, first_day, days)
+    # The pooled series has one row per calendar day.
     past_totals = series.groupBy(step).agg(F.sum(F.when(step < 0, F.col("searchs"))).alias("total"))
     pooled = F.broadcast(_forecast_total(past_totals))
     country = Window.partitionBy("country_iso")
-    share = F.median(F.when(step >= -SHARE_DAYS, F.try_divide("searchs", "total"))).over(country)
+    share = _weighted_median(F.try_divide("searchs", "total"), SHARE_HALF_WEIGHT_DAYS).over(country)
     same_weekday = Window.partitionBy("country_iso", F.pmod(step, F.lit(WEEK_DAYS)))
     naive = F.max(F.when(step.between(-WEEK_DAYS, -1), F.col("searchs"))).over(same_weekday)
     forecasts = series.join(pooled, "step").withColumns(
@@ -41,20 +44,29 @@ def forecast_searches(report: DataFrame, first_day: date, days: int) -> DataFram
     )
 
 
-def _gap_free_series(report: DataFrame, first_day: date, days: int) -> DataFrame:
-    """(country_iso, step, searchs) for the countries with a past. Steps count from `first_day`; the past is below 0."""
+def _weighted_median(value: Column, half_weight_days: int) -> Column:
+    return F.percentile(value, 0.5, F.ceil(FULL_WEIGHT / (1 + (F.col("step") / half_weight_days) ** 2)))
+
+
+def _series(report: DataFrame, first_day: date, days: int) -> DataFrame:
+    """(country_iso, step, searchs) for the countries with a past. Steps count from `first_day`; the past is below 0.
+
+    Every country has the last week, the days to forecast, and each earlier day on which anything was logged.
+    """
     daily = materialize(daily_searches(report).withColumn("step", F.datediff("search_day", F.lit(first_day))))
     past = daily.where(F.col("step") < 0)
-    first_step = min(max(past.agg(F.min("step")).first()[0] or 0, -RHYTHM_DAYS), -WEEK_DAYS)
-    steps = F.explode(F.sequence(F.lit(first_step), F.lit(days - 1)))
-    calendar = past.select("country_iso").distinct().withColumn("step", steps)
+    # One number per calendar day.
+    logged = past.agg(F.collect_set("step")).first()[0]
+    steps = F.from_json(F.lit(str(sorted({*logged, *range(-WEEK_DAYS, days)}))), "array<int>")
+    calendar = past.select("country_iso").distinct().withColumn("step", F.explode(steps))
     return calendar.join(daily.drop("search_day"), ["country_iso", "step"], "left").fillna(0)
 
 
 def _forecast_total(totals: DataFrame) -> DataFrame:
     """Add `expected_total` to (step, total), where the total is null on the days to forecast."""
     step = F.col("step")
-    typical = totals.withColumn("typical", F.median("total").over(Window.partitionBy(F.pmod(step, F.lit(WEEK_DAYS)))))
+    weekday = Window.partitionBy(F.pmod(step, F.lit(WEEK_DAYS)))
+    typical = totals.withColumn("typical", _weighted_median(F.col("total"), RHYTHM_HALF_WEIGHT_DAYS).over(weekday))
     level = F.median(F.when(step >= -WEEK_DAYS, F.try_divide("total", "typical"))).over(Window.partitionBy())
     faded_level = 1 + (F.coalesce(level, F.lit(1.0)) - 1) * F.pow(F.lit(DAMPING), step + 1)
     return typical.select(step, "total", (F.col("typical") * faded_level).alias("expected_total"))

@@ -9,11 +9,12 @@ from searchlake.functions.search import has_language_code, language_of
 from searchlake.learning.classifier import classify_queries, label_queries, letter_features, word_features
 from searchlake.learning.forecast import forecast_searches
 from searchlake.learning.seasons import cluster_seasons
-from searchlake.learning.translator import complete_translations, score_translator
-from searchlake.report.build import REPORT_TABLE, publish_report, report_input, texts_to_translate
+from searchlake.learning.translator import complete_translations, score_translator, with_completed_texts
+from searchlake.report.build import REPORT_TABLE, build_report, report_input, texts_to_translate
 from searchlake.report.queries import translated_report, untranslated_report
-from searchlake.sources.catalog import scratch_table
+from searchlake.sources.catalog import replace_table, scratch_table
 from searchlake.sources.tables import read_table, read_tables
+from searchlake.workspace import materialize
 
 DEFAULT_TEST_FROM = "2024-06-01 00:00:00"
 DEFAULT_FORECAST_FROM = date(2024, 6, 17)
@@ -38,15 +39,14 @@ def learn_query_translation(spark: SparkSession, sf_dir: str, test_from: str = D
     return score_translator(read_table(spark, sf_dir, "translations"), test_from)
 
 
-def search_report_real_translator(spark: SparkSession, sf_dir: str, table: str | None = None) -> DataFrame:
-    """Publish the report with every supported text machine-translated.
-
-    Texts that the translation log lacks go through a word-based statistical model fitted to that log. Words that
-    the model has never seen, such as brand names, stay as they are.
-    """
+def translate_by_glossary(spark: SparkSession, sf_dir: str, table: str | None = None) -> DataFrame:
+    """Publish the report with missing translations guessed word by word, and say how each text got its Spanish."""
     records, countries, translations = read_tables(spark, sf_dir, "search_records", "countries", "translations")
-    answers = complete_translations(texts_to_translate(report_input(records, countries)), translations)
-    return publish_report(records, countries, table or scratch_table(spark, REPORT_TABLE), answers)
+    rows = report_input(records, countries)
+    completed = materialize(complete_translations(texts_to_translate(rows), translations))
+    report = with_completed_texts(build_report(records, countries), completed, key_source=rows)
+    replace_table(report, table or scratch_table(spark, REPORT_TABLE))
+    return completed
 
 
 def forecast_daily_searches(

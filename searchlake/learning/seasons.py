@@ -10,13 +10,16 @@ from searchlake.workspace import materialize
 
 MONTHS = range(1, 13)
 MIN_REPORT_ROWS = 5
-MAX_ITERATIONS = 100
+MAX_ITERATIONS = 1000
 # The search stops once no centre moves further than this. A profile's shares add up to 1.
 TOLERANCE = 0.001
 
 
-def cluster_seasons(report: DataFrame, clusters: int, seed: int = 0) -> DataFrame:
-    """(search_query_translated, report_rows, cluster, distance), with the squared distance to the cluster's mean."""
+def cluster_seasons(report: DataFrame, clusters: int, seed: int = 0, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+    """(search_query_translated, report_rows, cluster, distance), with the squared distance to the cluster's mean.
+
+    Centres that are still moving at `max_iterations` are an error, and not a result.
+    """
     rows = F.count("*")
     profile = F.array(*[F.count_if(F.month("search_day") == month) / rows for month in MONTHS])
     texts = dated(text_searches(report)).groupBy(TRANSLATED).agg(rows.alias("report_rows"), profile.alias("profile"))
@@ -25,8 +28,11 @@ def cluster_seasons(report: DataFrame, clusters: int, seed: int = 0) -> DataFram
         assigned = profiles.withColumn("cluster", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        kmeans = KMeans(predictionCol="cluster", k=clusters, maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=seed)
-        assigned = kmeans.fit(points).transform(points)
+        kmeans = KMeans(predictionCol="cluster", k=clusters, maxIter=max_iterations, tol=TOLERANCE, seed=seed)
+        model = kmeans.fit(points)
+        if model.summary.numIter >= max_iterations:
+            raise RuntimeError(f"the clusters have not settled after {max_iterations} iterations")
+        assigned = model.transform(points)
 
     # The model's centres are one step behind the final members, so the means are taken again: one row per cluster.
     centre = F.array(*[F.avg(F.element_at("profile", month)) for month in MONTHS])

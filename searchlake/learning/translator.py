@@ -3,13 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchlake.functions.search import REPORT_LANGUAGE, words
+from searchlake.functions.search import words
 from searchlake.functions.values import is_since
-from searchlake.translation.glossary import learn_glossary, translate_by_word
-from searchlake.translation.lookup import successful_calls
+from searchlake.operators.joins import lookup_join
+from searchlake.report.build import REPORT_COLUMNS, REPORT_KEY
+from searchlake.report.slices import TRANSLATED
+from searchlake.translation.glossary import (
+    guess_words,
+    learn_glossary,
+    likeliest_words,
+    translate_by_word,
+    word_probabilities,
+)
+from searchlake.translation.lookup import QUERY, best_answers, successful_calls
 from searchlake.workspace import materialize
 
 TEXT_KEY = ["source_lang", "text"]
+UNTRANSLATED = "untranslated"
 
 
 def score_translator(translations: DataFrame, held_out_from: str) -> DataFrame:
@@ -28,13 +38,25 @@ def score_translator(translations: DataFrame, held_out_from: str) -> DataFrame:
 
 
 def complete_translations(texts: DataFrame, translations: DataFrame) -> DataFrame:
-    """A translation log with a Spanish answer for all distinct (language, search_query) in `texts`.
+    """(language, search_query, origin, translated, unknown_words) for each of the distinct `texts`.
 
-    Known answers stay, and a translator fitted to all of them supplies the rest.
+    The origin is `known` if the log has an answer. Otherwise the text is `guessed` word by word, if a glossary
+    learned from the whole log has any of its words, or else stays `untranslated`.
     """
-    pairs = _known_pairs(translations).drop("first_translated_at")
-    guesses = translate_by_word(texts.toDF(*TEXT_KEY).join(pairs, TEXT_KEY, "left_anti"), learn_glossary(pairs))
-    return pairs.union(materialize(guesses)).withColumn("target_lang", F.lit(REPORT_LANGUAGE))
+    pairs = successful_calls(translations).select(*TEXT_KEY, "translated").distinct()
+    guesses = guess_words(texts.toDF(*TEXT_KEY), likeliest_words(word_probabilities(pairs)), F.col("word"))
+    answered = guesses.withColumnsRenamed(dict(zip(TEXT_KEY, QUERY))).join(best_answers(translations), QUERY, "left")
+    is_guessed = F.col("known_words") > 0
+    origin = F.when(F.col("translated").isNotNull(), "known").when(is_guessed, "guessed").otherwise(UNTRANSLATED)
+    translated = F.coalesce("translated", F.when(is_guessed, F.col("predicted")), "search_query")
+    return answered.select(*QUERY, origin.alias("origin"), translated.alias("translated"), "unknown_words")
+
+
+def with_completed_texts(report: DataFrame, completed: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
+    """The report with the texts of `complete_translations` and their `origin`. Its other rows are untranslated."""
+    rows = lookup_join(report, completed, QUERY, "left", key_source=key_source, spread_by=REPORT_KEY)
+    texts = {TRANSLATED: F.coalesce("translated", "search_query"), "origin": F.coalesce("origin", F.lit(UNTRANSLATED))}
+    return rows.withColumns(texts).select(*REPORT_COLUMNS, "origin")
 
 
 def _known_pairs(translations: DataFrame) -> DataFrame:

@@ -8,10 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from searchlake.functions.search import SUPPORTED_LANGUAGES
 from searchlake.learning import queries
 from searchlake.learning.classifier import classify_queries, word_features
 from searchlake.learning.forecast import forecast_searches
+from searchlake.learning.seasons import cluster_seasons
 from searchlake.report.queries import untranslated_report
+from searchlake.sources.catalog import scratch_table
 from searchlake.statements import statement
 from tests import brute_force
 from tests.support import assert_same_rows, data_folder, rows_of, run_sql, table_rows
@@ -99,12 +102,39 @@ def test_the_translator_beats_copying(spark, scale, gain):
     assert np.mean([row.overlap - overlap(row.expected, row.text) for row in found]) >= gain
 
 
-def test_the_fitted_translator_changes_only_texts_without_an_answer(spark, tables):
-    unanswered = {row[:2] for row in run_sql(statement("untranslated_texts"), tables)[1]}
-    found = rows_of(queries.search_report_real_translator(spark, tables))
-    undone = [(*row[:9], row[8], *row[10:]) if (row[6], row[8]) in unanswered else row for row in found]
-    assert_same_rows(undone, run_sql(statement("search_report"), tables)[1])
-    assert (undone != found) == bool(unanswered)
+def test_glossary_translations_equal_guessing_word_by_word(spark, tables):
+    pairs = brute_force.spanish_pairs(table_rows(tables, "translations"))
+    known, choices = {pair[:2]: pair[2] for pair in sorted(pairs)}, defaultdict(dict)
+    for language, word, spanish, probability in brute_force.word_probabilities(pairs, 5):
+        choices[language, word][spanish] = probability
+    glossary = {key: max(w for w, p in own.items() if p >= max(own.values()) - 1e-9) for key, own in choices.items()}
+
+    def completed(language: str, query: str) -> tuple:
+        words = brute_force.words_of(query)
+        unknown = sum((language, word) not in glossary for word in words)
+        if (language, query) in known:
+            return "known", known[language, query], unknown
+        if unknown < len(words):
+            return "guessed", " ".join(glossary.get((language, word), word) for word in words), unknown
+        return "untranslated", query, unknown
+
+    report = run_sql(statement("search_report"), tables)[1]
+    texts = {(row[6], row[8]) for row in report if row[6] in SUPPORTED_LANGUAGES and row[7] == "TEXT"}
+    texts = {text: completed(*text) for text in texts if text[1] is not None}
+    table = scratch_table(spark, "report")
+    assert_same_rows(queries.translate_by_glossary(spark, tables, table), [(*text, *texts[text]) for text in texts])
+    outcomes = [texts.get((row[6], row[8]), ("untranslated", row[8])) for row in report]
+    assert_same_rows(spark.table(table), [(*row[:9], own[1], *row[10:], own[0]) for row, own in zip(report, outcomes)])
+
+
+def test_history_older_than_half_a_year_moves_the_forecast(spark):
+    def forecast(old_searches: int) -> float:
+        day = f"string(date_sub('{FIRST_FORECAST_DAY}', int(id))) AS local_date"
+        searches = f"IF(id > 170, {old_searches}, 100 + id) AS searchs"
+        report = spark.range(1, 400).selectExpr(day, "'ES' AS country_iso", searches)
+        return forecast_searches(report, FIRST_FORECAST_DAY, 14).agg(F.sum("forecast")).first()[0]
+
+    assert forecast(old_searches=1000) > 1.05 * forecast(old_searches=1)
 
 
 def test_forecast_rows(spark, tables):
@@ -162,3 +192,8 @@ def test_season_clusters_are_settled_and_tighter_than_a_split_by_mean_month(spar
 
 def test_season_clusters_of_many_texts(spark):
     check_seasons(spark, data_folder("sf0.1"))
+
+
+def test_clusters_that_have_not_settled_are_refused(spark):
+    with pytest.raises(RuntimeError, match="not settled"):
+        cluster_seasons(untranslated_report(spark, data_folder("sf0.01")), 4, max_iterations=1)
