@@ -13,7 +13,8 @@ def test_each_stage_removes_its_own_kind_of_document(spark):
     clean = {at: prose(at, 5000 if at == 1 else 300, LETTERS) for at in range(30)}
     unidentified = [(100, None, None), (101, "", "aa"), (102, "1 2 3 " * 40, "aa"), (103, prose(0, 300, "漢字仮名"), None)]
     poor = [(200, prose(200, 20, LETTERS), "aa"), (201, f"{prose(201, 150, LETTERS)} " * 2, "aa")]
-    copies = [(0, clean[0], "aa"), (300, clean[0].upper(), None), (301, f"{clean[1]} lemma", "aa"), (None, clean[2], "aa")]
+    copies = [(0, clean[0], "aa"), (300, clean[0].upper(), None)]
+    copies += [(301, f"{clean[1]} lemma", "aa"), (None, clean[2], "aa")]
     rows = [(doc_id, text, "aa") for doc_id, text in clean.items()]
     docs = documents(spark, rows + unidentified + poor + copies)
     columns = docs.columns

@@ -53,7 +53,8 @@ def test_measures_match_plain_counting(spark):
     loops = ["".join(draw.choices(["a ", "b ", "é ", "c\n", " \n"], k=draw.randint(0, 90))) for _ in range(80)]
     echoes = [f"{prose(size, size)} {prose(0, 70)} {prose(size, size)}" for size in range(1, 30)]
     rows = [*odd_rows(), *enumerate(loops + echoes, 1000)]
-    judged = [(*row[:-1], list(map(tuple, row[-1]))) for row in judge_documents(documents(spark, rows), rules).collect()]
+    judged = judge_documents(documents(spark, rows), rules).collect()
+    judged = [(*row[:-1], list(map(tuple, row[-1]))) for row in judged]
     assert_same_rows(judged, [(doc_id, *plain_measures(text, rules)) for doc_id, text in rows])
 
 
@@ -63,7 +64,7 @@ def test_each_limit_rejects_on_its_own(spark):
     long_repeat = " ".join([prose(4, 201), prose(5, 3000), prose(4, 201)])
     table = documents(spark, list(enumerate([clean, short, covered, long_repeat, clean])))
     verdicts = sorted(judge_documents(table).select("doc_id", "base_failed", "kept").collect())
-    assert [row[1:] for row in verdicts] == [(False, True), (True, False), (False, False), (False, False), (False, True)]
+    assert verdicts == [(0, False, True), (1, True, False), (2, False, False), (3, False, False), (4, False, True)]
     assert_same_rows(keep_good_documents(table), table.where("doc_id IN (0, 4)"))
 
 

@@ -113,7 +113,7 @@ def test_every_fault_is_named_and_no_row_is_lost(spark):
 
 def test_plain_and_odd_chats_are_cut_into_parts(spark):
     long_text = "word " * 100_000
-    rows = [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 2, None, long_text), (1, None, "user", None)]
+    rows = [(1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 2, None, long_text), (1, None, "user", None)]
     events = link_tool_calls(small_table(spark, rows, SCHEMAS["conversations"]), {})
     parts = {row.part: [step["content"] for step in json.loads(row.json)] for row in transcripts(events, 2).collect()}
     assert parts == {0: ["a", "a", "b"], 1: [long_text], None: [None]}
