@@ -22,7 +22,9 @@ def text_slices(texts: pa.Array, limit: int) -> list[slice]:
 
 def sliced_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about `limit` bytes of `column`, which holds no nulls."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch[column], limit))
+    yield from (batch[rows] for batch in batches for rows in text_slices(batch[column], limit))
+    # Workers are reused, and one that sits idle would keep all the memory that it once needed.
+    pa.default_memory_pool().release_unused()
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

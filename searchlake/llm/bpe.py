@@ -1,8 +1,8 @@
 """BPE encoding through a table of the corpus's distinct words, and decoding through a table of pieces.
 
 Tasks split the texts into words, and the tokenizer sees each distinct word once. Frequent words get their ids from a
-broadcast of bounded size, inside the task that split them. All others get theirs from a shuffle join, in which no key
-is hot, and are put back by position. So only rare words and one compressed row per document are shuffled.
+broadcast of bounded size. All others get theirs from a shuffle join, in which no key is hot, and are put back by
+position. So only rare words are shuffled, and for each document the compressed ranks of its words.
 """
 
 import json
@@ -17,10 +17,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchlake.llm.batches import binaries, bytes_of, lists, ranges, sliced_batches
+from searchlake.llm.batches import binaries, bytes_of, lists, offsets_of, sliced_batches
 from searchlake.llm.steps import settle
 from searchlake.llm.tables import document_key, whole_text
-from searchlake.llm.tokens import ID_TYPE, SLICE_BYTES, encode_each, load_tokenizer, share_tokenizer, word_cuts
+from searchlake.llm.tokens import ID_TYPE, encode_each, load_tokenizer, share_tokenizer, word_cuts
 from searchlake.workspace import small_table
 
 # The split pattern of the supported tokenizers: contractions, letters, single digits and other signs.
@@ -33,9 +33,12 @@ WORDWISE_NORMALIZERS = [
 BROADCAST_BYTES = 32 << 20
 BROADCAST_ROW_BYTES = 64
 MAX_BROADCAST_WORD_BYTES = 256
-# Stands in a document's ids for a word that is not in the broadcast.
-GAP = 0xFFFFFFFF
-DRAFT_SLICE_BYTES = 512 << 10
+# The rank of a word that is not in the broadcast. Others count from 1.
+GAP = 0
+TEXT_SLICE_BYTES = 4 << 20
+DRAFT_SLICE_BYTES = 256 << 10
+# Handing a row to Arrow costs far more than a join on it, so this many tokens share a row.
+TOKENS_PER_ROW = 12
 KEY = "key struct<doc_id: bigint, text_hash: bigint>"
 
 
@@ -62,7 +65,9 @@ def encode_documents(documents: DataFrame, tokenizer_path: str, broadcast_bytes:
     """
     table = settle(word_table(documents, tokenizer_path))
     is_frequent = _fits_broadcast(table, broadcast_bytes)
-    frequent = documents.sparkSession.sparkContext.broadcast(table.where(is_frequent).drop("count").toArrow())
+    ranked = table.where(is_frequent).toArrow().sort_by([("count", "descending")])
+    share = documents.sparkSession.sparkContext.broadcast
+    frequent, frequent_ids = (share(ranked[column].combine_chunks()) for column in ("word", "ids"))
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     texts = texts.select(document_key().alias("key"), whole_text().alias("text"))
 
@@ -73,7 +78,7 @@ def encode_documents(documents: DataFrame, tokenizer_path: str, broadcast_bytes:
 
     drafts = texts.mapInArrow(partial(_drafts, frequent), f"{KEY}, draft binary")
     patched = drafts.join(patches.hint("merge"), "key", "left").select("key.doc_id", "draft", "fillings")
-    return patched.mapInArrow(_fill_gaps, "doc_id bigint, ids array<int>, packed_ids binary")
+    return patched.mapInArrow(partial(_fill_gaps, frequent_ids), "doc_id bigint, ids array<int>, packed_ids binary")
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -89,11 +94,16 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     vocabulary = [(number, f" {piece}") for piece, number in load_tokenizer(shared).get_vocab().items()]
     pieces = F.broadcast(small_table(encoded.sparkSession, vocabulary, "id bigint, piece string"))
     rows = encoded.drop("text").select(F.struct("*").withField("ids", F.lit(True)).alias("others"), "ids")
-    tokens = rows.select(F.to_json("others").alias("others"), F.posexplode_outer("ids").alias("position", "id"))
-    # The other columns travel as a line before the first piece. As Arrow columns they would be paid for per token.
-    position, piece = F.coalesce("position", F.lit(0)), F.coalesce("piece", F.lit(""))
-    piece = F.when(position == 0, F.concat("others", F.lit("\n"), piece)).otherwise(piece)
-    joined = tokens.join(pieces, "id", "left").select(position.alias("position"), piece.alias("piece"))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("ids") - 1, F.lit(0)), F.lit(TOKENS_PER_ROW))
+    runs = F.transform(starts, lambda at: F.array(*[F.get("ids", at + place) for place in range(TOKENS_PER_ROW)]))
+    tokens = rows.select(F.to_json("others").alias("others"), runs.alias("runs"))
+    tokens = tokens.select("others", F.posexplode_outer("runs").alias("position", "run"))
+    names = [f"piece_{place}" for place in range(TOKENS_PER_ROW)]
+    for place, name in enumerate(names):
+        tokens = tokens.withColumn("id", F.col("run")[place]).join(pieces.toDF("id", name), "id", "left")
+    # The other columns travel as a line before the first piece. As Arrow columns they would be paid for in every row.
+    opening = F.when(F.col("position") == 0, F.concat("others", F.lit("\n")))
+    joined = tokens.select("position", F.concat_ws("", opening, *names).alias("piece"))
     joined = joined.mapInArrow(_concatenate, "joined string")
     others = F.from_json(F.substring_index("joined", "\n", 1), rows.schema["others"].dataType).alias("others")
     text = F.substr("joined", F.instr("joined", "\n") + 2).alias("text")
@@ -140,31 +150,46 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced_batches(batches, "text", SLICE_BYTES):
+    for batch in sliced_batches(batches, "text", TEXT_SLICE_BYTES):
         yield pa.record_batch(_split(batch["text"])[0].value_counts().flatten(), ["word", "count"])
 
 
 def _rare_words(frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced_batches(batches, "text", SLICE_BYTES):
+    for batch in sliced_batches(batches, "text", TEXT_SLICE_BYTES):
         words, offsets = _split(batch["text"])
-        rare = np.flatnonzero(~pc.is_in(words, frequent.value["word"]).to_numpy(zero_copy_only=False))
+        rare = np.flatnonzero(~pc.is_in(words, frequent.value).to_numpy(zero_copy_only=False))
         owners = np.searchsorted(offsets, rare, "right") - 1
         columns = [batch["key"].take(owners), rare - offsets[owners], words.take(rare)]
         yield pa.record_batch(columns, ["key", "position", "word"])
 
 
 def _drafts(frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's ids, compressed, with a GAP for every rare word."""
+    """The ranks of each document's words, compressed. Bytes of equal weight go together, since high ones are zero."""
     compress = zstandard.ZstdCompressor(level=1).compress
-    gap = pa.array([GAP.to_bytes(ID_TYPE.itemsize, "little")])
-    table = pa.concat_arrays([*frequent.value["ids"].cast(pa.binary()).chunks, gap])
-    for batch in sliced_batches(batches, "text", SLICE_BYTES):
+    for batch in sliced_batches(batches, "text", TEXT_SLICE_BYTES):
         words, offsets = _split(batch["text"])
-        ids, word_offsets = bytes_of(table.take(pc.index_in(words, frequent.value["word"]).fill_null(len(table) - 1)))
-        drafts = list(map(compress, np.split(ids, word_offsets[offsets[1:-1]])))
+        ranks = pc.add(pc.index_in(words, frequent.value), 1).fill_null(GAP).to_numpy().astype(ID_TYPE)
+        digits = ranks.view(np.uint8).reshape(-1, ID_TYPE.itemsize)
+        drafts = [compress(own.T.tobytes()) for own in np.split(digits, offsets[1:-1])]
         yield pa.record_batch({"key": batch["key"], "draft": drafts})
 
 
+def _fill_gaps(frequent_ids: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    decompress = zstandard.ZstdDecompressor().decompress
+    for batch in sliced_batches(batches, "draft", DRAFT_SLICE_BYTES):
+        drafts = [np.frombuffer(decompress(draft), np.uint8) for draft in batch["draft"].to_pylist()]
+        digits = [draft.reshape(ID_TYPE.itemsize, -1).T for draft in drafts]
+        ranks = np.frombuffer(np.concatenate(digits).tobytes(), ID_TYPE)
+        fillings, is_gap = batch["fillings"].flatten(), ranks == GAP
+        if is_gap.sum() != len(fillings):
+            raise RuntimeError("the documents changed while they were encoded")
+        entries = np.where(is_gap, len(frequent_ids.value) + is_gap.cumsum(), ranks) - 1
+        data, word_offsets = bytes_of(pa.concat_arrays([frequent_ids.value, fillings]).take(entries))
+        ids, offsets = data.view(ID_TYPE), word_offsets[offsets_of(list(map(len, digits)))] // ID_TYPE.itemsize
+        columns = [batch["doc_id"], lists(ids.view(np.int32), offsets), binaries(ids, offsets).cast(pa.binary())]
+        yield pa.record_batch(columns, ["doc_id", "ids", "packed_ids"])
+
+
 def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Undo an explode that only a broadcast join has followed."""
     rows, expected = [], 0
@@ -183,26 +208,3 @@ def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             del rows[:-1]
     if rows:
         yield pa.record_batch({"joined": pa.array(map(b"".join, rows), pa.string())})
-
-
-def _fill_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decompress = zstandard.ZstdDecompressor().decompress
-    for batch in sliced_batches(batches, "draft", DRAFT_SLICE_BYTES):
-        ids, offsets = _as_ids(pa.array(map(decompress, batch["draft"].to_pylist()), pa.large_binary()))
-        fillings, filling_offsets = _as_ids(batch["fillings"].flatten())
-        gaps, sizes = np.flatnonzero(ids == GAP), np.diff(filling_offsets)
-        if len(gaps) != len(sizes):
-            raise RuntimeError("the documents changed while they were encoded")
-        growth = filling_offsets - np.arange(len(gaps) + 1)
-        repeats = np.ones(len(ids), np.int64)
-        repeats[gaps] = sizes
-        ids = np.repeat(ids, repeats)
-        ids[ranges(gaps + growth[:-1], sizes)] = fillings
-        offsets = offsets + growth[np.searchsorted(gaps, offsets)]
-        columns = [batch["doc_id"], lists(ids.view(np.int32), offsets), binaries(ids, offsets).cast(pa.binary())]
-        yield pa.record_batch(columns, ["doc_id", "ids", "packed_ids"])
-
-
-def _as_ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = bytes_of(packed)
-    return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
