@@ -16,6 +16,8 @@ from searchlake.llm.license_rules import ALL_RIGHTS_RESERVED, CATEGORIES, LEGAL_
 from searchlake.llm.tables import whole_text
 
 UNKNOWN = "UNKNOWN"
+# A legal word this short is no stem: only a version, as in "gplv3", may follow it.
+ABBREVIATION_LETTERS = 4
 # A single line break does not end a sentence, because licence headers are wrapped. Nor does the stop of "v. 2.0".
 SENTENCE_END = r"""[.!?](?<!\bv\.)["')]*\s+|\n[ \t\r*#/;-]*(?:\n|(?=licen[cs]e:|cc[ -]by))"""
 # Applied in order to a sentence in lower case.
@@ -52,7 +54,8 @@ def scan_licenses(
     lowered = documents.select("doc_id", F.lower(whole_text()).alias("text"))
     # Searching for plain strings spares nearly all texts the regular expressions.
     may_be_legal = reduce(or_, [text.contains(word) for word in legal_words], F.lit(False))
-    legal_word = rf"(?<![a-z])(?:{'|'.join(map(re.escape, legal_words))})"
+    stems = [re.escape(word) + ("v?(?![a-z])" if len(word) <= ABBREVIATION_LETTERS else "") for word in legal_words]
+    legal_word = rf"(?<![a-z])(?:{'|'.join(stems)})"
     legal = F.transform(F.filter(F.split(text, SENTENCE_END), lambda sentence: sentence.rlike(legal_word)), _normalised)
     identified = F.flatten(F.transform(legal, lambda sentence: _identifiers(sentence, sentences)))
     nothing = F.array().cast("array<string>")
