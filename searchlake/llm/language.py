@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from searchlake.llm.batches import bytes_of, lists, run_starts, sliced_batches, text_slices
 from searchlake.llm.tables import whole_text
-from searchlake.operators.ordered import top_per_group
-from searchlake.workspace import small_table
+from searchlake.workspace import materialize
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -178,14 +177,13 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """The texts with the lowest hashes in each language. Only hashes are shuffled to find them."""
+    """The text with the lowest hash in each of a language's slots. Only hashes are shuffled to find them."""
     hashed = labelled.withColumn("hash", F.xxhash64("text"))
-    lowest = top_per_group(hashed.select("lang", "hash").distinct(), ["lang"], ["hash"], per_language)
-    limits = lowest.groupBy("lang").agg(F.max("hash")).orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
-    if len(limits) > MAX_LANGUAGES:
+    slots = hashed.groupBy("lang", F.pmod("hash", per_language)).agg(F.min("hash").alias("hash"))
+    chosen = materialize(slots.select("lang", "hash"))
+    if chosen.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
-    limits = F.broadcast(small_table(labelled.sparkSession, limits, "lang string, highest bigint"))
-    return hashed.join(limits, "lang").where("hash <= highest").select("lang", "hash", "text").distinct()
+    return hashed.join(F.broadcast(chosen), ["lang", "hash"], "left_semi").distinct()
 
 
 def _vectorize_sample(idf: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
