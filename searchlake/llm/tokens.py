@@ -3,6 +3,7 @@
 import json
 import os
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import chain
 from pathlib import Path
 
@@ -87,8 +88,11 @@ class RememberingEncoder:
         if self.cuts_words:
             is_cut[word_cuts(data)] = True
         cuts = np.flatnonzero(is_cut)
-        known = len(self.words)
+        known, pool = len(self.words), pa.default_memory_pool()
+        # The hash table is the largest thing that a worker holds, so nothing that is free stays around it.
+        pool.release_unused()
         coded = pa.concat_arrays([self.words, binaries(data, cuts)]).dictionary_encode()
+        pool.release_unused()
         new_words = coded.dictionary[known:].cast(pa.large_string())
         table = pa.concat_arrays([self.ids, encode_each(self.tokenizer, new_words)])
         # Frequent words turn up early, so the words seen first are the ones to keep.
@@ -110,11 +114,11 @@ def _splits_like_byte_level(definition: dict) -> bool:
 
 def word_cuts(data: np.ndarray) -> np.ndarray:
     """Places in UTF-8 that no byte-level token spans: a blank after a visible character, a stop after a letter."""
-    places = np.flatnonzero(np.logical_or.reduce([data[3:] == byte for byte in BLANKS + STOPS])) + 3
-    last, second_last, third_last = data[places - 1], data[places - 2], data[places - 3]
+    places = np.flatnonzero(reduce(np.logical_or, (data[3:] == byte for byte in BLANKS + STOPS)))
+    third_last, second_last, last, own = (data[shift:][places] for shift in range(4))
     folded = last | 0x20
     # C3 leads the letters of Latin-1 and the signs for times and divide, which fold to B7.
     after_letter = (folded >= ord("a")) & (folded <= ord("z")) | (second_last == 0xC3) & (folded != 0xB7)
     # White space beyond ASCII is led by C2, E1, E2 or E3.
     after_visible = (last > 0x20) & (last < 0x7F) | (second_last >= 0xC3) | (third_last == 0xE0) | (third_last >= 0xE4)
-    return places[after_letter | after_visible & (data[places] <= 0x20)]
+    return places[after_letter | after_visible & (own <= 0x20)] + 3
