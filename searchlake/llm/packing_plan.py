@@ -16,6 +16,8 @@ SWEEPS_PER_STEP = 3
 # The fit ends when no pattern's count would move by more than this many sequences, or this share of the largest count.
 ABSOLUTE_TOLERANCE = 0.02
 RELATIVE_TOLERANCE = 1e-4
+# Counts are rounded up by at most this much. Best fit makes better use of the pieces of a doubtful sequence.
+ROUNDING = 0.25
 
 # The lengths in one sequence, in order.
 Pattern = tuple[int, ...]
@@ -32,7 +34,7 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[tuple[Pa
     # Long pieces have the fewest partners, so their patterns are served first where rounding asks for too many.
     for pattern, count in sorted(fitted.items(), reverse=True):
         uses = Counter(pattern)
-        if count := min(round(count), *(left[length] // times for length, times in uses.items())):
+        if count := min(int(count + ROUNDING), *(left[length] // times for length, times in uses.items())):
             plan.append((pattern, count))
             left.subtract({length: times * count for length, times in uses.items()})
     return plan + pack_residuals(+left, capacity)
