@@ -48,7 +48,34 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), keys, how)
     if rows.isStreaming:
         return rows.join(lookup, keys, how)
-    return _salted_join(rows, lookup, keys, how, _hot_keys(key_source, keys), spread_by or rows.columns)
+    return salted_join(rows, lookup, keys, how, key_source=key_source, spread_by=spread_by)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    key_source: DataFrame | None = None,
+    spread_by: Sequence[str] | None = None,
+    strategy: str = "merge",
+) -> DataFrame:
+    """The shuffling form of `lookup_join`, for a lookup known to be large. `strategy` is merge or shuffle_hash."""
+    hot_keys, spread_by = _hot_keys(rows if key_source is None else key_source, keys), spread_by or rows.columns
+    rows, lookup, keys = _with_key_hash(rows, keys), _with_key_hash(lookup, keys), [KEY_HASH, *keys]
+    # The hints keep Spark from broadcasting `rows`, whose size nobody has checked.
+    if not hot_keys:
+        return rows.join(lookup.hint(strategy), keys, how).drop(KEY_HASH)
+    # At most two rows per shuffle partition, whatever the size of the data.
+    hashes, salt_counts = zip(*hot_keys)
+    hot = F.broadcast(rows.sparkSession.createDataFrame(pa.table({KEY_HASH: hashes, "_salts": salt_counts})))
+    salts = F.coalesce("_salts", F.lit(1))
+    # The salt follows from the row alone, so a task that is run again sends every row to the same place.
+    salted = rows.join(hot, KEY_HASH, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+    copies = lookup.join(hot, KEY_HASH, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    joined = salted.drop("_salts").join(copies.drop("_salts").hint(strategy), [*keys, "_salt"], how)
+    return joined.drop(KEY_HASH, "_salt")
 
 
 def narrowed(lookup: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -85,33 +112,10 @@ def _with_key_hash(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.withColumn(KEY_HASH, F.xxhash64(*keys))
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> list[tuple[int, int]]:
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]]:
     """The hash of each key that would fill more than half a shuffle partition, and the salts that it needs."""
     slices = 2 * shuffle_partitions(rows.sparkSession)
     counts = _with_key_hash(rows.sample(HOT_KEY_SAMPLE, seed=0), keys).rollup(KEY_HASH).count()
     largest = dict(counts.orderBy(F.desc("count")).limit(slices + 1).collect())
     slice_rows = largest.pop(None, 0) / slices
     return [(key, math.ceil(count / slice_rows)) for key, count in largest.items() if count > slice_rows]
-
-
-def _salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: list[str],
-    how: str,
-    hot_keys: list[tuple[int, int]],
-    spread_by: Sequence[str],
-) -> DataFrame:
-    rows, lookup, keys = _with_key_hash(rows, keys), _with_key_hash(lookup, keys), [KEY_HASH, *keys]
-    # The hints keep Spark from broadcasting `rows`, whose size nobody has checked.
-    if not hot_keys:
-        return rows.join(lookup.hint("merge"), keys, how).drop(KEY_HASH)
-    # At most two rows per shuffle partition, whatever the size of the data.
-    hashes, salt_counts = zip(*hot_keys)
-    hot = F.broadcast(rows.sparkSession.createDataFrame(pa.table({KEY_HASH: hashes, "_salts": salt_counts})))
-    salts = F.coalesce("_salts", F.lit(1))
-    # The salt follows from the row alone, so a task that is run again sends every row to the same place.
-    salted = rows.join(hot, KEY_HASH, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
-    copies = lookup.join(hot, KEY_HASH, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    joined = salted.drop("_salts").join(copies.drop("_salts").hint("merge"), [*keys, "_salt"], how)
-    return joined.drop(KEY_HASH, "_salt")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from searchlake.operators import packing
 from searchlake.operators.components import connected_components
 from searchlake.operators.frequent import frequent_values
-from searchlake.operators.joins import join_with_null_keys, lookup_join
+from searchlake.operators.joins import join_with_null_keys, lookup_join, salted_join
 from searchlake.operators.ordered import first_rows, number_rows, running_totals, top_per_group
 from searchlake.operators.typos import typo_links
 from searchlake.workspace import small_table
@@ -36,6 +36,13 @@ def test_salted_lookup_join_equals_a_plain_join(spark, many_tasks, skewed, how):
     assert_same_rows(joined, skewed.join(lookup, "key", how))
 
 
+def test_a_salted_join_can_be_a_hash_join(spark, skewed):
+    lookup = spark.range(500).selectExpr("id AS key", "-id AS negated")
+    joined = salted_join(skewed, lookup, ["key"], "left", strategy="shuffle_hash")
+    assert "ShuffledHashJoin" in physical_plan(joined) and "_salt" in physical_plan(joined)
+    assert_same_rows(joined, skewed.join(lookup, "key", "left"))
+
+
 def test_salting_spreads_a_key_that_holds_half_of_the_rows(spark, many_tasks, skewed):
     joined = lookup_join(skewed, spark.range(500).toDF("key"), ["key"], "left")
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 40_000 / 4
