@@ -17,10 +17,6 @@ BITS = 64
 WORD = r"[^\x20\x09-\x0D]+"
 # One very long word, such as an encoded image, must not outvote the prose around it.
 MAX_TERM_WEIGHT = 24
-LANE_BITS = 16
-LANE_ONES = sum(1 << bit for bit in range(0, BITS, LANE_BITS))
-LANE_MAX = (1 << (LANE_BITS - 1)) - 1
-STRETCH_TERMS = LANE_MAX // MAX_TERM_WEIGHT
 MAX_TABLES = 64
 TILE_FINGERPRINTS = 1024
 
@@ -42,7 +38,8 @@ def simhash(rows: DataFrame, key: Column, text: Column, shingle_words: int = 2,
     `weighted`, its vote counts as much as the term has bytes, since long terms are rare ones. A bit is set where the
     votes add up to more than zero, so a tie gives 0, and a null text or one without words has fingerprint 0.
 
-    The votes are summed in the task that reads the text, and only one row per stretch of terms is shuffled.
+    The votes are summed in the task that reads the text, so one row per key is shuffled. Repeats of a row multiply
+    all its sums alike, which leaves the fingerprint as it is.
     """
     if shingle_words < 1:
         raise ValueError("a shingle has at least one word")
@@ -50,19 +47,14 @@ def simhash(rows: DataFrame, key: Column, text: Column, shingle_words: int = 2,
     count = F.greatest(F.size("words") - shingle_words + 1, F.lit(1))
     shifted = {f"word_{place}": F.slice("words", place + 1, count) for place in range(shingle_words)}
     shingles = F.arrays_zip(*[words.alias(name) for name, words in shifted.items()])
-    terms = split.select("key", F.posexplode_outer(shingles).alias("position", "shingle"))
+    terms = split.select("key", F.explode_outer(shingles).alias("shingle"))
     terms = terms.withColumn("term", F.concat_ws(" ", *[f"shingle.{name}" for name in shifted]))
     weight = F.least(F.octet_length("term"), F.lit(MAX_TERM_WEIGHT if weighted else 1))
     votes = terms.withColumns({"hash": F.xxhash64("term"), "weight": weight})
-
-    # One sum counts four bits at once, each in a lane of its own that a stretch of terms cannot overflow.
-    lanes = [F.expr(f"sum(((hash >>> {bit}) & {LANE_ONES}L) * weight) AS lanes_{bit}") for bit in range(LANE_BITS)]
-    stretch = F.expr(f"position DIV {STRETCH_TERMS}")
-    stretches = votes.groupBy("key", stretch).agg(F.sum("weight").alias("total"), *lanes)
-    ayes = [f"sum((lanes_{bit % LANE_BITS} >>> {bit - bit % LANE_BITS}) & {LANE_MAX})" for bit in range(BITS)]
-    won = F.array(*[F.expr(f"IF(2 * {ayes[bit]} > sum(total), 1L << {bit}, 0L)") for bit in range(BITS)])
+    majority = "IF(2 * sum(((hash >>> {0}) & 1) * weight) > sum(weight), 1L << {0}, 0L)"
+    won = F.array(*[F.expr(majority.format(bit)) for bit in range(BITS)])
     fingerprint = F.reduce(won, _long(0), lambda bits, bit: bits.bitwiseOR(bit))
-    return stretches.groupBy("key").agg(fingerprint.alias("fingerprint"))
+    return votes.groupBy("key").agg(fingerprint.alias("fingerprint"))
 
 
 def distance(a: Column, b: Column) -> Column:

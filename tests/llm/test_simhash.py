@@ -47,6 +47,14 @@ def test_the_heaviest_votes_do_not_overflow(spark):
     assert rows_of(fingerprint_documents(documents(spark, [(1, text)]))) == [(1, signed(plain_simhash(text, 2, True)))]
 
 
+@pytest.mark.parametrize("doc_id", [1, None])
+def test_a_row_that_is_repeated_very_often_keeps_its_fingerprint(spark, doc_id):
+    text = prose(9, 1500)
+    repeated = documents(spark, [(doc_id, text)] * 300)
+    assert rows_of(fingerprint_documents(repeated)) == [(doc_id, signed(plain_simhash(text, 2, True)))]
+    assert rows_of(near_duplicate_groups(repeated)) == [(doc_id, signed(plain_simhash(text, 4, False)), doc_id)]
+
+
 def test_likeness_is_the_share_of_equal_bits(spark):
     pairs = small_table(spark, [(5, 5), (0, -1), (0, 2**32 - 1)], "a bigint, b bigint")
     assert rows_of(pairs.select(likeness(F.col("a"), F.col("b")))) == [(1.0,), (0.0,), (0.5,)]
