@@ -2,21 +2,26 @@
 
 A chat is a table of messages (conv_id, turn, role, text). A message may make `tool_calls`, and one with the role
 `tool` answers the call named in its `tool_call_id`. Work is keyed by call and not by conversation, so one huge
-conversation is spread like any other rows.
+conversation is spread like any other rows. A call id that very many rows share is salted.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlake.llm.json_schemas import violations
-from searchlake.workspace import materialize
+from searchlake.llm.steps import settle
+from searchlake.operators.joins import lookup_join, salted_join
+from searchlake.workspace import materialize, shuffle_partitions
 
 CALLS_TYPE = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 TOOL_ROLE = "tool"
 MESSAGE, CALL, RESULT = "message", "tool_call", "tool_result"
 TURNS_PER_PART = 2048
+EVENTS_PER_SHEET = 16_384
+# Exact repeats of an event are dealt out in bundles, of which this many fill a sheet.
+BUNDLES_PER_SHEET = 16
 
 
 def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
@@ -36,10 +41,9 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> Data
     a plain chat, and other columns are ignored.
     """
     events = _events(messages)
-    links = materialize(_links(events))
+    links = settle(_links(events))
     is_linkable = F.col("call_id").isNotNull()
-    # The build side has one row per key. Spark splits the probe side of a key that very many rows share.
-    linked = events.where(is_linkable).withColumn("key", _call_key()).join(links.hint("shuffle_hash"), "key", "left")
+    linked = _with_links(events.where(is_linkable).withColumn("key", _call_key()), links)
     rows = linked.unionByName(events.where(~is_linkable), allowMissingColumns=True)
     rows = rows.withColumn("parsed", F.try_parse_json("arguments"))
 
@@ -57,15 +61,21 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> Data
     )
 
 
-def transcripts(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def transcripts(
+    events: DataFrame, turns_per_part: int = TURNS_PER_PART, events_per_sheet: int = EVENTS_PER_SHEET
+) -> DataFrame:
     """The events of `link_tool_calls` as one JSON array per conversation, with counts and all their problems.
 
-    A conversation goes on in a new `part` every `turns_per_part` turns, which bounds a row. Events that tie in turn
-    and step are ordered by their JSON, and those without a turn form the part null.
+    A conversation goes on in a new `part` every `turns_per_part` turns, and events without a turn form the part null.
+    A part with more than `events_per_sheet` events, as repeated rows or null conv_ids can make it, goes on over
+    several rows of about that size, in the order of `sheet`. Any other is sheet 0. Within a row, events that tie in
+    turn and step are ordered by their JSON. `events` is read once to count and again to gather.
     """
-    part = F.expr(f"turn DIV {int(turns_per_part)}").alias("part")
+    place = F.struct("conv_id", F.expr(f"turn DIV {int(turns_per_part)}").alias("part"))
+    placed = events.select(place.alias("place"), "turn", "step", "kind", "json", "problems")
+    sheets = _with_sheets(placed, events_per_sheet).select("place.*", "*")
     ordered = F.sort_array(F.collect_list(F.struct("turn", "step", "json", "problems")))
-    parts = events.groupBy("conv_id", part).agg(
+    parts = sheets.groupBy("conv_id", "part", "sheet").agg(
         F.count("*").alias("n_events"), F.count_if(F.col("kind") == CALL).alias("n_calls"), ordered.alias("events")
     )
     problems = F.sort_array(F.array_distinct(F.flatten("events.problems")))
@@ -73,6 +83,32 @@ def transcripts(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     return parts.withColumns({"valid": F.size(problems) == 0, "problems": problems, "json": chat}).drop("events")
 
 
+def _with_sheets(events: DataFrame, size: int) -> DataFrame:
+    """Add the `sheet` of each event. Only those of crowded parts are shuffled for it."""
+    crowded = settle(events.groupBy("place").count().where(F.col("count") > size).select("place"))
+    on_first_sheet = events.withColumn("sheet", F.lit(0).cast("bigint"))
+    if crowded.isEmpty():
+        return on_first_sheet
+    dealt = _deal(lookup_join(events, crowded, ["place"], "left_semi"), size)
+    return lookup_join(on_first_sheet, crowded, ["place"], "left_anti").unionByName(dealt)
+
+
+def _deal(events: DataFrame, size: int) -> DataFrame:
+    """Cut parts into sheets without sorting them: events that tie own a range of ranks, and draw theirs by hash."""
+    distinct = settle(events.groupBy(events.columns).count()).withColumn("tie", F.struct("place", "turn", "step"))
+    # One row per turn and step of a part.
+    earlier = Window.partitionBy("tie.place").orderBy("tie").rowsBetween(Window.unboundedPreceding, -1)
+    ties = distinct.groupBy("tie").agg(F.sum("count").alias("tied"))
+    ties = settle(ties.withColumn("before", F.coalesce(F.sum("tied").over(earlier), F.lit(0))))
+    bundle = max(1, size // BUNDLES_PER_SHEET)
+    bundles = distinct.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(bundle))))
+    sheet = F.expr(f"(before + pmod(xxhash64(json, first), tied)) DIV {int(size)}")
+    dealt = lookup_join(bundles, ties, ["tie"]).withColumn("sheet", sheet)
+    spread = dealt.repartition(shuffle_partitions(events.sparkSession), "place", "sheet")
+    copies = F.sequence(F.lit(1), F.least(F.col("count") - F.col("first"), F.lit(bundle)))
+    return spread.withColumn("copy", F.explode(copies)).select(*events.columns, "sheet")
+
+
 def _events(messages: DataFrame) -> DataFrame:
     """Each message as an event at step 0, and its calls at the odd steps, which leaves room for their results."""
     for name, kind in {"tool_calls": CALLS_TYPE, "tool_call_id": "string"}.items():
@@ -142,6 +178,10 @@ def _call_key(call_id: str = "call_id") -> Column:
     return F.struct("conv_id", F.col(call_id).alias("call_id"))
 
 
+def _with_links(rows: DataFrame, links: DataFrame) -> DataFrame:
+    return salted_join(rows, links, ["key"], "left", strategy="shuffle_hash")
+
+
 def _links(events: DataFrame) -> DataFrame:
     """One row per call id of a conversation: its first `call`, its counts, and whether a dependency is `unmet`."""
     is_call = F.col("kind") == CALL
@@ -150,9 +190,9 @@ def _links(events: DataFrame) -> DataFrame:
     links = named.groupBy("key").agg(
         first_call.alias("call"), F.count_if(is_call).alias("n_calls"), F.count_if(~is_call).alias("n_results")
     )
-    links = materialize(links)
+    links = settle(links)
     needed = named.select("conv_id", "turn", F.col("key").alias("caller"), F.explode("outside").alias("needed"))
-    found = needed.withColumn("key", _call_key("needed")).join(links.hint("shuffle_hash"), "key", "left")
+    found = _with_links(needed.withColumn("key", _call_key("needed")), links)
     unmet = found.where(~F.coalesce(F.col("call.turn") < F.col("turn"), F.lit(False)))
     unmet = unmet.select(F.col("caller").alias("key"), F.lit(True).alias("unmet")).distinct()
     return links.join(unmet.hint("shuffle_hash"), "key", "left")

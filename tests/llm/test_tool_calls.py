@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from searchlake.llm.tables import SCHEMAS
 from searchlake.llm.tool_calls import CALLS_TYPE, link_tool_calls, transcripts
 from searchlake.workspace import small_table
 from tests.llm.corpus import with_clashes
-from tests.support import physical_plan, rows_of
+from tests.support import HOSTILE_SETTINGS, physical_plan, rows_of, settings
 
 TOOLS = {"add": {"type": "object", "required": ["a"], "properties": {"a": {"type": "integer"}}}}
 SCHEMA = {
@@ -119,5 +120,27 @@ def test_plain_and_odd_chats_are_cut_into_parts(spark):
     assert parts == {0: ["a", "a", "b"], 1: [long_text], None: [None]}
 
 
+def test_crowded_turns_go_on_over_several_sheets_in_order(spark):
+    rows = [(None, turn, "user", f"{turn} says {number}") for turn in range(3) for number in range(400)]
+    rows += [*[(None, 1, "user", "1 says it again")] * 1500, *[(7, None, "user", "no turn")] * 700, (8, 0, "user", "hi")]
+    events = link_tool_calls(small_table(spark, rows, SCHEMAS["conversations"]), {})
+    sheets = transcripts(events, events_per_sheet=100).orderBy("sheet").collect()
+    assert all(len(json.loads(sheet.json)) == sheet.n_events < 200 for sheet in sheets)
+    said = [(sheet.conv_id, step["content"]) for sheet in sheets for step in json.loads(sheet.json)]
+    assert Counter(said) == Counter((row[0], row[3]) for row in rows)
+    turns = [text.split()[0] for conv_id, text in said if conv_id is None]
+    assert turns == sorted(turns)
+    assert [sheet.sheet for sheet in sheets if sheet.conv_id == 8] == [0]
+
+
+def test_the_results_of_one_call_are_joined_in_many_tasks(spark):
+    rows = [asks(1, 0, call("x")), *[answers(1, turn, "x") for turn in range(1, 4001)]]
+    with settings(spark, HOSTILE_SETTINGS):
+        results = linked(spark, rows).where("kind = 'tool_result'")
+        found = rows_of(results.select(F.spark_partition_id(), "turn", "step"))
+    assert Counter(row[1:] for row in found) == {(0, 2): 4000}
+    assert max(Counter(row[0] for row in found).values()) < 2000
+
+
 def test_no_messages(spark):
     assert not transcripts(linked(spark, [])).collect()
