@@ -91,7 +91,9 @@ def _ranked(pieces: DataFrame, histogram: dict[int, int]) -> DataFrame:
     group_rows = 1 + sum(histogram.values()) // (GROUPS_PER_PARTITION * shuffle_partitions(spark))
     salt_counts = [(length, 1 + count // group_rows) for length, count in histogram.items()]
     salts = F.broadcast(small_table(spark, salt_counts, "length bigint, salts bigint"))
-    rows = pieces.select(F.struct("*").alias("row"), "length", F.xxhash64("doc_id", "piece").alias("hash"))
+    # Pieces without an id would all share a salt. Their place in the stored files is the same in every attempt.
+    stand_in = F.when(F.col("doc_id").isNull(), pieces.metadataColumn("_metadata")["row_index"])
+    rows = pieces.select(F.struct("*").alias("row"), "length", F.xxhash64("doc_id", "piece", stand_in).alias("hash"))
     rows = rows.join(salts, "length").withColumn("salt", F.pmod("hash", "salts"))
     # One row per length and a few per shuffle partition.
     seen, bases = Counter(), []
