@@ -9,11 +9,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchlake.operators.bundles import bundle, unbundle
 from searchlake.workspace import materialize, shuffle_partitions
 
 HOT_KEY_SAMPLE = 0.01
 NARROWING_RATIO = 20
 KEY_HASH = "_key_hash"
+# The most rows, of 64 bits each, that a bitmap of keys has, whatever the size of the data.
+BITMAP_WORDS = 1 << 20
+# A task that both groups and joins holds its rows several times, and would spill with many more than these.
+ROWS_PER_TASK = 1 << 20
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -42,8 +47,7 @@ def lookup_join(
     table that has all keys of `rows`, in about the same mix, and is cheaper to read.
     """
     keys, key_source = list(keys), rows if key_source is None else key_source
-    if not fits_broadcast(lookup):
-        lookup = materialize(narrowed(lookup, key_source, keys))
+    lookup = _measured(lookup, key_source, keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     if rows.isStreaming:
@@ -63,19 +67,50 @@ def salted_join(
 ) -> DataFrame:
     """The shuffling form of `lookup_join`, for a lookup known to be large. `strategy` is merge or shuffle_hash."""
     hot_keys, spread_by = _hot_keys(rows if key_source is None else key_source, keys), spread_by or rows.columns
-    rows, lookup, keys = _with_key_hash(rows, keys), _with_key_hash(lookup, keys), [KEY_HASH, *keys]
-    # The hints keep Spark from broadcasting `rows`, whose size nobody has checked.
-    if not hot_keys:
-        return rows.join(lookup.hint(strategy), keys, how).drop(KEY_HASH)
-    # At most two rows per shuffle partition, whatever the size of the data.
-    hashes, salt_counts = zip(*hot_keys)
-    hot = F.broadcast(rows.sparkSession.createDataFrame(pa.table({KEY_HASH: hashes, "_salts": salt_counts})))
-    salts = F.coalesce("_salts", F.lit(1))
-    # The salt follows from the row alone, so a task that is run again sends every row to the same place.
-    salted = rows.join(hot, KEY_HASH, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
-    copies = lookup.join(hot, KEY_HASH, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    joined = salted.drop("_salts").join(copies.drop("_salts").hint(strategy), [*keys, "_salt"], how)
-    return joined.drop(KEY_HASH, "_salt")
+    rows, lookup, keys = _salted(rows, lookup, keys, hot_keys, spread_by)
+    # The hint keeps Spark from broadcasting `rows`, whose size nobody has checked.
+    return rows.join(lookup.hint(strategy), [KEY_HASH, *keys], how).drop(KEY_HASH, "_salt")
+
+
+def group_maxima(rows: DataFrame, values: Sequence[str]) -> DataFrame:
+    """The maximum of each of `values`, grouped by all other columns."""
+    return rows.groupBy(*rows.drop(*values).columns).agg(*[F.max(name).alias(name) for name in values])
+
+
+def maxima_with_lookup(
+    rows: DataFrame, values: Sequence[str], lookup: DataFrame, keys: Sequence[str], bundled: Sequence[str] = ()
+) -> DataFrame:
+    """A left `lookup_join` of the `group_maxima` of `rows`, in which grouping and joining share one shuffle.
+
+    `keys` are some of the grouping columns, the most varied first. `bundled` are others, of short text.
+    """
+    lookup, group = _measured(lookup, rows, keys), rows.drop(*values).columns
+    if fits_broadcast(lookup):
+        return group_maxima(rows, values).join(F.broadcast(lookup), list(keys), "left")
+    row_count, hot_keys = _key_profile(rows, keys)
+    # No salt may divide a group, so groups that would crowd a task are reduced where their rows lie.
+    if hot_keys and _hot_keys(rows, group):
+        rows = group_maxima(rows, values)
+    rows, lookup, keys = _salted(rows, lookup, keys, hot_keys, group)
+    rows, tasks = bundle(rows.drop(KEY_HASH), bundled), math.ceil(row_count / ROWS_PER_TASK)
+    rows = rows.repartition(tasks, *keys) if tasks > shuffle_partitions(rows.sparkSession) else rows.repartition(*keys)
+    grouped = group_maxima(rows, values)
+    return unbundle(grouped.join(lookup.drop(KEY_HASH).hint("merge"), keys, "left"), bundled).drop("_salt")
+
+
+def split_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `keys` may occur in `others`, and those whose keys surely don't, without shuffling `rows`.
+
+    Null equals null, and the keys must have the same types on both sides. The test is a bitmap of key hashes, so
+    the first part also has rows without a match, and more of them as tens of millions of keys fill the bitmap.
+    """
+    key_hash = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(key_hash, 6), BITMAP_WORDS).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(key_hash, 64).cast("int"))
+    bitmap = others.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return marked.where(is_set).select(*rows.columns), marked.where(~is_set).select(*rows.columns)
 
 
 def narrowed(lookup: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -103,6 +138,27 @@ def join_with_null_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return joined.drop(KEY_HASH, *twins.values())
 
 
+def _measured(lookup: DataFrame, key_source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return lookup if fits_broadcast(lookup) else materialize(narrowed(lookup, key_source, keys))
+
+
+def _salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot_keys: list[tuple[int, int]], spread_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides with their KEY_HASH, and the keys to join them on. These include a `_salt` if any key is hot."""
+    rows, lookup = _with_key_hash(rows, keys), _with_key_hash(lookup, keys)
+    if not hot_keys:
+        return rows, lookup, list(keys)
+    # At most two rows per shuffle partition, whatever the size of the data.
+    hashes, salt_counts = zip(*hot_keys)
+    hot = F.broadcast(rows.sparkSession.createDataFrame(pa.table({KEY_HASH: hashes, "_salts": salt_counts})))
+    salts = F.coalesce("_salts", F.lit(1))
+    # The salt follows from the row alone, so a task that is run again sends every row to the same place.
+    salted = rows.join(hot, KEY_HASH, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+    copies = lookup.join(hot, KEY_HASH, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("_salts"), copies.drop("_salts"), [*keys, "_salt"]
+
+
 def _estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
@@ -114,8 +170,15 @@ def _with_key_hash(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]]:
     """The hash of each key that would fill more than half a shuffle partition, and the salts that it needs."""
+    return _key_profile(rows, keys)[1]
+
+
+def _key_profile(rows: DataFrame, keys: Sequence[str]) -> tuple[float, list[tuple[int, int]]]:
+    """The number of rows and the `_hot_keys`, both estimated from one sample."""
     slices = 2 * shuffle_partitions(rows.sparkSession)
     counts = _with_key_hash(rows.sample(HOT_KEY_SAMPLE, seed=0), keys).rollup(KEY_HASH).count()
     largest = dict(counts.orderBy(F.desc("count")).limit(slices + 1).collect())
-    slice_rows = largest.pop(None, 0) / slices
-    return [(key, math.ceil(count / slice_rows)) for key, count in largest.items() if count > slice_rows]
+    sampled = largest.pop(None, 0)
+    slice_rows = sampled / slices
+    hot_keys = [(key, math.ceil(count / slice_rows)) for key, count in largest.items() if count > slice_rows]
+    return sampled / HOT_KEY_SAMPLE, hot_keys

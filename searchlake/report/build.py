@@ -16,7 +16,7 @@ from searchlake.functions.search import (
     language_of,
     query_type,
 )
-from searchlake.operators.joins import lookup_join
+from searchlake.operators.joins import group_maxima, lookup_join, maxima_with_lookup
 from searchlake.sources.catalog import replace_table
 from searchlake.translation.cache import TranslationCache
 from searchlake.translation.lookup import QUERY, best_answers, without_answer
@@ -91,22 +91,21 @@ def build_report(
     joined rows are kept, and `base_rows` counts them per group. Without it, `batch` may divide the records: each of
     its values gets a report of its own, marked in a column `batch`.
     """
-    counts = [F.max(name).alias(name) for name in ("searchs", "sessions")]
     if row_limit is None:
-        rows = report_input(records, countries)
-        report = _collapse(records, countries, [] if batch is None else [batch.alias("batch")], counts)
+        answers = _answers(report_input(records, countries), translations, model, cache)
+        report = answered_groups(records, countries, answers, batch)
     else:
         rows = materialize(base_rows(records, countries).limit(row_limit))
+        counts = [F.max(name).alias(name) for name in ("searchs", "sessions")]
         report = per_report_key(rows, F.max("country").alias("country_name"), *counts, F.count("*").alias("base_rows"))
         if translations is not None:
             translations = lookup_join(translations, rows.select("search_query").toDF("text"), ["text"], "left_semi")
+        answers = _answers(rows, translations, model, cache)
+        if answers is not None:
+            report = lookup_join(report, answers, QUERY, "left", key_source=rows, spread_by=REPORT_KEY)
 
-    extra_columns = [name for name in report.columns if name not in REPORT_COLUMNS]
-    answers = _answers(rows, translations, model, cache)
-    translated = F.col("search_query")
-    if answers is not None:
-        report = lookup_join(report, answers, QUERY, "left", key_source=rows, spread_by=REPORT_KEY)
-        translated = F.coalesce("translated", "search_query")
+    extra_columns = report.drop(*REPORT_COLUMNS, "translated").columns
+    translated = F.col("search_query") if answers is None else F.coalesce("translated", "search_query")
     return report.withColumn("search_query_translated", translated).select(*REPORT_COLUMNS, *extra_columns)
 
 
@@ -135,12 +134,22 @@ def texts_to_translate(rows: DataFrame) -> DataFrame:
     return rows.select(*QUERY).where(is_translatable(F.col("language"), F.col("search_query"))).distinct()
 
 
-def _collapse(records: DataFrame, countries: DataFrame, more_keys: list[Column], counts: list[Column]) -> DataFrame:
-    """One row per key. Names are ranked in the lookup, since a maximum of text would make Spark sort the whole log."""
+def answered_groups(
+    records: DataFrame, countries: DataFrame, answers: DataFrame | None, batch: Column | None = None
+) -> DataFrame:
+    """One row per REPORT_KEY and `batch`, with the REPORT_MAXIMA and the columns that `answers` has for its QUERY.
+
+    Names are ranked in the lookup, since a maximum of text would make Spark sort the whole log.
+    """
     rank = F.row_number().over(Window.partitionBy("country_iso").orderBy("country"))
     names = countries.select("country", "country_iso").distinct().withColumn("name_rank", rank)
-    grouped = describe(lookup_join(records, names, ["country"])).groupBy(*GROUP_KEY, *more_keys)
-    grouped = grouped.agg(F.max("name_rank").alias("name_rank"), *counts)
+    values, more_keys = ["name_rank", "searchs", "sessions"], [] if batch is None else [batch.alias("batch")]
+    rows = describe(lookup_join(records, names, ["country"])).select(*GROUP_KEY, *more_keys, *values)
+    if answers is None:
+        grouped = group_maxima(rows, values)
+    else:
+        market = ["country_iso", "device", "so", "universo"]
+        grouped = maxima_with_lookup(rows, values, answers, ["search_query", "language"], bundled=market)
     # As text, a null code is a key like any other.
     name_key = F.concat_ws(":", "name_rank", "country_iso").alias("name_key")
     by_rank = names.select(name_key, F.col("country").alias("country_name"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from searchlake.functions.aggregates import totals
 from searchlake.functions.values import real_date, week_start
-from searchlake.operators.joins import lookup_join
+from searchlake.operators.joins import lookup_join, split_by_keys
 from searchlake.report.build import (
     REPORT_COLUMNS,
     REPORT_KEY,
@@ -114,21 +114,31 @@ class StoredReport:
         `translations` must hold all answers so far for the texts in it, since the greatest wins and not the
         newest. The result has the REPORT_KEY, `old_translated` and `new_translated`.
         """
-        answers = materialize(best_answers(translations))
-        changes = lookup_join(self.read(), answers, QUERY).where(F.col("translated") != F.col(TRANSLATED))
+        answers = materialize(self._unapplied(materialize(best_answers(translations))))
+        reached, _ = split_by_keys(self.read(), answers, QUERY)
+        changes = lookup_join(reached, answers, QUERY).where(F.col("translated") != F.col(TRANSLATED))
         old_and_new = [F.col(TRANSLATED).alias("old_translated"), F.col("translated").alias("new_translated")]
         changes = materialize(changes.select(*REPORT_KEY, *old_and_new))
 
-        outdated = set(self.table.partitions_of(changes))
-        answered = lookup_join(self._current(outdated), answers, QUERY, "left")
-        self._rewrite(outdated, answered.withColumn(TRANSLATED, F.coalesce("translated", TRANSLATED)))
+        if outdated := set(self.table.partitions_of(changes)):
+            reached, kept = split_by_keys(_settled(self._current(outdated)), answers, QUERY)
+            answered = lookup_join(reached, answers, QUERY, "left")
+            answered = answered.withColumn(TRANSLATED, F.coalesce("translated", TRANSLATED)).select(*STORED_COLUMNS)
+            versions = self._versions()
+            # Reading deltas or runs may shuffle the rows, which then have to be gathered again.
+            if outdated & {*versions["with_deltas"], *versions["with_runs"]}:
+                self.table.rewrite_partitions(kept.unionByName(answered))
+            else:
+                self.table.patch_partitions(kept, answered)
+            self._note_settled(outdated)
         return changes
 
     def compact(self, file_bytes: int = DEFAULT_FILE_BYTES) -> None:
         """Store each key once, in few files of about `file_bytes`. Partitions that are like that already stay."""
         versions = self._versions()
         if due := {*versions["with_deltas"], *versions["with_runs"], *self.table.fragmented(file_bytes)}:
-            self._rewrite(due, self._current(due), file_bytes)
+            self.table.rewrite_partitions(_settled(self._current(due)), file_bytes)
+            self._note_settled(due)
 
     def date_totals(self) -> DataFrame:
         """(local_date, rows, searchs) as the table stands now."""
@@ -152,9 +162,13 @@ class StoredReport:
         current = _with_labels(rows, latest).where(F.col("run") >= F.col("latest")).drop("latest")
         return self.table.read(partitions - with_runs).unionByName(current)
 
-    def _rewrite(self, partitions: Iterable[str], rows: DataFrame, file_bytes: int | None = None) -> None:
-        """Replace partitions by their `_current` rows. These hide nothing, so their run numbers start over."""
-        self.table.rewrite_partitions(rows.withColumn("run", F.lit(0)).select(*STORED_COLUMNS), file_bytes)
+    def _unapplied(self, answers: DataFrame) -> DataFrame:
+        """The answers that differ from the translation in some row of their text."""
+        stored, _ = split_by_keys(self.read().select(*QUERY, TRANSLATED), answers, QUERY)
+        compared = stored.distinct().join(answers.hint("merge"), QUERY)
+        return compared.where(~F.col("translated").eqNullSafe(F.col(TRANSLATED))).drop(TRANSLATED).distinct()
+
+    def _note_settled(self, partitions: Iterable[str]) -> None:
         versions = self._versions()
         self._update(**{key: sorted(set(versions[key]) - set(partitions)) for key in ("with_deltas", "with_runs")})
 
@@ -171,6 +185,11 @@ def _as_stored(report: DataFrame, action: str | None, run: int, delta: Column |
     return report.select(*REPORT_COLUMNS, *added).toDF(*STORED_COLUMNS)
 
 
+def _settled(rows: DataFrame) -> DataFrame:
+    """Current rows that replace their partitions hide nothing, so their run numbers start over."""
+    return rows.withColumn("run", F.lit(0))
+
+
 def _folded(rows: DataFrame) -> DataFrame:
     """A key's finished row, if it has one, merged with its deltas."""
     built = F.when(F.col("merge_action").isNotNull(), F.struct("merge_action", TRANSLATED, *REPORT_MAXIMA))

@@ -1,12 +1,13 @@
 """A partitioned Parquet table in which jobs read, replace and compact only the partitions they touch."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from searchlake.operators.bundles import bundle, text_columns, unbundle
 from searchlake.sources.catalog import input_files
 from searchlake.sources.storage import (
     list_files,
@@ -20,6 +21,7 @@ from searchlake.sources.storage import (
 from searchlake.workspace import small_table
 
 DEFAULT_FILE_BYTES = 128 << 20
+FILE_NO = "_file_no"
 
 
 class PartitionedTable:
@@ -57,18 +59,18 @@ class PartitionedTable:
     def replace_all(self, rows: DataFrame) -> None:
         refuse_overlap(self._data, *input_files(rows))
         write_note(self._swap_note, None)
-        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self._data, mode="overwrite")
+        writer = self._writer(self._gathered(rows))
+        writer.option("partitionOverwriteMode", "static").parquet(self._data, mode="overwrite")
 
     def append(self, rows: DataFrame, gather: bool = True) -> None:
         """Add rows. Unless they are gathered by partition first, each task writes its own file to each of them."""
         self._finish_swap()
-        scattered = rows.withColumn(self.partition_name, self.partition).write.partitionBy(self.partition_name)
-        (self._writer(rows) if gather else scattered).parquet(self._data, mode="append")
+        self._writer(self._gathered(rows) if gather else self._placed(rows)).parquet(self._data, mode="append")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` belong to. The rows must not be computed from this table."""
         self._finish_swap()
-        self._overwrite_partitions(rows)
+        self._overwrite_partitions(self._gathered(rows))
 
     def rewrite_partitions(self, rows: DataFrame, file_bytes: int | None = None) -> None:
         """As `replace_partitions`, for rows that are computed from this table, into files of about `file_bytes`.
@@ -76,11 +78,14 @@ class PartitionedTable:
         Spark swaps partitions by deleting and renaming, and a stop between the two would lose rows that exist
         nowhere else. So the new rows are staged first, and whoever next uses the table finishes an open swap.
         """
-        self._finish_swap()
-        rows.write.parquet(self._staged, mode="overwrite")
-        write_note(self._swap_note, {"files": file_bytes and self._files_needed(file_bytes)})
-        self._finish_swap()
-        remove_own_folder(self._staged)
+        staged = self._stage(rows)
+        files = file_bytes and self._files_needed(file_bytes)
+        self._swap(self._arranged(staged, files), files)
+
+    def patch_partitions(self, kept: DataFrame, changed: DataFrame) -> None:
+        """As `rewrite_partitions`, where the `kept` rows come as the files hold them, and so need no shuffle."""
+        staged = self._stage(kept.unionByName(self._gathered(changed).drop(self.partition_name)))
+        self._swap(self._placed(staged))
 
     def fragmented(self, file_bytes: int) -> set[str]:
         """The partitions that have at least twice the files they would need at `file_bytes` each."""
@@ -105,25 +110,50 @@ class PartitionedTable:
         files_per_row = sum(_file_sizes(self._staged)) / file_bytes / max(sum(rows.values()), 1)
         return {value: math.ceil(count * files_per_row) for value, count in rows.items()}
 
+    def _stage(self, rows: DataFrame) -> DataFrame:
+        self._finish_swap()
+        rows.write.parquet(self._staged, mode="overwrite")
+        return self._read_staged()
+
+    def _swap(self, placed: DataFrame, files: Mapping[str, int] | None = None) -> None:
+        write_note(self._swap_note, {"files": files})
+        self._overwrite_partitions(placed)
+        write_note(self._swap_note, None)
+        remove_own_folder(self._staged)
+
     def _finish_swap(self) -> None:
         if swap := read_note(self._swap_note):
-            self._overwrite_partitions(self._read_staged(), swap["files"])
+            self._overwrite_partitions(self._arranged(self._read_staged(), swap["files"]))
             write_note(self._swap_note, None)
 
-    def _overwrite_partitions(self, rows: DataFrame, files: Mapping[str, int] | None = None) -> None:
-        self._writer(rows, files).option("partitionOverwriteMode", "dynamic").parquet(self._data, mode="overwrite")
+    def _overwrite_partitions(self, placed: DataFrame) -> None:
+        self._writer(placed).option("partitionOverwriteMode", "dynamic").parquet(self._data, mode="overwrite")
+
+    def _writer(self, placed: DataFrame) -> DataFrameWriter:
+        writer = placed.drop(FILE_NO).write.partitionBy(self.partition_name)
+        return writer.option("maxRecordsPerFile", 0) if FILE_NO in placed.columns else writer
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.partition_name, self.partition)
+
+    def _arranged(self, rows: DataFrame, files: Mapping[str, int] | None) -> DataFrame:
+        return self._dealt(rows, files, rows.columns) if files else self._gathered(rows)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gathers a small partition into one file and splits a large one over many tasks."""
+        placed, texts = self._placed(rows), text_columns(rows)
+        return unbundle(bundle(placed, texts).hint("rebalance", self.partition_name), texts).select(*placed.columns)
 
-    def _writer(self, rows: DataFrame, files: Mapping[str, int] | None = None) -> DataFrameWriter:
-        placed = rows.withColumn(self.partition_name, self.partition)
-        if not files:
-            # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-            return placed.hint("rebalance", self.partition_name).write.partitionBy(self.partition_name)
-        # One row per partition, and one task per file.
+    def _dealt(self, rows: DataFrame, files: Mapping[str, int], keys: Sequence[str]) -> DataFrame:
+        """The rows in one task per file, with its FILE_NO. Those of a partition with equal `keys` share a file."""
+        placed, texts = self._placed(rows), text_columns(rows)
+        # One row per partition.
         shares = zip(files, files.values(), accumulate(files.values(), initial=0))
         shares = F.broadcast(small_table(self.spark, shares, f"{self.partition_name} string, _files int, _first int"))
-        task = F.col("_first") + F.pmod(F.hash(*rows.columns), "_files")
-        dealt = placed.join(shares, self.partition_name).repartitionById(sum(files.values()), task)
-        return dealt.select(*placed.columns).write.option("maxRecordsPerFile", 0).partitionBy(self.partition_name)
+        file_no = (F.col("_first") + F.pmod(F.hash(*keys), "_files")).alias(FILE_NO)
+        numbered = placed.join(shares, self.partition_name).select(*placed.columns, file_no)
+        dealt = bundle(numbered, texts).repartitionById(sum(files.values()), F.col(FILE_NO))
+        return unbundle(dealt, texts).select(*numbered.columns)
 
 
 def _file_sizes(folder: str) -> list[int]:

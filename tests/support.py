@@ -3,7 +3,9 @@
 import json
 import math
 import os
+import tempfile
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import count
@@ -103,6 +105,31 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def traffic(spark: SparkSession):
+    """A counter that, after the block, holds the rows its jobs have `shuffled` and `written`."""
+    context, jvm, moved = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        address = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), address, plain)
+        context.listenerBus().waitUntilEmpty()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            yield moved
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
+        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    assert tasks
+    for task in tasks:
+        moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+        moved["written"] += task["Output Metrics"]["Records Written"]
+
+
 def fail_once(monkeypatch, owner: object, name: str, on_call: int = 1, after: bool = False) -> None:
     """Stand in for a stop: one call of `owner.name` raises InterruptedError, before or `after` it does its work."""
     original, calls = getattr(owner, name), count(1)
