@@ -10,7 +10,7 @@ from searchlake.learning.classifier import classify_queries, label_queries, lett
 from searchlake.learning.forecast import forecast_searches
 from searchlake.learning.seasons import cluster_seasons
 from searchlake.learning.translator import complete_translations, score_translator, with_completed_texts
-from searchlake.report.build import REPORT_TABLE, build_report, report_input, texts_to_translate
+from searchlake.report.build import REPORT_TABLE, report_input, texts_to_translate
 from searchlake.report.queries import translated_report, untranslated_report
 from searchlake.sources.catalog import replace_table, scratch_table
 from searchlake.sources.tables import read_table, read_tables
@@ -44,7 +44,7 @@ def translate_by_glossary(spark: SparkSession, sf_dir: str, table: str | None =
     records, countries, translations = read_tables(spark, sf_dir, "search_records", "countries", "translations")
     rows = report_input(records, countries)
     completed = materialize(complete_translations(texts_to_translate(rows), translations))
-    report = with_completed_texts(build_report(records, countries), completed, key_source=rows)
+    report = with_completed_texts(records, countries, completed)
     replace_table(report, table or scratch_table(spark, REPORT_TABLE))
     return completed
 

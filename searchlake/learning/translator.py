@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from searchlake.functions.search import words
 from searchlake.functions.values import is_since
-from searchlake.operators.joins import lookup_join
-from searchlake.report.build import REPORT_COLUMNS, REPORT_KEY
+from searchlake.report.build import REPORT_COLUMNS, answered_groups
 from searchlake.report.slices import TRANSLATED
 from searchlake.translation.glossary import (
     guess_words,
@@ -44,17 +43,18 @@ def complete_translations(texts: DataFrame, translations: DataFrame) -> DataFram
     learned from the whole log has any of its words, or else stays `untranslated`.
     """
     pairs = successful_calls(translations).select(*TEXT_KEY, "translated").distinct()
-    guesses = guess_words(texts.toDF(*TEXT_KEY), likeliest_words(word_probabilities(pairs)), F.col("word"))
-    answered = guesses.withColumnsRenamed(dict(zip(TEXT_KEY, QUERY))).join(best_answers(translations), QUERY, "left")
+    looked_up = texts.toDF(*QUERY).join(best_answers(translations), QUERY, "left").toDF(*TEXT_KEY, "translated")
+    guesses = guess_words(looked_up, likeliest_words(word_probabilities(pairs)), F.col("word"))
+    answered = guesses.withColumnsRenamed(dict(zip(TEXT_KEY, QUERY)))
     is_guessed = F.col("known_words") > 0
     origin = F.when(F.col("translated").isNotNull(), "known").when(is_guessed, "guessed").otherwise(UNTRANSLATED)
     translated = F.coalesce("translated", F.when(is_guessed, F.col("predicted")), "search_query")
     return answered.select(*QUERY, origin.alias("origin"), translated.alias("translated"), "unknown_words")
 
 
-def with_completed_texts(report: DataFrame, completed: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
+def with_completed_texts(records: DataFrame, countries: DataFrame, completed: DataFrame) -> DataFrame:
     """The report with the texts of `complete_translations` and their `origin`. Its other rows are untranslated."""
-    rows = lookup_join(report, completed, QUERY, "left", key_source=key_source, spread_by=REPORT_KEY)
+    rows = answered_groups(records, countries, completed.drop("unknown_words"))
     texts = {TRANSLATED: F.coalesce("translated", "search_query"), "origin": F.coalesce("origin", F.lit(UNTRANSLATED))}
     return rows.withColumns(texts).select(*REPORT_COLUMNS, "origin")
 

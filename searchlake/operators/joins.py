@@ -1,12 +1,12 @@
 """Joining many rows to a lookup when a few keys are very frequent."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlake.operators.bundles import bundle, unbundle
@@ -14,6 +14,7 @@ from searchlake.workspace import materialize, shuffle_partitions
 
 HOT_KEY_SAMPLE = 0.01
 NARROWING_RATIO = 20
+LANES_PER_TASK = 16
 KEY_HASH = "_key_hash"
 # The most rows, of 64 bits each, that a bitmap of keys has, whatever the size of the data.
 BITMAP_WORDS = 1 << 20
@@ -98,6 +99,31 @@ def maxima_with_lookup(
     return unbundle(grouped.join(lookup.drop(KEY_HASH).hint("merge"), keys, "left"), bundled).drop("_salt")
 
 
+def with_group_values(rows: DataFrame, aggregate: Column, groups: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add, under each name in `groups`, the `aggregate` over all rows with the same keys, in one shuffle.
+
+    Each list of keys must extend the one before, and keys must not be null. A group that would crowd a task is
+    aggregated apart and broadcast, so that its rows can be spread. Pass a stored table.
+    """
+    lanes, crowded = [], {}
+    for name, keys in groups.items():
+        hot_hashes = [key_hash for key_hash, _ in _hot_keys(rows, keys)]
+        is_crowded = F.xxhash64(*keys).isin(hot_hashes)
+        lanes.append(F.when(~is_crowded, F.xxhash64(*keys)))
+        if not hot_hashes:
+            break
+        crowded[name] = rows.where(is_crowded).groupBy(*keys).agg(aggregate.alias("_whole"))
+    lane = F.pmod(F.coalesce(*lanes, F.xxhash64(*rows.columns)), LANES_PER_TASK * shuffle_partitions(rows.sparkSession))
+    valued = rows.withColumn("_lane", lane).repartition("_lane")
+    # With the finest groups first, one sort serves all windows.
+    for name, keys in reversed(groups.items()):
+        valued = valued.withColumn(name, aggregate.over(Window.partitionBy(keys[0], "_lane", *keys[1:])))
+    for name, values in crowded.items():
+        valued = valued.join(F.broadcast(values), list(groups[name]), "left")
+        valued = valued.withColumn(name, F.coalesce("_whole", name)).drop("_whole")
+    return valued.select(*rows.columns, *groups)
+
+
 def split_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows whose `keys` may occur in `others`, and those whose keys surely don't, without shuffling `rows`.
 

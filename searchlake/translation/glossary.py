@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlake.functions.search import words
-from searchlake.operators.joins import lookup_join
+from searchlake.operators.joins import lookup_join, with_group_values
 from searchlake.workspace import LatestPass, materialize, scratch_scope
 
 ITERATIONS = 5
@@ -12,6 +12,8 @@ ITERATIONS = 5
 TIE = 1e-9
 SOURCE_WORD = ["source_lang", "source_word"]
 WORD_PAIR = [*SOURCE_WORD, "spanish_word"]
+# A pair of texts with more cells than this is expanded by many tasks.
+LONG_PAIR_CELLS = 1024
 
 
 def word_probabilities(pairs: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
@@ -19,22 +21,24 @@ def word_probabilities(pairs: DataFrame, iterations: int = ITERATIONS) -> DataFr
 
     All probabilities start equal. In each iteration every Spanish word of a pair shares a weight of 1 among the
     pair's source words, in proportion to their probability of giving it, and each source word's weights are then
-    scaled to add up to 1.
+    scaled to add up to 1. The iterations carry numbers in place of words.
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
     latest = LatestPass(pairs.sparkSession)
     with scratch_scope():
-        cells = materialize(_alignment_cells(pairs))
-        weights = latest.store(lambda: _weights(cells.withColumn("probability", F.lit(1.0))))
+        cells = materialize(_numbered(materialize(_alignment_cells(pairs))))
+        shares = cells.drop(*WORD_PAIR)
         for _ in range(iterations - 1):
-            weights = latest.store(lambda: _weights(lookup_join(cells, _probabilities(weights), WORD_PAIR)))
-    return _probabilities(weights)
+            shares = latest.store(lambda: _shared_anew(shares))
+        return latest.store(lambda: _named_probabilities(shares, cells))
 
 
 def likeliest_words(probabilities: DataFrame) -> DataFrame:
-    """(source_lang, source_word, spanish_word): the greatest of the Spanish words that tie for the most probable."""
-    probabilities = materialize(probabilities)
+    """(source_lang, source_word, spanish_word): the greatest of the Spanish words that tie for the most probable.
+
+    `probabilities` is read several times, so pass a stored table, as `word_probabilities` returns.
+    """
     highest = probabilities.groupBy(*SOURCE_WORD).agg(F.max("probability").alias("highest"))
     tied = lookup_join(probabilities, highest, SOURCE_WORD).where(F.col("probability") >= F.col("highest") - TIE)
     return tied.groupBy(*SOURCE_WORD).agg(F.max("spanish_word").alias("spanish_word"))
@@ -79,21 +83,47 @@ def _word_counts(text: Column, side: str) -> Column:
 
 
 def _alignment_cells(pairs: DataFrame) -> DataFrame:
-    """One row per source word and `slot`, which is a Spanish word of a pair. A slot is no longer than one text."""
+    """One `cell` per source word and `slot`, which is a Spanish word of a pair. A slot is no longer than one text.
+
+    `share` is the part of the slot's weight that the source word gets while all probabilities are equal.
+    """
     split = pairs.withColumns({"source": words(F.col("text")), "spanish": words(F.col("translated"))})
-    counted = split.withColumns({side: _word_counts(F.col(side), side) for side in ("source", "spanish")})
+    is_long = F.size("source").cast("bigint") * F.size("spanish") > LONG_PAIR_CELLS
+
+    def slots_of(texts: DataFrame) -> DataFrame:
+        counts = {side: _word_counts(F.col(side), side) for side in ("source", "spanish")}
+        counted = texts.withColumns({"length": F.size("source"), **counts})
+        return counted.select("source_lang", "source", "length", F.inline("spanish"))
+
     # Slots are spread before they are expanded, so that the cells of one long pair are made by many tasks.
-    slots = counted.select("source_lang", "source", F.inline("spanish")).hint("rebalance")
-    return slots.withColumn("slot", F.monotonically_increasing_id()).select("*", F.inline("source")).drop("source")
+    slots = slots_of(split.where(~is_long)).union(slots_of(split.where(is_long)).hint("rebalance"))
+    cells = slots.withColumn("slot", F.monotonically_increasing_id()).select("*", F.inline("source"))
+    share = F.col("spanish_count") * F.col("source_count").cast("double") / F.col("length")
+    return cells.withColumns({"cell": F.monotonically_increasing_id(), "share": share}).drop("source", "length")
+
+
+def _numbered(cells: DataFrame) -> DataFrame:
+    """Number each `source` word, and each `pair` within it. Only the first cell of a pair keeps the words."""
+    word = ["source_word", "source_lang"]
+    numbered = with_group_values(cells, F.min("cell"), {"source": word, "pair": [*word, "spanish_word"]})
+    names = {name: F.when(F.col("cell") == F.col("pair"), F.col(name)) for name in WORD_PAIR}
+    return numbered.withColumns({**names, "pair": F.col("pair") - F.col("source")}).drop("cell")
+
+
+def _with_probability(shares: DataFrame) -> DataFrame:
+    summed = with_group_values(shares, F.sum("share"), {"total": ["source"], "weight": ["source", "pair"]})
+    return summed.withColumn("probability", F.col("weight") / F.col("total"))
 
 
-def _weights(cells: DataFrame) -> DataFrame:
-    claim = F.col("source_count") * F.col("probability")
-    share = F.col("spanish_count") * claim / F.sum(claim).over(Window.partitionBy("slot"))
-    return cells.withColumn("share", share).groupBy(*WORD_PAIR).agg(F.sum("share").alias("weight"))
+def _shared_anew(shares: DataFrame) -> DataFrame:
+    claims = _with_probability(shares).withColumn("claim", F.col("source_count") * F.col("probability"))
+    share = F.col("spanish_count") * F.col("claim") / F.sum("claim").over(Window.partitionBy("slot"))
+    return claims.withColumn("share", share).select(*shares.columns)
 
 
-def _probabilities(weights: DataFrame) -> DataFrame:
-    totals = weights.groupBy(*SOURCE_WORD).agg(F.sum("weight").alias("total"))
-    probability = (F.col("weight") / F.col("total")).alias("probability")
-    return lookup_join(weights, totals, SOURCE_WORD).select(*WORD_PAIR, probability)
+def _named_probabilities(shares: DataFrame, cells: DataFrame) -> DataFrame:
+    pair = ["source", "pair"]
+    probabilities = _with_probability(shares.select(*pair, "share")).groupBy(*pair)
+    probabilities = probabilities.agg(F.max("probability").alias("probability"))
+    names = cells.dropna(subset=WORD_PAIR).select(*pair, *WORD_PAIR)
+    return probabilities.join(names.hint("merge"), pair).select(*WORD_PAIR, "probability")

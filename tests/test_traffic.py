@@ -8,7 +8,9 @@ from searchlake.operators.bundles import bundle, unbundle
 from searchlake.report.build import build_report
 from searchlake.report.stored import StoredReport
 from searchlake.sources.tables import COUNTRY_SCHEMA, RECORD_COLUMNS
+from searchlake.translation.glossary import word_probabilities
 from searchlake.workspace import materialize, small_table
+from tests import brute_force
 from tests.support import assert_same_rows, settings, traffic
 
 ROWS = 20_000
@@ -87,3 +89,25 @@ def test_retranslating_deltas_is_exact_with_a_full_bitmap(spark, tmp_path, recor
     stored.merge(build_report(records, lookups[0]))
     assert stored.retranslate(lookups[1]).count() == 4 * ANSWERS
     assert_same_rows(stored.read(), report)
+
+
+def test_group_values_are_whole_in_crowded_and_in_small_groups(spark):
+    rows = spark.range(ROWS).selectExpr("if(id % 2 = 0, 0, id % 999) AS a", "if(id % 4 = 0, 0, id % 501) AS b", "id")
+    groups = {"coarse": ["a"], "fine": ["a", "b"]}
+    valued = joins.with_group_values(rows, F.sum("id"), groups)
+    expected = rows
+    for name, keys in groups.items():
+        expected = expected.join(rows.groupBy(*keys).agg(F.sum("id").alias(name)), keys)
+    assert_same_rows(valued, expected[valued.columns])
+
+
+def test_a_glossary_iteration_shuffles_its_cells_twice(spark):
+    def text(side: str, number: int, length: int) -> str:
+        return " ".join(f"{side}{number * (place + 1) % 1999}" for place in range(length))
+
+    pairs = {("en", text("w", number, 4), text("p", number, 4)) for number in range(1000)}
+    pairs.add(("en", text("w", 1, 40), text("p", 3, 40)))
+    table = small_table(spark, pairs, "source_lang string, text string, translated string")
+    with traffic(spark) as moved:
+        assert_same_rows(word_probabilities(table, 5), brute_force.word_probabilities(pairs, 5))
+    assert moved["shuffled"] < 12 * (1000 * 4 * 4 + 40 * 40)
