@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from searchlake.functions.aggregates import totals
 from searchlake.functions.values import real_date
 from searchlake.ingest.typed_rows import judge_lines
-from searchlake.operators.joins import join_with_null_keys, lookup_join
+from searchlake.operators.bundles import bundle, text_columns, unbundle
+from searchlake.operators.joins import group_maxima, lookup_join, split_by_keys
 from searchlake.quality.log_checks import delay_days
 from searchlake.sources.landing import as_data_lines
 from searchlake.sources.line_files import stream_csv_lines
@@ -14,7 +15,6 @@ from searchlake.sources.partitioned import PartitionedTable
 from searchlake.sources.storage import qualify, read_note, write_note
 from searchlake.sources.tables import RECORD_COLUMNS, RECORD_SCHEMA, SCHEMAS
 from searchlake.streaming.job import BATCHES_PER_PARTITION, FILES_PER_BATCH, StreamJob, batch_range
-from searchlake.workspace import materialize
 
 LINE_SCHEMA = (
     f"file_name string, byte_offset bigint, reason string, column_name string, line_text string, {RECORD_SCHEMA}, "
@@ -79,7 +79,7 @@ class RepeatFilter(StreamJob):
 
     The table itself is the memory, since a state store would have to hold the whole log a second time. Copies share
     their `received_at`, so a batch is compared only with the stored rows of the days on which it was received.
-    Rows without that time are filed under their own date.
+    Rows without that time are filed under their own date. Stored rows that surely aren't in the batch are not shuffled.
     """
 
     def __init__(self, records: DataFrame, folder: str):
@@ -89,9 +89,13 @@ class RepeatFilter(StreamJob):
         self.table = PartitionedTable(self.spark, f"{self.folder}/rows", SCHEMAS["search_records"], "received_day", day)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch.distinct())
-        seen = self.table.read(self.table.partitions_of(rows))
-        self.table.append(join_with_null_keys(rows, seen, rows.columns, "left_anti"))
+        rows, texts = batch.withColumn("seen", F.lit(False)), text_columns(batch)
+        stored_days = self.table.partitions()
+        if days := stored_days and stored_days & set(self.table.partitions_of(batch)):
+            seen, _ = split_by_keys(self.table.read(days).select(*batch.columns), batch, batch.columns)
+            rows = rows.unionByName(seen.withColumn("seen", F.lit(True)))
+        unseen = group_maxima(bundle(rows, texts), ["seen"]).where(~F.col("seen"))
+        self.table.append(unbundle(unseen, texts).select(*batch.columns))
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -8,6 +8,7 @@ from searchlake.operators.bundles import bundle, unbundle
 from searchlake.report.build import build_report
 from searchlake.report.stored import StoredReport
 from searchlake.sources.tables import COUNTRY_SCHEMA, RECORD_COLUMNS
+from searchlake.streaming.intake import RepeatFilter
 from searchlake.translation.glossary import word_probabilities
 from searchlake.workspace import materialize, small_table
 from tests import brute_force
@@ -111,3 +112,13 @@ def test_a_glossary_iteration_shuffles_its_cells_twice(spark):
     with traffic(spark) as moved:
         assert_same_rows(word_probabilities(table, 5), brute_force.word_probabilities(pairs, 5))
     assert moved["shuffled"] < 12 * (1000 * 4 * 4 + 40 * 40)
+
+
+def test_a_small_batch_of_repeats_does_not_shuffle_the_stored_days(spark, tmp_path, records):
+    job = RepeatFilter(records, str(tmp_path))
+    job.store(records.where("searchs >= 100"), 0)
+    batch = records.where("searchs < 200")
+    with traffic(spark) as moved:
+        job.store(batch.union(batch), 1)
+    assert moved["shuffled"] < 0.1 * ROWS and moved["written"] == 100
+    assert_same_rows(job.read(), records)
