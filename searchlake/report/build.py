@@ -4,6 +4,8 @@ The log repeats and restates its rows, so a group's counts are maxima and not su
 follow from the group's key, so they are worked out after grouping, and a model is asked once per distinct text.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,12 +68,12 @@ def report_input(records: DataFrame, countries: DataFrame) -> DataFrame:
     return base_rows(records, countries.select("country", "country_iso").distinct())
 
 
-def per_report_key(rows: DataFrame, *aggregates: Column) -> DataFrame:
-    """Aggregate base rows to one row per REPORT_KEY."""
+def per_report_key(rows: DataFrame, *aggregates: Column, within: Sequence[str] = ()) -> DataFrame:
+    """Aggregate base rows to one row per REPORT_KEY. Rows already partitioned by columns `within` are not shuffled."""
     # A maximum of text makes Spark sort by the keys. With their hash first, it seldom has to compare any text.
-    grouped = rows.groupBy(F.xxhash64(*GROUP_KEY).alias("key_hash"), *GROUP_KEY).agg(*aggregates)
+    grouped = rows.groupBy(*within, F.xxhash64(*GROUP_KEY).alias("key_hash"), *GROUP_KEY).agg(*aggregates)
     typed = grouped.withColumn("query_type", query_type(F.col("search_query")))
-    return typed.select(*REPORT_KEY, *grouped.columns[len(GROUP_KEY) + 1 :])
+    return typed.select(*REPORT_KEY, *grouped.drop("key_hash", *GROUP_KEY).columns)
 
 
 def build_report(

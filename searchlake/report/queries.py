@@ -106,7 +106,7 @@ def report_compaction(
     """Store each week of arrivals as a delta of the report, and fold the deltas into few files with one row per key."""
     stored = StoredReport(spark, output or new_folder(spark, "report"))
     week = week_start(F.col("received_at").cast("date"))
-    stored.merge(build_report(*read_tables(spark, sf_dir, *LOG, "translations"), batch=week))
+    stored.merge_records(*read_tables(spark, sf_dir, *LOG, "translations"), batch=week)
     stored.compact(file_bytes)
     return stored.read_as_stored()
 

@@ -5,7 +5,7 @@ late rows cost little, however many weeks they reach. Compaction folds the delta
 again changes nothing that readers see.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from searchlake.functions.aggregates import totals
 from searchlake.functions.values import real_date, week_start
 from searchlake.operators.joins import lookup_join, split_by_keys
 from searchlake.report.build import (
+    GROUP_KEY,
     REPORT_COLUMNS,
     REPORT_KEY,
     REPORT_MAXIMA,
@@ -73,13 +74,16 @@ class StoredReport:
         The reports of several batches may come together, told apart by a column `batch`. Each is a delta of its own.
         """
         with scratch_scope():
-            incoming, versions = materialize(new_report), self._versions()
-            merges = versions["merges"] + 1
-            delta = F.concat_ws("/", F.lit(merges), *({"batch"} & set(incoming.columns)))
-            # The partitions are noted first, so that no reader takes a delta for a finished row.
-            with_deltas = sorted({*versions["with_deltas"], *self.table.partitions_of(incoming)})
-            self._update(merges=merges, with_deltas=with_deltas)
-            self.table.append(_as_stored(incoming, None, versions["run"], delta))
+            incoming = materialize(new_report)
+            self._append_deltas(incoming, self.table.partitions_of(incoming))
+
+    def merge_records(
+        self, records: DataFrame, countries: DataFrame, translations: DataFrame, batch: Column | None = None
+    ) -> None:
+        """As `merge` of their `build_report`, without storing that first. `records` must read the same every time."""
+        with scratch_scope():
+            partitions = self.table.partitions_of(_labels(records, countries))
+            self._append_deltas(build_report(records, countries, translations, batch=batch), partitions)
 
     def rebuild_dates(
         self, new_records: DataFrame, all_records: DataFrame, countries: DataFrame, translations: DataFrame
@@ -92,7 +96,7 @@ class StoredReport:
         """
         if self.table.partition_name != "day":
             raise ValueError("only a report that is stored per day can rebuild single dates")
-        labels = materialize(report_input(new_records, countries).select("local_date").distinct())
+        labels = materialize(_labels(new_records, countries))
         touched = set(self.table.partitions_of(labels))
         shared = {name for name in touched if name.startswith(UNDATED)}
         # A list of real dates is bounded by the calendar, and reaches the scan.
@@ -137,13 +141,23 @@ class StoredReport:
         """Store each key once, in few files of about `file_bytes`. Partitions that are like that already stay."""
         versions = self._versions()
         if due := {*versions["with_deltas"], *versions["with_runs"], *self.table.fragmented(file_bytes)}:
-            self.table.rewrite_partitions(_settled(self._current(due)), file_bytes)
+            self.table.fold_partitions(
+                self._visible(due, versions), GROUP_KEY, lambda rows, file: _settled(_folded(rows, file)), file_bytes
+            )
             self._note_settled(due)
 
     def date_totals(self) -> DataFrame:
         """(local_date, rows, searchs) as the table stands now."""
         return materialize(self.read().groupBy("local_date").agg(F.count("*").alias("rows"), *totals("searchs")))
 
+    def _append_deltas(self, report: DataFrame, partitions: Iterable[str]) -> None:
+        versions = self._versions()
+        merges = versions["merges"] + 1
+        delta = F.concat_ws("/", F.lit(merges), *({"batch"} & set(report.columns)))
+        # The partitions are noted first, so that no reader takes a delta for a finished row.
+        self._update(merges=merges, with_deltas=sorted({*versions["with_deltas"], *partitions}))
+        self.table.append(_as_stored(report, None, versions["run"], delta))
+
     def _current(self, partitions: set[str]) -> DataFrame:
         """One row per key of these partitions."""
         versions = self._versions()
@@ -190,17 +204,23 @@ def _settled(rows: DataFrame) -> DataFrame:
     return rows.withColumn("run", F.lit(0))
 
 
-def _folded(rows: DataFrame) -> DataFrame:
-    """A key's finished row, if it has one, merged with its deltas."""
+def _folded(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """A key's finished row, if it has one, merged with its deltas. See `per_report_key` for `within`."""
     built = F.when(F.col("merge_action").isNotNull(), F.struct("merge_action", TRANSLATED, *REPORT_MAXIMA))
     maxima = [F.max(name).alias(name) for name in (*REPORT_MAXIMA, TRANSLATED, "run")]
-    keys = per_report_key(rows, *maxima, F.max(built).alias("built"), F.sum("folded_rows").alias("folded_rows"))
+    count = F.sum("folded_rows").alias("folded_rows")
+    keys = per_report_key(rows, *maxima, F.max(built).alias("built"), count, within=within)
     is_new = F.col("built").isNull()
     is_same = F.struct(*[f"built.{name}" for name in REPORT_MAXIMA]) == F.struct(*REPORT_MAXIMA)
     action = F.when(is_new, "inserted").when(is_same, F.col("built.merge_action")).otherwise("updated")
     translated = F.when(is_new, F.col(TRANSLATED)).otherwise(F.col(f"built.{TRANSLATED}"))
     folded = {"merge_action": action, TRANSLATED: translated, "delta": F.lit(None).cast("string")}
-    return keys.withColumns(folded).select(*STORED_COLUMNS)
+    return keys.withColumns(folded).select(*STORED_COLUMNS, *within)
+
+
+def _labels(records: DataFrame, countries: DataFrame) -> DataFrame:
+    """Each `local_date` that the report over these records has."""
+    return report_input(records, countries).select("local_date").distinct()
 
 
 def _with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """A partitioned Parquet table in which jobs read, replace and compact only the partitions they touch."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -87,6 +87,19 @@ class PartitionedTable:
         staged = self._stage(kept.unionByName(self._gathered(changed).drop(self.partition_name)))
         self._swap(self._placed(staged))
 
+    def fold_partitions(
+        self, rows: DataFrame, keys: Sequence[str], fold: Callable[[DataFrame, list[str]], DataFrame], file_bytes: int
+    ) -> None:
+        """As `rewrite_partitions`, where the shuffle that fills the files also serves to `fold` rows of equal `keys`.
+
+        `fold` gets the rows, and the names of further columns to group by and keep. What is staged is `rows`, so
+        after a stop the partitions hold those again, and not their folded form.
+        """
+        staged = self._stage(rows)
+        files = self._files_needed(file_bytes, keys)
+        dealt = self._dealt(staged, files, keys)
+        self._swap(fold(dealt, [self.partition_name, FILE_NO]), files)
+
     def fragmented(self, file_bytes: int) -> set[str]:
         """The partitions that have at least twice the files they would need at `file_bytes` each."""
         if file_bytes <= 0:
@@ -105,10 +118,12 @@ class PartitionedTable:
     def _read_staged(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._staged)
 
-    def _files_needed(self, file_bytes: int) -> dict[str, int]:
-        rows = dict(self._read_staged().groupBy(self.partition).count().collect())
-        files_per_row = sum(_file_sizes(self._staged)) / file_bytes / max(sum(rows.values()), 1)
-        return {value: math.ceil(count * files_per_row) for value, count in rows.items()}
+    def _files_needed(self, file_bytes: int, keys: Sequence[str] = ()) -> dict[str, int]:
+        """The files that each partition needs for its staged rows, or for one row per value of `keys`."""
+        kept = F.approx_count_distinct(F.xxhash64(*keys)) if keys else F.count("*")
+        counts = self._read_staged().groupBy(self.partition).agg(F.count("*"), kept).collect()
+        files_per_row = sum(_file_sizes(self._staged)) / file_bytes / max(sum(rows for _, rows, _ in counts), 1)
+        return {value: math.ceil(count * files_per_row) for value, _, count in counts}
 
     def _stage(self, rows: DataFrame) -> DataFrame:
         self._finish_swap()
@@ -152,7 +167,7 @@ class PartitionedTable:
         shares = F.broadcast(small_table(self.spark, shares, f"{self.partition_name} string, _files int, _first int"))
         file_no = (F.col("_first") + F.pmod(F.hash(*keys), "_files")).alias(FILE_NO)
         numbered = placed.join(shares, self.partition_name).select(*placed.columns, file_no)
-        dealt = bundle(numbered, texts).repartitionById(sum(files.values()), F.col(FILE_NO))
+        dealt = bundle(numbered, texts).repartitionById(max(sum(files.values()), 1), F.col(FILE_NO))
         return unbundle(dealt, texts).select(*numbered.columns)
 
 

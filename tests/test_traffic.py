@@ -12,7 +12,7 @@ from searchlake.streaming.intake import RepeatFilter
 from searchlake.translation.glossary import word_probabilities
 from searchlake.workspace import materialize, small_table
 from tests import brute_force
-from tests.support import assert_same_rows, settings, traffic
+from tests.support import assert_same_rows, settings, snapshot, traffic
 
 ROWS = 20_000
 ANSWERS = 500
@@ -122,3 +122,17 @@ def test_a_small_batch_of_repeats_does_not_shuffle_the_stored_days(spark, tmp_pa
         job.store(batch.union(batch), 1)
     assert moved["shuffled"] < 0.1 * ROWS and moved["written"] == 100
     assert_same_rows(job.read(), records)
+
+
+def test_compaction_folds_and_sizes_its_files_in_one_shuffle(spark, tmp_path, records, lookups, report):
+    stored, file_bytes = StoredReport(spark, str(tmp_path)), 100_000
+    stored.merge_records(records, *lookups)
+    stored.merge(report.where("searchs < 1000"))
+    with traffic(spark) as moved:
+        stored.compact(file_bytes)
+    assert moved["shuffled"] < 1.1 * ROWS
+    assert_same_rows(stored.read_as_stored(), report.selectExpr("*", "if(searchs < 1000, 2, 1)"))
+    files = snapshot(tmp_path, "part-*")
+    assert all(file_bytes / 2 < len(content) < 2 * file_bytes for content in files.values())
+    stored.compact(file_bytes)
+    assert snapshot(tmp_path, "part-*") == files
