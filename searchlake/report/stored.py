@@ -99,17 +99,22 @@ class StoredReport:
         labels = materialize(_labels(new_records, countries))
         touched = set(self.table.partitions_of(labels))
         shared = {name for name in touched if name.startswith(UNDATED)}
-        # A list of real dates is bounded by the calendar, and reaches the scan.
-        records = _with_labels(all_records, labels) if shared else all_records.where(F.col("local_date").isin(touched))
         versions = self._versions()
-        run, is_dated = versions["run"] + 1, real_date(F.col("local_date")).isNotNull()
+        run = versions["run"] + 1
+
+        def rebuilt(records: DataFrame) -> DataFrame:
+            return _as_stored(build_report(records, countries, translations), "unchanged", run)
+
+        with_runs = sorted({*versions["with_runs"], *shared})
+        self._update(run=run, unfinished=[*versions["unfinished"], run], with_runs=with_runs)
         with scratch_scope():
-            rebuilt = materialize(_as_stored(build_report(records, countries, translations), "unchanged", run))
-            with_runs = sorted({*versions["with_runs"], *shared})
-            self._update(run=run, unfinished=[*versions["unfinished"], run], with_runs=with_runs)
-            self.table.replace_partitions(rebuilt.where(is_dated))
-            self.table.append(rebuilt.where(~is_dated))
-            self._update(unfinished=versions["unfinished"])
+            # A list of real dates is bounded by the calendar, and reaches the scan.
+            if dates := sorted(touched - shared):
+                self.table.replace_partitions(rebuilt(all_records.where(F.col("local_date").isin(dates))))
+            if shared:
+                undated = all_records.where(real_date(F.col("local_date")).isNull())
+                self.table.append(rebuilt(materialize(_with_labels(undated, labels))))
+        self._update(unfinished=versions["unfinished"])
         return labels
 
     def retranslate(self, translations: DataFrame) -> DataFrame:

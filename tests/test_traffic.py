@@ -136,3 +136,12 @@ def test_compaction_folds_and_sizes_its_files_in_one_shuffle(spark, tmp_path, re
     assert all(file_bytes / 2 < len(content) < 2 * file_bytes for content in files.values())
     stored.compact(file_bytes)
     assert snapshot(tmp_path, "part-*") == files
+
+
+def test_rebuilt_dates_are_written_once(spark, tmp_path, records, lookups, report):
+    stored = StoredReport(spark, str(tmp_path), per="day")
+    stored.replace(report.where("searchs >= 100"))
+    with traffic(spark) as moved:
+        stored.rebuild_dates(records.where("searchs < 100"), records, *lookups)
+    assert moved["shuffled"] < 2.3 * ROWS and moved["written"] < 1.1 * ROWS
+    assert_same_rows(stored.read(), report)
