@@ -50,7 +50,9 @@ def record_fields(record: Column, delimiter: Column | str) -> Column:
 
 def split_line(line: Column, delimiter: Column | str = ",") -> Column:
     """The fields of a line to load, without padding and quotes. Null if a quote stays open or text follows one."""
-    plain = F.transform(_plain_split(line, delimiter), _unpadded)
+    plain = _plain_split(line, delimiter)
+    # Trimming field by field takes longer than the split, and most lines have nothing to trim.
+    plain = F.when(_may_have_padding(line, delimiter), F.transform(plain, _unpadded)).otherwise(plain)
     written = _fields_as_written(line, _LINE_FIELD, delimiter)
     # Matching stops at the first broken field, so only the fields of a sound line add up to all of it.
     is_sound = _join(written, delimiter) == line
@@ -108,6 +110,13 @@ def _join(fields: Column, delimiter: Column | str) -> Column:
     return F.call_function("array_join", fields, F.lit(delimiter))
 
 
+def _may_have_padding(line: Column, delimiter: Column | str) -> Column:
+    edge, space = F.lit(delimiter), F.lit(" ")
+    at_ends = line.startswith(space) | line.endswith(space)
+    at_edges = line.contains(F.concat(edge, space)) | line.contains(F.concat(space, edge))
+    return at_ends | at_edges | line.contains("\r") | ((edge != "\t") & line.contains("\t"))
+
+
 def _unpadded(field: Column) -> Column:
     return F.btrim(field, F.lit(PADDING))
 

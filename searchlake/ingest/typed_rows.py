@@ -25,10 +25,11 @@ def judge_lines(
     schema = as_schema(schema)
     line, fields = F.col("line_text"), F.col("_fields")
     width = F.col("layout.width") if by_name else F.lit(len(schema))
-    values, failures = {}, [F.lit(None).cast("string")]
+    texts, values, failures = {}, {}, [F.lit(None).cast("string")]
     for index, column in enumerate(schema):
         place = F.get("layout.places", index) if by_name else index
-        text, value = field_value(F.get(fields, place)), f"_value_{index}"
+        texts[f"_text_{index}"] = field_value(F.get(fields, place))
+        text, value = F.col(f"_text_{index}"), f"_value_{index}"
         values[value] = convert(text, column.dataType)
         if not isinstance(column.dataType, T.StringType):
             failures.append(F.when(F.col(value).isNull() & text.isNotNull(), column.name))
@@ -43,6 +44,8 @@ def judge_lines(
     reason = F.when(F.col("column_name").isNotNull(), "cast").otherwise(F.col("reason"))
     return (
         lines.withColumn("_fields", split_line(line, delimiter))
+        # A conversion names its text many times. Looked up anew each time, the code grows too long to be compiled.
+        .withColumns(texts)
         .withColumns({**values, "reason": misshapen})
         .withColumn("column_name", failed_column)
         # Exploding a single element keeps Spark from copying all of the above into a filter on the reason.
