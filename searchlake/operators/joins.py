@@ -113,7 +113,7 @@ def with_group_values(rows: DataFrame, aggregate: Column, groups: Mapping[str, S
         if not hot_hashes:
             break
         crowded[name] = rows.where(is_crowded).groupBy(*keys).agg(aggregate.alias("_whole"))
-    lane = F.pmod(F.coalesce(*lanes, F.xxhash64(*rows.columns)), LANES_PER_TASK * shuffle_partitions(rows.sparkSession))
+    lane = lane_of(rows, F.coalesce(*lanes, F.xxhash64(*rows.columns)))
     valued = rows.withColumn("_lane", lane).repartition("_lane")
     # With the finest groups first, one sort serves all windows.
     for name, keys in reversed(groups.items()):
@@ -124,6 +124,11 @@ def with_group_values(rows: DataFrame, aggregate: Column, groups: Mapping[str, S
     return valued.select(*rows.columns, *groups)
 
 
+def lane_of(rows: DataFrame, key_hash: Column) -> Column:
+    """A small number to partition `rows` by, which takes less room in the shuffle than the hash itself."""
+    return F.pmod(key_hash, LANES_PER_TASK * shuffle_partitions(rows.sparkSession))
+
+
 def split_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows whose `keys` may occur in `others`, and those whose keys surely don't, without shuffling `rows`.
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from searchlake.functions.aggregates import totals
 from searchlake.functions.values import real_date, week_start
-from searchlake.operators.joins import lookup_join, split_by_keys
+from searchlake.operators.bundles import bundle, text_columns, unbundle
+from searchlake.operators.joins import lane_of, lookup_join, split_by_keys
 from searchlake.report.build import (
     GROUP_KEY,
     REPORT_COLUMNS,
@@ -168,7 +169,7 @@ class StoredReport:
         versions = self._versions()
         with_deltas = partitions & set(versions["with_deltas"])
         finished = self._visible(partitions - with_deltas, versions)
-        return finished.unionByName(_folded(self._visible(with_deltas, versions))) if with_deltas else finished
+        return finished.unionByName(_merged(self._visible(with_deltas, versions))) if with_deltas else finished
 
     def _visible(self, partitions: set[str], versions: dict) -> DataFrame:
         """The stored rows that no later run has replaced, and that no stopped run has left."""
@@ -209,7 +210,14 @@ def _settled(rows: DataFrame) -> DataFrame:
     return rows.withColumn("run", F.lit(0))
 
 
-def _folded(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def _merged(rows: DataFrame) -> DataFrame:
+    """One row per key. A key has few rows, so they are shuffled as they are, and not first sorted and grouped."""
+    texts = text_columns(rows)
+    laned = rows.withColumn("lane", lane_of(rows, F.xxhash64(*GROUP_KEY)))
+    return _folded(unbundle(bundle(laned, texts).repartition("lane"), texts), ["lane"]).drop("lane")
+
+
+def _folded(rows: DataFrame, within: Sequence[str]) -> DataFrame:
     """A key's finished row, if it has one, merged with its deltas. See `per_report_key` for `within`."""
     built = F.when(F.col("merge_action").isNotNull(), F.struct("merge_action", TRANSLATED, *REPORT_MAXIMA))
     maxima = [F.max(name).alias(name) for name in (*REPORT_MAXIMA, TRANSLATED, "run")]

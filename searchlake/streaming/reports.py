@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from searchlake.functions.aggregates import totals
 from searchlake.functions.values import week_start
 from searchlake.operators.ordered import top_per_group
-from searchlake.report.build import build_report
 from searchlake.report.stored import StoredReport
 from searchlake.sources.partitioned import DEFAULT_FILE_BYTES, PartitionedTable
 from searchlake.streaming.job import StreamJob
@@ -31,7 +30,7 @@ class ReportUpdater(StreamJob):
         self.report = StoredReport(self.spark, f"{self.folder}/report")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.report.merge(build_report(batch, *self.lookups))
+        self.report.merge_records(batch, *self.lookups)
 
     def read(self) -> DataFrame:
         return self.report.read()

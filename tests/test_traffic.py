@@ -9,6 +9,7 @@ from searchlake.report.build import build_report
 from searchlake.report.stored import StoredReport
 from searchlake.sources.tables import COUNTRY_SCHEMA, RECORD_COLUMNS
 from searchlake.streaming.intake import RepeatFilter
+from searchlake.streaming.reports import ReportUpdater
 from searchlake.translation.glossary import word_probabilities
 from searchlake.workspace import materialize, small_table
 from tests import brute_force
@@ -145,3 +146,11 @@ def test_rebuilt_dates_are_written_once(spark, tmp_path, records, lookups, repor
         stored.rebuild_dates(records.where("searchs < 100"), records, *lookups)
     assert moved["shuffled"] < 2.3 * ROWS and moved["written"] < 1.1 * ROWS
     assert_same_rows(stored.read(), report)
+
+
+def test_a_streamed_batch_of_the_report_is_written_once(spark, tmp_path, records, lookups, report):
+    job = ReportUpdater(records, *lookups, str(tmp_path))
+    with traffic(spark) as moved:
+        job.store(records, 0)
+        assert_same_rows(job.read(), report)
+    assert moved["shuffled"] < 3.3 * ROWS and moved["written"] < 1.1 * ROWS
