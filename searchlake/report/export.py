@@ -1,10 +1,10 @@
 """Handing the report on as CSV files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from searchlake.functions.cleaning import flatten
-from searchlake.functions.csv_text import csv_field
+from searchlake.functions.csv_text import QUOTE, csv_field
 from searchlake.operators.ordered import number_rows
 from searchlake.report.build import REPORT_COLUMNS
 from searchlake.sources.catalog import input_files
@@ -13,7 +13,7 @@ from searchlake.sources.parts import (
     HEADER_NO,
     checked_part_size,
     line_size,
-    read_numbered_lines,
+    read_part_lines,
     write_parts,
 )
 from searchlake.sources.storage import qualify, refuse_overlap
@@ -40,8 +40,22 @@ def export_report(report: DataFrame, folder: str, part_bytes: int = DEFAULT_PART
 
     lines = rows.drop("label").unionByName(_header(spark))
     write_parts(lines.withColumns({"file_name": F.lit(EXPORT_NAME), "delimiter": F.lit(",")}), folder, part_bytes)
-    written = read_numbered_lines(spark, folder).join(rows.select("record_no", "label"), "record_no")
-    return written.select(F.col("label").alias("local_date"), "line_text", "part_no")
+    return _with_dates(read_part_lines(spark, folder), rows).select("local_date", "line_text", "part_no")
+
+
+def _with_dates(written: DataFrame, rows: DataFrame) -> DataFrame:
+    """Give written lines their `local_date`. Only those whose first field leaves a doubt are joined to their rows."""
+    field = F.substring_index("line_text", ",", 1)
+    # An empty field may have been null, a space may have been a line break, and quotes may enclose a comma.
+    in_doubt = (field == "") | field.contains(" ") | field.startswith(QUOTE)
+
+    def doubtful(lines: DataFrame, *order: str) -> DataFrame:
+        copy_no = F.row_number().over(Window.partitionBy("line_text").orderBy(*order))
+        return lines.where(in_doubt).withColumn("copy_no", copy_no)
+
+    labels = doubtful(rows, "record_no").select("line_text", "copy_no", F.col("label").alias("local_date"))
+    matched = doubtful(written, "part_no", "byte_offset").join(labels, ["line_text", "copy_no"]).drop("copy_no")
+    return written.where(~in_doubt).withColumn("local_date", field).unionByName(matched)
 
 
 def _header(spark: SparkSession) -> DataFrame:

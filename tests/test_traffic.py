@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from searchlake.operators import joins
 from searchlake.operators.bundles import bundle, unbundle
 from searchlake.report.build import build_report
+from searchlake.report.export import export_report
 from searchlake.report.stored import StoredReport
 from searchlake.sources.tables import COUNTRY_SCHEMA, RECORD_COLUMNS
 from searchlake.streaming.intake import RepeatFilter
@@ -13,7 +14,7 @@ from searchlake.streaming.reports import ReportUpdater
 from searchlake.translation.glossary import word_probabilities
 from searchlake.workspace import materialize, small_table
 from tests import brute_force
-from tests.support import assert_same_rows, settings, snapshot, traffic
+from tests.support import assert_same_rows, rows_of, settings, snapshot, traffic
 
 ROWS = 20_000
 ANSWERS = 500
@@ -154,3 +155,13 @@ def test_a_streamed_batch_of_the_report_is_written_once(spark, tmp_path, records
         job.store(records, 0)
         assert_same_rows(job.read(), report)
     assert moved["shuffled"] < 3.3 * ROWS and moved["written"] < 1.1 * ROWS
+
+
+def test_reading_an_export_back_shuffles_only_lines_with_a_doubtful_date(spark, tmp_path, report):
+    labels = small_table(spark, zip([None, "", "a b", "a\nb", "a,b", 'a"b', "a\rb"]), "local_date string")
+    rows = report.unionByName(report.where("searchs = 0").drop("local_date").crossJoin(labels))
+    exported = export_report(rows, str(tmp_path), 100_000)
+    with traffic(spark) as moved:
+        lines = rows_of(exported)
+    assert moved["shuffled"] < 100
+    assert_same_rows([(day, int(line.split(",")[-2])) for day, line, _ in lines], rows.select("local_date", "searchs"))
