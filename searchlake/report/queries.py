@@ -80,7 +80,7 @@ def report_incremental_merge(
     is_new = is_since(F.col("received_at"), cutoff)
     stored = StoredReport(spark, output or new_folder(spark, "report"))
     stored.replace(build_report(records.where(~is_new), countries, translations))
-    stored.merge(build_report(records.where(is_new), countries, translations))
+    stored.merge_records(records.where(is_new), countries, translations)
     return stored.read_with_actions()
 
 

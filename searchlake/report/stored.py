@@ -165,11 +165,17 @@ class StoredReport:
         self.table.append(_as_stored(report, None, versions["run"], delta))
 
     def _current(self, partitions: set[str]) -> DataFrame:
-        """One row per key of these partitions."""
+        """One row per key of these partitions. Finished rows that no delta reaches are not shuffled."""
         versions = self._versions()
         with_deltas = partitions & set(versions["with_deltas"])
         finished = self._visible(partitions - with_deltas, versions)
-        return finished.unionByName(_merged(self._visible(with_deltas, versions))) if with_deltas else finished
+        if not with_deltas:
+            return finished
+        rows, is_built = self._visible(with_deltas, versions), F.col("merge_action").isNotNull()
+        if self.table.read(with_deltas).where(is_built).isEmpty():
+            return finished.unionByName(_merged(rows))
+        reached, kept = split_by_keys(rows.where(is_built), rows.where(~is_built), GROUP_KEY)
+        return finished.unionByName(kept).unionByName(_merged(reached.unionByName(rows.where(~is_built))))
 
     def _visible(self, partitions: set[str], versions: dict) -> DataFrame:
         """The stored rows that no later run has replaced, and that no stopped run has left."""

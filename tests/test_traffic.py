@@ -165,3 +165,14 @@ def test_reading_an_export_back_shuffles_only_lines_with_a_doubtful_date(spark,
         lines = rows_of(exported)
     assert moved["shuffled"] < 100
     assert_same_rows([(day, int(line.split(",")[-2])) for day, line, _ in lines], rows.select("local_date", "searchs"))
+
+
+def test_readers_shuffle_only_the_rows_that_a_delta_may_reach(spark, tmp_path, report):
+    stored = StoredReport(spark, str(tmp_path))
+    stored.replace(report.where("searchs >= 100"))
+    restated = report.withColumn("sessions", F.expr("if(searchs < 200, 5L, sessions)"))
+    stored.merge(restated.where("searchs < 300"))
+    action = "CASE WHEN searchs < 100 THEN 'inserted' WHEN searchs < 200 THEN 'updated' ELSE 'unchanged' END"
+    with traffic(spark) as moved:
+        assert_same_rows(stored.read_with_actions(), restated.selectExpr("*", action))
+    assert moved["shuffled"] < 0.1 * ROWS
