@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlake.functions.aggregates import heaviest, total, totals
@@ -66,22 +66,28 @@ def summarize_item_codes(report: DataFrame) -> DataFrame:
 def volume_cube(report: DataFrame) -> DataFrame:
     """Totals for all 16 subsets of country, device, section and query type. `rolled_up` has a bit per column left out.
 
-    Exact distinct counts need a copy of the rows per subset. A query has only one type, so its counts add up over
-    types: only three columns are cubed on the large data, and the type is rolled up afterwards.
+    Distinct counts are exact without a copy of the rows per subset. Among a query's rows, the first of each group
+    is marked, and marks add up. One order serves all subsets that lead it, so three orders serve the eight subsets
+    of three columns. A query has only one type, so its counts add up over types.
     """
     cubed = ["country_iso", "device", "universo"]
     sums = ["report_rows", "searchs", "sessions"]
-    query = ["query_type", "search_query"]
-    finest = report.withColumn("report_rows", F.lit(1)).groupBy(*cubed, *query).agg(*totals(*sums))
-    subsets = [[name for bit, name in enumerate(cubed) if kept >> bit & 1] + query for kept in range(1 << len(cubed))]
-    level = F.shiftright(F.grouping_id(), 1).alias("level")
-    per_query = finest.groupingSets(subsets, *cubed, *query).agg(level, *totals(*sums))
-    cell = ["level", *cubed]
-    per_type = per_query.groupBy(*cell, "query_type").agg(*totals(*sums), F.count("search_query").alias("query_count"))
-    cube = per_type.groupingSets([[*cell, "query_type"], cell], *cell, "query_type").agg(
-        (F.col("level") + F.grouping("query_type")).cast("int").alias("rolled_up"), *totals(*sums, "query_count")
-    )
-    return cube.select("rolled_up", *cubed, "query_type", *sums, "query_count")
+    query = ["search_query", "query_type"]
+    rows = report.withColumn("report_rows", F.lit(1)).groupBy(*cubed, *query).agg(*totals(*sums))
+    marks = {}
+    for order in (cubed, ["device", "universo"], ["universo", "country_iso"]):
+        name = f"before_{order[0]}"
+        rows = rows.withColumn(name, F.lag(F.struct(*order)).over(Window.partitionBy(*query).orderBy(*order)))
+        left_out, is_first = (1 << len(cubed)) - 1, F.col(name).isNull()
+        marks[left_out] = is_first
+        for column in order:
+            left_out -= 1 << cubed[::-1].index(column)
+            marks[left_out] = is_first = is_first | ~F.col(name)[column].eqNullSafe(F.col(column))
+    firsts = {f"firsts_{subset}": F.count(F.when(marks[subset], F.col("search_query"))) for subset in sorted(marks)}
+    cells = rows.groupBy(*cubed, "query_type").agg(*totals(*sums), *[n.alias(name) for name, n in firsts.items()])
+    cube = cells.cube(*cubed, "query_type").agg(F.grouping_id().cast("int").alias("rolled_up"), *totals(*sums, *firsts))
+    query_count = F.get(F.array(*firsts), F.shiftright("rolled_up", 1)).alias("query_count")
+    return cube.select("rolled_up", *cubed, "query_type", *sums, query_count)
 
 
 def device_shares(report: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from searchlake.analytics.demand import volume_cube
 from searchlake.operators import joins
 from searchlake.operators.bundles import bundle, unbundle
 from searchlake.report.build import build_report
@@ -176,3 +177,15 @@ def test_readers_shuffle_only_the_rows_that_a_delta_may_reach(spark, tmp_path, r
     with traffic(spark) as moved:
         assert_same_rows(stored.read_with_actions(), restated.selectExpr("*", action))
     assert moved["shuffled"] < 0.1 * ROWS
+
+
+def test_the_cube_counts_queries_without_a_copy_per_subset(spark, report):
+    cubed = {"country_iso": 3, "device": 2, "universo": 4}
+    kinds = {name: F.expr(f"string(nullif(pmod(hash(searchs, {n}), {n}), 0))") for name, n in cubed.items()}
+    rows = report.withColumns({**kinds, "search_query": F.expr("if(searchs < 50, NULL, search_query)")})
+    with traffic(spark) as moved:
+        cube = rows_of(volume_cube(rows))
+    assert moved["shuffled"] < 2.2 * ROWS
+    figures = [F.count("*"), F.sum("searchs"), F.sum("sessions"), F.count_distinct("search_query")]
+    expected = rows_of(rows.cube(*cubed, "query_type").agg(*figures, F.grouping_id()))
+    assert_same_rows(cube, [(row[-1], *row[:-1]) for row in expected])
