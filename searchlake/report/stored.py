@@ -76,15 +76,15 @@ class StoredReport:
         """
         with scratch_scope():
             incoming = materialize(new_report)
-            self._append_deltas(incoming, self.table.partitions_of(incoming))
+            self._append_deltas(incoming, incoming.select("local_date"))
 
     def merge_records(
         self, records: DataFrame, countries: DataFrame, translations: DataFrame, batch: Column | None = None
     ) -> None:
         """As `merge` of their `build_report`, without storing that first. `records` must read the same every time."""
         with scratch_scope():
-            partitions = self.table.partitions_of(_labels(records, countries))
-            self._append_deltas(build_report(records, countries, translations, batch=batch), partitions)
+            report = build_report(records, countries, translations, batch=batch)
+            self._append_deltas(report, _labels(records, countries))
 
     def rebuild_dates(
         self, new_records: DataFrame, all_records: DataFrame, countries: DataFrame, translations: DataFrame
@@ -156,13 +156,17 @@ class StoredReport:
         """(local_date, rows, searchs) as the table stands now."""
         return materialize(self.read().groupBy("local_date").agg(F.count("*").alias("rows"), *totals("searchs")))
 
-    def _append_deltas(self, report: DataFrame, partitions: Iterable[str]) -> None:
+    def _append_deltas(self, report: DataFrame, labels: DataFrame) -> None:
+        """`labels` has each `local_date` of `report`. It is read only if there are finished partitions to spare."""
         versions = self._versions()
         merges = versions["merges"] + 1
         delta = F.concat_ws("/", F.lit(merges), *({"batch"} & set(report.columns)))
+        if spared := self.table.partitions() - set(versions["with_deltas"]):
+            spared -= set(self.table.partitions_of(labels))
         # The partitions are noted first, so that no reader takes a delta for a finished row.
-        self._update(merges=merges, with_deltas=sorted({*versions["with_deltas"], *partitions}))
+        self._update(merges=merges, spared=sorted(spared))
         self.table.append(_as_stored(report, None, versions["run"], delta))
+        self._update(with_deltas=sorted(self.table.partitions() - spared))
 
     def _current(self, partitions: set[str]) -> DataFrame:
         """One row per key of these partitions. Finished rows that no delta reaches are not shuffled."""
@@ -200,7 +204,11 @@ class StoredReport:
 
     def _versions(self) -> dict:
         """The count of `merges`, the latest `run`, `unfinished` runs, and partitions `with_deltas` or `with_runs`."""
-        return read_note(self._note) or {"merges": 0, "run": 0, "unfinished": [], "with_deltas": [], "with_runs": []}
+        noted = read_note(self._note) or {"merges": 0, "run": 0, "unfinished": [], "with_deltas": [], "with_runs": []}
+        # A merge that is under way, or has stopped, may have put deltas into any partition but those it has `spared`.
+        if "spared" in noted:
+            noted["with_deltas"] = sorted(self.table.partitions() - set(noted.pop("spared")))
+        return noted
 
     def _update(self, **changes: object) -> None:
         write_note(self._note, self._versions() | changes)

@@ -107,7 +107,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
 
 @contextmanager
 def traffic(spark: SparkSession):
-    """A counter that, after the block, holds the rows its jobs have `shuffled` and `written`."""
+    """A counter that, after the block, holds the rows its jobs have `read`, `shuffled` and `written`."""
     context, jvm, moved = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with tempfile.TemporaryDirectory() as folder:
@@ -126,6 +126,7 @@ def traffic(spark: SparkSession):
         tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
     assert tasks
     for task in tasks:
+        moved["read"] += task["Input Metrics"]["Records Read"]
         moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
         moved["written"] += task["Output Metrics"]["Records Written"]
 

@@ -179,6 +179,23 @@ def test_a_stopped_or_repeated_merge_ends_in_the_same_table(spark, tmp_path, loo
     assert other_week and snapshot(tmp_path / "data" / "week=2024-01-08") == other_week
 
 
+@pytest.mark.parametrize("built", [0, 6])
+def test_the_new_partitions_of_a_stopped_merge_are_known_to_hold_deltas(spark, tmp_path, lookups, monkeypatch, built):
+    stored = StoredReport(spark, str(tmp_path))
+    stored.replace(build_report(log(spark, RECORDS[:built]), *lookups))
+    finished = snapshot(tmp_path, "part-*")
+    late = log(spark, RECORDS[built:])
+    twice = late.withColumn("delivery", F.lit(1)).union(late.withColumn("delivery", F.lit(None)))
+    fail_once(monkeypatch, PartitionedTable, "append", after=True)
+    with pytest.raises(InterruptedError):
+        stored.merge_records(twice, *lookups, batch=F.col("delivery"))
+    assert_same_rows(stored.read(), REPORT)
+    stored.merge_records(log(spark, []), *lookups)
+    stored.compact()
+    assert_same_rows(stored.read_as_stored().drop("folded_rows"), REPORT)
+    assert finished.items() <= snapshot(tmp_path, "part-*").items()
+
+
 def test_rebuilding_dates_leaves_the_files_of_other_dates(spark, tmp_path, lookups):
     late = [RECORDS[1], RECORDS[8], RECORDS[10]]
     stored = StoredReport(spark, str(tmp_path), per="day")

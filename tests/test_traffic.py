@@ -1,4 +1,4 @@
-"""How often jobs shuffle and write their rows. All rows here are made up for the tests."""
+"""How often jobs read, shuffle and write their rows. All rows here are made up for the tests."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -141,6 +141,15 @@ def test_compaction_folds_and_sizes_its_files_in_one_shuffle(spark, tmp_path, re
     assert snapshot(tmp_path, "part-*") == files
 
 
+def test_a_merge_looks_for_its_dates_only_if_a_partition_is_finished(spark, tmp_path, records, lookups, report):
+    stored = StoredReport(spark, str(tmp_path))
+    for _ in range(2):
+        with traffic(spark) as moved:
+            stored.merge_records(records, *lookups)
+        assert moved["read"] < 2.2 * ROWS
+    assert_same_rows(stored.read(), report)
+
+
 def test_rebuilt_dates_are_written_once(spark, tmp_path, records, lookups, report):
     stored = StoredReport(spark, str(tmp_path), per="day")
     stored.replace(report.where("searchs >= 100"))
