@@ -146,11 +146,15 @@ class StoredReport:
     def compact(self, file_bytes: int = DEFAULT_FILE_BYTES) -> None:
         """Store each key once, in few files of about `file_bytes`. Partitions that are like that already stay."""
         versions = self._versions()
-        if due := {*versions["with_deltas"], *versions["with_runs"], *self.table.fragmented(file_bytes)}:
+        due = {*versions["with_deltas"], *versions["with_runs"], *self.table.fragmented(file_bytes)}
+        # Only large partitions take a pass that counts their keys, so the others are folded apart from them.
+        large = self.table.larger_than(file_bytes, due)
+        for partitions in filter(None, (due - large, large)):
+            visible = self._visible(partitions, versions)
             self.table.fold_partitions(
-                self._visible(due, versions), GROUP_KEY, lambda rows, file: _settled(_folded(rows, file)), file_bytes
+                partitions, visible, GROUP_KEY, lambda rows, file: _settled(_folded(rows, file)), file_bytes
             )
-            self._note_settled(due)
+            self._note_settled(partitions)
 
     def date_totals(self) -> DataFrame:
         """(local_date, rows, searchs) as the table stands now."""

@@ -1,7 +1,7 @@
 """A partitioned Parquet table in which jobs read, replace and compact only the partitions they touch."""
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -88,15 +88,20 @@ class PartitionedTable:
         self._swap(self._placed(staged))
 
     def fold_partitions(
-        self, rows: DataFrame, keys: Sequence[str], fold: Callable[[DataFrame, list[str]], DataFrame], file_bytes: int
+        self,
+        partitions: Collection[str],
+        rows: DataFrame,
+        keys: Sequence[str],
+        fold: Callable[[DataFrame, list[str]], DataFrame],
+        file_bytes: int,
     ) -> None:
         """As `rewrite_partitions`, where the shuffle that fills the files also serves to `fold` rows of equal `keys`.
 
-        `fold` gets the rows, and the names of further columns to group by and keep. What is staged is `rows`, so
-        after a stop the partitions hold those again, and not their folded form.
+        `rows` are read from `partitions`. `fold` gets them, and the names of further columns to group by and keep.
+        What is staged is `rows`, so after a stop the partitions hold those again, and not their folded form.
         """
         staged = self._stage(rows)
-        files = self._files_needed(file_bytes, keys)
+        files = self._files_needed(file_bytes, keys, read_from=partitions)
         dealt = self._dealt(staged, files, keys)
         self._swap(fold(dealt, [self.partition_name, FILE_NO]), files)
 
@@ -107,6 +112,10 @@ class PartitionedTable:
         sizes = {value: _file_sizes(self._folder_of(value)) for value in self.partitions()}
         return {value for value, files in sizes.items() if len(files) >= 2 * max(1, math.ceil(sum(files) / file_bytes))}
 
+    def larger_than(self, file_bytes: int, partitions: Iterable[str]) -> set[str]:
+        """Those of the `partitions` whose files together take more than `file_bytes`."""
+        return {value for value in partitions if sum(_file_sizes(self._folder_of(value))) > file_bytes}
+
     def compact(self, file_bytes: int = DEFAULT_FILE_BYTES) -> None:
         """Replace the small files of `fragmented` partitions by few, keeping every row and repeat."""
         if fragmented := self.fragmented(file_bytes):
@@ -118,8 +127,15 @@ class PartitionedTable:
     def _read_staged(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._staged)
 
-    def _files_needed(self, file_bytes: int, keys: Sequence[str] = ()) -> dict[str, int]:
-        """The files that each partition needs for its staged rows, or for one row per value of `keys`."""
+    def _files_needed(
+        self, file_bytes: int, keys: Sequence[str] = (), read_from: Collection[str] = ()
+    ) -> dict[str, int]:
+        """The files that each partition needs for its staged rows, or for one row per value of `keys`.
+
+        The rows need not be counted if they were `read_from` partitions that each fit into one file.
+        """
+        if read_from and not self.larger_than(file_bytes, read_from):
+            return dict.fromkeys(sorted(read_from), 1)
         kept = F.approx_count_distinct(F.xxhash64(*keys)) if keys else F.count("*")
         counts = self._read_staged().groupBy(self.partition).agg(F.count("*"), kept).collect()
         files_per_row = sum(_file_sizes(self._staged)) / file_bytes / max(sum(rows for _, rows, _ in counts), 1)

@@ -141,6 +141,33 @@ def test_compaction_folds_and_sizes_its_files_in_one_shuffle(spark, tmp_path, re
     assert snapshot(tmp_path, "part-*") == files
 
 
+def test_compaction_counts_no_keys_in_partitions_that_fit_one_file(spark, tmp_path, report):
+    stored = StoredReport(spark, str(tmp_path))
+    stored.merge(report)
+    with traffic(spark) as moved:
+        stored.compact()
+    assert moved["read"] == 2 * ROWS
+    assert_same_rows(stored.read_as_stored(), report.selectExpr("*", "1"))
+    assert len(snapshot(tmp_path, "part-*")) == 3
+
+
+def test_compaction_counts_only_a_crowded_partition_and_sizes_it_without_its_repeats(spark, tmp_path, report):
+    undated = report.where("searchs < 5000").withColumn("local_date", F.lit(None).cast("string"))
+    stored = StoredReport(spark, str(tmp_path))
+    stored.merge(report)
+    file_bytes = sum(map(len, snapshot(tmp_path, "part-*").values())) // 2
+    for _ in range(3):
+        stored.merge(undated)
+    assert len(stored.table.larger_than(file_bytes, stored.table.partitions())) == 1
+    with traffic(spark) as moved:
+        stored.compact(file_bytes)
+    assert moved["read"] == 2 * ROWS + 3 * 15_000
+    assert_same_rows(stored.read_as_stored(), report.selectExpr("*", "1").union(undated.selectExpr("*", "3")))
+    files = snapshot(tmp_path, "part-*")
+    stored.compact(file_bytes)
+    assert len(files) == 4 and snapshot(tmp_path, "part-*") == files
+
+
 def test_a_merge_looks_for_its_dates_only_if_a_partition_is_finished(spark, tmp_path, records, lookups, report):
     stored = StoredReport(spark, str(tmp_path))
     for _ in range(2):
