Pack the report's text columns once when it is filtered

Symptom: market_overlap spent two thirds of its CPU in the scan of the search log, and that part grew slightly faster than the log.
Evidence: Spark pushed the filter on country_iso into the country join, with four copies of the code that packs text columns for the shuffle. That was too long for the JVM to compile, and the stage took 39 CPU s.
Fix: The columns are packed once per row, and a caller's filter reads the packed value. It still runs before the shuffle; filtering after it raised peak task memory to 204 MB.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1307 -> 572 s, shuffle 2.04 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.45 GB, longest task 71 -> 11 s, peak JVM execution memory of a task 858 -> 858 MB; at 6 GB of input CPU 6512 -> 1959 s, shuffle 11.20 -> 11.20 GB, spill 0.00 -> 0.00 GB, read 8.42 -> 8.42 GB, longest task 140 -> 17 s, peak JVM execution memory of a task 580 -> 580 MB; with hot keys, at 1 GB of input CPU 1265 -> 535 s, shuffle 1.91 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 72 -> 9 s, peak JVM execution memory of a task 858 -> 858 MB.

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchlake.operators.bundles import bundle, unbundle
+from searchlake.operators.bundles import BUNDLE, bundle, unbundle
 from searchlake.workspace import materialize, shuffle_partitions
 
 HOT_KEY_SAMPLE = 0.01
@@ -94,6 +94,9 @@ def maxima_with_lookup(
         rows = group_maxima(rows, values)
     rows, lookup, keys = _salted(rows, lookup, keys, hot_keys, group)
     rows, tasks = bundle(rows.drop(KEY_HASH), bundled), math.ceil(row_count / ROWS_PER_TASK)
+    # A caller's filter on a bundled column stops at this generator, still before the shuffle. Further down, Spark
+    # would copy the bundle's whole expression into it four times, which is more code than the JVM will compile.
+    rows = rows.withColumn(BUNDLE, F.explode(F.array(BUNDLE)))
     rows = rows.repartition(tasks, *keys) if tasks > shuffle_partitions(rows.sparkSession) else rows.repartition(*keys)
     grouped = group_maxima(rows, values)
     return unbundle(grouped.join(lookup.drop(KEY_HASH).hint("merge"), keys, "left"), bundled).drop("_salt")

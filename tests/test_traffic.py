@@ -3,19 +3,19 @@
 import pytest
 from pyspark.sql import functions as F
 
-from searchlake.analytics.demand import volume_cube
+from searchlake.analytics.demand import overlap_between_markets, volume_cube
 from searchlake.operators import joins
 from searchlake.operators.bundles import bundle, unbundle
 from searchlake.report.build import build_report
 from searchlake.report.export import export_report
 from searchlake.report.stored import StoredReport
-from searchlake.sources.tables import COUNTRY_SCHEMA, RECORD_COLUMNS
+from searchlake.sources.tables import COUNTRY_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA
 from searchlake.streaming.intake import RepeatFilter
 from searchlake.streaming.reports import ReportUpdater
 from searchlake.translation.glossary import word_probabilities
 from searchlake.workspace import materialize, small_table
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, settings, snapshot, traffic
+from tests.support import assert_same_rows, physical_plan, rows_of, settings, snapshot, traffic
 
 ROWS = 20_000
 ANSWERS = 500
@@ -215,6 +215,38 @@ def test_readers_shuffle_only_the_rows_that_a_delta_may_reach(spark, tmp_path, r
     assert moved["shuffled"] < 0.1 * ROWS
 
 
+def test_the_overlap_of_markets_bundles_once_and_filters_before_the_shuffle(records, lookups, monkeypatch):
+    plans = []
+
+    def noting_the_plan(df):
+        plans.append(physical_plan(df))
+        return materialize(df)
+
+    monkeypatch.setattr("searchlake.analytics.demand.materialize", noting_the_plan)
+    report = build_report(records, *lookups)
+    assert overlap_between_markets(report).isEmpty()
+    assert plans[0].count("Contains(country_iso") == physical_plan(report).count("Contains(country_iso") > 0
+    assert "atleastnnonnulls" in plans[0].split("REPARTITION_BY_COL")[1]
+
+
+def test_the_overlap_of_markets_ignores_repeats_null_keys_and_empty_sums(spark, lookups):
+    countries = small_table(spark, [("Spain", "ES"), ("France", "FR"), ("Nowhere", None)], COUNTRY_SCHEMA)
+    searches = {
+        "Spain": [("a", 3), ("b", 2), ("b", -1), ("c", None), ("d", 0), (None, 9)],
+        "France": [("a", 1), ("b", 4), ("c", 2), ("d", 1), (None, 9)],
+        "Nowhere": [("a", 2**62), ("a", 2**62), ("b", 1)],
+        None: [("a", 5)],
+    }
+    rows = [
+        (f"day {day}", country, None, None, "en", query, searchs, 1)
+        for country, counts in searches.items()
+        for day, (query, searchs) in enumerate(counts)
+    ]
+    for given, expected in [(rows * 2, [("ES", "FR", 2, 1 / 8 + 1 / 4)]), ([], [])]:
+        report = build_report(small_table(spark, given, RECORD_SCHEMA), countries, lookups[1])
+        assert_same_rows(overlap_between_markets(report), expected)
+
+
 def test_the_cube_counts_queries_without_a_copy_per_subset(spark, report):
     cubed = {"country_iso": 3, "device": 2, "universo": 4}
     kinds = {name: F.expr(f"string(nullif(pmod(hash(searchs, {n}), {n}), 0))") for name, n in cubed.items()}
