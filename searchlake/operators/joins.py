@@ -85,7 +85,10 @@ def maxima_with_lookup(
 
     `keys` are some of the grouping columns, the most varied first. `bundled` are others, of short text.
     """
-    lookup, group = _measured(lookup, rows, keys), rows.drop(*values).columns
+    # A stored lookup shows its real size already. Another copy pays only if the rows are few enough to narrow it.
+    if not _is_stored(lookup) or fits_broadcast(rows):
+        lookup = _measured(lookup, rows, keys)
+    group = rows.drop(*values).columns
     if fits_broadcast(lookup):
         return group_maxima(rows, values).join(F.broadcast(lookup), list(keys), "left")
     row_count, hot_keys = _key_profile(rows, keys)
@@ -197,6 +200,11 @@ def _estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _is_stored(df: DataFrame) -> bool:
+    """Whether `df` reads files and does nothing else."""
+    return df._jdf.queryExecution().optimizedPlan().children().isEmpty() and bool(df.inputFiles())
+
+
 def _with_key_hash(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A shuffle join sorts by its keys. With their hash as the first key, it seldom has to compare any text."""
     return df.withColumn(KEY_HASH, F.xxhash64(*keys))

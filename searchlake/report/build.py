@@ -85,6 +85,7 @@ def build_report(
     *,
     cache: TranslationCache | None = None,
     batch: Column | None = None,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """The report, with the REPORT_COLUMNS.
 
@@ -92,9 +93,11 @@ def build_report(
     not at all. The model's answers and failures are added to the cache. `row_limit` makes a cheap trial: only so many
     joined rows are kept, and `base_rows` counts them per group. Without it, `batch` may divide the records: each of
     its values gets a report of its own, marked in a column `batch`.
+
+    To build several reports from one translation log, store its `best_answers` and pass them as `known` in its place.
     """
     if row_limit is None:
-        answers = _answers(report_input(records, countries), translations, model, cache)
+        answers = _answers(report_input(records, countries), translations, known, model, cache)
         report = answered_groups(records, countries, answers, batch)
     else:
         rows = materialize(base_rows(records, countries).limit(row_limit))
@@ -102,7 +105,7 @@ def build_report(
         report = per_report_key(rows, F.max("country").alias("country_name"), *counts, F.count("*").alias("base_rows"))
         if translations is not None:
             translations = lookup_join(translations, rows.select("search_query").toDF("text"), ["text"], "left_semi")
-        answers = _answers(rows, translations, model, cache)
+        answers = _answers(rows, translations, known, model, cache)
         if answers is not None:
             report = lookup_join(report, answers, QUERY, "left", key_source=rows, spread_by=REPORT_KEY)
 
@@ -160,9 +163,13 @@ def answered_groups(
 
 
 def _answers(
-    rows: DataFrame, translations: DataFrame | None, model: Model | None, cache: TranslationCache | None
+    rows: DataFrame,
+    translations: DataFrame | None,
+    known: DataFrame | None,
+    model: Model | None,
+    cache: TranslationCache | None,
 ) -> DataFrame | None:
-    known = None if translations is None else best_answers(translations)
+    known = known if translations is None else best_answers(translations)
     if model is None and cache is None:
         return known
 

@@ -79,11 +79,17 @@ class StoredReport:
             self._append_deltas(incoming, incoming.select("local_date"))
 
     def merge_records(
-        self, records: DataFrame, countries: DataFrame, translations: DataFrame, batch: Column | None = None
+        self,
+        records: DataFrame,
+        countries: DataFrame,
+        translations: DataFrame | None = None,
+        batch: Column | None = None,
+        *,
+        known: DataFrame | None = None,
     ) -> None:
         """As `merge` of their `build_report`, without storing that first. `records` must read the same every time."""
         with scratch_scope():
-            report = build_report(records, countries, translations, batch=batch)
+            report = build_report(records, countries, translations, batch=batch, known=known)
             self._append_deltas(report, _labels(records, countries))
 
     def rebuild_dates(

@@ -4,6 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from searchlake.functions.aggregates import totals
 from searchlake.functions.values import week_start
@@ -11,7 +12,8 @@ from searchlake.operators.ordered import top_per_group
 from searchlake.report.stored import StoredReport
 from searchlake.sources.partitioned import DEFAULT_FILE_BYTES, PartitionedTable
 from searchlake.streaming.job import StreamJob
-from searchlake.workspace import materialize
+from searchlake.translation.lookup import best_answers
+from searchlake.workspace import SharedResult, materialize
 
 WINDOW_DAYS = 7
 DAILY_SCHEMA = "day date, section string, search_query string, searchs bigint, batch_id bigint"
@@ -22,22 +24,34 @@ class ReportUpdater(StreamJob):
     """Keeps the search report up to date by merging in the report of each batch.
 
     Maxima don't mind order or repeats, so the stored report is all the state there is, and a replay is harmless.
+    The translation log is read once per run, and all batches of the run share its best answers.
     """
 
     def __init__(self, records: DataFrame, countries: DataFrame, translations: DataFrame, folder: str):
         super().__init__(records, folder)
-        self.lookups = (countries, translations)
+        self.countries = countries
+        self.answers = SharedResult(best_answers(translations))
         self.report = StoredReport(self.spark, f"{self.folder}/report")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.report.merge_records(batch, *self.lookups)
+        self.report.merge_records(batch, self.countries, known=self.answers.read())
 
     def read(self) -> DataFrame:
         return self.report.read()
 
+    def catch_up(self) -> DataFrame:
+        try:
+            return super().catch_up()
+        finally:
+            self.answers.release()
+
     def compact(self, file_bytes: int = DEFAULT_FILE_BYTES) -> None:
         self.report.compact(file_bytes)
 
+    def _writer(self) -> DataStreamWriter:
+        self.answers.release()
+        return super()._writer()
+
 
 class TopQueries(StreamJob):
     """Keeps each section's `count` most searched queries for the week of arrivals that starts at every midnight.

@@ -6,6 +6,7 @@ the columns they need, and tells Spark their real size before it decides on a br
 
 import tempfile
 import uuid
+import weakref
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
@@ -70,6 +71,31 @@ class LatestPass:
         return self.spark.read.schema(df.schema).parquet(f"{self.root}/{self.count}")
 
 
+class SharedResult:
+    """A result that several steps use, each in a `scratch_scope` of its own. The first to read it stores it.
+
+    It takes space until it is released, this object is dropped, or the program ends.
+    """
+
+    def __init__(self, df: DataFrame):
+        self.df = df
+        self._stored: DataFrame | None = None
+        self._own_scope = ExitStack()
+        weakref.finalize(self, self._own_scope.close)
+
+    def read(self) -> DataFrame:
+        if self._stored is None:
+            context = copy_context()
+            context.run(_scope.set, self._own_scope)
+            self._stored = context.run(materialize, self.df)
+        return self._stored
+
+    def release(self) -> None:
+        """Remove the stored result. The next `read` computes it anew."""
+        self._stored = None
+        self._own_scope.close()
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a table that lives in the plan, so that its size is known and reading it starts no Python."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

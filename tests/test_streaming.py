@@ -5,6 +5,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from searchlake.plans.load import load_csv
+from searchlake.sources.catalog import input_files
+from searchlake.sources.storage import list_files
 from searchlake.sources.tables import RECORD_SCHEMA, read_tables
 from searchlake.statements import statement
 from searchlake.streaming.intake import FeedMonitor, FileLoader, RepeatFilter
@@ -18,6 +20,7 @@ from tests.support import (
     fail_once,
     recording_model,
     rows_of,
+    settings,
     table_rows,
     write_files,
     write_rows,
@@ -64,6 +67,21 @@ def test_report_updater(follow, lookups, hostile_folder):
     assert_matches_sql(result, statement("search_report"), hostile_folder)
 
 
+def test_the_batches_of_a_run_share_answers_that_go_when_it_ends(spark, follow, lookups, hostile_folder):
+    used = []
+
+    class WatchedUpdater(ReportUpdater):
+        def store(self, batch, batch_id):
+            super().store(batch, batch_id)
+            used.append(input_files(self.answers.read()))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = follow(lambda records, _, folder: WatchedUpdater(records, *lookups, folder))
+        assert_matches_sql(result, statement("search_report"), hostile_folder)
+    assert used[0] == used[1] != used[2] == used[3]
+    assert not any(list_files(file) for files in used for file in files)
+
+
 def test_repeat_filter(follow, hostile_folder):
     result = follow(lambda records, _, folder: RepeatFilter(records, folder))
     assert_same_rows(result, set(table_rows(hostile_folder, "search_records")))

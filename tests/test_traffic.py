@@ -194,6 +194,17 @@ def test_a_streamed_batch_of_the_report_is_written_once(spark, tmp_path, records
     assert moved["shuffled"] < 3.3 * ROWS and moved["written"] < 1.1 * ROWS
 
 
+def test_later_streamed_batches_neither_reduce_nor_copy_the_translation_log(spark, tmp_path, records, lookups, report):
+    countries, translations = lookups
+    repeated = materialize(translations.crossJoin(spark.range(ROWS // ANSWERS)).drop("id"))
+    job = ReportUpdater(records, countries, repeated, str(tmp_path))
+    job.store(records.where("searchs < 100"), 0)
+    with traffic(spark) as moved:
+        job.store(records, 1)
+    assert moved["read"] == 2 * ROWS + ANSWERS and moved["written"] == ROWS
+    assert_same_rows(job.read(), report)
+
+
 def test_reading_an_export_back_shuffles_only_lines_with_a_doubtful_date(spark, tmp_path, report):
     labels = small_table(spark, zip([None, "", "a b", "a\nb", "a,b", 'a"b', "a\rb"]), "local_date string")
     rows = report.unionByName(report.where("searchs = 0").drop("local_date").crossJoin(labels))
